@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 
 # The characters with Unicode's White_Space property.
 WHITE_SPACE = (
-    "\t\n\v\f\r \u0085  "
-    "           "
-    "    　"
+    "\t\n\v\f\r \x85\N{NO-BREAK SPACE}\N{OGHAM SPACE MARK}"
+    + "".join(map(chr, range(ord("\N{EN QUAD}"), ord("\N{HAIR SPACE}") + 1)))
+    + "\N{LINE SEPARATOR}\N{PARAGRAPH SEPARATOR}\N{NARROW NO-BREAK SPACE}"
+    + "\N{MEDIUM MATHEMATICAL SPACE}\N{IDEOGRAPHIC SPACE}"
 )
 
 # The ways in which spreadsheets and exporting programs spell a missing value.

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import calendar
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -42,3 +42,8 @@ def shift_months(day: date, months: int) -> date:
     """The same day of the month ``months`` later, or that month's last day if it is too short."""
     year, month = divmod(day.year * 12 + day.month - 1 + months, 12)
     return date(year, month + 1, min(day.day, calendar.monthrange(year, month + 1)[1]))
+
+
+def months_from(day: date, months: int) -> date:
+    """Like ``shift_months``, but from the end of one month to the end of another."""
+    return shift_months(day + timedelta(days=1), months) - timedelta(days=1)

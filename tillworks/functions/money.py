@@ -19,6 +19,11 @@ def line_revenue() -> Column:
     return F.expr("unit_price * quantity")
 
 
+def matched_revenue() -> Column:
+    """A line's revenue, counted once for each of its ``matches`` in a counted join."""
+    return F.expr("unit_price * (quantity * matches)")
+
+
 def total(amount: Column | str) -> Column:
     """The exact sum, skipping nulls; null if nothing remains."""
     return F.sum(amount).cast(TOTAL)

@@ -6,14 +6,24 @@ row, and it treats streams and tables alike.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.functions import cells
-from tillworks.schema import CUSTOMERS, DATE, MONEY, ORDERS, QUANTITY, RATING, REVIEWS, Table
+from tillworks.schema import (
+    CUSTOMERS,
+    DATE,
+    MONEY,
+    ORDERS,
+    QUANTITY,
+    RATING,
+    REVIEWS,
+    Table,
+    quoted,
+)
 
 COD = "COD"
 SHIPPED = "Shipped"
@@ -52,32 +62,42 @@ def clean(extract: DataFrame, table: Table, rules: CleaningRules = DEFAULT_RULES
     Cells are stripped and missing ones become null; ids, dates and numbers are parsed. A missing
     amount or quantity becomes 0 but a malformed one null, so the two can be told apart. Then the
     table's own rules apply. A declared column that the extract lacks stays null and its rules are
-    skipped. Columns that the table doesn't declare follow the others as stripped text.
+    skipped. Columns that the table doesn't declare follow the others, untouched.
     """
     delivered = [column for column in table.columns if column in extract.columns]
-    typed = {column: _typed(column, table) for column in delivered}
+    parsed = {column: typed(column, table) for column in delivered}
     absent = {
         column.name: F.lit(None).cast(column.dataType)
         for column in table.schema
         if column.name not in delivered
     }
-    rows = present_text(extract, rules).withColumns(typed | absent)
+    rows = present_text(extract, delivered, rules).withColumns(parsed | absent)
 
     corrections = _TABLE_RULES[table.name](rules) if table.name in _TABLE_RULES else {}
     rows = rows.withColumns({name: rule for name, rule in corrections.items() if name in delivered})
     undeclared = [column for column in extract.columns if column not in table.columns]
-    return rows.select(*table.columns, *map(_quoted, undeclared))
+    return rows.select(*table.columns, *map(quoted, undeclared))
 
 
-def present_text(extract: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
-    """The extract with every cell stripped, and missing cells null."""
-    names = extract.columns
-    stripped = extract.select(_each(names, lambda cell, name: cells.strip(cell)))
+def present_text(
+    extract: DataFrame, columns: Sequence[str], rules: CleaningRules = DEFAULT_RULES
+) -> DataFrame:
+    """The extract with the cells of these columns stripped, and the missing ones null."""
+    cell = {name: F.col(name) for name in columns}
+    markers = {name: rules.markers.get(name, cells.MISSING_MARKERS) for name in columns}
+    return extract.withColumns({name: cells.strip(cell[name]) for name in columns}).withColumns(
+        {name: cells.null_if_missing(cell[name], markers[name]) for name in columns}
+    )
 
-    def unless_missing(text: Column, name: str) -> Column:
-        return cells.null_if_missing(text, rules.markers.get(name, cells.MISSING_MARKERS))
 
-    return stripped.select(_each(names, unless_missing))
+def typed(column: str, table: Table) -> Column:
+    """A column of ``present_text`` as its declared type."""
+    text, kind = F.col(column), table.schema[column].dataType
+    if column in table.id_columns:
+        return cells.parse_id(text)
+    if kind in _ZERO_IF_MISSING:
+        return F.when(text.isNull(), 0).otherwise(PARSERS[kind](text)).cast(kind)
+    return PARSERS[kind](text) if kind in PARSERS else text
 
 
 def order_rules(rules: CleaningRules = DEFAULT_RULES) -> dict[str, Column]:
@@ -112,21 +132,3 @@ _TABLE_RULES = {
     ORDERS.name: order_rules,
     REVIEWS.name: _review_rules,
 }
-
-
-def _typed(column: str, table: Table) -> Column:
-    text, kind = F.col(column), table.schema[column].dataType
-    if column in table.id_columns:
-        return cells.parse_id(text)
-    if kind in _ZERO_IF_MISSING:
-        return F.when(text.isNull(), 0).otherwise(PARSERS[kind](text)).cast(kind)
-    return PARSERS[kind](text) if kind in PARSERS else text
-
-
-def _each(names: Iterable[str], convert: Callable[[Column, str], Column]) -> list[Column]:
-    return [convert(F.col(_quoted(name)), name).alias(name) for name in names]
-
-
-def _quoted(name: str) -> str:
-    """Headers come from outside and may hold dots or backticks."""
-    return "`" + name.replace("`", "``") + "`"

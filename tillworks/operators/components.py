@@ -37,8 +37,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     components = passes.pop() if passes else edges.toDF("node", "leader")
     for leaders in reversed(passes):
         onward = components.toDF("leader", "last_leader")
-        components = balanced_join(leaders, onward, "leader", "left").select(
-            "node", F.coalesce("last_leader", "leader").alias("leader")
+        followed = balanced_join(leaders, onward, "leader", "left")
+        components = materialize(
+            followed.select("node", F.coalesce("last_leader", "leader").alias("leader"))
         )
     return components.toDF("node", "component")
 

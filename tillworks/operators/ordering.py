@@ -1,4 +1,4 @@
-"""Running totals, tiles and quantiles over a whole frame, without moving it to one task.
+"""Ranks, running totals, percentiles and tiles over a whole frame, without moving it to one task.
 
 A window without ``partitionBy`` sorts everything in a single task. These operators cut the sort
 order into ranges, work inside each range in parallel, and combine one summary row per range. The
@@ -9,149 +9,204 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
-from decimal import localcontext
-from itertools import accumulate, groupby
+from decimal import Decimal, localcontext
+from itertools import groupby
+from typing import Literal
 
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from tillworks.functions.money import TOTAL
+from tillworks.session import small_frame
 from tillworks.sources.scratch import materialize
 
 _RANGE = "_range"
 
 
 @dataclass(frozen=True)
-class RunningTotals:
-    """The rows with their running totals, and the value each of these ends with."""
+class Ranking:
+    """The ranked rows, their number, and the value that their running total ends with."""
 
     rows: DataFrame
-    grand_totals: dict
+    row_count: int
+    grand_total: Decimal | int
 
 
-def running_totals(
-    frame: DataFrame, order: Sequence[Column | str], sums: Mapping[str, str]
-) -> RunningTotals:
-    """Add a column for each entry of ``sums``: another column's sum up to and including the row.
+def rank_all(
+    frame: DataFrame, by: str, *, summing: str, descending: bool = False, spread: Sequence[str] = ()
+) -> Ranking:
+    """Add ``rank`` and ``running_total``: ``rank()`` and ``sum(summing)`` over ``ORDER BY by``.
 
-    ``order`` must have no ties, which grouping by the sort key beforehand ensures. The summed
-    columns must be integers or decimals without nulls.
+    Null is the greatest value of ``by`` and counts as 0 in the sum. Tied rows share both results.
+    A tie can be any size, because the ``spread`` columns let it run through several ranges.
     """
-    so_far = Window.partitionBy(_RANGE).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    within_ranges = materialize(
-        frame.repartitionByRange(*order)
+    order = F.desc_nulls_first(by) if descending else F.asc_nulls_last(by)
+    so_far = Window.partitionBy(_RANGE).orderBy(order)
+    in_range = {
+        "rank": F.rank().over(so_far),
+        "running_total": F.sum(F.zeroifnull(summing)).over(so_far),
+    }
+    local = materialize(
+        frame.repartitionByRange(order, *spread)
         .withColumn(_RANGE, F.spark_partition_id())
-        .withColumns({name: F.sum(column).over(so_far) for name, column in sums.items()})
+        .withColumns(in_range)
     )
-    range_sums = within_ranges.groupBy(_RANGE).agg(
-        *(F.sum(column).alias(name) for name, column in sums.items())
+    ranges = local.groupBy(_RANGE).agg(
+        F.expr("count(*) AS size"),
+        F.expr(f"min_by({by}, rank) AS first_value"),
+        F.expr("min_by(running_total, rank) AS first_total"),
+        F.expr(f"max_by({by}, rank) AS last_value"),
+        F.expr("max(rank) AS last_rank"),
+        F.expr("max_by(running_total, rank) AS total"),
     )
-    by_range = {row[_RANGE]: row for row in range_sums.collect()}
+    offsets, row_count, grand_total = _range_offsets(sorted(ranges.collect()))
+
+    kind = local.schema["running_total"].dataType.simpleString()
+    one_per_range = small_frame(
+        frame.sparkSession,
+        offsets,
+        f"{_RANGE} int, _rows_before bigint, _total_before {kind},"
+        f" _first_rank bigint, _last_rank bigint, _last_total {kind}",
+    )
+    overall = {
+        "rank": F.expr("if(rank = 1, _first_rank, _rows_before + rank)"),
+        "running_total": F.expr(
+            "if(rank = _last_rank, _last_total, _total_before + running_total)"
+        ),
+    }
+    rows = local.join(F.broadcast(one_per_range), _RANGE).withColumns(overall)
+    return Ranking(rows.select(*frame.columns, *overall), row_count, grand_total)
+
 
-    shifted, grand_totals = {}, {}
-    for name in sums:
-        indexes = range(max(by_range, default=0) + 1)
-        amounts = [by_range[index][name] if index in by_range else 0 for index in indexes]
-        with localcontext(prec=38):
-            *offsets, grand_totals[name] = accumulate(amounts, initial=0)
-        kind = within_ranges.schema[name].dataType
-        shifted[name] = (F.col(name) + F.get(F.lit(offsets), _RANGE)).cast(kind)
-    return RunningTotals(within_ranges.withColumns(shifted).drop(_RANGE), grand_totals)
+def _range_offsets(ranges: Sequence[Row]) -> tuple[list[tuple], int, Decimal | int]:
+    """What lies before each range, and the overall results of the two values at its edges.
 
+    Only those two values can have ties in other ranges. Such a tie has the rank it got where it
+    began and the running total it reached where it ended.
+    """
+    ranks, totals, before = {}, {}, []
+    rows = total = 0
+    with localcontext(prec=38):
+        for part in ranges:
+            before.append((rows, total))
+            ranks.setdefault(part.first_value, rows + 1)
+            ranks.setdefault(part.last_value, rows + part.last_rank)
+            totals[part.first_value] = total + part.first_total
+            rows, total = rows + part.size, total + part.total
+            totals[part.last_value] = total
+    offsets = [
+        (part[_RANGE], *ahead, ranks[part.first_value], part.last_rank, totals[part.last_value])
+        for part, ahead in zip(ranges, before)
+    ]
+    return offsets, rows, total
 
-def value_at(column: str, position: Column | int) -> Column:
-    """An aggregate that picks the value at a sorted position, counted from 0, out of a histogram.
 
-    The histogram has a row per value, with its ``count`` and the running total ``count_so_far``.
+def sorted_histogram(frame: DataFrame, column: str) -> Ranking:
+    """Each value of the column with its ``count`` and the ``running_total`` of counts, null last.
+
+    Spark's ``percentile`` holds all distinct values in one task's memory; this holds none.
     """
-    return F.max(F.when(_covers(position), F.col(column)))
+    return rank_all(frame.groupBy(column).count(), column, summing="count")
 
 
-def _covers(position: Column | int) -> Column:
-    return F.lit(position).between(F.expr("count_so_far - count"), F.expr("count_so_far - 1"))
+def value_at(column: str, position: str) -> Column:
+    """An aggregate that picks the value at a position, counted from 0, out of a sorted histogram."""
+    return F.expr(f"max({column}) FILTER (WHERE {_covers(position)})")
 
 
-def exact_percentiles(frame: DataFrame, column: str, percents: Sequence[int]) -> DataFrame:
-    """``percent``, ``column`` and ``value_count``: linearly interpolated percentiles, nulls aside.
+def _covers(position: str) -> str:
+    return f"({position} >= running_total - count AND {position} < running_total)"
 
-    Spark's ``percentile`` holds all distinct values in one task's memory; this holds none.
-    """
-    histogram = frame.where(F.col(column).isNotNull()).groupBy(column).count()
-    counted = running_totals(histogram, [column], {"count_so_far": "count"})
-    value_count = counted.grand_totals["count_so_far"]
 
-    hundredths = f"percent * {value_count - 1}"
-    below, above = F.expr(f"({hundredths}) div 100"), F.expr(f"({hundredths} + 99) div 100")
+def exact_percentiles(frame: DataFrame, column: str, percents: Sequence[int]) -> DataFrame:
+    """``percent``, ``column`` and ``value_count``: linearly interpolated percentiles, nulls aside."""
+    histogram = sorted_histogram(frame.dropna(subset=column), column)
+    hundredths = f"percent * {histogram.grand_total - 1}"
+    below, above = f"({hundredths}) div 100", f"({hundredths} + 99) div 100"
     neighbours = (
-        counted.rows.withColumn("percent", F.explode(F.lit(list(percents)).cast("array<bigint>")))
-        .where(_covers(below) | _covers(above))
+        histogram.rows.withColumn("percent", F.explode(F.lit(list(percents)).cast("array<bigint>")))
+        .where(f"{_covers(below)} OR {_covers(above)}")
         .groupBy("percent")
         .agg(value_at(column, below).alias("below"), value_at(column, above).alias("above"))
     )
-    between = F.expr(f"(100 * below + (above - below) * ({hundredths} % 100)) / 100")
-    return neighbours.select(
+    return neighbours.selectExpr(
         "percent",
-        between.cast("double").alias(column),
-        F.lit(value_count).cast("bigint").alias("value_count"),
+        f"double((100 * below + (above - below) * ({hundredths} % 100)) / 100) AS {column}",
+        f"bigint({histogram.grand_total}) AS value_count",
     )
 
 
+@dataclass(frozen=True)
+class Measure:
+    """A numeric SQL expression of at most four decimals to sort by, and where its nulls go."""
+
+    value: str
+    nulls: Literal["first", "last", "skipped"] = "skipped"
+
+    def sort_fields(self) -> list[str]:
+        null_side = {"first": -1, "last": 1, "skipped": "NULL"}[self.nulls]
+        return [
+            f"if(({self.value}) IS NULL, {null_side}, 0) AS _side",
+            f"cast({self.value} AS {TOTAL}) AS _value",
+        ]
+
+
 def with_tiles(
-    frame: DataFrame, measures: Mapping[str, Column], ties: Sequence[Column], tiles: int
+    frame: DataFrame, measures: Mapping[str, Measure], ties: Sequence[str], tiles: int
 ) -> DataFrame:
     """Add a column per measure: ``ntile(tiles)`` over all rows, ascending by it and by ``ties``.
 
-    Measures are numbers with at most four decimals. A row whose measure is null takes no part in
-    that ordering and gets a null tile. Rows that still tie keep one order across all measures.
+    A row that a measure skips gets a null tile. Rows that still tie keep one order in all measures.
 
     All measures share one range sort of just their sort keys. It finds the row at which each tile
     starts; every row's tile then follows from comparing with those few, without another shuffle.
     """
     rows = materialize(frame.withColumn("_row", F.monotonically_increasing_id()))
-    values = [measure.cast(TOTAL) for measure in measures.values()]
-    tie_keys = [tie.alias(f"_tie{index}") for index, tie in enumerate([*ties, F.col("_row")])]
+    tie_fields = [f"{tie} AS _tie{index}" for index, tie in enumerate([*ties, "_row"])]
+    sort_keys = [
+        F.expr(f"struct({index} AS _measure, {', '.join(measure.sort_fields() + tie_fields)})")
+        for index, measure in enumerate(measures.values())
+    ]
+    keys = rows.select(F.inline(F.array(*sort_keys))).dropna(subset="_side")
+    starts = _tile_starts(keys, tiles)
+
+    key_type = keys.schema.simpleString()
+    scores = {}
+    for index, (name, sort_key) in enumerate(zip(measures, sort_keys)):
+        own_starts = [start for start in starts if start["_measure"] == index]
+        score = F.when(F.isnull(sort_key["_side"]), None)
+        for tile, next_start in enumerate(own_starts, 1):
+            score = score.when(sort_key < F.struct(*map(F.lit, next_start)).cast(key_type), tile)
+        scores[name] = score.otherwise(len(own_starts) + 1).cast("bigint")
+    return rows.withColumns(scores).drop("_row")
+
 
-    keys = rows.select(F.posexplode(F.array(*values)).alias("_measure", "_value"), *tie_keys)
+def _tile_starts(keys: DataFrame, tiles: int) -> list[Row]:
+    """In order, the keys that open the second and later tiles of each measure."""
     ordered = materialize(
-        keys.where(F.col("_value").isNotNull())
-        .repartitionByRange(*keys.columns)
+        keys.repartitionByRange(*keys.columns)
         .sortWithinPartitions(*keys.columns)
         .withColumns({_RANGE: F.spark_partition_id(), "_place": F.monotonically_increasing_id()})
     )
     runs = ordered.groupBy("_measure", _RANGE).agg(
-        F.min("_place").alias("first_place"), F.count("*").alias("size")
+        F.expr("min(_place) AS first_place"), F.expr("count(*) AS size")
     )
     places = [
         place
         for _, measure_runs in groupby(sorted(runs.collect()), key=lambda run: run["_measure"])
-        for place in _tile_starts(list(measure_runs), tiles)
+        for place in _opening_places(list(measure_runs), tiles)
     ]
-    starts = ordered.where(F.col("_place").isin(places)).select(*keys.columns).collect()
+    starts = ordered.where(F.col("_place").isin(places)).select("_place", F.struct(*keys.columns))
+    return [key for _, key in sorted(starts.collect())]
 
-    scores = {}
-    for index, (name, value) in enumerate(zip(measures, values)):
-        sort_key = F.struct(value.alias("_value"), *tie_keys)
-        passed = [
-            (sort_key >= _sort_key_of(start, keys)).cast("bigint")
-            for start in starts
-            if start["_measure"] == index
-        ]
-        scores[name] = F.when(value.isNotNull(), sum(passed, F.lit(1).cast("bigint")))
-    return rows.withColumns(scores).drop("_row")
 
-
-def _tile_starts(runs: Sequence[Row], tiles: int) -> Iterator[int]:
-    """The places of the rows that open the second and later tiles; larger tiles come first."""
-    size, larger = divmod(sum(run["size"] for run in runs), tiles)
+def _opening_places(runs: Sequence[Row], tiles: int) -> Iterator[int]:
+    """Where the tiles open, given runs of consecutive places; larger tiles come first."""
+    size, larger = divmod(sum(run.size for run in runs), tiles)
     positions = [tile * size + min(tile, larger) for tile in range(1, tiles)]
     before = 0
     for run in runs:
         for position in positions:
-            if before <= position < before + run["size"]:
-                yield run["first_place"] + position - before
-        before += run["size"]
-
-
-def _sort_key_of(row: Row, keys: DataFrame) -> Column:
-    fields = keys.schema.fields[1:]
-    return F.struct(*(F.lit(row[key.name]).cast(key.dataType).alias(key.name) for key in fields))
+            if before <= position < before + run.size:
+                yield run.first_place + position - before
+        before += run.size

@@ -11,11 +11,13 @@ from __future__ import annotations
 import re
 from collections import defaultdict
 from collections.abc import Hashable, Mapping
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillworks.session import shuffle_partitions
+from tillworks.operators.grouping import count_copies
+from tillworks.session import shuffle_partitions, side_by_side
 
 SALT = "_salt"
 
@@ -40,19 +42,21 @@ def balanced_join(
 
     ``how`` is inner, left, left_semi or left_anti. If ``left`` is costly to compute, ``left_keys``
     names a cheaper frame with the same keys to sample. An inner join whose right side can have hot
-    keys too takes a frame to sample for them as ``right_keys``.
+    keys too takes a frame to sample for them as ``right_keys``. Nothing is sampled if ``right`` is
+    small enough for Spark to broadcast it, since ``left`` then isn't shuffled at all.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join can't be salted")
     if right_keys is not None and how != "inner":
         raise ValueError("only an inner join can split keys of its right side")
-    left_keys = left if left_keys is None else left_keys
-    sampled = [left_keys] if right_keys is None else [left_keys, right_keys]
-    if all(map(fits_broadcast, sampled)) or fits_broadcast(right):
+    if fits_broadcast(right):
         return left.join(right, key, how)
 
-    hot_left = hot_keys(left_keys, key)
-    hot_right = {} if right_keys is None else hot_keys(right_keys, key)
+    def hot_in(side: DataFrame | None) -> HotKeys:
+        return {} if side is None or fits_broadcast(side) else hot_keys(side, key)
+
+    sides = left if left_keys is None else left_keys, right_keys
+    hot_left, hot_right = side_by_side(left.sparkSession, (partial(hot_in, side) for side in sides))
     hot_right = {value: pieces for value, pieces in hot_right.items() if value not in hot_left}
     if not hot_left and not hot_right:
         return left.join(right, key, how)
@@ -61,17 +65,52 @@ def balanced_join(
     return salted_left.join(salted_right, [key, SALT], how).drop(SALT)
 
 
-def without_keys(rows: DataFrame, unwanted: DataFrame, key: str) -> DataFrame:
+def counted_join(
+    rows: DataFrame,
+    parents: DataFrame,
+    key: str,
+    how: str = "inner",
+    *,
+    left_keys: DataFrame | None = None,
+) -> DataFrame:
+    """An inner or left join that counts the copies of a parent row and doesn't repeat the match.
+
+    ``matches`` says how many rows of the plain join a row stands for; if ``rows`` has that column
+    already, it is multiplied. A key with a million lines and a million copies of its parent thus
+    gives a million rows and not a trillion. Pass only the parent columns that are needed.
+    """
+    keyed = parents.dropna(subset=key)
+    may_vary = how == "inner" and len(parents.columns) > 1
+    joined = balanced_join(
+        rows,
+        count_copies(keyed, "_copies"),
+        key,
+        how,
+        left_keys=left_keys,
+        right_keys=keyed if may_vary else None,
+    )
+    so_far = "matches" if "matches" in rows.columns else "1"
+    return joined.withColumn("matches", F.expr(f"{so_far} * coalesce(_copies, 1)")).drop("_copies")
+
+
+def without_keys(
+    rows: DataFrame, unwanted: DataFrame, key: str, *, left_keys: DataFrame | None = None
+) -> DataFrame:
     """The rows whose key is not among the distinct keys of ``unwanted``. Null keys stay."""
-    return balanced_join(rows, unwanted.select(key), key, "left_anti").to(rows.schema)
+    others = balanced_join(rows, unwanted.select(key), key, "left_anti", left_keys=left_keys)
+    return others.select(*rows.columns)
+
+
+def estimated_bytes(frame: DataFrame) -> int:
+    """The size that Spark plans the frame's joins with, as ``explain("cost")`` shows it."""
+    return int(str(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
 def fits_broadcast(frame: DataFrame) -> bool:
-    """Whether Spark's size estimate for the frame is within the session's broadcast limit."""
+    """Whether the frame is within the session's limit for broadcasts."""
     limit = frame.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold")
     number, unit = re.fullmatch(r"\s*(-?\d+)([kmgtp]?)b?\s*", limit.lower()).groups()
-    estimate = frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return int(str(estimate)) <= int(number) * 1024 ** "bkmgtp".index(unit or "b")
+    return estimated_bytes(frame) <= int(number) * 1024 ** "bkmgtp".index(unit or "b")
 
 
 def hot_keys(frame: DataFrame, key: str) -> HotKeys:
@@ -105,7 +144,8 @@ def with_salt(frame: DataFrame, key: str, *, split: HotKeys, copy: HotKeys) -> D
     copied = {value: pieces for value, pieces in copy.items() if value is not None}
     if not copied:
         return salted
-    return salted.withColumn(SALT, F.explode(F.sequence(SALT, F.col(SALT) + _pieces(key, copied) - 1)))
+    last_piece = F.col(SALT) + _pieces(key, copied) - 1
+    return salted.withColumn(SALT, F.explode(F.sequence(SALT, last_piece)))
 
 
 def _pieces(key: str, hot: HotKeys) -> Column:

@@ -31,6 +31,11 @@ def text_schema(columns: Iterable[str]) -> T.StructType:
     return T.StructType([T.StructField(name, TEXT) for name in columns])
 
 
+def quoted(name: str) -> str:
+    """A column name as SQL spells it. Names from outside may hold spaces, dots or backticks."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 @dataclass(frozen=True)
 class Table:
     """One table. Its first column is its key; ``parents`` maps foreign keys to their tables."""
@@ -130,6 +135,11 @@ class Shop:
         self._read = read
         self._opened: dict[str, DataFrame] = {}
 
+    @staticmethod
+    def of(**tables: DataFrame) -> Shop:
+        """A shop made of these frames, by table name."""
+        return Shop(tables.__getitem__)
+
     def table(self, name: str) -> DataFrame:
         if name not in self._opened:
             self._opened[name] = self._read(name)

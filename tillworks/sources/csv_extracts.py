@@ -4,13 +4,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillworks.functions.csv_fields import BYTE_ORDER_MARK
 from tillworks.schema import text_schema
 from tillworks.sources.warehouse import Warehouse
 
 # Standard CSV: a header, inner quotes doubled, line breaks allowed inside quotes. Spark's defaults
-# differ: they treat backslashes as escapes and trim cells on writing.
+# differ: they treat backslashes as escapes, trim cells on writing and ignore what headers say.
 CSV_OPTIONS = {
     "header": "true",
+    "enforceSchema": "false",
     "encoding": "UTF-8",
     "escape": '"',
     "multiLine": "true",
@@ -20,17 +22,21 @@ CSV_OPTIONS = {
 }
 
 
-def read_extract(spark: SparkSession, location: str) -> DataFrame:
+def read_extract(spark: SparkSession, location: str, *, line_breaks: bool = True) -> DataFrame:
     """A CSV file or a folder of them, with every column declared as text.
 
     The header decides which columns there are and in which order. A file whose header differs
     from the others fails the read, so that no cell lands in the wrong column.
+
+    A file whose cells may hold ``line_breaks`` can only be read from its start, by one task. So
+    deliver a large extract as many files, or rule line breaks out and let Spark split the file.
     """
-    header = spark.read.options(**CSV_OPTIONS).csv(location).columns
+    options = CSV_OPTIONS | {"multiLine": line_breaks}
+    header = spark.read.options(**options).csv(location).columns
     if not header:
         raise ValueError(f"the extract at {location} has no header")
-    reader = spark.read.options(**CSV_OPTIONS, enforceSchema="false").schema(text_schema(header))
-    return reader.csv(location).toDF(*(name.removeprefix("﻿").strip() for name in header))
+    cells = spark.read.options(**options).schema(text_schema(header)).csv(location)
+    return cells.toDF(*(name.removeprefix(BYTE_ORDER_MARK).strip() for name in header))
 
 
 def write_extract(rows: DataFrame, folder: str) -> None:

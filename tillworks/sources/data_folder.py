@@ -2,11 +2,14 @@
 
 =============================  ==========================================================
 ``shop_<table>.parquet``       the five loaded tables
-``raw_<table>.csv``            the latest extracts, as a file or a folder of files
+``raw_<table>.csv``            the latest extracts
 ``raw_<table>.parquet``        the same extracts archived as Parquet, every column as text
 ``order_changes.parquet``      the order system's change log
 ``order_file_lines.parquet``   delivered order files, one row per line
 =============================  ==========================================================
+
+Each is a file or a folder of files, and only those that a job reads need to be there. The root of a
+warehouse is a data folder too, whose loaded tables are the warehouse's.
 """
 
 from __future__ import annotations
@@ -16,6 +19,7 @@ from pyspark.sql.types import StructType
 
 from tillworks.schema import FILE_LINES, ORDER_CHANGES, TABLES, Shop, text_schema
 from tillworks.sources import files
+from tillworks.sources.arrivals import read_arrivals
 from tillworks.sources.csv_extracts import read_extract, write_extract
 from tillworks.sources.scratch import scratch_folder
 from tillworks.sources.warehouse import Warehouse
@@ -28,26 +32,19 @@ class DataFolder(Shop):
     """The loaded tables of a data folder, and the deliveries beside them. It is only ever read."""
 
     def __init__(self, spark: SparkSession, path: str):
-        super().__init__(lambda name: self._parquet(LOADED_PREFIX + name, TABLES[name].schema))
+        super().__init__(self._loaded)
         self.spark = spark
         self.path = str(path).rstrip("/")
 
-    def location(self, dataset: str, extension: str = "parquet") -> str:
-        return f"{self.path}/{dataset}.{extension}"
-
-    def table_location(self, name: str) -> str:
-        return self.location(LOADED_PREFIX + name)
-
     def loaded_tables(self) -> dict[str, DataFrame]:
         """The five loaded tables under their names in the folder."""
         return {LOADED_PREFIX + name: self.table(name) for name in TABLES}
 
     def extract(self, name: str) -> DataFrame:
         """The uncleaned cells of one table's extract."""
-        dataset = EXTRACT_PREFIX + name
-        if files.exists(self.spark, self.location(dataset, "csv")):
-            return read_extract(self.spark, self.location(dataset, "csv"))
-        return self._parquet(dataset, text_schema(TABLES[name].columns))
+        if delivered := self._delivered_csv(name):
+            return read_extract(self.spark, delivered)
+        return self._parquet(EXTRACT_PREFIX + name, text_schema(TABLES[name].columns))
 
     def extracts(self) -> dict[str, DataFrame]:
         """The five extracts under their names in the folder."""
@@ -55,11 +52,10 @@ class DataFolder(Shop):
 
     def extract_files(self, name: str) -> str:
         """Where one table's extract lies as CSV; an archived one is unpacked to scratch first."""
-        dataset = EXTRACT_PREFIX + name
-        if files.exists(self.spark, self.location(dataset, "csv")):
-            return self.location(dataset, "csv")
-        unpacked = scratch_folder(self.spark, dataset)
-        write_extract(self.spark.read.parquet(self.location(dataset)), unpacked)
+        if delivered := self._delivered_csv(name):
+            return delivered
+        unpacked = scratch_folder(self.spark, EXTRACT_PREFIX + name)
+        write_extract(self.spark.read.parquet(self._location(EXTRACT_PREFIX + name)), unpacked)
         return unpacked
 
     def order_changes(self) -> DataFrame:
@@ -68,12 +64,42 @@ class DataFolder(Shop):
     def order_file_lines(self) -> DataFrame:
         return self._parquet("order_file_lines", FILE_LINES)
 
-    def working_copy(self, *names: str) -> Warehouse:
-        """A scratch warehouse whose tables start as these loaded tables, without copying them."""
-        warehouse = Warehouse.scratch(self.spark)
+    def table_stream(self, name: str) -> DataFrame:
+        return read_arrivals(self.spark, self._location(LOADED_PREFIX + name), TABLES[name].schema)
+
+    def extract_stream(self, name: str) -> DataFrame:
+        schema = text_schema(TABLES[name].columns)
+        if delivered := self._delivered_csv(name):
+            return read_arrivals(self.spark, delivered, schema, file_format="csv")
+        return read_arrivals(self.spark, self._location(EXTRACT_PREFIX + name), schema)
+
+    def change_stream(self) -> DataFrame:
+        return read_arrivals(self.spark, self._location("order_changes"), ORDER_CHANGES)
+
+    def working_copy(self, root: str | None, *names: str) -> Warehouse:
+        """The warehouse at ``root``. Those of the named tables that it lacks start as this folder's."""
+        warehouse = Warehouse(self.spark, root)
         for name in names:
-            warehouse.adopt(name, self.table_location(name), TABLES[name].schema)
+            location = self._location(LOADED_PREFIX + name)
+            if warehouse.exists(name):
+                continue
+            if files.exists(self.spark, location):
+                warehouse.adopt(name, files.qualified(self.spark, location), TABLES[name].schema)
+            else:
+                warehouse.replace(name, self.table(name))
         return warehouse
 
+    def _loaded(self, name: str) -> DataFrame:
+        if files.exists(self.spark, self._location(LOADED_PREFIX + name)):
+            return self._parquet(LOADED_PREFIX + name, TABLES[name].schema)
+        return Warehouse(self.spark, self.path).read(name)
+
+    def _delivered_csv(self, name: str) -> str | None:
+        location = self._location(EXTRACT_PREFIX + name, "csv")
+        return location if files.exists(self.spark, location) else None
+
+    def _location(self, dataset: str, extension: str = "parquet") -> str:
+        return f"{self.path}/{dataset}.{extension}"
+
     def _parquet(self, dataset: str, schema: StructType) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(self.location(dataset))
+        return self.spark.read.schema(schema).parquet(self._location(dataset))

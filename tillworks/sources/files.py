@@ -22,6 +22,12 @@ def is_file(spark: SparkSession, location: str) -> bool:
     return file_system.isFile(path)
 
 
+def qualified(spark: SparkSession, location: str) -> str:
+    """The location as an absolute path with its file system, valid from any working directory."""
+    file_system, path = _resolve(spark, location)
+    return file_system.makeQualified(path).toString()
+
+
 def matching(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The sorted paths under ``folder`` that match a glob pattern."""
     literal_folder = re.sub(r"([\[\]{}*?])", r"\\\1", folder)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import tempfile
+import threading
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +12,8 @@ from tillworks.session import is_local
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_choosing_folder = threading.Lock()
+
 
 def application_folder(spark: SparkSession) -> str:
     """This application's part of the shared folder. It can be discarded once the application ends.
@@ -19,12 +22,13 @@ def application_folder(spark: SparkSession) -> str:
     temporary folder.
     """
     context = spark.sparkContext
-    shared = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
-    if not shared:
-        if not is_local(spark):
-            raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="tillworks-"))
-        shared = context.getCheckpointDir()
+    with _choosing_folder:
+        shared = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
+        if not shared:
+            if not is_local(spark):
+                raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder all executors share")
+            context.setCheckpointDir(tempfile.mkdtemp(prefix="tillworks-"))
+            shared = context.getCheckpointDir()
     return f"{shared.rstrip('/')}/tillworks-{context.applicationId}"
 
 

@@ -1,7 +1,7 @@
 """Named tables in a folder, written so that a stopped job can simply be run again.
 
-Every write goes to a new numbered folder and counts only once Spark has put its ``_SUCCESS``
-marker there::
+Spark's own overwrite deletes a table before it writes the new one. Here every write goes to a new
+numbered folder and counts only once Spark has put its ``_SUCCESS`` marker there::
 
     orders/00000001-replace/
     orders/00000002-append-june/
@@ -18,12 +18,14 @@ from __future__ import annotations
 import json
 import re
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass, field, replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tillworks.schema import Shop
+from tillworks.session import side_by_side
 from tillworks.sources import files
 from tillworks.sources.scratch import scratch_folder
 
@@ -49,17 +51,26 @@ class _Write:
     label: str | None
 
 
+@dataclass(frozen=True)
+class _Layout:
+    """How to read a folder. It is kept there as JSON, so that no schema is ever inferred."""
+
+    schema: dict
+    file_format: str = "parquet"
+    options: Mapping[str, str] = field(default_factory=dict)
+    partition_by: Sequence[str] = ()
+    adopted: str | None = None
+
+
 class Warehouse:
-    """The tables under ``root``, which can be any location that all executors share."""
+    """The tables under ``root``, a location that all executors share.
 
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.root = root.rstrip("/")
+    Without a root, it is a new and empty warehouse in the cluster's shared folder.
+    """
 
-    @classmethod
-    def scratch(cls, spark: SparkSession) -> Warehouse:
-        """An empty warehouse in the cluster's shared folder."""
-        return cls(spark, scratch_folder(spark, "warehouse"))
+    def __init__(self, spark: SparkSession, root: str | None = None):
+        self.spark = spark
+        self.root = str(root).rstrip("/") if root else scratch_folder(spark, "warehouse")
 
     def shop(self) -> Shop:
         return Shop(self.read)
@@ -67,9 +78,9 @@ class Warehouse:
     def exists(self, name: str) -> bool:
         return bool(self._finished(name))
 
-    def has_write(self, name: str, label: str) -> bool:
-        """Whether a write with this label has finished, be it current or superseded."""
-        return any(write.label == label for write in self._finished(name))
+    def version(self, name: str) -> int:
+        """A number that rises with every finished write to the table."""
+        return max((write.number for write in self._finished(name)), default=0)
 
     def folders(self, name: str) -> list[str]:
         """The folders that make up the table now, oldest first."""
@@ -87,15 +98,12 @@ class Warehouse:
         folders = self.folders(name)
         if not folders:
             raise MissingTable(f"there is no table {name} in {self.root}")
-        return self.read_folders(folders)
+        return self._load(folders)
 
-    def read_folders(self, folders: Sequence[str]) -> DataFrame:
-        """The rows of some of the ``folders`` of one table."""
-        layout = json.loads(files.read_text(self.spark, f"{folders[0]}/{_LAYOUT_FILE}"))
-        schema = StructType.fromJson(layout["schema"])
-        paths = [layout.get("adopted", folders[0]), *folders[1:]]
-        rows = self.spark.read.load(paths, layout["format"], schema, **layout["options"])
-        return rows.to(schema.toNullable()) if layout["partition_by"] else rows
+    def read_labelled(self, name: str, label: str) -> DataFrame | None:
+        """The rows of the finished write with this label, be it current or superseded."""
+        folders = [write.folder for write in self._finished(name) if write.label == label]
+        return self._load(folders) if folders else None
 
     def replace(
         self,
@@ -103,57 +111,69 @@ class Warehouse:
         rows: DataFrame,
         *,
         label: str | None = None,
+        notes: Sequence[str] = (),
         partition_by: Sequence[str] = (),
         file_format: str = "parquet",
         options: Mapping[str, str] | None = None,
     ) -> DataFrame:
         """Make ``rows`` the whole table and return them as stored.
 
-        A labelled write happens once: repeating it returns the rows of the first.
+        A labelled write happens once: repeating it returns the rows of the first. ``notes`` are
+        columns that say what this write did to a row. They are stored and returned with the rows,
+        but don't become part of the table.
         """
-        return self._write(name, "replace", rows, label, partition_by, file_format, options or {})
+        schema = StructType([column for column in rows.schema if column.name not in notes])
+        layout = _Layout(schema.jsonValue(), file_format, dict(options or {}), partition_by)
+        return self._write(name, "replace", label, rows, layout)
+
+    def replace_all(self, tables: Mapping[str, DataFrame]) -> list[DataFrame]:
+        """Replace several tables side by side, each on its own."""
+        writes = (partial(self.replace, name, rows) for name, rows in tables.items())
+        return side_by_side(self.spark, writes)
 
-    def append(self, name: str, rows: DataFrame, *, label: str) -> DataFrame:
+    def append(self, name: str, rows: DataFrame, *, label: str | None = None) -> DataFrame:
         """Add ``rows`` to a plain Parquet table, once per label, and return them as stored."""
         if self.exists(name):
             rows = _fitted(rows, self.read(name), name)
-        return self._write(name, "append", rows, label, (), "parquet", {})
+        return self._write(name, "append", label, rows, _Layout(rows.schema.jsonValue()))
 
     def adopt(self, name: str, location: str, schema: StructType) -> None:
         """Start a table from existing Parquet files, which are neither copied nor ever changed."""
-        folder = self._start(name, "replace", None, _layout(schema) | {"adopted": location})
+        folder = self._start(name, "replace", None, _Layout(schema.jsonValue(), adopted=location))
         files.write_new_text(self.spark, f"{folder}/{_MARKER}", "")
 
     def _write(
-        self,
-        name: str,
-        kind: str,
-        rows: DataFrame,
-        label: str | None,
-        partition_by: Sequence[str],
-        file_format: str,
-        options: Mapping[str, str],
+        self, name: str, kind: str, label: str | None, rows: DataFrame, layout: _Layout
     ) -> DataFrame:
-        if label is not None:
-            for write in self._finished(name):
-                if write.label == label:
-                    return self.read_folders([write.folder])
-        layout = _layout(rows.schema, partition_by, file_format, options)
+        if label is not None and (earlier := self.read_labelled(name, label)) is not None:
+            return earlier
         folder = self._start(name, kind, label, layout)
-        if partition_by:
+        if layout.partition_by:
             # Gathers each partition into few files, yet splits one that is too large for a task.
-            rows = rows.hint("rebalance", *partition_by)
-        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.save(folder, file_format, "append", list(partition_by) or None, **options)
-        return self.read_folders([folder])
-
-    def _start(self, name: str, kind: str, label: str | None, layout: dict) -> str:
+            writer = rows.hint("rebalance", *layout.partition_by).write
+            writer = writer.partitionBy(*layout.partition_by)
+        else:
+            writer = rows.write
+        writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+        writer.save(folder, layout.file_format, "append", **layout.options)
+        return self._load([folder], replace(layout, schema=rows.schema.jsonValue()))
+
+    def _start(self, name: str, kind: str, label: str | None, layout: _Layout) -> str:
         number = max((write.number for write in self._all(name)), default=0) + 1
         suffix = "" if label is None else f"-{_checked(label)}"
         folder = f"{self._table_folder(name)}/{number:08d}-{kind}{suffix}"
-        files.write_new_text(self.spark, f"{folder}/{_LAYOUT_FILE}", json.dumps(layout))
+        files.write_new_text(self.spark, f"{folder}/{_LAYOUT_FILE}", json.dumps(asdict(layout)))
         return folder
 
+    def _load(self, folders: Sequence[str], layout: _Layout | None = None) -> DataFrame:
+        if layout is None:
+            described = files.read_text(self.spark, f"{folders[0]}/{_LAYOUT_FILE}")
+            layout = _Layout(**json.loads(described))
+        schema = StructType.fromJson(layout.schema)
+        paths = [layout.adopted or folders[0], *folders[1:]]
+        rows = self.spark.read.load(paths, layout.file_format, schema, **layout.options)
+        return rows.select(*schema.fieldNames()) if layout.partition_by else rows
+
     def _table_folder(self, name: str) -> str:
         return f"{self.root}/{_checked(name)}"
 
@@ -179,20 +199,6 @@ def _writes(folders: Sequence[str]) -> list[_Write]:
     ]
 
 
-def _layout(
-    schema: StructType,
-    partition_by: Sequence[str] = (),
-    file_format: str = "parquet",
-    options: Mapping[str, str] | None = None,
-) -> dict:
-    return {
-        "schema": schema.jsonValue(),
-        "partition_by": list(partition_by),
-        "format": file_format,
-        "options": dict(options or {}),
-    }
-
-
 def _fitted(rows: DataFrame, table: DataFrame, name: str) -> DataFrame:
     if dict(rows.dtypes) != dict(table.dtypes):
         raise SchemaMismatch(f"{name} has the columns {table.dtypes}, the rows have {rows.dtypes}")
