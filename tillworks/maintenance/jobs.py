@@ -9,12 +9,13 @@ from __future__ import annotations
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillworks.maintenance import merges, monthly_totals, purge, repairs
 from tillworks.operators.cleaning import clean
 from tillworks.periods import RETENTION_START
 from tillworks.schema import CUSTOMERS, DATE, ORDER_ITEMS, ORDERS
-from tillworks.sources.data_folder import DataFolder
+from tillworks.sources.data_folder import LOADED_PREFIX, DataFolder
 from tillworks.sources.warehouse import Warehouse
 
 
@@ -71,4 +72,5 @@ def cascade_delete_customers(
 ) -> DataFrame:
     """Delete customers who haven't ordered since the cutoff, with their orders, lines and reviews."""
     warehouse = DataFolder(spark, folder).working_copy(target, *purge.AFFECTED_TABLES)
-    return purge.purge_inactive(warehouse, cutoff)
+    counts = purge.purge_inactive(warehouse, cutoff)
+    return counts.withColumn("table_name", F.concat(F.lit(LOADED_PREFIX), "table_name"))
