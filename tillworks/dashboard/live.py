@@ -116,5 +116,4 @@ def answer(shop: Shop, selection: Selection, panels: Iterable[str] = PANELS) ->
     def fill(panel: str) -> DataFrame:
         return PANELS[panel](selected, selection).selectExpr(f"'{panel}' AS panel", "*")
 
-    spark = selected.orders.sparkSession
-    return union_all(side_by_side(spark, (partial(fill, panel) for panel in panels)))
+    return union_all(side_by_side(shop.spark, (partial(fill, panel) for panel in panels)))

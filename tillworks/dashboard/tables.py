@@ -68,7 +68,7 @@ def customer_profiles(shop: Shop, as_of: date) -> DataFrame:
         total("order_amount").alias("total_spend"),
     )
     opinions = shop.reviews.groupBy("customer_id").agg(
-        F.expr("count(*) AS review_count"), F.avg(finite(F.col("rating"))).alias("avg_rating")
+        F.expr("count(*) AS review_count"), F.expr(f"avg({finite('rating')}) AS avg_rating")
     )
     return (
         accounts.join(history, "customer_id", "left")

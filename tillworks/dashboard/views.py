@@ -14,10 +14,11 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from tillworks.functions.money import TOTAL
+from tillworks.functions.sql_text import quoted
 from tillworks.loading.extracts import LoadFailed, Locations, load_extracts
 from tillworks.operators.grouping import union_all
 from tillworks.plans import cohorts, customers, orders, products, rfm
-from tillworks.schema import REVIEWS, Shop, quoted
+from tillworks.schema import REVIEWS, Shop
 from tillworks.session import side_by_side
 from tillworks.sources.warehouse import Warehouse
 

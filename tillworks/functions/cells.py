@@ -2,14 +2,16 @@
 
 Spark's casts are too generous for extracts (they accept ``1d``, ``Infinity`` and ``2025-03``), so
 each cast stands behind a pattern that says what is well formed.
+
+Every function takes and returns an SQL expression, as used in ``selectExpr``. A wide table is thus
+handed to Spark in one call, not in one call for each of some thousand operations.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+from tillworks.functions.sql_text import literal
 
 # The characters with Unicode's White_Space property.
 WHITE_SPACE = (
@@ -42,67 +44,89 @@ MISSING_MARKERS = (
 )
 
 _DIGITS_AND_POINT = r"[+-]?(?:\d++\.?\d*+|\.\d++)"
-INTEGER = r"\A[+-]?\d++\z"
-PLAIN_NUMBER = rf"\A{_DIGITS_AND_POINT}\z"
-NUMBER = rf"\A{_DIGITS_AND_POINT}(?:[eE][+-]?\d++)?\z"
+_PLAIN_NUMBER = literal(rf"\A{_DIGITS_AND_POINT}\z")
+_NUMBER = literal(rf"\A{_DIGITS_AND_POINT}(?:[eE][+-]?\d++)?\z")
+_INTEGER = literal(r"\A[+-]?\d++\z")
+_WHOLE_NUMBER = literal(r"\A[+-]?\d++(?:\.0++)?\z")
+_ID_AS_FLOAT = literal(r"\A\d++\.0++\z")
 
 _YEAR = r"((?!0000)\d{4})"
 _DAY_FIRST = rf"(\d\d?)([/-])(\d\d?)\2{_YEAR}"
 _YEAR_FIRST = rf"{_YEAR}-(\d\d?)-(\d\d?)"
 _TIME = r"[ T](?:[01]?\d|2[0-3]):[0-5]\d(?::[0-5]\d)?"
-_DATE_OR_ANYTHING = rf"(?s)\A(?:(?:{_DAY_FIRST}|{_YEAR_FIRST})(?:{_TIME})?\z|.*)"
+_DATE_OR_ANYTHING = literal(rf"(?s)\A(?:(?:{_DAY_FIRST}|{_YEAR_FIRST})(?:{_TIME})?\z|.*)")
+
+
+def strip(cell: str) -> str:
+    """The cell without surrounding white space; ``trim`` alone would remove only spaces.
+
+    Trimming a set of characters is slow, so cells with visible ASCII at both ends skip it.
+    """
+    is_bare = f"{cell} >= '!' AND {cell} < '~' AND right({cell}, 1) BETWEEN '!' AND '~'"
+    return f"if({is_bare}, {cell}, btrim({cell}, {literal(WHITE_SPACE)}))"
+
+
+def is_missing(text: str, markers: Sequence[str] = MISSING_MARKERS) -> str:
+    """Whether stripped text is null, empty or exactly one of the markers."""
+    return f"({text} IS NULL OR {text} IN ({', '.join(map(literal, ('', *markers)))}))"
+
+
+def null_if_missing(text: str, markers: Sequence[str] = MISSING_MARKERS) -> str:
+    return f"if({is_missing(text, markers)}, NULL, {text})"
 
 
-def strip(cell: Column) -> Column:
-    """The cell without surrounding white space; ``trim`` alone would remove only spaces."""
-    return F.btrim(cell, F.lit(WHITE_SPACE))
+def is_integer(text: str) -> str:
+    return f"({text} RLIKE {_INTEGER})"
 
 
-def null_if_missing(text: Column, markers: Sequence[str] = MISSING_MARKERS) -> Column:
-    """Null for stripped text that is empty or exactly one of the markers."""
-    return F.when(~text.isin("", *markers), text)
+def is_number(text: str) -> str:
+    """Whether the text is ASCII digits, with or without a sign, a point and an exponent."""
+    return f"({text} RLIKE {_NUMBER})"
 
 
-def parse_id(text: Column) -> Column:
+def parse_id(text: str) -> str:
     """Undo a trip through a float column: ``12.0`` is ``12``, while ``007`` and ``A1.0`` stay."""
-    return F.when(text.contains("."), F.regexp_replace(text, r"\A(\d++)\.0++\z", "$1")).otherwise(
-        text
-    )
+    was_float = f"endswith({text}, '0') AND {text} RLIKE {_ID_AS_FLOAT}"
+    return f"if({was_float}, substring_index({text}, '.', 1), {text})"
 
 
-def parse_date(text: Column) -> Column:
+def parse_date(text: str) -> str:
     """A date written d/M/yyyy, d-M-yyyy or yyyy-M-d; a valid time after it is dropped.
 
     Day and month are never swapped to make a date fit. One pass of the pattern rewrites all three
     layouts as year-month-day and any other text as ``--``; the cast then refuses impossible days.
     """
-    return F.regexp_replace(text, _DATE_OR_ANYTHING, "$4$5-$3$6-$1$7").try_cast("date")
+    return f"try_cast(regexp_replace({text}, {_DATE_OR_ANYTHING}, '$4$5-$3$6-$1$7') AS date)"
 
 
-def parse_money(text: Column) -> Column:
+def parse_money(text: str) -> str:
     """A decimal number, rounded half away from zero to four places; null if it is too large."""
-    exact = text.try_cast("decimal(18,4)")
+    exact = f"try_cast({text} AS decimal(18,4))"
     # Rescaling a decimal such as 1e-999999999 takes minutes, so exponents are sized up first.
-    size = F.abs(text.try_cast("double"))
-    with_exponent = F.when(size < 1e-5, F.lit(0)).when(size < 1e15, exact)
-    return F.when(text.rlike(PLAIN_NUMBER), exact).when(text.rlike(NUMBER), with_exponent)
+    size = f"abs(try_cast({text} AS double))"
+    return f"""CASE WHEN {text} RLIKE {_PLAIN_NUMBER} THEN {exact}
+                    WHEN NOT {is_number(text)} THEN NULL
+                    WHEN {size} < 1e-5 THEN 0
+                    WHEN {size} < 1e15 THEN {exact} END"""
 
 
-def parse_quantity(text: Column) -> Column:
+def parse_quantity(text: str) -> str:
     """A whole number of 32 bits, written like ``2``, ``+2`` or ``2.0``."""
-    return F.regexp_extract(text, r"\A([+-]?\d++)(?:\.0++)?\z", 1).try_cast("int")
+    whole = f"try_cast(substring_index({text}, '.', 1) AS int)"
+    return f"if({text} RLIKE {_WHOLE_NUMBER}, {whole}, NULL)"
 
 
-def parse_rating(text: Column) -> Column:
+def parse_rating(text: str) -> str:
     """Any finite decimal number, whether or not it lies on the rating scale."""
-    return F.when(text.rlike(NUMBER), finite(text.try_cast("double")))
+    number = f"try_cast({text} AS double)"
+    return f"if({is_number(text)}, {finite(number)}, NULL)"
 
 
-def finite(number: Column) -> Column:
+def finite(number: str) -> str:
     """The number, or null for NaN and the infinities."""
-    return F.when(F.abs(number) < float("inf"), number)
+    return f"if(abs({number}) < double('inf'), {number}, NULL)"
 
 
-def mailbox(email: Column) -> Column:
+def mailbox(email: str) -> str:
     """The text before the first ``@``, or all of it if there is none."""
-    return F.substring_index(email, "@", 1)
+    return f"substring_index({email}, '@', 1)"

@@ -3,28 +3,29 @@
 Spark's ``from_csv`` guesses at bad quoting and needs the number of fields up front. Here a field
 is either wrapped in double quotes, with inner quotes doubled, or holds no quote at all. The
 quantifiers are possessive, so matching is linear and lines of any length are safe.
+
+Like the cell functions, these take and return SQL expressions.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+from tillworks.functions.sql_text import literal
 
 BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 
 _FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^",]*+)'
-_WELL_QUOTED = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
+_FIELD_AND_COMMA = literal(f"({_FIELD}),")
+_WELL_QUOTED = literal(rf"\A{_FIELD}(?:,{_FIELD})*+\z")
 
 
-def split_fields(line: Column) -> Column:
+def split_fields(line: str) -> str:
     """The line's fields, still in their quotes; null if the line is badly quoted."""
-    quoted_fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"))
-    return F.when(~line.contains('"'), F.split(line, ",")).when(
-        line.rlike(_WELL_QUOTED), quoted_fields
-    )
+    return f"""CASE WHEN NOT contains({line}, '"') THEN split({line}, ',')
+                    WHEN {line} RLIKE {_WELL_QUOTED}
+                    THEN regexp_extract_all({line} || ',', {_FIELD_AND_COMMA}) END"""
 
 
-def unquote(field: Column) -> Column:
+def unquote(field: str) -> str:
     """The text of one field from ``split_fields``."""
-    inner = F.substring(field, 2, F.length(field) - 2)
-    return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
+    inner = f"substring({field}, 2, length({field}) - 2)"
+    return f"""if(startswith({field}, '"'), replace({inner}, '""', '"'), {field})"""

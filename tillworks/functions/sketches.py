@@ -2,17 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
 # 2 to this power registers give a standard error of 0.6% in at most 32 kB.
 _DISTINCT_PRECISION = 15
 
 
-def distinct_sketch(column: str) -> Column:
-    """An aggregate: the HyperLogLog sketch of the column's non-null values.
+def distinct_sketch(column: str) -> str:
+    """The SQL aggregate for a HyperLogLog sketch of the column's non-null values.
 
     It is fed hashes, because Spark's sketch takes few types and skips empty strings.
     """
-    digest = F.expr(f"if({column} IS NULL, NULL, xxhash64({column}))")
-    return F.hll_sketch_agg(digest, _DISTINCT_PRECISION)
+    return f"hll_sketch_agg(if({column} IS NULL, NULL, xxhash64({column})), {_DISTINCT_PRECISION})"

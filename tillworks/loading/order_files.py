@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.functions.csv_fields import BYTE_ORDER_MARK, split_fields, unquote
+from tillworks.operators.sizing import spread
 from tillworks.operators.skew import balanced_join
 from tillworks.schema import ORDERS
 from tillworks.sources.scratch import materialize
@@ -24,24 +25,18 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     ``extra_fields``. A cell is null if it is empty, or if the line or the header lacks it.
     """
     lines = lines.withColumn("line", F.regexp_replace("line", r"\r\z", ""))
-    records = lines.where("line_no <> 1 AND line <> ''")
-    problem = F.expr(
-        """CASE WHEN width IS NULL THEN 'bad_header'
-                WHEN fields IS NULL THEN 'bad_quotes'
-                WHEN size(fields) > width THEN 'extra_fields' END"""
-    )
-    fields = {
-        column: F.expr(f"if(problem IS NULL, get(fields, {column}_at - 1), NULL)")
-        for column in ORDERS.columns
-    }
-    cells = {column: F.nullif(unquote(F.col(column)), F.lit("")) for column in ORDERS.columns}
+    records = spread(lines.where("line_no <> 1 AND line <> ''"))
+    problem = """CASE WHEN width IS NULL THEN 'bad_header'
+                      WHEN fields IS NULL THEN 'bad_quotes'
+                      WHEN size(fields) > width THEN 'extra_fields' END AS problem"""
+    fields = (f"if(isnull(problem), get(fields, {c}_at - 1), NULL) AS {c}" for c in ORDERS.columns)
+    cells = (f"nullif({unquote(column)}, '') AS {column}" for column in ORDERS.columns)
     return (
         balanced_join(records, _headers(lines), "file_name", "left", left_keys=lines)
-        .withColumn("fields", split_fields(F.col("line")))
-        .withColumn("problem", problem)
-        .withColumns(fields)
-        .withColumns(cells)
-        .select(*_ORIGIN, *ORDERS.columns, "problem", "line")
+        .selectExpr("*", f"{split_fields('line')} AS fields")
+        .selectExpr("*", problem)
+        .selectExpr("*", *fields)
+        .selectExpr(*_ORIGIN, *cells, "problem", "line")
     )
 
 
@@ -62,13 +57,11 @@ def _headers(lines: DataFrame) -> DataFrame:
 
     They are stored, so that Spark sees how few they are and needn't shuffle the lines to join them.
     """
-    header = F.nullif(F.regexp_replace("line", rf"\A{BYTE_ORDER_MARK}", ""), F.lit(""))
+    positions = (f"int(array_position(names, '{name}')) AS {name}_at" for name in ORDERS.columns)
     return materialize(
         lines.where("line_no = 1")
-        .withColumn("names", F.transform(split_fields(header), unquote))
-        .selectExpr(
-            "file_name",
-            "array_size(names) AS width",
-            *(f"int(array_position(names, '{column}')) AS {column}_at" for column in ORDERS.columns),
-        )
+        .withColumn("line", F.regexp_replace("line", rf"\A{BYTE_ORDER_MARK}", ""))
+        .where("line <> ''")
+        .withColumn("names", F.expr(f"transform({split_fields('line')}, f -> {unquote('f')})"))
+        .selectExpr("file_name", "array_size(names) AS width", *positions)
     )

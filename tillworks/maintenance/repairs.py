@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
 from tillworks.functions import cells
-from tillworks.operators.cleaning import PARSERS
-from tillworks.operators.grouping import count_copies, nulls_last, unpack
-from tillworks.operators.skew import balanced_join, without_keys
+from tillworks.operators.cleaning import PARSERS, present_text, rewritten
+from tillworks.operators.grouping import nulls_last, unpack
+from tillworks.operators.skew import without_keys
+from tillworks.quality.keys import offending_rows, repeated_keys
 from tillworks.schema import CUSTOMERS, TEXT, Table
 from tillworks.sources.scratch import materialize
 from tillworks.sources.warehouse import SchemaMismatch, Warehouse
@@ -28,9 +29,9 @@ def fill_names(warehouse: Warehouse) -> DataFrame:
     The rows that needed it and those that still lack a name are stored as lists to follow up.
     """
     customers = warehouse.read(CUSTOMERS.name)
-    repairable = F.expr("name IS NULL AND email IS NOT NULL")
-    updated = customers.withColumns(
-        {"name": F.coalesce("name", cells.mailbox(F.col("email"))), "repaired": repairable}
+    repairable = "name IS NULL AND email IS NOT NULL"
+    updated = rewritten(
+        customers, {"name": f"coalesce(name, {cells.mailbox('email')})", "repaired": repairable}
     )
     warehouse.replace_all(
         {
@@ -55,8 +56,7 @@ def retype(warehouse: Warehouse, name: str, column: str, kind: DataType) -> int:
 
     seen = Observation()
     retyped = (
-        rows.withColumn("_text", cells.null_if_missing(cells.strip(F.col(column))))
-        .withColumn(column, PARSERS[kind](F.col("_text")).cast(kind))
+        rewritten(present_text(rows, [column]), {column: PARSERS[kind](column), "_text": column})
         .observe(seen, F.expr(f"count(_text) - count({column}) AS lost"))
         .drop("_text")
     )
@@ -74,17 +74,16 @@ def deduplicate(warehouse: Warehouse, table: Table) -> DataFrame:
     """Keep one row per key: the most complete, then the smallest. Rows without a key go too.
 
     Returns the table with each key's number of ``source_rows`` and whether they were
-    ``conflicting``. Only keys are counted over the whole table; rows are compared just for the
-    keys that repeat.
+    ``conflicting``.
     """
     rows, key = warehouse.read(table.name), table.key
-    keyed = rows.dropna(subset=key)
-    repeated = materialize(count_copies(keyed.select(key), "n").where("n > 1").select(key))
-    variants = materialize(count_copies(balanced_join(keyed, repeated, key, "left_semi"), "copies"))
+    repeated = repeated_keys(rows, key)
+    variants = materialize(offending_rows(rows, key, repeated))
 
     null_count = F.expr(" + ".join(f"int(isnull({column}))" for column in table.attributes))
     winners = (
-        variants.groupBy(key)
+        variants.dropna(subset=key)
+        .groupBy(key)
         .agg(
             F.min(nulls_last(table.attributes, null_count)).alias("best"),
             F.expr("sum(copies) AS source_rows"),
@@ -92,11 +91,10 @@ def deduplicate(warehouse: Warehouse, table: Table) -> DataFrame:
         )
         .select(key, *unpack("best", table.attributes), "source_rows", "conflicting")
     )
-    single = without_keys(keyed, repeated, key)
+    single = without_keys(rows.dropna(subset=key), repeated, key)
     kept = single.selectExpr("*", "1L AS source_rows", "false AS conflicting").unionByName(winners)
     dropped = (
-        variants.unionByName(rows.where(f"{key} IS NULL").selectExpr("*", "1 AS copies"))
-        .unionByName(winners.selectExpr(*table.columns, "-1 AS copies"))
+        variants.unionByName(winners.selectExpr(*table.columns, "-1 AS copies"))
         .groupBy(*table.columns)
         .agg(F.expr("sum(copies) AS copies"))
         .where("copies > 0")

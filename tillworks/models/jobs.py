@@ -6,12 +6,15 @@ For a live prediction, pass the last day that the tables cover as ``cutoff``.
 from __future__ import annotations
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillworks.functions.dates import months_from
-from tillworks.models import buying, clusters, forecast, recommendations, sentiment
+from tillworks.models import backtests, buying, clusters, forecast, recommendations, sentiment
+from tillworks.operators.grouping import union_all
 from tillworks.periods import YEAR_END
+from tillworks.session import side_by_side
 from tillworks.sources.data_folder import DataFolder
 
 BEFORE_LAST_QUARTER = months_from(YEAR_END, -3)
@@ -58,3 +61,28 @@ def product_recommendations(
     """For each customer, the products they haven't bought that they are likeliest to buy."""
     shop = DataFolder(spark, folder)
     return recommendations.offers(shop.order_items, shop.orders, cutoff, places)
+
+
+def model_backtests(spark: SparkSession, folder: str, *, as_of: date = YEAR_END) -> DataFrame:
+    """How well each model would have predicted the last months, as a check before relying on it."""
+    shop = DataFolder(spark, folder)
+    quarter_ago, half_year_ago = months_from(as_of, -3), months_from(as_of, -6)
+    cutoffs = {
+        churn_prediction: quarter_ago,
+        future_spend_prediction: half_year_ago,
+        review_sentiment: half_year_ago,
+        revenue_forecast: quarter_ago,
+        product_recommendations: half_year_ago,
+    }
+    runs = (partial(job, spark, folder, cutoff=cutoff) for job, cutoff in cutoffs.items())
+    churn, spend, reviews, revenue, offers = side_by_side(spark, runs)
+    scores = (
+        backtests.of_probabilities(churn, "churn_probability", "churned"),
+        backtests.of_amounts(spend, "predicted_spend", "actual_spend"),
+        backtests.of_probabilities(reviews.where("held_out"), "sentiment", "label"),
+        backtests.of_amounts(revenue, "forecast_revenue", "actual_revenue"),
+        backtests.of_offers(offers, shop.order_items, shop.orders, half_year_ago, as_of),
+    )
+    return union_all(
+        metrics.selectExpr(f"'{job.__name__}' AS model", "*") for job, metrics in zip(cutoffs, scores)
+    )

@@ -29,6 +29,9 @@ _REACH = 3
 _MIN_SUPPORT = 3
 _MIN_LIFT = 0.005
 
+# Lifts are whole millionths, so that their sums don't depend on the order of rows.
+_LIFT_UNITS = 1_000_000
+
 # Confidences are shrunk as if each product had this many more neighbours, drawn by popularity.
 _PRIOR_NEIGHBOURS = 50
 
@@ -50,30 +53,31 @@ def offers(order_items: DataFrame, orders: DataFrame, cutoff: date, places: int
         .agg(F.expr("min(order_date) AS first_bought"))
     )
     popularity = _popularity(bought)
-    history = materialize(
-        balanced_join(bought, popularity, "product_id").select("customer_id", "rank", "first_bought")
-    )
-    customers = history.groupBy("customer_id").agg(
-        F.expr("count(*) AS owned"), F.expr(f"count_if(rank <= {_SHORTLIST}) AS owned_popular")
+    numbered = balanced_join(bought, popularity, "product_id")
+    history = materialize(numbered.select("customer_id", "rank", "first_bought"))
+    customers = materialize(
+        history.groupBy("customer_id").agg(
+            F.expr("count(*) AS owned"), F.expr(f"count_if(rank <= {_SHORTLIST}) AS owned_popular")
+        )
     )
     sized = balanced_join(history, customers, "customer_id")
 
     lifted = balanced_join(sized, _rules(sized, popularity), "rank", left_keys=history)
-    candidates = union_all(
-        [
-            lifted.selectExpr("customer_id", "partner AS rank", f"lift / pow(owned, {_DAMPING}) AS lift"),
-            _popular_ranks(customers, places).selectExpr("customer_id", "rank", "0D AS lift"),
-        ]
-    )
-    unbought = (
-        candidates.groupBy("customer_id", "rank")
-        # Summed as decimals, so that the order of rows can't decide a tie.
-        .agg(F.expr("sum(cast(lift AS decimal(8,7))) AS lift"))
-        .join(history, ["customer_id", "rank"], "left_anti")
+    evidence = [
+        lifted.selectExpr("customer_id", "owned", "partner AS rank", "lift", "false AS bought"),
+        _popular_ranks(customers, places).selectExpr("*", "0 AS lift", "false AS bought"),
+        sized.selectExpr("customer_id", "owned", "rank", "0 AS lift", "true AS bought"),
+    ]
+    candidates = (
+        union_all(evidence)
+        .groupBy("customer_id", "owned", "rank")
+        .agg(F.expr("sum(lift) AS lift"), F.expr("any(bought) AS bought"))
+        .where("NOT bought")
+        .selectExpr("customer_id", "rank", f"lift / {_LIFT_UNITS} / pow(owned, {_DAMPING}) AS lift")
     )
     best_first = Window.partitionBy("customer_id").orderBy(F.desc(F.expr("share + lift")), "rank")
     return (
-        balanced_join(unbought, popularity, "rank", left_keys=history)
+        balanced_join(candidates, popularity, "rank", left_keys=history)
         .withColumn("place", F.row_number().over(best_first))
         .where(F.col("place") <= places)
         .selectExpr("customer_id", "bigint(place) AS place", "product_id")
@@ -89,7 +93,8 @@ def _popularity(bought: DataFrame) -> DataFrame:
 
 def _rules(history: DataFrame, popularity: DataFrame) -> DataFrame:
     """``rank``, ``partner``, and the ``lift``: how much likelier the one makes the other."""
-    in_sequence = Window.partitionBy("customer_id", F.expr(f"rank % ceil(owned / {_PIECE})")).orderBy(
+    piece = F.expr(f"rank % ceil(owned / {_PIECE})")
+    in_sequence = Window.partitionBy("customer_id", piece).orderBy(
         "first_bought", F.xxhash64("customer_id", "rank")
     )
     following = F.array(*(F.lead("rank", step).over(in_sequence) for step in range(1, _REACH + 1)))
@@ -105,20 +110,21 @@ def _rules(history: DataFrame, popularity: DataFrame) -> DataFrame:
     supported = neighbours.where(f"together >= {_MIN_SUPPORT}")
     with_totals = balanced_join(supported, totals, "rank")
     shares = popularity.selectExpr("rank AS partner", "share")
-    lift = f"(together - neighbours * share) / (neighbours + {_PRIOR_NEIGHBOURS}) AS lift"
+    lift = f"(together - neighbours * share) / (neighbours + {_PRIOR_NEIGHBOURS})"
     return materialize(
         balanced_join(with_totals, shares, "partner", left_keys=supported)
-        .selectExpr("rank", "partner", lift)
-        .where(f"lift >= {_MIN_LIFT}")
+        .where(f"{lift} >= {_MIN_LIFT}")
+        .selectExpr("rank", "partner", f"int({lift} * {_LIFT_UNITS}) AS lift")
     )
 
 
 def _popular_ranks(customers: DataFrame, places: int) -> DataFrame:
     """For each customer, the first ranks up to one by which ``places`` of them must be unbought."""
     depth = f"{places} + if(owned_popular + {places} <= {_SHORTLIST}, owned_popular, owned)"
+    ranks = f"sequence(start, least(start + {_PIECE - 1}, depth))"
     return (
-        customers.selectExpr("customer_id", f"{depth} AS depth")
+        customers.selectExpr("customer_id", "owned", f"{depth} AS depth")
         .selectExpr("*", f"explode(sequence(1L, depth, {_PIECE}L)) AS start")
         .repartition("customer_id", "start")
-        .selectExpr("customer_id", f"explode(sequence(start, least(start + {_PIECE - 1}, depth))) AS rank")
+        .selectExpr("customer_id", "owned", f"explode({ranks}) AS rank")
     )

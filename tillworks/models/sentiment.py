@@ -10,6 +10,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillworks.operators.sizing import spread
+
 # Words in any script, and symbols such as emoji one by one.
 _TOKEN = r"[\p{L}\p{M}\p{N}']+|\p{So}"
 
@@ -23,7 +25,7 @@ def scores(reviews: DataFrame, cutoff: date) -> DataFrame:
     are learned from, and later ones are ``held_out``. Without both labels, all scores are 0.5.
     """
     texts = (
-        reviews.where("review_text <> ''")
+        spread(reviews.where("review_text <> ''"))
         .selectExpr("review_id", "review_date", "review_text", f"{_LABEL} AS label")
         .withColumn("held_out", F.expr(f"(isnotnull(label) AND review_date > '{cutoff}') IS TRUE"))
     )

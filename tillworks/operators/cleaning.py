@@ -9,21 +9,11 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from tillworks.functions import cells
-from tillworks.schema import (
-    CUSTOMERS,
-    DATE,
-    MONEY,
-    ORDERS,
-    QUANTITY,
-    RATING,
-    REVIEWS,
-    Table,
-    quoted,
-)
+from tillworks.functions.sql_text import quoted
+from tillworks.schema import CUSTOMERS, DATE, MONEY, ORDERS, QUANTITY, RATING, REVIEWS, Table
 
 COD = "COD"
 SHIPPED = "Shipped"
@@ -65,70 +55,62 @@ def clean(extract: DataFrame, table: Table, rules: CleaningRules = DEFAULT_RULES
     skipped. Columns that the table doesn't declare follow the others, untouched.
     """
     delivered = [column for column in table.columns if column in extract.columns]
-    parsed = {column: typed(column, table) for column in delivered}
-    absent = {
-        column.name: F.lit(None).cast(column.dataType)
+    if not delivered:
+        raise ValueError(f"{extract.columns} are not the columns of {table.name}")
+    parsed = {
+        column.name: typed(column.name, table)
+        if column.name in delivered
+        else f"cast(NULL AS {column.dataType.simpleString()})"
         for column in table.schema
-        if column.name not in delivered
     }
-    rows = present_text(extract, delivered, rules).withColumns(parsed | absent)
-
-    corrections = _TABLE_RULES[table.name](rules) if table.name in _TABLE_RULES else {}
-    rows = rows.withColumns({name: rule for name, rule in corrections.items() if name in delivered})
+    corrections = {
+        column: rule for column, rule in table_rules(table, rules).items() if column in delivered
+    }
+    rows = rewritten(rewritten(present_text(extract, delivered, rules), parsed), corrections)
     undeclared = [column for column in extract.columns if column not in table.columns]
-    return rows.select(*table.columns, *map(quoted, undeclared))
+    return rows.selectExpr(*table.columns, *map(quoted, undeclared))
 
 
 def present_text(
     extract: DataFrame, columns: Sequence[str], rules: CleaningRules = DEFAULT_RULES
 ) -> DataFrame:
     """The extract with the cells of these columns stripped, and the missing ones null."""
-    cell = {name: F.col(name) for name in columns}
     markers = {name: rules.markers.get(name, cells.MISSING_MARKERS) for name in columns}
-    return extract.withColumns({name: cells.strip(cell[name]) for name in columns}).withColumns(
-        {name: cells.null_if_missing(cell[name], markers[name]) for name in columns}
-    )
+    stripped = rewritten(extract, {name: cells.strip(name) for name in columns})
+    present = {name: cells.null_if_missing(name, markers[name]) for name in columns}
+    return rewritten(stripped, present)
 
 
-def typed(column: str, table: Table) -> Column:
-    """A column of ``present_text`` as its declared type."""
-    text, kind = F.col(column), table.schema[column].dataType
+def typed(column: str, table: Table) -> str:
+    """The expression that gives a column of ``present_text`` its declared type."""
+    kind = table.schema[column].dataType
     if column in table.id_columns:
-        return cells.parse_id(text)
+        return cells.parse_id(column)
     if kind in _ZERO_IF_MISSING:
-        return F.when(text.isNull(), 0).otherwise(PARSERS[kind](text)).cast(kind)
-    return PARSERS[kind](text) if kind in PARSERS else text
-
-
-def order_rules(rules: CleaningRules = DEFAULT_RULES) -> dict[str, Column]:
-    """Every order gets a status and a payment method.
-
-    An order without a status is shipped if it is paid on delivery and pending otherwise. The
-    status is settled first, from the payment method as delivered.
-    """
-    payment = F.col("payment_method")
-    status = F.coalesce("order_status", F.when(payment == COD, SHIPPED).otherwise(PENDING))
-    booked_as = F.coalesce(payment, F.lit(UNKNOWN))
-    if rules.shipped_implies_cod:
-        booked_as = F.when(status == SHIPPED, COD).otherwise(booked_as)
-    return {"payment_method": booked_as, "order_status": status}
-
-
-def _customer_rules(rules: CleaningRules) -> dict[str, Column]:
-    email = F.lower("email")
-    return {
-        "name": F.coalesce("name", cells.mailbox(email)),
-        "email": email,
-        "gender": F.nullif("gender", F.lit(UNKNOWN)),
-    }
-
-
-def _review_rules(rules: CleaningRules) -> dict[str, Column]:
-    return {"review_text": F.coalesce("review_text", F.lit(""))}
-
-
-_TABLE_RULES = {
-    CUSTOMERS.name: _customer_rules,
-    ORDERS.name: order_rules,
-    REVIEWS.name: _review_rules,
-}
+        return f"if({column} IS NULL, 0, {PARSERS[kind](column)})"
+    return PARSERS[kind](column) if kind in PARSERS else column
+
+
+def table_rules(table: Table, rules: CleaningRules = DEFAULT_RULES) -> dict[str, str]:
+    """A table's own corrections by column. All of them see the row as it was before any."""
+    if table == CUSTOMERS:
+        return {
+            "name": f"coalesce(name, {cells.mailbox('lower(email)')})",
+            "email": "lower(email)",
+            "gender": f"nullif(gender, '{UNKNOWN}')",
+        }
+    if table == ORDERS:
+        status = f"coalesce(order_status, if(payment_method = '{COD}', '{SHIPPED}', '{PENDING}'))"
+        payment = f"coalesce(payment_method, '{UNKNOWN}')"
+        if rules.shipped_implies_cod:
+            payment = f"if({status} = '{SHIPPED}', '{COD}', {payment})"
+        return {"payment_method": payment, "order_status": status}
+    if table == REVIEWS:
+        return {"review_text": "coalesce(review_text, '')"}
+    return {}
+
+
+def rewritten(rows: DataFrame, expressions: Mapping[str, str]) -> DataFrame:
+    """``withColumns`` for SQL expressions."""
+    columns = {name: quoted(name) for name in rows.columns} | dict(expressions)
+    return rows.selectExpr(*(f"{value} AS {quoted(name)}" for name, value in columns.items()))

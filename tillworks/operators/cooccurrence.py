@@ -10,11 +10,14 @@ just the pairs that met. A basket holding the whole catalogue thus costs no pair
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import partial
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
+from tillworks.operators.grouping import count_copies
 from tillworks.operators.skew import balanced_join
+from tillworks.session import side_by_side
 from tillworks.sources.scratch import materialize
 
 # The most items that one row holds at a time. It shapes the work and never the result.
@@ -36,16 +39,18 @@ def count_pairs(rows: DataFrame, min_count: int, block_size: int = BLOCK_SIZE) -
     Repeated rows and rows with a null don't count.
     """
     rows = rows.dropna()
-    sizes = materialize(rows.groupBy("basket").agg(F.count("*").alias("size")))
-    is_large = F.col("size") > block_size
-    basket_count, large_count = sizes.agg(F.count("*"), F.count_if(is_large)).first()
+    seen = Observation()
+    large_sizes = materialize(
+        count_copies(rows.select("basket"), "size")
+        .observe(seen, F.expr("count(*) AS baskets"))
+        .where(f"size > {block_size}")
+    )
 
-    if not large_count:
+    if large_sizes.isEmpty():
         baskets = _as_sets(rows)
         items, meetings = _item_counts(_members(baskets)), _pairs_within(baskets)
         pairs = meetings.groupBy("item_a", "item_b").count()
     else:
-        large_sizes = materialize(sizes.where(is_large))
         baskets = _as_sets(balanced_join(rows, large_sizes, "basket", "left_anti"))
         large = materialize(balanced_join(rows, large_sizes, "basket").distinct())
         items = _item_counts(_members(baskets).unionByName(large.select("item")))
@@ -56,7 +61,9 @@ def count_pairs(rows: DataFrame, min_count: int, block_size: int = BLOCK_SIZE) -
         meetings = _pairs_within(baskets).unionByName(_pairs_by_block(taking_part, block_size))
         met = materialize(meetings.groupBy("item_a", "item_b").count())
         pairs = _add_baskets_sat_out(met, sat_out, large)
-    return Cooccurrence(pairs.where(F.col("count") >= min_count), items, basket_count)
+    results = pairs.where(f"count >= {min_count}"), items
+    stored = side_by_side(rows.sparkSession, (partial(materialize, result) for result in results))
+    return Cooccurrence(*stored, seen.get.get("baskets", 0))
 
 
 def _as_sets(rows: DataFrame) -> DataFrame:

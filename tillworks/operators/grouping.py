@@ -1,7 +1,7 @@
 """Reduce repeated rows and keys.
 
-Everything here is an aggregate and not a window, so each input partition is reduced before the
-shuffle, and a key with a billion rows sends only one row per partition.
+Everything here reduces each input partition before the shuffle, so a key with a billion rows sends
+only one row per partition.
 """
 
 from __future__ import annotations
@@ -9,7 +9,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -36,9 +36,12 @@ def unpack(struct: str, columns: Iterable[str]) -> list[str]:
 
 
 def least_row_per_key(frame: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
-    """For each key, the ``order`` columns of its first row: ascending, nulls last."""
-    first = frame.groupBy(key).agg(F.min(nulls_last(order)).alias("chosen"))
-    return first.select(key, *unpack("chosen", order))
+    """For each key, the ``order`` columns of its first row: ascending, nulls last.
+
+    Spark plans this as a group limit, which already keeps just one row per key before the shuffle.
+    """
+    place = F.row_number().over(Window.partitionBy(key).orderBy(*map(F.asc_nulls_last, order)))
+    return frame.withColumn("_place", place).where("_place = 1").select(key, *order)
 
 
 def greatest_row_per_key(frame: DataFrame, key: str, order: Sequence[str]) -> DataFrame:

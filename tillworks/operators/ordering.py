@@ -163,22 +163,22 @@ def with_tiles(
     """
     rows = materialize(frame.withColumn("_row", F.monotonically_increasing_id()))
     tie_fields = [f"{tie} AS _tie{index}" for index, tie in enumerate([*ties, "_row"])]
-    sort_keys = [
-        F.expr(f"struct({index} AS _measure, {', '.join(measure.sort_fields() + tie_fields)})")
-        for index, measure in enumerate(measures.values())
-    ]
-    keys = rows.select(F.inline(F.array(*sort_keys))).dropna(subset="_side")
+    sort_keys = {
+        name: F.expr(f"struct({at} AS _measure, {', '.join(measure.sort_fields() + tie_fields)})")
+        for at, (name, measure) in enumerate(measures.items())
+    }
+    keys = rows.select(F.inline(F.array(*sort_keys.values()))).dropna(subset="_side")
     starts = _tile_starts(keys, tiles)
 
     key_type = keys.schema.simpleString()
     scores = {}
-    for index, (name, sort_key) in enumerate(zip(measures, sort_keys)):
-        own_starts = [start for start in starts if start["_measure"] == index]
-        score = F.when(F.isnull(sort_key["_side"]), None)
+    for at, name in enumerate(measures):
+        sort_key, own_starts = F.col(name), [start for start in starts if start["_measure"] == at]
+        score = F.when(F.isnull(f"{name}._side"), None)
         for tile, next_start in enumerate(own_starts, 1):
             score = score.when(sort_key < F.struct(*map(F.lit, next_start)).cast(key_type), tile)
         scores[name] = score.otherwise(len(own_starts) + 1).cast("bigint")
-    return rows.withColumns(scores).drop("_row")
+    return rows.withColumns(sort_keys).withColumns(scores).drop("_row")
 
 
 def _tile_starts(keys: DataFrame, tiles: int) -> list[Row]:

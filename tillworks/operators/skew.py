@@ -8,15 +8,16 @@ and salted here. The sample only decides how rows are spread; it never changes a
 
 from __future__ import annotations
 
-import re
 from collections import defaultdict
-from collections.abc import Hashable, Mapping
+from collections.abc import Hashable, Mapping, Sequence
 from functools import partial
+from math import ceil
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.operators.grouping import count_copies
+from tillworks.operators.sizing import fits_broadcast
 from tillworks.session import shuffle_partitions, side_by_side
 
 SALT = "_salt"
@@ -45,24 +46,12 @@ def balanced_join(
     keys too takes a frame to sample for them as ``right_keys``. Nothing is sampled if ``right`` is
     small enough for Spark to broadcast it, since ``left`` then isn't shuffled at all.
     """
-    if how not in ("inner", "left", "left_semi", "left_anti"):
-        raise ValueError(f"a {how} join can't be salted")
     if right_keys is not None and how != "inner":
         raise ValueError("only an inner join can split keys of its right side")
     if fits_broadcast(right):
-        return left.join(right, key, how)
-
-    def hot_in(side: DataFrame | None) -> HotKeys:
-        return {} if side is None or fits_broadcast(side) else hot_keys(side, key)
-
-    sides = left if left_keys is None else left_keys, right_keys
-    hot_left, hot_right = side_by_side(left.sparkSession, (partial(hot_in, side) for side in sides))
-    hot_right = {value: pieces for value, pieces in hot_right.items() if value not in hot_left}
-    if not hot_left and not hot_right:
-        return left.join(right, key, how)
-    salted_left = with_salt(left, key, split=hot_left, copy=hot_right)
-    salted_right = with_salt(right, key, split=hot_right, copy=hot_left)
-    return salted_left.join(salted_right, [key, SALT], how).drop(SALT)
+        return _salted_join(left, right, key, how, {}, {})
+    hot_left, hot_right = _hot_in_each([left if left_keys is None else left_keys, right_keys], key)
+    return _salted_join(left, right, key, how, hot_left, hot_right)
 
 
 def counted_join(
@@ -80,15 +69,16 @@ def counted_join(
     gives a million rows and not a trillion. Pass only the parent columns that are needed.
     """
     keyed = parents.dropna(subset=key)
-    may_vary = how == "inner" and len(parents.columns) > 1
-    joined = balanced_join(
-        rows,
-        count_copies(keyed, "_copies"),
-        key,
-        how,
-        left_keys=left_keys,
-        right_keys=keyed if may_vary else None,
-    )
+    counted = count_copies(keyed, "_copies")
+    if len(parents.columns) == 1 or fits_broadcast(counted):
+        joined = balanced_join(rows, counted, key, how, left_keys=left_keys)
+    else:
+        hot_rows, hot_parents = _hot_in_each([rows if left_keys is None else left_keys, keyed], key)
+        if not hot_rows and not hot_parents:
+            # The copies can be counted in the join's own shuffle.
+            counted = count_copies(keyed.repartition(key), "_copies")
+        splittable = hot_parents if how == "inner" else {}
+        joined = _salted_join(rows, counted, key, how, hot_rows, splittable)
     so_far = "matches" if "matches" in rows.columns else "1"
     return joined.withColumn("matches", F.expr(f"{so_far} * coalesce(_copies, 1)")).drop("_copies")
 
@@ -101,32 +91,47 @@ def without_keys(
     return others.select(*rows.columns)
 
 
-def estimated_bytes(frame: DataFrame) -> int:
-    """The size that Spark plans the frame's joins with, as ``explain("cost")`` shows it."""
-    return int(str(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-
-
-def fits_broadcast(frame: DataFrame) -> bool:
-    """Whether the frame is within the session's limit for broadcasts."""
-    limit = frame.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold")
-    number, unit = re.fullmatch(r"\s*(-?\d+)([kmgtp]?)b?\s*", limit.lower()).groups()
-    return estimated_bytes(frame) <= int(number) * 1024 ** "bkmgtp".index(unit or "b")
-
-
 def hot_keys(frame: DataFrame, key: str) -> HotKeys:
     """The values of ``key``, null included, that hold more than half of one task's fair share.
 
     There are fewer than two such values per shuffle partition, however large the frame is.
     """
-    counts = frame.select(key).sample(_SAMPLE_FRACTION, seed=0).groupBy(key).count()
-    all_pieces = shuffle_partitions(frame.sparkSession) * _PIECES_PER_TASK
-    pieces = F.ceil(F.try_divide(F.col("count") * all_pieces, counts.agg(F.sum("count")).scalar()))
-    hot = (
-        counts.where(F.col("count") >= _MIN_SAMPLED_ROWS)
-        .select(key, pieces.alias("pieces"))
-        .where(F.col("pieces") > _PIECES_PER_TASK // 2)
+    tasks = shuffle_partitions(frame.sparkSession)
+    sample = frame.select(key).sample(_SAMPLE_FRACTION, seed=0)
+    total_then_largest = (
+        sample.rollup(key)
+        .agg(F.expr("count(*) AS size"), F.expr("grouping_id() AS is_total"))
+        .where(f"size >= {_MIN_SAMPLED_ROWS}")
+        .orderBy(F.desc("is_total"), F.desc("size"))
+        .take(2 * tasks + 1)
     )
-    return dict(hot.collect())
+    pieces = {
+        row[key]: ceil(row.size / total_then_largest[0].size * tasks * _PIECES_PER_TASK)
+        for row in total_then_largest[1:]
+    }
+    return {value: count for value, count in pieces.items() if count > _PIECES_PER_TASK // 2}
+
+
+def _hot_in_each(sides: Sequence[DataFrame | None], key: str) -> list[HotKeys]:
+    """A side that is small enough to broadcast can't overload a task, whatever its keys."""
+
+    def hot_in(side: DataFrame | None) -> HotKeys:
+        return {} if side is None or fits_broadcast(side) else hot_keys(side, key)
+
+    return side_by_side(sides[0].sparkSession, (partial(hot_in, side) for side in sides))
+
+
+def _salted_join(
+    left: DataFrame, right: DataFrame, key: str, how: str, hot_left: HotKeys, hot_right: HotKeys
+) -> DataFrame:
+    if how not in ("inner", "left", "left_semi", "left_anti"):
+        raise ValueError(f"a {how} join can't be salted")
+    if not hot_left and not hot_right:
+        return left.join(right, key, how)
+    only_right = {value: pieces for value, pieces in hot_right.items() if value not in hot_left}
+    salted_left = with_salt(left, key, split=hot_left, copy=only_right)
+    salted_right = with_salt(right, key, split=only_right, copy=hot_left)
+    return salted_left.join(salted_right, [key, SALT], how).drop(SALT)
 
 
 def with_salt(frame: DataFrame, key: str, *, split: HotKeys, copy: HotKeys) -> DataFrame:

@@ -57,7 +57,7 @@ def unique_buyers(order_items: DataFrame, orders: DataFrame, products: DataFrame
     return (
         lines_with_categories(order_items, products, known, order_month(), "customer_id")
         .groupBy("category", "month")
-        .agg(distinct_sketch("customer_id").alias("buyers"))
+        .agg(F.expr(distinct_sketch("customer_id")).alias("buyers"))
         .groupingSets([("category", "month"), ("category",)], "category", "month")
         .agg(F.hll_sketch_estimate(F.hll_union_agg("buyers")).alias("approx_buyers"))
     )

@@ -202,6 +202,12 @@ def worst_products(spark: SparkSession, folder: str, *, places: int = 10) -> Dat
     return products.performance(shop.order_items, shop.orders, shop.products, places, worst=True)
 
 
+def product_abc_classes(spark: SparkSession, folder: str) -> DataFrame:
+    """The products behind the first 80, next 15 and last 5 percent of revenue."""
+    shop = DataFolder(spark, folder)
+    return products.abc_classes(shop.order_items, shop.orders)
+
+
 def dormant_products(spark: SparkSession, folder: str, *, as_of: date = YEAR_END) -> DataFrame:
     """The products that haven't sold for three months, or ever."""
     shop = DataFolder(spark, folder)

@@ -20,6 +20,7 @@ from tillworks.functions.money import (
     total,
 )
 from tillworks.operators.grouping import count_copies
+from tillworks.operators.ordering import rank_all
 from tillworks.operators.skew import balanced_join, counted_join
 from tillworks.operators.timelines import first_gap
 from tillworks.periods import INACTIVE_MONTHS, active_since
@@ -54,7 +55,7 @@ def performance(
     listings = count_copies(products.select(*_LISTING), "copies")
     by_revenue = F.asc_nulls_last if worst else F.desc_nulls_first
     order = [by_revenue("total_revenue"), *map(F.asc_nulls_last, _LISTING)]
-    listed = materialize(
+    leaders = (
         balanced_join(listings, sales, "product_id", left_keys=products)
         .select(
             *_LISTING,
@@ -66,20 +67,50 @@ def performance(
         .limit(places)
     )
 
-    their_lines = order_items.join(listed, "product_id", "left_semi")
+    listed = leaders.toArrow()
+    their_lines = order_items.where(F.col("product_id").isin(listed["product_id"].to_pylist()))
+    their_orders = materialize(their_lines.select("order_id", "product_id").distinct())
     buyers = (
-        lines_with_orders(their_lines, orders, "customer_id")
+        balanced_join(orders.select("order_id", "customer_id"), their_orders, "order_id")
         .groupBy("product_id")
         .agg(F.expr("count(DISTINCT customer_id) AS unique_customers"))
     )
     return (
-        listed.join(buyers, "product_id")
+        orders.sparkSession.createDataFrame(listed, leaders.schema)
+        .join(buyers, "product_id")
         .select(*_LISTING, "unique_customers", "total_quantity", "total_revenue", "avg_revenue")
         .orderBy(*order)
         .limit(places)
     )
 
 
+def abc_classes(
+    order_items: DataFrame, orders: DataFrame, a_percent: int = 80, b_percent: int = 95
+) -> DataFrame:
+    """Class A is the fewest products that bring ``a_percent`` of revenue, B those up to ``b_percent``.
+
+    All other products with positive revenue are class C. Products with equal revenue share the
+    class of the last of them.
+    """
+    revenue = (
+        lines_with_orders(order_items.dropna(subset="product_id"), orders)
+        .groupBy("product_id")
+        .agg(total(matched_revenue()).alias("revenue"))
+        .where("revenue > 0")
+    )
+    ranking = rank_all(revenue, "revenue", summing="revenue", descending=True, spread=["product_id"])
+    all_revenue = F.lit(ranking.grand_total)
+    ahead = F.expr("100 * (running_total - revenue)")
+    grade = F.when(ahead < a_percent * all_revenue, "A").when(ahead < b_percent * all_revenue, "B")
+    return ranking.rows.select(
+        "product_id",
+        "revenue",
+        "rank",
+        share("running_total", all_revenue).alias("cumulative_share"),
+        grade.otherwise("C").alias("abc_class"),
+    )
+
+
 def dormant(
     products: DataFrame,
     order_items: DataFrame,
@@ -182,16 +213,15 @@ def monthly_leaders(
 
 def ratings(reviews: DataFrame, order_items: DataFrame) -> DataFrame:
     """Reviews and mean rating per product. A review of an order counts once for each product in it."""
-    rating = finite(F.col("rating"))
     per_order = reviews.groupBy("order_id").agg(
         F.expr("count(*) AS reviews"),
-        F.count(rating).alias("rated"),
-        F.sum(rating).alias("points"),
+        F.expr(f"count({finite('rating')}) AS rated"),
+        F.expr(f"sum({finite('rating')}) AS points"),
         F.expr("count_if(review_text <> '') AS texts"),
     )
-    contents = order_items.select("order_id", "product_id").dropna().distinct()
     return (
-        balanced_join(contents, per_order, "order_id", left_keys=order_items)
+        balanced_join(order_items.select("order_id", "product_id").dropna(), per_order, "order_id")
+        .dropDuplicates(["order_id", "product_id"])
         .groupBy("product_id")
         .agg(
             F.expr("sum(reviews) AS review_count"),

@@ -4,61 +4,56 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Mapping
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructField
 
 from tillworks.functions.sketches import distinct_sketch
+from tillworks.functions.sql_text import literal, quoted
 from tillworks.operators.grouping import union_all
-from tillworks.schema import TEXT, quoted
+from tillworks.schema import TEXT
 
 
 def catalog(spark: SparkSession, names: Iterable[str]) -> DataFrame:
     """What Spark's catalog says about the named tables' columns, with nulls and longest texts."""
 
-    def describe(place: int, column: StructField) -> list[Column]:
-        name = quoted(column.name)
-        declared = (
-            place,
-            column.dataType.simpleString(),
-            column.nullable,
-            column.metadata.get("CURRENT_DEFAULT"),
-        )
+    def describe(place: int, column: StructField) -> str:
+        name, default = quoted(column.name), column.metadata.get("CURRENT_DEFAULT")
         longest = f"max(length({name}))" if column.dataType == TEXT else "NULL"
-        measured = ("count(*)", f"count_if({name} IS NULL)", longest)
-        return [*map(F.lit, declared), *map(F.expr, measured)]
+        return f"""
+            {place}L AS ordinal_position,
+            {literal(column.dataType.simpleString())} AS data_type,
+            {column.nullable} AS is_nullable,
+            string({literal(default) if default else "NULL"}) AS column_default,
+            count(*) AS row_count,
+            count_if({name} IS NULL) AS null_count,
+            bigint({longest}) AS max_length"""
 
-    return _per_column(
-        {name: spark.table(name) for name in names},
-        describe,
-        "ordinal_position bigint, data_type string, is_nullable boolean, column_default string,"
-        " row_count bigint, null_count bigint, max_length bigint",
-    )
+    return _per_column({name: spark.table(name) for name in names}, describe)
 
 
 def distinct_estimates(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Each column's exact number of values, and an estimate of how many of them are distinct."""
 
-    def describe(place: int, column: StructField) -> list[Column]:
+    def describe(place: int, column: StructField) -> str:
         name = quoted(column.name)
-        return [F.count(name), F.least(F.count(name), F.hll_sketch_estimate(distinct_sketch(name)))]
+        return f"""
+            count({name}) AS value_count,
+            least(count({name}), hll_sketch_estimate({distinct_sketch(name)})) AS approx_distinct"""
 
-    return _per_column(tables, describe, "value_count bigint, approx_distinct bigint")
+    return _per_column(tables, describe)
 
 
 def _per_column(
-    tables: Mapping[str, DataFrame],
-    describe: Callable[[int, StructField], list[Column]],
-    described_as: str,
+    tables: Mapping[str, DataFrame], describe: Callable[[int, StructField], str]
 ) -> DataFrame:
-    """A row per column, made of the aggregates that ``describe`` gives for its place and field."""
-    row_type = f"struct<table_name string, column_name string, {described_as}>"
+    """A row per column, made of the aggregates that ``describe`` lists for its place and field."""
 
     def described(name: str, table: DataFrame) -> DataFrame:
-        rows = (
-            F.struct(F.lit(name), F.lit(column.name), *describe(place, column)).cast(row_type)
+        rows = ", ".join(
+            f"""({literal(name)} AS table_name, {literal(column.name)} AS column_name,
+                 {describe(place, column)})"""
             for place, column in enumerate(table.schema, 1)
         )
-        return table.agg(F.array(*rows).alias("columns"))
+        return table.selectExpr(f"inline(array({rows}))")
 
-    return union_all(described(*named) for named in tables.items()).select(F.inline("columns"))
+    return union_all(described(name, table) for name, table in tables.items())

@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.functions import cells
@@ -16,8 +16,8 @@ from tillworks.operators.cleaning import (
     DEFAULT_RULES,
     PARSERS,
     CleaningRules,
-    order_rules,
     present_text,
+    table_rules,
     typed,
 )
 from tillworks.operators.grouping import union_all
@@ -30,55 +30,51 @@ LIKELY_PERCENT = 90
 
 def missing_values(extracts: Mapping[str, DataFrame]) -> DataFrame:
     """Per column, the cells that are null, blank, a missing-value marker, padded, or plain."""
-    text = F.col("text")
     kinds = {
-        "null_cells": text.isNull(),
-        "blank_cells": text == "",
-        "marker_cells": text.isin(*cells.MISSING_MARKERS),
-        "padded_cells": text != F.col("cell"),
-        "plain_cells": F.lit(True),
+        "null_cells": "text IS NULL",
+        "blank_cells": "text = ''",
+        "marker_cells": cells.is_missing("text"),
+        "padded_cells": "text <> cell",
+        "plain_cells": "true",
     }
     return _count_cells(extracts, kinds)
 
 
 def column_types(extracts: Mapping[str, DataFrame]) -> DataFrame:
     """Per column, the filled cells of each type, the type that fits all, and one that fits most."""
-    text = F.col("text")
     kinds = {
-        "missing_cells": cells.null_if_missing(text).isNull(),
-        "integer_cells": text.rlike(cells.INTEGER),
-        "number_cells": text.rlike(cells.NUMBER),
-        "date_cells": cells.parse_date(text).isNotNull(),
-        "text_cells": F.lit(True),
+        "missing_cells": cells.is_missing("text"),
+        "integer_cells": cells.is_integer("text"),
+        "number_cells": cells.is_number("text"),
+        "date_cells": f"{cells.parse_date('text')} IS NOT NULL",
+        "text_cells": "true",
     }
-    types = {"strict_type": _type_of(100), "likely_type": _type_of(LIKELY_PERCENT)}
-    return _count_cells(extracts, kinds).drop("missing_cells").withColumns(types)
+    types = f"{_type_of(100)} AS strict_type", f"{_type_of(LIKELY_PERCENT)} AS likely_type"
+    return _count_cells(extracts, kinds).drop("missing_cells").selectExpr("*", *types)
 
 
-def _type_of(percent: int) -> Column:
+def _type_of(percent: int) -> str:
     enough = f"{percent} * (integer_cells + number_cells + date_cells + text_cells)"
-    return F.expr(
-        f"""CASE WHEN {enough} = 0 THEN 'empty'
-                 WHEN 100 * integer_cells >= {enough} THEN 'integer'
-                 WHEN 100 * (integer_cells + number_cells) >= {enough} THEN 'number'
-                 WHEN 100 * date_cells >= {enough} THEN 'date'
-                 ELSE 'text' END"""
-    )
+    return f"""CASE WHEN {enough} = 0 THEN 'empty'
+                    WHEN 100 * integer_cells >= {enough} THEN 'integer'
+                    WHEN 100 * (integer_cells + number_cells) >= {enough} THEN 'number'
+                    WHEN 100 * date_cells >= {enough} THEN 'date'
+                    ELSE 'text' END"""
 
 
-def _count_cells(extracts: Mapping[str, DataFrame], kinds: Mapping[str, Column]) -> DataFrame:
+def _count_cells(extracts: Mapping[str, DataFrame], kinds: Mapping[str, str]) -> DataFrame:
     """Counts each cell under the first kind that fits its ``cell`` and its stripped ``text``."""
-    columns = [(name, column) for name, rows in extracts.items() for column in rows.columns]
-    all_cells = union_all(
-        rows.selectExpr("posexplode(array(*)) AS (place, cell)").selectExpr(
-            f"place + {columns.index((name, rows.columns[0]))} AS place", "cell"
-        )
-        for name, rows in extracts.items()
-    )
-    first_fit = F.coalesce(*(F.when(fits, at) for at, fits in enumerate(kinds.values())))
+    columns, numbered_cells = [], []
+    for name, rows in extracts.items():
+        own_cells = rows.selectExpr("posexplode(array(*)) AS (place, cell)")
+        numbered_cells.append(own_cells.selectExpr(f"place + {len(columns)} AS place", "cell"))
+        columns += [(name, column) for column in rows.columns]
+
+    first_fit = " ".join(f"WHEN {fits} THEN {at}" for at, fits in enumerate(kinds.values()))
     counts = (
-        all_cells.withColumn("text", cells.strip(F.col("cell")))
-        .withColumn("kind", first_fit)
+        union_all(numbered_cells)
+        .selectExpr("*", f"{cells.strip('cell')} AS text")
+        .selectExpr("place", f"CASE {first_fit} END AS kind")
         .groupBy("place")
         .agg(*(F.expr(f"count_if(kind = {at}) AS {kind}") for at, kind in enumerate(kinds)))
     )
@@ -94,52 +90,43 @@ def unconvertible_cells(
     extract: DataFrame, table: Table, rules: CleaningRules = DEFAULT_RULES
 ) -> DataFrame:
     """The date and number cells that hold something and yet would be loaded as null."""
-    checked = [
-        column
+    checked = {
+        column.name: column.dataType
         for column in table.schema
         if column.dataType in PARSERS and column.name in extract.columns
-    ]
-    names = [column.name for column in checked]
-    as_given = extract.select(table.key, *names, F.struct(*names).alias("_given"))
-
+    }
     rejections = []
-    for column in checked:
-        text = F.col(column.name)
-        reason = "bad_date" if column.dataType == DATE else "bad_number"
-        cell = f"('{column.name}' AS name, _given.{column.name} AS raw_value, '{reason}' AS reason)"
-        is_lost = text.isNotNull() & PARSERS[column.dataType](text).isNull()
-        rejections.append(F.when(is_lost, F.expr(cell)))
+    for name, kind in checked.items():
+        is_lost = f"{name} IS NOT NULL AND {PARSERS[kind](name)} IS NULL"
+        reason = "bad_date" if kind == DATE else "bad_number"
+        rejections.append(f"{is_lost}, '{name}', _given.{name}, '{reason}'")
+    one_per_cell = f"stack({len(rejections)}, {', '.join(rejections)})"
+    as_given = extract.withColumn("_given", F.struct(*checked))
     return (
-        present_text(as_given, [table.key, *names], rules)
-        .withColumn("cell", F.explode(F.array(*rejections)))
-        .where("cell IS NOT NULL")
-        .select(
-            F.expr("cell.name AS column_name"),
-            typed(table.key, table).alias("row_id"),
-            "cell.raw_value",
-            "cell.reason",
-        )
+        present_text(as_given, [table.key, *checked], rules)
+        .selectExpr(table.key, f"{one_per_cell} AS (is_lost, column_name, raw_value, reason)")
+        .where("is_lost")
+        .selectExpr("column_name", f"{typed(table.key, table)} AS row_id", "raw_value", "reason")
     )
 
 
 def order_rule_effects(extract: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
     """What the load makes of each pair of payment method and status, and the orders concerned."""
-    pair = ["payment_method", "order_status"]
-    after = order_rules(rules)
+    after = table_rules(ORDERS, rules)
+    payment, status = after["payment_method"], after["order_status"]
     return (
-        present_text(extract, [*pair, "order_amount"], rules)
-        .groupBy(*pair)
+        present_text(extract, [*after, "order_amount"], rules)
+        .groupBy(*after)
         .agg(
             F.expr("count(*) AS order_count"),
-            total(typed("order_amount", ORDERS)).alias("total_amount"),
+            total(F.expr(typed("order_amount", ORDERS))).alias("total_amount"),
         )
-        .withColumns({"payment_after": after["payment_method"], "status_after": after["order_status"]})
         .selectExpr(
             "payment_method AS payment_before",
             "order_status AS status_before",
-            "payment_after",
-            "status_after",
-            "NOT (payment_method <=> payment_after AND order_status <=> status_after) AS changed",
+            f"{payment} AS payment_after",
+            f"{status} AS status_after",
+            f"NOT (payment_method <=> {payment} AND order_status <=> {status}) AS changed",
             "order_count",
             "total_amount",
         )

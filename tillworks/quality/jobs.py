@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillworks.operators.cleaning import clean
 from tillworks.operators.grouping import union_all
-from tillworks.quality import columns, comparisons, extracts, keys
+from tillworks.quality import columns, comparisons, consistency, extracts, keys
 from tillworks.schema import ORDERS, PRODUCTS, TABLES
 from tillworks.sources.data_folder import EXTRACT_PREFIX, LOADED_PREFIX, DataFolder
 from tillworks.sources.warehouse import Warehouse
@@ -78,3 +78,9 @@ def order_amount_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     """The orders whose amount isn't the total of their lines."""
     shop = DataFolder(spark, folder)
     return comparisons.unbalanced_orders(shop.orders, shop.order_items)
+
+
+def cross_table_contradictions(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders from before their signup, and reviews that precede or don't belong to their order."""
+    shop = DataFolder(spark, folder)
+    return consistency.contradictions(shop.customers, shop.orders, shop.reviews)

@@ -9,7 +9,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 TEXT = T.StringType()
@@ -31,11 +31,6 @@ def text_schema(columns: Iterable[str]) -> T.StructType:
     return T.StructType([T.StructField(name, TEXT) for name in columns])
 
 
-def quoted(name: str) -> str:
-    """A column name as SQL spells it. Names from outside may hold spaces, dots or backticks."""
-    return "`" + name.replace("`", "``") + "`"
-
-
 @dataclass(frozen=True)
 class Table:
     """One table. Its first column is its key; ``parents`` maps foreign keys to their tables."""
@@ -131,14 +126,15 @@ FILE_LINES = schema_of(file_name=TEXT, line_no=T.LongType(), line=TEXT)
 class Shop:
     """The five loaded tables, wherever they are kept. Each is opened on first use."""
 
-    def __init__(self, read: Callable[[str], DataFrame]):
+    def __init__(self, spark: SparkSession, read: Callable[[str], DataFrame]):
+        self.spark = spark
         self._read = read
         self._opened: dict[str, DataFrame] = {}
 
     @staticmethod
     def of(**tables: DataFrame) -> Shop:
         """A shop made of these frames, by table name."""
-        return Shop(tables.__getitem__)
+        return Shop(next(iter(tables.values())).sparkSession, tables.__getitem__)
 
     def table(self, name: str) -> DataFrame:
         if name not in self._opened:

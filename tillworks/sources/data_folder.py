@@ -17,6 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from tillworks.operators.sizing import spread
 from tillworks.schema import FILE_LINES, ORDER_CHANGES, TABLES, Shop, text_schema
 from tillworks.sources import files
 from tillworks.sources.arrivals import read_arrivals
@@ -32,8 +33,7 @@ class DataFolder(Shop):
     """The loaded tables of a data folder, and the deliveries beside them. It is only ever read."""
 
     def __init__(self, spark: SparkSession, path: str):
-        super().__init__(self._loaded)
-        self.spark = spark
+        super().__init__(spark, self._loaded)
         self.path = str(path).rstrip("/")
 
     def loaded_tables(self) -> dict[str, DataFrame]:
@@ -44,7 +44,7 @@ class DataFolder(Shop):
         """The uncleaned cells of one table's extract."""
         if delivered := self._delivered_csv(name):
             return read_extract(self.spark, delivered)
-        return self._parquet(EXTRACT_PREFIX + name, text_schema(TABLES[name].columns))
+        return spread(self._parquet(EXTRACT_PREFIX + name, text_schema(TABLES[name].columns)))
 
     def extracts(self) -> dict[str, DataFrame]:
         """The five extracts under their names in the folder."""
@@ -55,7 +55,8 @@ class DataFolder(Shop):
         if delivered := self._delivered_csv(name):
             return delivered
         unpacked = scratch_folder(self.spark, EXTRACT_PREFIX + name)
-        write_extract(self.spark.read.parquet(self._location(EXTRACT_PREFIX + name)), unpacked)
+        archive = self.spark.read.parquet(self._location(EXTRACT_PREFIX + name))
+        write_extract(spread(archive), unpacked)
         return unpacked
 
     def order_changes(self) -> DataFrame:

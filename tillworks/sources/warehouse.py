@@ -73,7 +73,7 @@ class Warehouse:
         self.root = str(root).rstrip("/") if root else scratch_folder(spark, "warehouse")
 
     def shop(self) -> Shop:
-        return Shop(self.read)
+        return Shop(self.spark, self.read)
 
     def exists(self, name: str) -> bool:
         return bool(self._finished(name))

@@ -12,6 +12,7 @@ from tillworks.functions.money import total_or_zero
 from tillworks.loading.extracts import LoadReport, append_extract
 from tillworks.maintenance.merges import IS_DELETE, newest_changes
 from tillworks.operators.cleaning import DEFAULT_RULES, CleaningRules
+from tillworks.operators.sizing import spread
 from tillworks.operators.skew import without_keys
 from tillworks.schema import ORDERS
 from tillworks.sources.revisions import REMOVED, RevisedTable
@@ -32,7 +33,7 @@ def load_feed(
     """Clean arriving order extracts and append them. Each batch's counts are logged and passed on."""
 
     def append(batch: DataFrame, label: str) -> None:
-        on_batch(append_extract(batch, warehouse, ORDERS, rules, delivery=label))
+        on_batch(append_extract(spread(batch), warehouse, ORDERS, rules, delivery=label))
 
     return Feed(ORDERS.name, extracts, append, warehouse)
 
