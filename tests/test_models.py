@@ -102,22 +102,31 @@ def test_sentiment_reads_whole_texts_in_any_case(spark):
     assert rows_of(only_praise.select("sentiment").distinct()) == [(0.5,)]
 
 
-def test_the_forecast_beats_the_recent_mean(spark, samples):
-    folder = str(samples / "sf0.1")
-    by_day = """
+def forecast_errors(spark, folder, cutoff):
+    """The summed absolute errors of the forecast, and of the mean of the last four weeks."""
+    by_day = f"""
         SELECT category, order_date, sum(unit_price * quantity)::DOUBLE AS revenue
-        FROM shop_order_items JOIN shop_orders USING (order_id) JOIN shop_products USING (product_id)
-        WHERE category IS NOT NULL AND order_date BETWEEN '2024-09-03' AND '2024-10-28'
+        FROM shop_order_items
+        JOIN shop_orders USING (order_id) JOIN shop_products USING (product_id)
+        WHERE category IS NOT NULL AND order_date - DATE '{cutoff}' BETWEEN -27 AND 28
         GROUP BY ALL HAVING revenue <> 0"""
     daily = query(folder, by_day)
-    found = jobs.revenue_forecast(spark, folder).toPandas().astype({"actual_revenue": float})
+    found = jobs.revenue_forecast(spark, folder, cutoff=cutoff).toPandas()
+    actual = found["actual_revenue"] = found.actual_revenue.astype(float)
     assert (found.groupby("category").forecast_date.nunique() == 28).all()
-    assert_same_rows(found[found.actual_revenue != 0].iloc[:, :3], daily[daily.order_date > SEPTEMBER])
+    assert_same_rows(found[actual != 0].iloc[:, :3], daily[daily.order_date > cutoff])
 
-    recent_mean = daily[daily.order_date <= SEPTEMBER].groupby("category").revenue.sum() / 28
+    recent_mean = daily[daily.order_date <= cutoff].groupby("category").revenue.sum() / 28
     baseline = found.category.map(recent_mean.astype(float)).fillna(0)
-    error = (found.forecast_revenue - found.actual_revenue).abs().sum()
-    assert error < 0.9 * (baseline - found.actual_revenue).abs().sum()
+    return (found.forecast_revenue - actual).abs().sum(), (baseline - actual).abs().sum()
+
+
+def test_the_forecast_beats_the_recent_mean_after_every_quarter(spark, samples):
+    quarter_ends = date(2023, 12, 31), date(2024, 3, 31), JUNE, SEPTEMBER
+    results = [forecast_errors(spark, str(samples / "sf0.1"), day) for day in quarter_ends]
+    errors, baseline_errors = np.transpose(results)
+    assert (errors < baseline_errors).all()
+    assert errors.sum() < 0.9 * baseline_errors.sum()
 
 
 def test_expected_lines_carry_on_the_week_and_repeat_last_years_step():

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tests.helpers import assert_same_rows, physical_plan, rows_of
 from tillworks.operators.grouping import least_row_per_key
 from tillworks.operators.sizing import spread
-from tillworks.operators.skew import SALT, balanced_join, counted_join, hot_keys
+from tillworks.operators.skew import SALT, balanced_join, counted_join, hot_keys, with_salt
 from tillworks.sources.scratch import materialize
 
 ROWS = 30_000
@@ -47,6 +47,19 @@ def test_salting_evens_out_the_tasks(lopsided, parents):
     assert largest_share(balanced_join(lopsided, parents, "key", "left")) < 0.25
 
 
+def test_exact_copies_in_one_partition_are_split_too(lopsided, parents):
+    copies = materialize(lopsided.select("key").coalesce(1))
+    assert largest_share(balanced_join(copies, parents, "key", "left")) < 0.25
+
+
+def test_a_retried_task_deals_its_rows_out_as_before(lopsided):
+    def dealt(arrival_order):
+        rows = materialize(lopsided.coalesce(1).sortWithinPartitions(arrival_order))
+        return with_salt(rows, "key", split={0: 8, None: 4}, copy={})
+
+    assert_same_rows(dealt(F.asc("line")), dealt(F.desc("line")))
+
+
 def test_an_inner_join_can_split_its_right_side(lopsided, parents):
     joined = balanced_join(parents, lopsided, "key", right_keys=lopsided)
     assert largest_share(joined) < 0.3

@@ -137,14 +137,17 @@ def _salted_join(
 def with_salt(frame: DataFrame, key: str, *, split: HotKeys, copy: HotKeys) -> DataFrame:
     """Add ``SALT``: a row of a ``split`` key goes to one piece, a row of a ``copy`` key to all.
 
-    The piece depends on a row's values and its partition but not on the order of rows. So a retried
-    task sends each row where it went before, and exact copies from different partitions still part.
+    Rows are dealt out by their position, so that exact copies part too. A retried task may get its
+    rows in another order and yet must send each where it went before. So the rows to be split are
+    first sorted by content, as Spark does before a round-robin shuffle.
     """
     salt = F.lit(0)
     if split:
         pieces = _pieces(key, split)
-        scatter = F.xxhash64(F.spark_partition_id(), F.struct("*"))
-        salt = F.when(pieces > 1, F.pmod(scatter, pieces)).otherwise(0).cast("int")
+        # A hash skips nulls, so it is told where they are.
+        content = F.xxhash64(*frame.columns, *map(F.isnull, frame.columns))
+        frame = frame.sortWithinPartitions(F.when(pieces > 1, content))
+        salt = F.pmod(F.hash(F.monotonically_increasing_id()), pieces)
     salted = frame.withColumn(SALT, salt)
     copied = {value: pieces for value, pieces in copy.items() if value is not None}
     if not copied:

@@ -9,12 +9,13 @@ from tillworks.schema import text_schema
 from tillworks.sources.warehouse import Warehouse
 
 # Standard CSV: a header, inner quotes doubled, line breaks allowed inside quotes. Spark's defaults
-# differ: they treat backslashes as escapes, trim cells on writing and ignore what headers say.
+# differ: they take backslash and NUL as escapes, trim cells on writing and ignore what headers say.
 CSV_OPTIONS = {
     "header": "true",
     "enforceSchema": "false",
     "encoding": "UTF-8",
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "multiLine": "true",
     "quoteAll": "true",
     "ignoreLeadingWhiteSpace": "false",

@@ -48,4 +48,4 @@ def add_to_totals(warehouse: Warehouse, name: str, more: DataFrame, label: str)
     if warehouse.exists(name):
         sums = (F.sum(measure).alias(measure) for measure in measures)
         more = warehouse.read(name).unionByName(more).groupBy(key).agg(*sums)
-    warehouse.replace(name, more.repartition(1), label=label)
+    warehouse.replace(name, more, label=label)
