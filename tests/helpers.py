@@ -76,7 +76,7 @@ def _stopping_after(writes: int) -> Iterator[None]:
 
 
 def run_with_stops(job: Callable[[], DataFrame]) -> DataFrame:
-    """Stop the job at its first table write, then at its second, and so on until it gets through."""
+    """Stop the job at its first table write, then its second, and so on until it gets through."""
     for writes in count():
         try:
             with _stopping_after(writes):

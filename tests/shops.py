@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import random
 from collections.abc import Mapping, Sequence
 from datetime import UTC, date, datetime, timedelta
@@ -21,23 +22,24 @@ SCHEMAS = {
     "order_file_lines": FILE_LINES,
 }
 
-ODD_IDS = ["", "007", "7 ", "a", "A", "～", "\U0001f600", "x" * 51, "\U0001f600" * 50]
+ODD_IDS = ["", "007", "7 ", "a", "A", "\uff5e", "\U0001f600", "x" * 51, "\U0001f600" * 50]
 ODD_DATES = [date(1, 1, 1), date(1970, 1, 1), date(2024, 2, 29), date(2024, 9, 29)]
 ODD_DATES += [date(2024, 9, 30), date(2024, 12, 31), date(2099, 12, 31), date(9999, 12, 31)]
 ODD_AMOUNTS = [Decimal(text) for text in ("0", "-12.345", "0.005", "0.0001", "1234567.8999")]
 ODD_TEXTS = ["a,b", 'say "hi"', '"', '""', "back\\slash\\", "two\nlines", "cr\rlf\r\nend", "#no"]
 ODD_CELLS = [
-    *(None, "", " ", "　", "nan", " NULL\t", "Null", "#N/A N/A", "<NA>"),
-    *("12.0", "012.00", "12.", "12.01", "TMP12.0", "١٢", "+2", "-2.0", "2.5", "1e1", ".5"),
+    *(None, "", " ", "\u3000", "nan", " NULL\t", "Null", "#N/A N/A", "<NA>"),
+    *("12.0", "012.00", "12.", "12.01", "TMP12.0", "\u0661\u0662", "+2", "-2.0", "2.5"),
     *("1250e-2", "0.00005", "-0.00005", "1e400", "1e-400", "99999999999999.99995", "2147483648"),
-    *("$5", "12,50", "1d", "Infinity", "0x10", "4/5", "1 2"),
+    *("1e1", ".5", "$5", "12,50", "1d", "Infinity", "0x10", "4/5", "1 2"),
     *("31/02/2025", "12/31/2024", "29/2/2024", "29/2/2023", "5-3-2025T7:05", "2025-3-5 23:59:59"),
     *("5/3/2025 24:00", "5/3-2025", "5/3/25", "2025/03/05", "05.03.2025", "2025-03", "1/1/0001"),
     *("Unknown", "COD", "Shipped"),
     *ODD_IDS,
     *ODD_TEXTS,
 ]
-PADDING = ["", "", "", " ", "\t", " ", "　 ", "\n", " "]
+DATE_LAYOUTS = ["{2}/{1}/{0:04}", "{2:02}-{1:02}-{0:04}", "{0:04}-{1}-{2}"]
+PADDING = ["", "", "", " ", "\t", "\u00a0", "\u3000 ", "\n", "\u2009"]
 
 
 def write_shop(folder: Path, datasets: Mapping[str, Sequence[tuple]], files: int = 1) -> str:
@@ -53,7 +55,8 @@ def deliver(folder: Path, name: str, rows: Sequence[tuple]) -> None:
     schema = to_arrow_schema(SCHEMAS[name])
     dataset = Path(folder) / f"{name}.parquet"
     dataset.mkdir(parents=True, exist_ok=True)
-    table = pa.Table.from_pylist([dict(zip(schema.names, row, strict=True)) for row in rows], schema)
+    records = [dict(zip(schema.names, row, strict=True)) for row in rows]
+    table = pa.Table.from_pylist(records, schema)
     pq.write_table(table, dataset / f"part-{len(list(dataset.iterdir()))}.parquet")
 
 
@@ -72,10 +75,7 @@ class AwkwardShop:
 
     def datasets(self) -> dict[str, list[tuple]]:
         loaded = {f"shop_{name}": self._table(name) for name in TABLES}
-        extracts = {
-            f"raw_{name}": self._with_repeats([tuple(map(self._cell, r)) for r in self._table(name)])
-            for name in TABLES
-        }
+        extracts = {f"raw_{name}": self._extract(name) for name in TABLES}
         deliveries = {"order_changes": self._changes(), "order_file_lines": self._file_lines()}
         return loaded | extracts | deliveries
 
@@ -85,6 +85,9 @@ class AwkwardShop:
         keys += [None, None, "1", "1", *self.random.sample(keys, len(keys) // 10)]
         return self._with_repeats([(key, *attributes()) for key in keys])
 
+    def _extract(self, name: str) -> list[tuple]:
+        return self._with_repeats([tuple(map(self._cell, row)) for row in self._table(name)])
+
     def _with_repeats(self, rows: list[tuple]) -> list[tuple]:
         rows = rows + rows[:1] + self.random.choices(rows, k=len(rows) // 10)
         return self.random.sample(rows, len(rows))
@@ -137,7 +140,7 @@ class AwkwardShop:
         return self._id("orders"), self._id("products"), quantity, self._amount()
 
     def _reviews(self) -> tuple:
-        rating = self._usually(self.random.randint(2, 10) / 2, [float("nan"), float("inf"), -0.0, 0])
+        rating = self._usually(self.random.randint(2, 10) / 2, [math.nan, math.inf, -0.0, 0])
         text = self.random.choice(["", " ", "Great!", "GREAT!", "not great \U0001f641", *ODD_TEXTS])
         return self._id("orders"), self._id("customers"), rating, text, self._date()
 
@@ -145,7 +148,7 @@ class AwkwardShop:
         if value is None or self.random.random() < 0.15:
             return self.random.choice(ODD_CELLS)
         if isinstance(value, date):
-            layout = self.random.choice(["{2}/{1}/{0:04}", "{2:02}-{1:02}-{0:04}", "{0:04}-{1}-{2}"])
+            layout = self.random.choice(DATE_LAYOUTS)
             value = layout.format(value.year, value.month, value.day)
         return f"{self.random.choice(PADDING)}{value}{self.random.choice(PADDING)}"
 
@@ -153,7 +156,7 @@ class AwkwardShop:
         changes = []
         for change_id in range(self.sizes["orders"] // 2):
             kind = self.random.choice(["insert", "insert", "update", "delete"])
-            at = datetime(2025, 1, 1, tzinfo=UTC) + timedelta(minutes=20 * self.random.randrange(90))
+            at = datetime(2025, 1, 1, tzinfo=UTC) + timedelta(hours=self.random.randrange(90) / 3)
             delay = self.random.choice([timedelta(0), timedelta(1), timedelta(1, microseconds=1)])
             order = [None] * 5 if kind == "delete" else map(self._usually, self._orders())
             changes.append((change_id, self._id("orders") or "new", kind, at, at + delay, *order))
@@ -161,8 +164,8 @@ class AwkwardShop:
 
     def _file_lines(self) -> list[tuple]:
         plain = ",".join(ORDERS.columns)
-        headers = [plain, f"﻿{plain}\r", '"order_status",note,"order_id",order_id', " order_id"]
-        headers += ["", "﻿\r", 'order_id,"order_date', None]
+        headers = [plain, f"\ufeff{plain}\r", '"order_status",note,"order_id",order_id']
+        headers += [" order_id", "", "\ufeff\r", 'order_id,"order_date', None]
         fields = ["", "1", " 2 ", '""', '"a,b"', '"say ""hi"""', "a\\", '"x\\"', "\U0001f600"]
         lines = []
         for number, header in enumerate(headers):

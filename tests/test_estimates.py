@@ -9,6 +9,7 @@ import pytest
 from tests.helpers import assert_same_rows, by_sql, query
 from tillworks.plans import estimates, jobs
 from tillworks.quality.jobs import approx_column_profile
+from tillworks.schema import ORDERS
 from tillworks.session import small_frame
 
 
@@ -21,27 +22,30 @@ def folder(request, samples):
 
 def test_quantiles_are_actual_amounts_near_their_rank(spark, folder):
     groups = """SELECT payment_method, list(order_amount ORDER BY order_amount) FROM shop_orders
-                WHERE order_amount IS NOT NULL GROUP BY ROLLUP (payment_method) HAVING count(*) > 0"""
+                WHERE order_amount IS NOT NULL
+                GROUP BY ROLLUP (payment_method) HAVING count(*) > 0"""
     amounts = dict(query(folder, groups).values)
     quantiles = jobs.approx_order_amount_quantiles(spark, folder).collect()
     assert len(quantiles) == 5 * len(amounts)
     for method, percent, count, amount in quantiles:
-        assert count == len(amounts[method])
-        first, last = bisect_left(amounts[method], amount) + 1, bisect_right(amounts[method], amount)
+        ordered = amounts[method]
+        assert count == len(ordered)
+        first, last = bisect_left(ordered, amount) + 1, bisect_right(ordered, amount)
         slack = count / 1000 + 1
         assert first <= last and first - slack <= count * percent / 100 <= last + slack
 
 
 def test_a_quantile_keeps_digits_that_a_double_would_lose(spark):
     largest = Decimal("99999999999999.9999")
-    orders = small_frame(spark, [("COD", largest)], "payment_method string, order_amount decimal(18,4)")
+    orders = small_frame(spark, [("1", None, "c", largest, "COD", "")], ORDERS.schema.toDDL())
     assert {row.amount for row in estimates.amount_quantiles(orders).collect()} == {largest}
 
 
 def test_unique_buyers(spark, folder):
     counts = """
         SELECT category, date_trunc('month', order_date)::DATE AS month, count(DISTINCT customer_id)
-        FROM shop_order_items JOIN shop_orders USING (order_id) JOIN shop_products USING (product_id)
+        FROM shop_order_items
+        JOIN shop_orders USING (order_id) JOIN shop_products USING (product_id)
         WHERE order_date IS NOT NULL AND customer_id IS NOT NULL
         GROUP BY category, ROLLUP (month)"""
     exact = {(category, month): n for category, month, n in query(folder, counts).values}
@@ -50,8 +54,8 @@ def test_unique_buyers(spark, folder):
 
 
 def test_best_sellers(spark, folder):
-    counts = "SELECT product_id, count(*) FROM shop_order_items WHERE product_id NOTNULL GROUP BY ALL"
-    exact = dict(query(folder, counts).values)
+    counts = "SELECT product_id, count(*) FROM shop_order_items GROUP BY ALL"
+    exact = dict(query(folder, counts).dropna().values)
     lines = sum(exact.values())
     reported = jobs.approx_best_sellers(spark, folder).collect()
     for product, estimate, total_lines in reported:

@@ -20,9 +20,9 @@ def applied(spark, function, texts):
 
 CASES = {
     cells.strip: {
-        "\t a  b  　": "a  b",
-        " \u0085x\r\n": "x",
-        "​x﻿": "​x﻿",
+        "\t a  b \u00a0\u3000": "a  b",
+        "\u2028\u0085x\r\n": "x",
+        "\u200bx\ufeff": "\u200bx\ufeff",
         "~é": "~é",
         " ": "",
         None: None,
@@ -31,7 +31,8 @@ CASES = {
     cells.parse_id: {
         "12.0": "12",
         "012.000": "012",
-        **{same: same for same in ("007", "120", "12.", "12.50", "A1.0", "-1.0", "1.0.0", "١.0")},
+        **{same: same for same in ("007", "120", "12.", "12.50")},
+        **{same: same for same in ("A1.0", "-1.0", "1.0.0", "\u0661.0")},
     },
     cells.parse_date: {
         **dict.fromkeys(
@@ -48,7 +49,8 @@ CASES = {
         "-5e-5": Decimal("-0.0001"),
         "1e-999999999": Decimal(0),
         "99999999999999.9999": Decimal("99999999999999.9999"),
-        **dict.fromkeys(("99999999999999.99995", "1e14", "1e999999999", "$5", "1,5", "1d", ".", "-")),
+        **dict.fromkeys(("99999999999999.99995", "1e14", "1e999999999")),
+        **dict.fromkeys(("$5", "1,5", "1d", ".", "-")),
     },
     cells.parse_quantity: {
         **dict.fromkeys(("2", "+2", "2.0", "002.00"), 2),

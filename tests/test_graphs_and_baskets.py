@@ -41,7 +41,8 @@ def as_rows(session, baskets):
 
 
 def counted_sets(baskets, size):
-    return Counter(subset for basket in baskets for subset in combinations(sorted(set(basket)), size))
+    contents = (sorted(set(basket)) for basket in baskets)
+    return Counter(subset for items in contents for subset in combinations(items, size))
 
 
 @pytest.mark.parametrize("block_size, min_count", [(512, 14), (8, 1), (8, 3), (3, 14)])

@@ -23,9 +23,10 @@ def csv_file(path, text):
     return str(path)
 
 
-@pytest.mark.parametrize("header", ["rating,review_text,review_id", '"rating",review_text,review_id'])
-def test_a_spreadsheet_export_loads_by_its_header(warehouse, tmp_path, header):
-    text = f'﻿{header}\r\n5,"Good, ""really""\nC:\\",1.0\r\nN/A,,007\r\n'
+@pytest.mark.parametrize("first", ["rating", '"rating"'])
+def test_a_spreadsheet_export_loads_by_its_header(warehouse, tmp_path, first):
+    header = f"{first},review_text,review_id"
+    text = f'\ufeff{header}\r\n5,"Good, ""really""\nC:\\",1.0\r\nN/A,,007\r\n'
     report = load_extract(csv_file(tmp_path / "reviews.csv", text), warehouse, REVIEWS)
     assert rows_of(warehouse.read("reviews")) == [
         ("1", None, None, 5.0, 'Good, "really"\nC:\\', None),
@@ -40,7 +41,7 @@ def test_an_extract_without_line_breaks_is_read_by_several_tasks(spark, tmp_path
     session.conf.set("spark.sql.files.maxPartitionBytes", "1000")
     warehouse = DataFolder(session, tmp_path).working_copy(tmp_path / "warehouse")
     text = "product_id,price\n" + "".join(f"{number},1.5\n" for number in range(500))
-    load_extract(csv_file(tmp_path / "products.csv", text), warehouse, PRODUCTS, line_breaks=False)
+    load_extract(csv_file(tmp_path / "products.csv", text), warehouse, PRODUCTS, splittable=True)
     assert len(warehouse.read("products").inputFiles()) > 1
     assert warehouse.read("products").distinct().count() == 500
 
@@ -71,7 +72,7 @@ def test_loading_again_gives_the_same_tables_and_report(spark, small_shop, wareh
 
 def test_any_text_survives_a_csv_export(spark, warehouse):
     draw = random.Random(0)
-    pieces = [*'a,"\\\n\r \t#\0﻿ \U0001f600', "\r\n", '""', "NA", "null"]
+    pieces = [*'a,"\\\n\r \t#\0\ufeff\u2028\U0001f600', "\r\n", '""', "NA", "null"]
     rows = [
         tuple("".join(draw.choices(pieces, k=draw.randrange(5))) or None for _ in "abc")
         for _ in range(5000)

@@ -48,7 +48,8 @@ def test_few_distinct_customers_each_get_a_cluster(spark, amounts):
 
 def test_churn_is_predicted_better_than_by_recency_alone(spark, sample):
     truth = """
-        SELECT customer_id, DATE '2024-09-30' - max(order_date) FILTER (known) AS idle, bool_and(known)
+        SELECT customer_id, DATE '2024-09-30' - max(order_date) FILTER (known) AS idle,
+               bool_and(known)
         FROM (SELECT *, order_date <= '2024-09-30' AS known FROM shop_orders)
         WHERE customer_id IS NOT NULL AND order_date <= '2024-12-31'
         GROUP BY customer_id HAVING idle IS NOT NULL ORDER BY customer_id"""
@@ -206,7 +207,8 @@ def test_later_orders_change_no_prediction(spark, small_shop, name):
 
 def test_later_ratings_change_no_sentiment(spark, small_shop):
     reviews = DataFolder(spark, small_shop).reviews
-    flipped = reviews.withColumn("rating", F.expr(f"if(review_date <= '{JUNE}', rating, 6 - rating)"))
+    opposite_if_later = F.expr(f"if(review_date <= '{JUNE}', rating, 6 - rating)")
+    flipped = reviews.withColumn("rating", opposite_if_later)
     assert_same_rows(*(sentiment.scores(rows, JUNE).drop("label") for rows in (reviews, flipped)))
 
 

@@ -15,7 +15,7 @@ ROWS = 30_000
 @pytest.fixture
 def lopsided(at_scale):
     """A third of the rows has key 0, a sixth has no key, and a sixth a key without a partner."""
-    key = "CASE WHEN id % 3 = 0 THEN 0 WHEN id % 6 = 1 THEN NULL WHEN id % 6 = 2 THEN -1 ELSE id END"
+    key = "CASE id % 6 WHEN 0 THEN 0 WHEN 3 THEN 0 WHEN 1 THEN NULL WHEN 2 THEN -1 ELSE id END"
     return at_scale.range(ROWS).selectExpr(f"{key} AS key", "id AS line")
 
 
@@ -61,7 +61,7 @@ def test_a_retried_task_deals_its_rows_out_as_before(lopsided):
 
 
 def test_an_inner_join_can_split_its_right_side(lopsided, parents):
-    joined = balanced_join(parents, lopsided, "key", right_keys=lopsided)
+    joined = balanced_join(parents, lopsided, "key", both_sides=True)
     assert largest_share(joined) < 0.3
     assert_same_rows(joined, parents.join(lopsided, "key"))
 
@@ -70,7 +70,7 @@ def test_joins_that_salting_would_falsify_are_refused(lopsided, parents):
     with pytest.raises(ValueError):
         balanced_join(lopsided, parents, "key", "full")
     with pytest.raises(ValueError):
-        balanced_join(lopsided, parents, "key", "left", right_keys=parents)
+        balanced_join(lopsided, parents, "key", "left", both_sides=True)
 
 
 @pytest.mark.parametrize("how", ["inner", "left"])
@@ -88,8 +88,19 @@ def test_a_key_that_is_hot_on_both_sides_does_not_multiply_rows(at_scale):
     assert rows_of(joined.selectExpr("count(*)", "sum(matches)")) == [(300_000, 300_000**2)]
 
 
+def test_condensed_rows_meet_the_many_variants_of_a_hot_parent_in_several_tasks(lopsided):
+    def count_lines(rows):
+        return rows.groupBy("key").count()
+
+    variants = lopsided.toDF("key", "detail")
+    joined = counted_join(lopsided, variants, "key", condense=count_lines)
+    assert_same_rows(joined, count_lines(lopsided).join(variants, "key").selectExpr("*", "1"))
+    assert largest_share(materialize(joined)) < 0.3
+
+
 def test_first_rows_are_picked_before_the_shuffle(lopsided):
-    _, before_shuffle = physical_plan(least_row_per_key(lopsided, "key", ["line"])).split("Exchange")
+    first_rows = least_row_per_key(lopsided, "key", ["line"])
+    _, before_shuffle = physical_plan(first_rows).split("Exchange")
     assert "WindowGroupLimit" in before_shuffle
 
 

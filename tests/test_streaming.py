@@ -1,4 +1,4 @@
-"""Streams end with the batch answer, whatever the batches, their order and the stops between them."""
+"""Streams end with the batch answer, whatever the batches, their order and any stops."""
 
 from datetime import date, timedelta
 from functools import partial
@@ -36,7 +36,10 @@ def test_shuffled_deliveries_with_a_stop_at_every_write(
     for delivery in range(3):
         for name in STREAMED[job]:
             deliver(folder, name, small_datasets[name][delivery::3])
-        run_with_stops(run) if delivery == 1 else run()
+        if delivery == 1:
+            run_with_stops(run)
+        else:
+            run()
     expected = by_sql(small_shop, job.__name__)
     assert len(expected)
     assert_same_rows(run(), expected)
@@ -54,14 +57,17 @@ def test_each_batch_of_csv_extracts_is_reported(spark, tmp_path, warehouse):
     reports = []
     orders.load_feed(arriving, warehouse, on_batch=reports.append).catch_up()
     assert sorted((report.rows_read, report.rows_written) for report in reports) == [(1, 1), (2, 2)]
-    assert rows_of(warehouse.read("orders")) == [("7", date(2025, 3, 5), "1", 0, "COD", "Shipped")] * 3
+    cleaned = "7", date(2025, 3, 5), "1", 0, "COD", "Shipped"
+    assert rows_of(warehouse.read("orders")) == [cleaned] * 3
 
 
 def test_late_inserts_are_kept_aside_once(spark, small_shop, warehouse):
     jobs.stream_hourly_order_intake(spark, small_shop, target=warehouse.root)
     late = """SELECT DISTINCT change_id FROM order_changes
-              WHERE change_type = 'insert' AND epoch_us(logged_at) > epoch_us(changed_at) + 86400e6"""
-    assert_same_rows(warehouse.read(orders.LATE_INSERTS).select("change_id"), query(small_shop, late))
+              WHERE change_type = 'insert'
+                AND epoch_us(logged_at) > epoch_us(changed_at) + 86400e6"""
+    kept_aside = warehouse.read(orders.LATE_INSERTS)
+    assert_same_rows(kept_aside.select("change_id"), query(small_shop, late))
 
 
 @pytest.mark.parametrize("first", ["shop_orders", "shop_reviews"])
@@ -70,7 +76,9 @@ def test_pairs_reach_exactly_thirty_days_across_batches(spark, tmp_path, warehou
     arriving = {
         "shop_orders": [(str(day), day, "c", 1, "COD", "Shipped") for day in days],
         "shop_reviews": [
-            ("r", str(day), "c", 5.0, "", day + timedelta(wait)) for day in days for wait in (30, 31)
+            ("r", str(day), "c", 5.0, "", day + timedelta(wait))
+            for day in days
+            for wait in (30, 31)
         ],
     }
     for name in arriving:

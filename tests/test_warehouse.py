@@ -36,6 +36,16 @@ def test_a_table_can_be_replaced_from_itself_while_readers_keep_their_version(sp
     assert warehouse.superseded("numbers") == old_folders
 
 
+def test_a_dropped_table_is_gone_and_can_start_anew(spark, warehouse):
+    warehouse.drop("numbers")
+    warehouse.replace("numbers", spark.range(2))
+    old_folders = warehouse.folders("numbers")
+    warehouse.drop("numbers")
+    assert not warehouse.exists("numbers") and warehouse.superseded("numbers") == old_folders
+    warehouse.append("numbers", spark.range(1).selectExpr("'one' AS word"))
+    assert_same_rows(warehouse.read("numbers"), [("one",)])
+
+
 def test_a_labelled_write_happens_once(spark, warehouse):
     for label in ("monday", "tuesday", "monday"):
         warehouse.append("numbers", spark.range(1), label=label)

@@ -1,4 +1,4 @@
-"""The dashboard jobs. They read a data folder and store their results in the warehouse at ``target``.
+"""The dashboard jobs. They read a data folder and write to the warehouse at ``target``.
 
 Without a target they write to a new warehouse in the cluster's shared folder, as a trial run.
 """

@@ -10,9 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillworks.functions.money import matched_revenue, total, total_or_zero
+from tillworks.functions.money import total, total_or_zero
 from tillworks.operators.skew import counted_join
-from tillworks.plans.sales import lines_with_categories, order_month
+from tillworks.plans.sales import category_sales, order_month
 from tillworks.schema import Shop
 from tillworks.sources.scratch import materialize
 
@@ -44,14 +44,12 @@ def sales_cube(shop: Shop) -> DataFrame:
 
 
 def _sales(shop: Shop) -> DataFrame:
-    lines = lines_with_categories(
-        shop.order_items, shop.products, shop.orders, order_month(), "customer_id", keep_unlisted=True
-    )
-    per_order = lines.groupBy("order_id", "customer_id", "month", "category").agg(
-        total(matched_revenue()).alias("revenue")
+    details = order_month(), "customer_id"
+    sales = category_sales(
+        shop.order_items, shop.products, shop.orders, *details, keep_unlisted=True
     )
     countries = shop.customers.select("customer_id", "country")
-    return counted_join(per_order, countries, "customer_id", "left", left_keys=shop.orders).selectExpr(
+    return counted_join(sales, countries, "customer_id", "left", left_keys=shop.orders).selectExpr(
         "order_id", "customer_id", *DIMENSIONS, "revenue * matches AS revenue"
     )
 

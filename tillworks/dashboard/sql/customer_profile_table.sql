@@ -16,7 +16,8 @@ opinions AS (
     SELECT customer_id, count(*) AS reviews, avg(rating) FILTER (isfinite(rating)) AS avg_rating
     FROM shop_reviews GROUP BY ALL
 )
-SELECT customer_id, signup_date, coalesce(orders, 0) AS order_rows, first_order_date, last_order_date,
+SELECT customer_id, signup_date, coalesce(orders, 0) AS order_rows,
+       first_order_date, last_order_date,
        coalesce(spend, 0) AS total_spend, favourite_category, coalesce(reviews, 0) AS review_count,
        avg_rating, coalesce(last_order_date < DATE '2024-09-30', false) AS churned
 FROM (SELECT customer_id, min(signup_date) AS signup_date FROM shop_customers GROUP BY ALL)

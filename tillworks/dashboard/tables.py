@@ -12,7 +12,7 @@ from tillworks.functions.money import TOTAL, line_revenue, total
 from tillworks.operators.grouping import least_row_per_key
 from tillworks.operators.skew import balanced_join
 from tillworks.periods import active_since
-from tillworks.plans.sales import lines_with_categories, order_month
+from tillworks.plans.sales import category_sales, order_month
 from tillworks.schema import CUSTOMERS, ORDER_ITEMS, ORDERS, PRODUCTS, Shop, Table
 
 
@@ -93,9 +93,9 @@ def _favourite_categories(shop: Shop) -> DataFrame:
     """The category found in most of a customer's orders; of several, the first by name."""
     categorised = shop.products.dropna(subset="category")
     return (
-        lines_with_categories(shop.order_items, categorised, shop.orders, "customer_id")
+        category_sales(shop.order_items, categorised, shop.orders, "customer_id")
         .groupBy("customer_id", "category")
-        .agg(F.expr("count(DISTINCT order_id) AS orders"))
+        .agg(F.expr("count(*) AS orders"))
         .groupBy("customer_id")
         .agg(F.expr("min(struct(-orders, category)).category AS favourite_category"))
     )

@@ -55,7 +55,8 @@ def load_checked(
     waiting = TopologicalSorter({name: table.parents.values() for name, table in TABLES.items()})
     waiting.prepare()
     while ready := waiting.get_ready():
-        side_by_side(spark, (partial(_store, rows[name], TABLES[name], warehouse) for name in ready))
+        storing = (partial(_store, rows[name], TABLES[name], warehouse) for name in ready)
+        side_by_side(spark, storing)
         waiting.done(*ready)
     return outcome_counts(warehouse)
 

@@ -50,7 +50,9 @@ def upsert_customers(spark: SparkSession, folder: str, *, target: str | None = N
     return merges.upsert(data.working_copy(target, CUSTOMERS.name), CUSTOMERS, delivered)
 
 
-def merge_order_changes(spark: SparkSession, folder: str, *, target: str | None = None) -> DataFrame:
+def merge_order_changes(
+    spark: SparkSession, folder: str, *, target: str | None = None
+) -> DataFrame:
     """Apply the folder's change log to the orders, as one of any number of batches."""
     data = DataFolder(spark, folder)
     return merges.apply_changes(data.working_copy(target, ORDERS.name), data.order_changes())
@@ -70,7 +72,7 @@ def refresh_monthly_totals(
 def cascade_delete_customers(
     spark: SparkSession, folder: str, *, target: str | None = None, cutoff: date = RETENTION_START
 ) -> DataFrame:
-    """Delete customers who haven't ordered since the cutoff, with their orders, lines and reviews."""
+    """Delete customers with no order since the cutoff, and their orders, lines and reviews."""
     warehouse = DataFolder(spark, folder).working_copy(target, *purge.AFFECTED_TABLES)
     counts = purge.purge_inactive(warehouse, cutoff)
     return counts.withColumn("table_name", F.concat(F.lit(LOADED_PREFIX), "table_name"))

@@ -11,7 +11,7 @@ from tillworks.plans.sales import purchases
 
 
 def of_probabilities(rows: DataFrame, predicted: str, happened: str) -> DataFrame:
-    """The share guessed right, and the share of a constant guess's squared error that is avoided."""
+    """The share guessed right, and how much of a constant guess's squared error is avoided."""
     outcome = f"int({happened})"
     return _metrics(
         rows,
@@ -41,5 +41,5 @@ def of_offers(
 
 
 def _metrics(rows: DataFrame, **aggregates: str) -> DataFrame:
-    values = rows.selectExpr(*(f"round({value}, 6) AS {name}" for name, value in aggregates.items()))
-    return values.unpivot([], list(aggregates), "metric", "value")
+    values = (f"round({value}, 6) AS {name}" for name, value in aggregates.items())
+    return rows.selectExpr(*values).unpivot([], list(aggregates), "metric", "value")

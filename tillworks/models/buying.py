@@ -45,13 +45,15 @@ def churn_probabilities(orders: DataFrame, cutoff: date, months: int = 3) -> Dat
 
 
 def expected_spend(orders: DataFrame, cutoff: date, months: int = 6) -> DataFrame:
-    """Per customer known at the cutoff, their expected orders in ``months`` times their order value.
+    """Per customer known at the cutoff, the orders expected in ``months`` times their value.
 
     Counting orders and not amounts keeps one mistyped amount from bending the model.
     """
     earlier, current = snapshots(orders, cutoff, months)
     shop_mean = current.selectExpr("double(sum(past_spend)) / sum(past_orders)").scalar()
     order_value = f"(past_spend + {_PRIOR_ORDERS} * shop_mean) / (past_orders + {_PRIOR_ORDERS})"
+    # A log-linear fit on a handful of customers can extrapolate without bound.
+    expected_orders = "least(prediction, 100 * past_orders)"
     return (
         _predicted(earlier, current, "future_orders", "poisson", _own_rate(months))
         .withColumn("shop_mean", shop_mean)
@@ -59,7 +61,7 @@ def expected_spend(orders: DataFrame, cutoff: date, months: int = 6) -> DataFram
             "customer_id",
             "past_spend",
             "future_spend AS actual_spend",
-            f"round(prediction * greatest({order_value}, 0), 4) AS predicted_spend",
+            f"round({expected_orders} * greatest({order_value}, 0), 4) AS predicted_spend",
         )
     )
 

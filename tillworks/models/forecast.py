@@ -1,9 +1,9 @@
 """Forecast each category's daily revenue.
 
-One category's days are noisy, but all share the shop's rhythm. So the shop's order lines per day are
-forecast first: their recent level, the weekday pattern, and the step that the same weeks took a year
-ago. Each category then gets its median revenue per line of the shop. A median is used because it
-minimises the absolute error and ignores the odd bulk order.
+One category's days are noisy, but all share the shop's rhythm. So the shop's order lines per day
+are forecast first: their recent level, the weekday pattern, and the step that the same weeks took a
+year ago. Each category then gets its median revenue per line of the shop. A median is used because
+it minimises the absolute error and ignores the odd bulk order; summed over days, it runs low.
 """
 
 from __future__ import annotations
@@ -14,8 +14,8 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillworks.functions.money import matched_revenue, total_or_zero
-from tillworks.plans.sales import lines_with_categories
+from tillworks.functions.money import total_or_zero
+from tillworks.plans.sales import category_sales
 from tillworks.sources.scratch import materialize
 
 _LEVEL_DAYS = 4 * 7
@@ -34,9 +34,9 @@ def daily_revenue(
         raise ValueError(f"can forecast 1 to {_YEAR_DAYS} days, not {days}")
     known = orders.where(F.col("order_date") <= cutoff + timedelta(days))
     daily = materialize(
-        lines_with_categories(order_items, products.dropna(subset="category"), known, "order_date")
+        category_sales(order_items, products.dropna(subset="category"), known, "order_date")
         .groupBy("category", F.expr(f"datediff(order_date, DATE'{cutoff}') AS day"))
-        .agg(total_or_zero(matched_revenue()).alias("revenue"), F.expr("sum(matches) AS lines"))
+        .agg(total_or_zero("revenue").alias("revenue"), F.expr("sum(line_count) AS lines"))
     )
 
     past_days = range(1 - _YEAR_DAYS - _LEVEL_DAYS, 1)

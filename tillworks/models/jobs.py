@@ -84,5 +84,6 @@ def model_backtests(spark: SparkSession, folder: str, *, as_of: date = YEAR_END)
         backtests.of_offers(offers, shop.order_items, shop.orders, half_year_ago, as_of),
     )
     return union_all(
-        metrics.selectExpr(f"'{job.__name__}' AS model", "*") for job, metrics in zip(cutoffs, scores)
+        metrics.selectExpr(f"'{job.__name__}' AS model", "*")
+        for job, metrics in zip(cutoffs, scores)
     )

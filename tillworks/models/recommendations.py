@@ -35,7 +35,7 @@ _LIFT_UNITS = 1_000_000
 # Confidences are shrunk as if each product had this many more neighbours, drawn by popularity.
 _PRIOR_NEIGHBOURS = 50
 
-# The lifts of a customer's n products are divided by n to this power: nearly, but not quite, a mean.
+# The lifts of a customer's n products are divided by n to this power, which is nearly a mean.
 _DAMPING = 0.75
 
 # Most customers have a full list of unbought products among this many popular ones.
@@ -85,7 +85,7 @@ def offers(order_items: DataFrame, orders: DataFrame, cutoff: date, places: int
 
 
 def _popularity(bought: DataFrame) -> DataFrame:
-    """Each product's ``share`` of the purchases and its ``rank``, which then serves as its number."""
+    """Each product's ``share`` of the purchases and its ``rank``, which also serves as its id."""
     products = bought.groupBy("product_id").count().selectExpr("*", "(-count, product_id) AS order")
     ranking = rank_all(products, "order", summing="count")
     return ranking.rows.selectExpr("product_id", "rank", f"count / {ranking.grand_total} AS share")

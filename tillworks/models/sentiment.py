@@ -37,12 +37,15 @@ def scores(reviews: DataFrame, cutoff: date) -> DataFrame:
         texts = _with_features(texts)
         texts = NaiveBayes(smoothing=0.1).fit(texts.where(is_example)).transform(texts)
         sentiment = vector_to_array("probability")[1]
-    return texts.select("review_id", "review_date", "label", "held_out", sentiment.alias("sentiment"))
+    return texts.select(
+        "review_id", "review_date", "label", "held_out", sentiment.alias("sentiment")
+    )
 
 
 def _with_features(texts: DataFrame) -> DataFrame:
     """Which words and pairs of words a text holds; the pairs tell "not bad" from "bad"."""
-    words = texts.withColumn("words", F.regexp_extract_all(F.lower("review_text"), F.lit(_TOKEN), 0))
-    pairs = NGram(n=2, inputCol="words", outputCol="pairs").transform(words)
+    words = F.regexp_extract_all(F.lower("review_text"), F.lit(_TOKEN), 0)
+    pairing = NGram(n=2, inputCol="words", outputCol="pairs")
+    pairs = pairing.transform(texts.withColumn("words", words))
     hashing = HashingTF(inputCol="terms", outputCol="features", numFeatures=2**16, binary=True)
     return hashing.transform(pairs.withColumn("terms", F.concat("words", "pairs")))

@@ -54,7 +54,7 @@ def _extended(sets: DataFrame) -> DataFrame:
 
 
 def _among(candidates: DataFrame, frequent: DataFrame) -> DataFrame:
-    """Sets are matched by hash. A collision would only keep a candidate that the next count drops."""
+    """Sets are matched by hash. A collision only keeps a candidate that the next count drops."""
     digest = F.xxhash64("items").alias("digest")
     kept = balanced_join(
         candidates.select("*", digest), frequent.select(digest), "digest", "left_semi"

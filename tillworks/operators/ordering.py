@@ -110,7 +110,7 @@ def sorted_histogram(frame: DataFrame, column: str) -> Ranking:
 
 
 def value_at(column: str, position: str) -> Column:
-    """An aggregate that picks the value at a position, counted from 0, out of a sorted histogram."""
+    """An aggregate: the value at a position of a sorted histogram, counted from 0."""
     return F.expr(f"max({column}) FILTER (WHERE {_covers(position)})")
 
 
@@ -119,7 +119,7 @@ def _covers(position: str) -> str:
 
 
 def exact_percentiles(frame: DataFrame, column: str, percents: Sequence[int]) -> DataFrame:
-    """``percent``, ``column`` and ``value_count``: linearly interpolated percentiles, nulls aside."""
+    """``percent``, ``column`` and ``value_count``: interpolated percentiles, nulls aside."""
     histogram = sorted_histogram(frame.dropna(subset=column), column)
     hundredths = f"percent * {histogram.grand_total - 1}"
     below, above = f"({hundredths}) div 100", f"({hundredths} + 99) div 100"

@@ -9,7 +9,7 @@ and salted here. The sample only decides how rows are spread; it never changes a
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Hashable, Mapping, Sequence
+from collections.abc import Callable, Hashable, Mapping, Sequence
 from functools import partial
 from math import ceil
 
@@ -37,21 +37,21 @@ def balanced_join(
     how: str = "inner",
     *,
     left_keys: DataFrame | None = None,
-    right_keys: DataFrame | None = None,
+    both_sides: bool = False,
 ) -> DataFrame:
     """``left.join(right, key, how)``, with the hot keys of ``left`` split over several tasks.
 
     ``how`` is inner, left, left_semi or left_anti. If ``left`` is costly to compute, ``left_keys``
-    names a cheaper frame with the same keys to sample. An inner join whose right side can have hot
-    keys too takes a frame to sample for them as ``right_keys``. Nothing is sampled if ``right`` is
-    small enough for Spark to broadcast it, since ``left`` then isn't shuffled at all.
+    names a cheaper frame with the same keys to sample. An inner join can split the hot keys of
+    ``both_sides``. Nothing is sampled if ``right`` is small enough for Spark to broadcast it, since
+    ``left`` then isn't shuffled at all.
     """
-    if right_keys is not None and how != "inner":
+    if both_sides and how != "inner":
         raise ValueError("only an inner join can split keys of its right side")
     if fits_broadcast(right):
         return _salted_join(left, right, key, how, {}, {})
-    hot_left, hot_right = _hot_in_each([left if left_keys is None else left_keys, right_keys], key)
-    return _salted_join(left, right, key, how, hot_left, hot_right)
+    sides = left if left_keys is None else left_keys, right if both_sides else None
+    return _salted_join(left, right, key, how, *_hot_in_each(sides, key))
 
 
 def counted_join(
@@ -61,26 +61,28 @@ def counted_join(
     how: str = "inner",
     *,
     left_keys: DataFrame | None = None,
+    condense: Callable[[DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
     """An inner or left join that counts the copies of a parent row and doesn't repeat the match.
 
-    ``matches`` says how many rows of the plain join a row stands for; if ``rows`` has that column
-    already, it is multiplied. A key with a million lines and a million copies of its parent thus
-    gives a million rows and not a trillion. Pass only the parent columns that are needed.
+    ``matches`` says how many rows of the plain join a row stands for. A key with a million lines
+    and a million copies of its parent thus gives a million rows and not a trillion. Pass only the
+    parent columns that are needed. If those can still differ widely within a key, ``condense``
+    should group ``rows`` by the key and as little else as possible; it runs before the join.
     """
-    keyed = parents.dropna(subset=key)
-    counted = count_copies(keyed, "_copies")
-    if len(parents.columns) == 1 or fits_broadcast(counted):
-        joined = balanced_join(rows, counted, key, how, left_keys=left_keys)
-    else:
-        hot_rows, hot_parents = _hot_in_each([rows if left_keys is None else left_keys, keyed], key)
+    parents = parents.dropna(subset=key)
+    hot_rows = varied_parents = {}
+    if not fits_broadcast(count_copies(parents, "matches")):
+        sides = rows if left_keys is None else left_keys, parents
+        hot_rows, hot_parents = _hot_in_each(sides, key)
         if not hot_rows and not hot_parents:
-            # The copies can be counted in the join's own shuffle.
-            counted = count_copies(keyed.repartition(key), "_copies")
-        splittable = hot_parents if how == "inner" else {}
-        joined = _salted_join(rows, counted, key, how, hot_rows, splittable)
-    so_far = "matches" if "matches" in rows.columns else "1"
-    return joined.withColumn("matches", F.expr(f"{so_far} * coalesce(_copies, 1)")).drop("_copies")
+            # Without a hot key, grouping can wait for the join's shuffle and needs none of its own.
+            parents = parents.repartition(key)
+            rows = rows.repartition(key) if condense else rows
+        elif hot_parents and how == "inner":
+            varied_parents = _hot_in_sample(_sample(parents).distinct(), key)
+    left, right = condense(rows) if condense else rows, count_copies(parents, "matches")
+    return _salted_join(left, right, key, how, hot_rows, varied_parents).fillna({"matches": 1})
 
 
 def without_keys(
@@ -96,8 +98,15 @@ def hot_keys(frame: DataFrame, key: str) -> HotKeys:
 
     There are fewer than two such values per shuffle partition, however large the frame is.
     """
-    tasks = shuffle_partitions(frame.sparkSession)
-    sample = frame.select(key).sample(_SAMPLE_FRACTION, seed=0)
+    return _hot_in_sample(_sample(frame.select(key)), key)
+
+
+def _sample(frame: DataFrame) -> DataFrame:
+    return frame.sample(_SAMPLE_FRACTION, seed=0)
+
+
+def _hot_in_sample(sample: DataFrame, key: str) -> HotKeys:
+    tasks = shuffle_partitions(sample.sparkSession)
     total_then_largest = (
         sample.rollup(key)
         .agg(F.expr("count(*) AS size"), F.expr("grouping_id() AS is_total"))
@@ -128,9 +137,10 @@ def _salted_join(
         raise ValueError(f"a {how} join can't be salted")
     if not hot_left and not hot_right:
         return left.join(right, key, how)
-    only_right = {value: pieces for value, pieces in hot_right.items() if value not in hot_left}
-    salted_left = with_salt(left, key, split=hot_left, copy=only_right)
-    salted_right = with_salt(right, key, split=only_right, copy=hot_left)
+    # A key that is hot on both sides is split on the right, whose sample is never a stand-in.
+    only_left = {value: pieces for value, pieces in hot_left.items() if value not in hot_right}
+    salted_left = with_salt(left, key, split=only_left, copy=hot_right)
+    salted_right = with_salt(right, key, split=hot_right, copy=only_left)
     return salted_left.join(salted_right, [key, SALT], how).drop(SALT)
 
 

@@ -44,7 +44,7 @@ def customer_flow(orders: DataFrame) -> DataFrame:
 
 
 def rolling_counts(orders: DataFrame, window_days: Sequence[int] = WINDOW_DAYS) -> DataFrame:
-    """For each trading day, the exact number of its buyers and of those in each window ending on it.
+    """Per trading day, the exact number of its buyers and of those in each window ending on it.
 
     Lapsed customers have bought before, but not within the longest window.
 

@@ -17,7 +17,7 @@ def members(customers: DataFrame) -> DataFrame:
 
 
 def retention_grid(customers: DataFrame, orders: DataFrame) -> DataFrame:
-    """For each cohort and month, how many members ordered and what percentage of the cohort that is.
+    """Per cohort and month, how many members ordered and what percentage of the cohort that is.
 
     ``month_number`` is 1 in the signup month, lower for earlier orders and null for undated ones.
     """

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.functions.sketches import distinct_sketch
-from tillworks.plans.sales import lines_with_categories, order_month
+from tillworks.plans.sales import category_sales, order_month
 from tillworks.schema import MONEY
 
 # With this size, a KLL sketch misses a rank by less than 0.02% of the rows in 99 of 100 cases.
@@ -55,7 +55,7 @@ def unique_buyers(order_items: DataFrame, orders: DataFrame, products: DataFrame
     """
     known = orders.dropna(subset=["order_date", "customer_id"])
     return (
-        lines_with_categories(order_items, products, known, order_month(), "customer_id")
+        category_sales(order_items, products, known, order_month(), "customer_id")
         .groupBy("category", "month")
         .agg(F.expr(distinct_sketch("customer_id")).alias("buyers"))
         .groupingSets([("category", "month"), ("category",)], "category", "month")

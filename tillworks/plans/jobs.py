@@ -49,7 +49,9 @@ def purchase_gap_days(spark: SparkSession, folder: str) -> DataFrame:
     return gaps.orderBy(F.asc_nulls_last("avg_days_between_orders"), "customer_id")
 
 
-def churned_customer_count(spark: SparkSession, folder: str, *, as_of: date = YEAR_END) -> DataFrame:
+def churned_customer_count(
+    spark: SparkSession, folder: str, *, as_of: date = YEAR_END
+) -> DataFrame:
     """How many earlier buyers haven't ordered for three months."""
     return customers.churned_count(DataFolder(spark, folder).orders, as_of)
 
@@ -238,7 +240,9 @@ def product_repurchase_rate(spark: SparkSession, folder: str) -> DataFrame:
     return products.repurchases(shop.order_items, shop.orders)
 
 
-def products_bought_together(spark: SparkSession, folder: str, *, min_baskets: int = 3) -> DataFrame:
+def products_bought_together(
+    spark: SparkSession, folder: str, *, min_baskets: int = 3
+) -> DataFrame:
     """Pairs of products to promote together, with confidence and lift."""
     return baskets.associations(DataFolder(spark, folder).order_items, min_baskets)
 

@@ -24,7 +24,7 @@ from tillworks.operators.ordering import rank_all
 from tillworks.operators.skew import balanced_join, counted_join
 from tillworks.operators.timelines import first_gap
 from tillworks.periods import INACTIVE_MONTHS, active_since
-from tillworks.plans.sales import lines_with_categories, lines_with_orders, order_month, purchases
+from tillworks.plans.sales import lines_with_orders, order_month, purchases
 from tillworks.sources.scratch import materialize
 
 _LISTING = ("product_id", "product_name", "category")
@@ -87,10 +87,10 @@ def performance(
 def abc_classes(
     order_items: DataFrame, orders: DataFrame, a_percent: int = 80, b_percent: int = 95
 ) -> DataFrame:
-    """Class A is the fewest products that bring ``a_percent`` of revenue, B those up to ``b_percent``.
+    """Grade the products with positive revenue by how much the shop depends on them.
 
-    All other products with positive revenue are class C. Products with equal revenue share the
-    class of the last of them.
+    Class A is the leading products that reach ``a_percent`` of revenue, class B those that take it
+    to ``b_percent``, and class C the rest. Products with equal revenue share the better class.
     """
     revenue = (
         lines_with_orders(order_items.dropna(subset="product_id"), orders)
@@ -98,15 +98,14 @@ def abc_classes(
         .agg(total(matched_revenue()).alias("revenue"))
         .where("revenue > 0")
     )
-    ranking = rank_all(revenue, "revenue", summing="revenue", descending=True, spread=["product_id"])
-    all_revenue = F.lit(ranking.grand_total)
-    ahead = F.expr("100 * (running_total - revenue)")
+    from_below = rank_all(revenue, "revenue", summing="revenue", spread=["product_id"])
+    all_revenue = F.lit(from_below.grand_total)
+    ahead = 100 * (all_revenue - F.col("running_total"))
     grade = F.when(ahead < a_percent * all_revenue, "A").when(ahead < b_percent * all_revenue, "B")
-    return ranking.rows.select(
+    return from_below.rows.select(
         "product_id",
         "revenue",
-        "rank",
-        share("running_total", all_revenue).alias("cumulative_share"),
+        share("revenue", all_revenue).alias("revenue_share"),
         grade.otherwise("C").alias("abc_class"),
     )
 
@@ -187,12 +186,19 @@ def monthly_leaders(
     are a separate aggregate, so a large category never has to fit into one task.
     """
     priced = order_items.dropna(subset=["quantity", "unit_price"])
-    revenue = (
-        lines_with_categories(priced, products, orders.dropna(subset="order_date"), order_month())
-        .groupBy("month", "category", "product_id")
+    monthly = (
+        lines_with_orders(priced, orders.dropna(subset="order_date"), order_month())
+        .groupBy("product_id", "month")
         .agg(total(matched_revenue()).alias("revenue"))
+    )
+    categories = count_copies(products.select("product_id", "category"), "copies")
+    revenue = monthly.join(categories, "product_id").selectExpr(
+        "month",
+        "category",
+        "product_id",
+        "revenue * copies AS revenue",
         # A struct matches itself in a join even if the category in it is null.
-        .withColumn("market", F.struct("month", "category"))
+        "struct(month, category) AS market",
     )
     totals = revenue.groupBy("market").agg(F.expr("sum(revenue) AS market_revenue"))
     best_first = Window.partitionBy("month", "category").orderBy(F.desc("revenue"), "product_id")
@@ -212,7 +218,7 @@ def monthly_leaders(
 
 
 def ratings(reviews: DataFrame, order_items: DataFrame) -> DataFrame:
-    """Reviews and mean rating per product. A review of an order counts once for each product in it."""
+    """Reviews and mean rating per product. An order's review counts once for each product in it."""
     per_order = reviews.groupBy("order_id").agg(
         F.expr("count(*) AS reviews"),
         F.expr(f"count({finite('rating')}) AS rated"),

@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillworks.functions.money import CENTS, matched_revenue, percentage, rounded_ratio, to_cents
+from tillworks.functions.money import CENTS, percentage, rounded_ratio, to_cents
 from tillworks.operators.skew import balanced_join, counted_join
 from tillworks.operators.timelines import with_previous_month
 from tillworks.plans.customers import OCCASIONAL_ORDERS, repeat_buyers
-from tillworks.plans.sales import lines_with_categories, order_month, orders_with_revenue
+from tillworks.plans.sales import category_sales, order_month, orders_with_revenue
 
 
 def by_month(orders: DataFrame, order_items: DataFrame) -> DataFrame:
@@ -37,8 +37,8 @@ def order_value_per_category(
     orders: DataFrame, order_items: DataFrame, products: DataFrame
 ) -> DataFrame:
     """What an order spends in each category. An order counts in every category it has a line in."""
-    lines = lines_with_categories(order_items, products, orders)
-    return lines.groupBy("category").agg(*_order_value(matched_revenue())).drop("order_count")
+    per_category = category_sales(order_items, products, orders).groupBy("category")
+    return per_category.agg(rounded_ratio(F.sum("revenue"), F.count("*")).alias("avg_order_value"))
 
 
 def order_value_per_customer_group(

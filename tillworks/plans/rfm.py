@@ -1,4 +1,4 @@
-"""Recency, frequency and monetary scores. On each, 1 is the worst and the highest score the best."""
+"""Recency, frequency and monetary scores. On each of them, 1 is the worst."""
 
 from __future__ import annotations
 
@@ -65,9 +65,8 @@ def approximate_scores(
     # Slightly low, so that a share that is a whole number of customers isn't rounded up past it.
     shares = [tile / tiles - 1e-12 for tile in range(1, tiles)]
     values = {name: F.expr(f"double({measure.value})") for name, measure in SCORED_BY.items()}
-    cuts = buyers.agg(
-        F.struct(*(F.percentile_approx(value, shares).alias(name) for name, value in values.items()))
-    )
+    sketches = (F.percentile_approx(value, shares).alias(name) for name, value in values.items())
+    cuts = buyers.agg(F.struct(*sketches))
 
     def score(name: str, value: Column) -> Column:
         cuts_passed = F.array_size(F.filter(f"cuts.{name}", lambda cut: cut < value))

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.functions.dates import month_of
-from tillworks.functions.money import line_revenue, total
+from tillworks.functions.money import line_revenue, matched_revenue, total
 from tillworks.operators.skew import balanced_join, counted_join
 
 LINE_COLUMNS = ("order_id", "product_id", "quantity", "unit_price")
@@ -37,17 +37,17 @@ def lines_with_orders(
     return counted_join(lines, orders.select("order_id", *columns), "order_id")
 
 
-def lines_with_categories(
+def category_sales(
     order_items: DataFrame,
     products: DataFrame,
     orders: DataFrame,
     *columns: Column | str,
     keep_unlisted: bool = False,
 ) -> DataFrame:
-    """Like ``lines_with_orders``, with the product's ``category`` as well.
+    """The ``line_count`` and ``revenue`` of each ``order_id``, ``category`` and order ``columns``.
 
     A line whose product isn't in the catalogue drops out, or with ``keep_unlisted`` has a null
-    category. Orders are joined last, so that grouping by order can reuse their shuffle.
+    category.
     """
     lines = counted_join(
         order_items.select(*LINE_COLUMNS),
@@ -55,12 +55,21 @@ def lines_with_categories(
         "product_id",
         "left" if keep_unlisted else "inner",
     )
+
+    def per_category(lines: DataFrame) -> DataFrame:
+        return lines.groupBy("order_id", "category").agg(
+            F.expr("sum(matches) AS line_count"), total(matched_revenue()).alias("revenue")
+        )
+
     details = orders.select("order_id", *columns)
-    return counted_join(lines, details, "order_id", left_keys=order_items)
+    sales = counted_join(lines, details, "order_id", left_keys=order_items, condense=per_category)
+    multiplied = {name: F.expr(f"{name} * matches") for name in ("line_count", "revenue")}
+    return sales.withColumns(multiplied).drop("matches")
 
 
 def purchases(order_items: DataFrame, orders: DataFrame) -> DataFrame:
     """Who bought which product on which day. Rows may repeat, but none holds a null."""
     lines = order_items.select("order_id", "product_id").dropna()
     buyers = orders.select("order_id", "customer_id", "order_date").dropna()
-    return counted_join(lines, buyers, "order_id").drop("matches")
+    matched = counted_join(lines, buyers, "order_id", condense=lambda lines: lines.distinct())
+    return matched.select("customer_id", "product_id", "order_date")

@@ -4,9 +4,9 @@ WITH RECURSIVE accounts AS (
     WHERE customer_id IS NOT NULL
 ),
 links(reached, next_id) AS (
-    SELECT one.customer_id, other.customer_id FROM accounts one JOIN accounts other USING (email)
+    SELECT a.customer_id, b.customer_id FROM accounts a JOIN accounts b USING (email)
     UNION
-    SELECT one.customer_id, other.customer_id FROM accounts one JOIN accounts other USING (name, dob)
+    SELECT a.customer_id, b.customer_id FROM accounts a JOIN accounts b USING (name, dob)
 ),
 reachable(customer_id, reached) AS (
     SELECT customer_id, customer_id FROM accounts

@@ -1,16 +1,14 @@
-WITH running AS (
-    SELECT product_id, sum(takings) AS revenue,
-           rank() OVER (ORDER BY sum(takings) DESC) AS rank,
-           sum(sum(takings)) OVER (ORDER BY sum(takings) DESC) AS so_far,
-           sum(sum(takings)) OVER () AS overall
+WITH earning AS (
+    SELECT product_id, sum(takings) AS revenue, sum(sum(takings)) OVER () AS overall,
+           sum(sum(takings)) OVER (
+               ORDER BY sum(takings) DESC GROUPS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING
+           ) AS ahead
     FROM ($sold_lines)
     WHERE product_id IS NOT NULL
     GROUP BY product_id
     HAVING revenue > 0
 )
-SELECT product_id, revenue, rank, so_far / overall AS cumulative_share, CASE
-    WHEN so_far - revenue < 0.8 * overall THEN 'A'
-    WHEN so_far - revenue < 0.95 * overall THEN 'B'
-    ELSE 'C'
-END AS abc_class
-FROM running
+SELECT product_id, revenue, revenue / overall AS revenue_share,
+       CASE WHEN ahead >= 0.95 * overall THEN 'C' WHEN ahead >= 0.8 * overall THEN 'B' ELSE 'A' END
+           AS abc_class
+FROM earning

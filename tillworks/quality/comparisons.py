@@ -1,4 +1,4 @@
-"""Compare two accounts of the same thing. Both sides meet in one aggregate, so neither multiplies."""
+"""Compare two accounts of the same thing. They meet in one aggregate, so neither multiplies."""
 
 from __future__ import annotations
 
@@ -14,7 +14,7 @@ from tillworks.schema import PRODUCTS
 def unbalanced_orders(
     orders: DataFrame, order_items: DataFrame, tolerance: Decimal = Decimal("0.01")
 ) -> DataFrame:
-    """The orders whose header and lines don't agree, each with the first ``finding`` that applies."""
+    """The orders whose header and lines disagree, each with the first ``finding`` that applies."""
     headers = orders.selectExpr("order_id", "true AS is_header", "order_amount")
     lines = order_items.selectExpr("order_id", "false AS is_header", "quantity", "unit_price")
     return (

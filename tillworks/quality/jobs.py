@@ -47,10 +47,7 @@ def catalog_changes(spark: SparkSession, folder: str) -> DataFrame:
 
 def column_catalog(spark: SparkSession, folder: str) -> DataFrame:
     """Make the loaded tables available to SQL by name, and describe their columns."""
-    tables = DataFolder(spark, folder).loaded_tables()
-    for name, rows in tables.items():
-        rows.createOrReplaceTempView(name)
-    return columns.catalog(spark, tables)
+    return columns.catalog(spark, DataFolder(spark, folder).register(LOADED_PREFIX))
 
 
 def approx_column_profile(spark: SparkSession, folder: str) -> DataFrame:
@@ -68,7 +65,9 @@ def foreign_key_orphans(spark: SparkSession, folder: str) -> DataFrame:
     return keys.orphans(DataFolder(spark, folder), LOADED_PREFIX)
 
 
-def data_quality_report(spark: SparkSession, folder: str, *, target: str | None = None) -> DataFrame:
+def data_quality_report(
+    spark: SparkSession, folder: str, *, target: str | None = None
+) -> DataFrame:
     """Store how many rows of each loaded table break each declared rule."""
     violations = keys.rule_violations(DataFolder(spark, folder), LOADED_PREFIX)
     return Warehouse(spark, target).replace("data_quality_report", violations.hint("rebalance"))

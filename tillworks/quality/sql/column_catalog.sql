@@ -6,8 +6,8 @@ WITH cells AS (
     UNION ALL SELECT 'shop_reviews', $row_cells FROM shop_reviews
 )
 SELECT table_name, column_name, ordinal_position::BIGINT AS ordinal_position,
-       CASE data_type WHEN 'VARCHAR' THEN 'string' WHEN 'INTEGER' THEN 'int' ELSE lower(data_type) END
-           AS data_type,
+       CASE data_type WHEN 'VARCHAR' THEN 'string' WHEN 'INTEGER' THEN 'int'
+            ELSE lower(data_type) END AS data_type,
        true AS is_nullable, NULL::TEXT AS column_default,
        count(is_cell) AS row_count,
        count(is_cell) - count(cell) AS null_count,

@@ -21,7 +21,8 @@ foreign_keys(child_table, child_column) AS (
 )
 FROM per_table UNPIVOT (violations FOR "rule" IN (null_key, repeated_key, long_id))
 UNION ALL
-FROM of_customers UNPIVOT (violations FOR "rule" IN (long_gender, name_repairable, name_unrepairable))
+FROM of_customers
+UNPIVOT (violations FOR "rule" IN (long_gender, name_repairable, name_unrepairable))
 UNION ALL
 SELECT child_table, 'orphan_' || child_column, coalesce(sum(row_count), 0)::BIGINT
 FROM foreign_keys LEFT JOIN ($foreign_key_orphans) USING (child_table, child_column)

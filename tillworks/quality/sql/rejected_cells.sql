@@ -6,7 +6,7 @@ SELECT table_name, column_name,
 FROM ($extract_cells)
 WHERE stripped NOT IN ('', $missing_markers) AND CASE
     WHEN reason = 'bad_date' THEN [stripped].apply($to_date)[1] IS NULL
-    WHEN regexp_matches(column_name, 'price|cost|amount') THEN [stripped].apply($to_money)[1] IS NULL
+    WHEN column_name ~ '.*(price|cost|amount)' THEN [stripped].apply($to_money)[1] IS NULL
     WHEN column_name = 'quantity' THEN [stripped].apply($to_quantity)[1] IS NULL
     WHEN column_name = 'rating' THEN [stripped].apply($to_rating)[1] IS NULL
 END

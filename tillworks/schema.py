@@ -141,6 +141,12 @@ class Shop:
             self._opened[name] = self._read(name)
         return self._opened[name]
 
+    def register(self, prefix: str = "") -> list[str]:
+        """Make the tables available to ``spark.sql``, and return the names they have there."""
+        for name in TABLES:
+            self.table(name).createOrReplaceTempView(prefix + name)
+        return [prefix + name for name in TABLES]
+
     @property
     def customers(self) -> DataFrame:
         return self.table(CUSTOMERS.name)

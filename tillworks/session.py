@@ -63,7 +63,7 @@ def side_by_side(spark: SparkSession, jobs: Iterable[Callable[[], Result]]) -> l
 
 @contextmanager
 def cached(frame: DataFrame) -> Iterator[DataFrame]:
-    """Cache the frame for the length of a block. It keeps its lineage, so lost parts are rebuilt."""
+    """Cache the frame within a block. It keeps its lineage, so lost parts are rebuilt."""
     try:
         yield frame.persist()
     finally:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillworks.functions.csv_fields import BYTE_ORDER_MARK
+from tillworks.operators.sizing import spread
 from tillworks.schema import text_schema
 from tillworks.sources.warehouse import Warehouse
 
@@ -23,20 +24,20 @@ CSV_OPTIONS = {
 }
 
 
-def read_extract(spark: SparkSession, location: str, *, line_breaks: bool = True) -> DataFrame:
+def read_extract(spark: SparkSession, location: str, *, splittable: bool = False) -> DataFrame:
     """A CSV file or a folder of them, with every column declared as text.
 
     The header decides which columns there are and in which order. A file whose header differs
     from the others fails the read, so that no cell lands in the wrong column.
 
-    A file whose cells may hold ``line_breaks`` can only be read from its start, by one task. So
-    deliver a large extract as many files, or rule line breaks out and let Spark split the file.
+    A file whose cells may hold line breaks can only be read from its start, by one task. So deliver
+    a large extract as many files, or declare it ``splittable`` if it is known to have none.
     """
-    options = CSV_OPTIONS | {"multiLine": line_breaks}
+    options = CSV_OPTIONS | {"multiLine": not splittable}
     header = spark.read.options(**options).csv(location).columns
     if not header:
         raise ValueError(f"the extract at {location} has no header")
-    cells = spark.read.options(**options).schema(text_schema(header)).csv(location)
+    cells = spread(spark.read.options(**options).schema(text_schema(header)).csv(location))
     return cells.toDF(*(name.removeprefix(BYTE_ORDER_MARK).strip() for name in header))
 
 

@@ -78,7 +78,7 @@ class DataFolder(Shop):
         return read_arrivals(self.spark, self._location("order_changes"), ORDER_CHANGES)
 
     def working_copy(self, root: str | None, *names: str) -> Warehouse:
-        """The warehouse at ``root``. Those of the named tables that it lacks start as this folder's."""
+        """The warehouse at ``root``. Any named table that it lacks starts as this folder's."""
         warehouse = Warehouse(self.spark, root)
         for name in names:
             location = self._location(LOADED_PREFIX + name)

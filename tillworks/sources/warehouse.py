@@ -30,7 +30,7 @@ from tillworks.sources import files
 from tillworks.sources.scratch import scratch_folder
 
 _NAME = r"[A-Za-z0-9][\w.-]*"
-_FOLDER = re.compile(rf"(?P<number>\d+)-(?P<kind>replace|append)(?:-(?P<label>{_NAME}))?")
+_FOLDER = re.compile(rf"(?P<number>\d+)-(?P<kind>replace|append|drop)(?:-(?P<label>{_NAME}))?")
 _LAYOUT_FILE = "_layout.json"
 _MARKER = "_SUCCESS"
 
@@ -76,7 +76,7 @@ class Warehouse:
         return Shop(self.spark, self.read)
 
     def exists(self, name: str) -> bool:
-        return bool(self._finished(name))
+        return bool(self.folders(name))
 
     def version(self, name: str) -> int:
         """A number that rises with every finished write to the table."""
@@ -85,13 +85,13 @@ class Warehouse:
     def folders(self, name: str) -> list[str]:
         """The folders that make up the table now, oldest first."""
         finished = self._finished(name)
-        start = max((write.number for write in finished if write.kind == "replace"), default=0)
-        return [write.folder for write in finished if write.number >= start]
+        start = max((write.number for write in finished if write.kind != "append"), default=0)
+        return [w.folder for w in finished if w.number >= start and w.kind != "drop"]
 
     def superseded(self, name: str) -> list[str]:
-        """The folders from before the table's last replace, which no new reader needs."""
-        current = self.folders(name)
-        return [write.folder for write in self._all(name) if current and write.folder < current[0]]
+        """The folders of earlier versions and of stopped writes, which no new reader needs."""
+        current, newest = self.folders(name), self.version(name)
+        return [w.folder for w in self._all(name) if w.number < newest and w.folder not in current]
 
     def read(self, name: str) -> DataFrame:
         """The table as it is now. Later writes don't change the returned frame."""
@@ -142,6 +142,12 @@ class Warehouse:
         folder = self._start(name, "replace", None, _Layout(schema.jsonValue(), adopted=location))
         files.write_new_text(self.spark, f"{folder}/{_MARKER}", "")
 
+    def drop(self, name: str) -> None:
+        """End the table, if there is one. Its folders are then ``superseded``."""
+        if self.exists(name):
+            folder = self._start(name, "drop", None, _Layout({}))
+            files.write_new_text(self.spark, f"{folder}/{_MARKER}", "")
+
     def _write(
         self, name: str, kind: str, label: str | None, rows: DataFrame, layout: _Layout
     ) -> DataFrame:

@@ -1,49 +1,52 @@
-"""What the streams share: a checkpoint beside their tables, and writes that happen once per batch."""
+"""What the streams share: a checkpoint beside their tables, and one write per batch."""
 
 from __future__ import annotations
 
 from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from tillworks.session import small_frame
 from tillworks.sources.warehouse import Warehouse
 
 # Takes a batch and a label that is the same whenever Spark repeats that batch after a stop.
 BatchStep = Callable[[DataFrame, str], object]
 
 
+@dataclass(frozen=True)
 class Feed:
-    """A stream together with the step that stores each of its batches.
+    """A stream of ``rows``, and the ``step`` that brings ``table`` up to date with each batch.
 
     The checkpoint lies in the warehouse, so the tables and the stream's position stay together.
     """
 
-    def __init__(
-        self, name: str, rows: DataFrame, step: BatchStep, warehouse: Warehouse, mode: str = "append"
-    ):
-        self._name, self._rows, self._step, self._warehouse = name, rows, step, warehouse
-        self._mode = mode
+    table: str
+    rows: DataFrame
+    step: BatchStep
+    warehouse: Warehouse
+    output_mode: str = "append"
 
     def writer(self) -> DataStreamWriter:
         """The stream, ready to be started with any trigger."""
         return (
-            self._rows.writeStream.outputMode(self._mode)
-            .option("checkpointLocation", f"{self._warehouse.root}/_checkpoints/{self._name}")
-            .foreachBatch(lambda batch, number: self._step(batch, f"{self._name}-{number}"))
+            self.rows.writeStream.outputMode(self.output_mode)
+            .option("checkpointLocation", f"{self.warehouse.root}/_checkpoints/{self.table}")
+            .foreachBatch(lambda batch, number: self.step(batch, f"{self.table}-{number}"))
         )
 
     def catch_up(self) -> None:
         """Process all files that have arrived, then stop. Even with none, the table then exists."""
         self.writer().trigger(availableNow=True).start().awaitTermination()
-        if not self._warehouse.exists(self._name):
-            nothing = self._warehouse.spark.createDataFrame([], self._rows.schema)
-            self._step(nothing, f"{self._name}-start")
+        if not self.warehouse.exists(self.table):
+            nothing = small_frame(self.warehouse.spark, [], self.rows.schema.toDDL())
+            self.step(nothing, f"{self.table}-start")
 
 
 def add_to_totals(warehouse: Warehouse, name: str, more: DataFrame, label: str) -> None:
-    """Add a batch's totals to a small stored table whose first column is its key, once per label."""
+    """Add a batch's totals, once per label, to a small table whose first column is its key."""
     key, *measures = more.columns
     if warehouse.exists(name):
         sums = (F.sum(measure).alias(measure) for measure in measures)

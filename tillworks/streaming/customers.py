@@ -34,8 +34,8 @@ def activity_feed(orders: DataFrame, warehouse: Warehouse) -> Feed:
 def current_activity(warehouse: Warehouse, as_of: date) -> DataFrame:
     """Recency and churn change without any order arriving, so they are worked out on reading."""
     churned = F.expr(f"(last_order_date < DATE'{active_since(as_of)}') IS TRUE")
-    current = _activity(warehouse).read()
-    return current.withColumns({"recency": days_since("last_order_date", as_of), "churned": churned})
+    recency = days_since("last_order_date", as_of)
+    return _activity(warehouse).read().withColumns({"recency": recency, "churned": churned})
 
 
 def _activity(warehouse: Warehouse) -> RevisedTable:

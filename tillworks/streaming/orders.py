@@ -30,7 +30,7 @@ def load_feed(
     rules: CleaningRules = DEFAULT_RULES,
     on_batch: Callable[[LoadReport], object] = lambda report: None,
 ) -> Feed:
-    """Clean arriving order extracts and append them. Each batch's counts are logged and passed on."""
+    """Clean arriving order extracts and append them. Each batch's counts go to ``on_batch``."""
 
     def append(batch: DataFrame, label: str) -> None:
         on_batch(append_extract(spread(batch), warehouse, ORDERS, rules, delivery=label))

@@ -29,7 +29,7 @@ def revenue_feed(order_items: DataFrame, orders: DataFrame, warehouse: Warehouse
 
 
 def current_revenue(warehouse: Warehouse) -> DataFrame:
-    """The totals so far. They are stored exactly and rounded only here, so batches lose no cents."""
+    """The totals so far. They are stored exactly and rounded only here, so no cent is lost."""
     return warehouse.read(RUNNING_REVENUE).select(
         "month", "line_count", to_cents("revenue").alias("total_revenue")
     )

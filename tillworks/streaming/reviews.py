@@ -1,8 +1,8 @@
 """Pair arriving reviews with arriving orders, whichever comes first.
 
 Without a watermark, a join of two streams would hold every row in its state store for good, and all
-rows of a hot order id in one task. So arrivals are kept in a table instead, and each batch is joined
-with just the part of it that lies near the batch's dates.
+rows of a hot order id in one task. So arrivals are kept in a table instead, and each batch is
+joined with just the part of it that lies near the batch's dates.
 """
 
 from __future__ import annotations
@@ -33,28 +33,33 @@ def pairing_feed(
     )
 
     def pair(batch: DataFrame, label: str) -> None:
+        has_history = warehouse.exists(ARRIVALS)
         labelled = batch.withColumn("batch", F.lit(label)).sortWithinPartitions("week")
-        is_first = not warehouse.exists(ARRIVALS)
         new = warehouse.append(ARRIVALS, labelled, label=label)
-        pairs = _pairs(new, new, within_days) if is_first else with_earlier(new, label)
+        if has_history:
+            others = warehouse.read(ARRIVALS).where(F.col("batch") != label)
+            earlier = others.where(F.col("week").isin(_weeks_near(new, within_days)))
+            of_new_orders = _pairs(new, new.unionByName(earlier), within_days)
+            pairs = of_new_orders.unionByName(_pairs(earlier, new, within_days))
+        else:
+            pairs = _pairs(new, new, within_days)
         warehouse.append(PAIRS, pairs, label=label)
 
-    def with_earlier(new: DataFrame, label: str) -> DataFrame:
-        reach = within_days // 7 + 1
-        weeks = [week for (week,) in new.select("week").distinct().collect()]
-        near = sorted({week + step for week in weeks for step in range(-reach, reach + 1)})
-        earlier = warehouse.read(ARRIVALS).where(F.col("week").isin(near) & (F.col("batch") != label))
-        for_new_orders = _pairs(new, new.unionByName(earlier), within_days)
-        return for_new_orders.unionByName(_pairs(earlier, new, within_days))
-
     return Feed(PAIRS, arrivals, pair, warehouse)
 
 
+def _weeks_near(arrivals: DataFrame, days: int) -> list[int]:
+    """The calendar weeks within so many days of an arrival; their number doesn't grow with rows."""
+    reach = days // 7 + 1
+    weeks = [week for (week,) in arrivals.select("week").distinct().collect()]
+    return sorted({week + step for week in weeks for step in range(-reach, reach + 1)})
+
+
 def _pairs(with_orders: DataFrame, with_reviews: DataFrame, within_days: int) -> DataFrame:
     orders = with_orders.where("order_date IS NOT NULL").select(*_ORDER)
     reviews = with_reviews.where("review_date IS NOT NULL").select(*_REVIEW)
     return (
-        balanced_join(orders, reviews, "order_id", right_keys=reviews)
+        balanced_join(orders, reviews, "order_id", both_sides=True)
         .selectExpr(
             "order_id",
             "review_id",

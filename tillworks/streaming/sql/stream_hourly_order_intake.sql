@@ -1,4 +1,4 @@
-SELECT make_timestamp((floor(epoch_us(changed_at) / 3600e6) * 3600)::BIGINT * 1000000) AS hour_start,
+SELECT make_timestamp(floor(epoch_us(changed_at) / 3600e6)::BIGINT * 3600000000) AS hour_start,
        count(*) FILTER (NOT late) AS order_count,
        count(*) FILTER (late) AS late_count,
        coalesce(sum(order_amount) FILTER (NOT late), 0) AS total_amount
