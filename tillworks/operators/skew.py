@@ -81,8 +81,11 @@ def counted_join(
             rows = rows.repartition(key) if condense else rows
         elif hot_parents and how == "inner":
             varied_parents = _hot_in_sample(_sample(parents).distinct(), key)
-    left, right = condense(rows) if condense else rows, count_copies(parents, "matches")
-    return _salted_join(left, right, key, how, hot_rows, varied_parents).fillna({"matches": 1})
+    if condense:
+        # Of a key with many different parents, the condensed rows are the smaller side to copy.
+        rows, hot_rows = condense(rows), _without(hot_rows, varied_parents)
+    counted = count_copies(parents, "matches")
+    return _salted_join(rows, counted, key, how, hot_rows, varied_parents).fillna({"matches": 1})
 
 
 def without_keys(
@@ -114,11 +117,12 @@ def _hot_in_sample(sample: DataFrame, key: str) -> HotKeys:
         .orderBy(F.desc("is_total"), F.desc("size"))
         .take(2 * tasks + 1)
     )
-    pieces = {
-        row[key]: ceil(row.size / total_then_largest[0].size * tasks * _PIECES_PER_TASK)
-        for row in total_then_largest[1:]
-    }
-    return {value: count for value, count in pieces.items() if count > _PIECES_PER_TASK // 2}
+    hot = {}
+    for row in total_then_largest[1:]:
+        task_shares = row.size / total_then_largest[0].size * tasks
+        if task_shares > 1 / 2:
+            hot[row[key]] = min(ceil(task_shares * _PIECES_PER_TASK), row.size)
+    return hot
 
 
 def _hot_in_each(sides: Sequence[DataFrame | None], key: str) -> list[HotKeys]:
@@ -137,13 +141,16 @@ def _salted_join(
         raise ValueError(f"a {how} join can't be salted")
     if not hot_left and not hot_right:
         return left.join(right, key, how)
-    # A key that is hot on both sides is split on the right, whose sample is never a stand-in.
-    only_left = {value: pieces for value, pieces in hot_left.items() if value not in hot_right}
-    salted_left = with_salt(left, key, split=only_left, copy=hot_right)
-    salted_right = with_salt(right, key, split=hot_right, copy=only_left)
+    only_right = _without(hot_right, hot_left)
+    salted_left = with_salt(left, key, split=hot_left, copy=only_right)
+    salted_right = with_salt(right, key, split=only_right, copy=hot_left)
     return salted_left.join(salted_right, [key, SALT], how).drop(SALT)
 
 
+def _without(hot: HotKeys, others: HotKeys) -> HotKeys:
+    return {value: pieces for value, pieces in hot.items() if value not in others}
+
+
 def with_salt(frame: DataFrame, key: str, *, split: HotKeys, copy: HotKeys) -> DataFrame:
     """Add ``SALT``: a row of a ``split`` key goes to one piece, a row of a ``copy`` key to all.
 
