@@ -104,11 +104,12 @@ def test_tables_loaded_under_constraints_keep_all_keys(spark, small_shop, wareho
     assert keys.orphans(warehouse.shop()).isEmpty()
 
 
-def test_broken_lines_are_kept_with_their_text(spark, warehouse):
+def test_good_lines_become_orders_and_broken_ones_are_kept_with_their_text(spark, warehouse):
     lines = [("f", 1, "note,order_id"), ("f", 2, "x,7"), ("f", 3, 'x,"7'), ("g", 2, "8")]
     frame = small_frame(spark, lines, "file_name string, line_no bigint, line string")
     order_files.store_parsed(frame, warehouse)
-    assert_same_rows(warehouse.read(order_files.PARSED_ORDERS), [("f", 2, "7", *[None] * 5)])
+    order = "7", None, None, 0, "Unknown", "Pending"
+    assert_same_rows(warehouse.read(order_files.PARSED_ORDERS), [order])
     assert_same_rows(
         warehouse.read(order_files.BROKEN_LINES),
         [("f", 3, "bad_quotes", 'x,"7'), ("g", 2, "bad_header", "8")],

@@ -1,6 +1,9 @@
 """Models beat simple baselines on held-out data, never look ahead, and cope with odd shops."""
 
+import random
+from collections import Counter, defaultdict
 from datetime import date, timedelta
+from itertools import permutations
 
 import numpy as np
 import pandas as pd
@@ -178,6 +181,45 @@ def test_offers_are_complete_in_an_awkward_shop(at_scale, awkward_shop):
     checked_offers(at_scale, awkward_shop)
 
 
+def best_offers_by_brute_force(histories):
+    """Scores every unbought product for every customer, from histories in order of purchase."""
+    buyers = Counter(product for owned in histories.values() for product in owned)
+    share = {product: count / buyers.total() for product, count in buyers.items()}
+    near = defaultdict(Counter)
+    for owned in histories.values():
+        for (at_a, a), (at_b, b) in permutations(enumerate(owned), 2):
+            near[a][b] += abs(at_a - at_b) <= 3
+
+    def lift(a, b):
+        beyond_popularity = (near[a][b] - near[a].total() * share[b]) / (near[a].total() + 50)
+        return int(beyond_popularity * 1e6) if near[a][b] >= 3 and beyond_popularity >= 0.005 else 0
+
+    for customer, owned in histories.items():
+        unbought = share.keys() - set(owned)
+        lifts = {b: sum(lift(a, b) for a in owned) / 1e6 / len(owned) ** 0.75 for b in unbought}
+        best_first = sorted((-share[b] - lifts[b], -buyers[b], b) for b in unbought)
+        yield from ((customer, place, b) for place, (*_, b) in enumerate(best_first[:5], 1))
+
+
+def test_offers_are_the_best_of_all_products(spark):
+    draw, products = random.Random(0), [f"p{number}" for number in range(60)]
+    histories = {
+        str(customer): list(dict.fromkeys(draw.choices(products, range(1, 61), k=purchases)))
+        for customer, purchases in enumerate([1, 2, 5, 10] * 30 + [80, 300, 10_000])
+    }
+    lines, orders = [], []
+    for customer, owned in histories.items():
+        for day, product in enumerate(owned):
+            lines.append((f"{customer}-{day}", product))
+            orders.append((f"{customer}-{day}", customer, date(2024, 1, 1) + timedelta(day), 1))
+    offers = recommendations.offers(
+        small_frame(spark, lines, "order_id string, product_id string"),
+        small_frame(spark, orders, ORDER_COLUMNS),
+        JUNE,
+    )
+    assert_same_rows(offers, best_offers_by_brute_force(histories))
+
+
 def test_a_customer_who_bought_nearly_everything_is_offered_the_rest(spark):
     lines = [("big", f"p{number}") for number in range(25_000)] + [("small", "y"), ("small", "z")]
     order_items = small_frame(spark, lines, "order_id string, product_id string")

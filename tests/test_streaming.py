@@ -45,7 +45,7 @@ def test_shuffled_deliveries_with_a_stop_at_every_write(
     assert_same_rows(run(), expected)
 
 
-def test_each_batch_of_csv_extracts_is_reported(spark, tmp_path, warehouse):
+def test_a_running_stream_reports_each_batch_of_csv_extracts(spark, tmp_path, warehouse):
     folder = tmp_path / "arriving"
     folder.mkdir()
     for rows in (1, 2):
@@ -55,8 +55,11 @@ def test_each_batch_of_csv_extracts_is_reported(spark, tmp_path, warehouse):
         spark, str(folder), text_schema(ORDERS.columns), file_format="csv", files_per_batch=1
     )
     reports = []
-    orders.load_feed(arriving, warehouse, on_batch=reports.append).catch_up()
+    running = orders.load_feed(arriving, warehouse, on_batch=reports.append).writer().start()
+    running.processAllAvailable()
+    running.stop()
     assert sorted((report.rows_read, report.rows_written) for report in reports) == [(1, 1), (2, 2)]
+    assert all(written.endswith(str(running.id)) for written in warehouse.folders("orders"))
     cleaned = "7", date(2025, 3, 5), "1", 0, "COD", "Shipped"
     assert rows_of(warehouse.read("orders")) == [cleaned] * 3
 

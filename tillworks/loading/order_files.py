@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.functions.csv_fields import BYTE_ORDER_MARK, split_fields, unquote
+from tillworks.operators.cleaning import clean
 from tillworks.operators.sizing import spread
 from tillworks.operators.skew import balanced_join
 from tillworks.schema import ORDERS
+from tillworks.session import side_by_side
 from tillworks.sources.scratch import materialize
 from tillworks.sources.warehouse import Warehouse
 
@@ -41,15 +45,24 @@ def parse_lines(lines: DataFrame) -> DataFrame:
 
 
 def store_parsed(lines: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """Store the good rows and, apart from them, the broken lines. Returns both, as stored."""
+    """Store the good rows as cleaned orders and, apart from them, the broken lines.
+
+    Returns both as stored, with their file and line and with the cells as they were delivered.
+    """
     parsed = parse_lines(lines)
-    good, broken = warehouse.replace_all(
-        {
-            PARSED_ORDERS: parsed.where("problem IS NULL").select(*_ORIGIN, *ORDERS.columns),
-            BROKEN_LINES: parsed.where("problem IS NOT NULL").select(*_ORIGIN, "problem", "line"),
-        }
+    as_delivered = F.struct(*ORDERS.columns).alias("as_delivered")
+    good = parsed.where("problem IS NULL").select(*ORDERS.columns, *_ORIGIN, as_delivered)
+    broken = parsed.where("problem IS NOT NULL").select(*_ORIGIN, "problem", "line")
+    notes = [*_ORIGIN, "as_delivered"]
+    orders, set_aside = side_by_side(
+        warehouse.spark,
+        [
+            partial(warehouse.replace, PARSED_ORDERS, clean(good, ORDERS), notes=notes),
+            partial(warehouse.replace, BROKEN_LINES, broken),
+        ],
     )
-    return good.unionByName(broken.drop("line"), allowMissingColumns=True)
+    delivered = orders.select(*_ORIGIN, "as_delivered.*")
+    return delivered.unionByName(set_aside.drop("line"), allowMissingColumns=True)
 
 
 def _headers(lines: DataFrame) -> DataFrame:

@@ -52,7 +52,7 @@ def offers(order_items: DataFrame, orders: DataFrame, cutoff: date, places: int
         .groupBy("customer_id", "product_id")
         .agg(F.expr("min(order_date) AS first_bought"))
     )
-    popularity = _popularity(bought)
+    popularity = materialize(_popularity(bought))
     numbered = balanced_join(bought, popularity, "product_id")
     history = materialize(numbered.select("customer_id", "rank", "first_bought"))
     customers = materialize(

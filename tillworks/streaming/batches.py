@@ -34,7 +34,7 @@ class Feed:
         return (
             self.rows.writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", f"{self.warehouse.root}/_checkpoints/{self.table}")
-            .foreachBatch(lambda batch, number: self.step(batch, f"{self.table}-{number}"))
+            .foreachBatch(self._take)
         )
 
     def catch_up(self) -> None:
@@ -42,7 +42,12 @@ class Feed:
         self.writer().trigger(availableNow=True).start().awaitTermination()
         if not self.warehouse.exists(self.table):
             nothing = small_frame(self.warehouse.spark, [], self.rows.schema.toDDL())
-            self.step(nothing, f"{self.table}-start")
+            self.step(nothing, "start")
+
+    def _take(self, batch: DataFrame, number: int) -> None:
+        # Batch numbers start again with a new checkpoint, which also gives the query a new id.
+        query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+        self.step(batch, f"batch-{number}-of-{query_id}")
 
 
 def add_to_totals(warehouse: Warehouse, name: str, more: DataFrame, label: str) -> None:
