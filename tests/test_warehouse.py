@@ -59,6 +59,10 @@ def test_rows_of_another_shape_and_unsafe_names_are_refused(spark, warehouse):
     with pytest.raises(ValueError):
         warehouse.replace("../outside", spark.range(1))
 
+    warehouse.replace("numbers", spark.range(1), file_format="csv")
+    with pytest.raises(ValueError, match="only be replaced"):
+        warehouse.append("numbers", spark.range(1))
+
 
 def test_a_root_may_hold_spaces(spark, tmp_path):
     warehouse = Warehouse(spark, tmp_path / "shop data")

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,7 +10,7 @@ from tillworks.operators.cleaning import clean
 from tillworks.operators.sizing import spread
 from tillworks.operators.skew import balanced_join
 from tillworks.schema import ORDERS
-from tillworks.session import side_by_side
+from tillworks.session import cached
 from tillworks.sources.scratch import materialize
 from tillworks.sources.warehouse import Warehouse
 
@@ -49,18 +47,13 @@ def store_parsed(lines: DataFrame, warehouse: Warehouse) -> DataFrame:
 
     Returns both as stored, with their file and line and with the cells as they were delivered.
     """
-    parsed = parse_lines(lines)
     as_delivered = F.struct(*ORDERS.columns).alias("as_delivered")
-    good = parsed.where("problem IS NULL").select(*ORDERS.columns, *_ORIGIN, as_delivered)
-    broken = parsed.where("problem IS NOT NULL").select(*_ORIGIN, "problem", "line")
     notes = [*_ORIGIN, "as_delivered"]
-    orders, set_aside = side_by_side(
-        warehouse.spark,
-        [
-            partial(warehouse.replace, PARSED_ORDERS, clean(good, ORDERS), notes=notes),
-            partial(warehouse.replace, BROKEN_LINES, broken),
-        ],
-    )
+    with cached(parse_lines(lines)) as parsed:
+        good = parsed.where("problem IS NULL").select(*ORDERS.columns, *_ORIGIN, as_delivered)
+        broken = parsed.where("problem IS NOT NULL").select(*_ORIGIN, "problem", "line")
+        set_aside = warehouse.replace(BROKEN_LINES, broken)
+        orders = warehouse.replace(PARSED_ORDERS, clean(good, ORDERS), notes=notes)
     delivered = orders.select(*_ORIGIN, "as_delivered.*")
     return delivered.unionByName(set_aside.drop("line"), allowMissingColumns=True)
 

@@ -2,14 +2,12 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 
 from tillworks.operators.grouping import greatest_row_per_key
 from tillworks.operators.skew import without_keys
 from tillworks.schema import ORDERS, Table
-from tillworks.session import side_by_side
+from tillworks.session import cached
 from tillworks.sources.scratch import materialize
 from tillworks.sources.warehouse import Warehouse
 
@@ -29,9 +27,9 @@ def upsert(warehouse: Warehouse, table: Table, rows: DataFrame) -> DataFrame:
     ``action`` for each row: updated, inserted or kept.
     """
     stored, key = warehouse.read(table.name), table.key
-    winning = greatest_row_per_key(rows.dropna(subset=key), key, table.attributes)
-    set_aside = partial(warehouse.replace, keyless_table(table.name), rows.where(f"{key} IS NULL"))
-    winners, _ = side_by_side(warehouse.spark, [partial(materialize, winning), set_aside])
+    with cached(rows):
+        warehouse.replace(keyless_table(table.name), rows.where(f"{key} IS NULL"))
+        winners = materialize(greatest_row_per_key(rows.dropna(subset=key), key, table.attributes))
 
     known = stored.selectExpr(key, "true AS known").distinct()
     delivered = winners.join(known, key, "left").selectExpr(

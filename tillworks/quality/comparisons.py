@@ -48,13 +48,13 @@ def product_changes(old: DataFrame, new: DataFrame) -> DataFrame:
         new.selectExpr(*PRODUCTS.columns, "true AS is_new")
     )
     return (
-        sides.where("product_id IS NOT NULL")
-        .groupBy(*PRODUCTS.columns)
+        sides.groupBy(*PRODUCTS.columns)
         .agg(F.expr("any(NOT is_new) AS in_old"), F.expr("any(is_new) AS in_new"))
         .groupBy("product_id")
         .agg(
             F.expr(
-                """CASE WHEN NOT any(in_old) THEN 'added'
+                """CASE WHEN product_id IS NULL THEN NULL
+                        WHEN NOT any(in_old) THEN 'added'
                         WHEN NOT any(in_new) THEN 'removed'
                         WHEN any(in_old <> in_new) THEN 'changed' END AS change_kind"""
             ),

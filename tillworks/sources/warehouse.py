@@ -100,11 +100,6 @@ class Warehouse:
             raise MissingTable(f"there is no table {name} in {self.root}")
         return self._load(folders)
 
-    def read_labelled(self, name: str, label: str) -> DataFrame | None:
-        """The rows of the finished write with this label, be it current or superseded."""
-        folders = [write.folder for write in self._finished(name) if write.label == label]
-        return self._load(folders) if folders else None
-
     def replace(
         self,
         name: str,
@@ -133,8 +128,8 @@ class Warehouse:
 
     def append(self, name: str, rows: DataFrame, *, label: str | None = None) -> DataFrame:
         """Add ``rows`` to a plain Parquet table, once per label, and return them as stored."""
-        if self.exists(name):
-            rows = _fitted(rows, self.read(name), name)
+        if folders := self.folders(name):
+            _check_fit(rows, self._layout_of(folders[0]), name)
         return self._write(name, "append", label, rows, _Layout(rows.schema.jsonValue()))
 
     def adopt(self, name: str, location: str, schema: StructType) -> None:
@@ -151,8 +146,8 @@ class Warehouse:
     def _write(
         self, name: str, kind: str, label: str | None, rows: DataFrame, layout: _Layout
     ) -> DataFrame:
-        if label is not None and (earlier := self.read_labelled(name, label)) is not None:
-            return earlier
+        if label and (earlier := [w.folder for w in self._finished(name) if w.label == label]):
+            return self._load(earlier)
         folder = self._start(name, kind, label, layout)
         if layout.partition_by:
             # Gathers each partition into few files, yet splits one that is too large for a task.
@@ -172,14 +167,15 @@ class Warehouse:
         return folder
 
     def _load(self, folders: Sequence[str], layout: _Layout | None = None) -> DataFrame:
-        if layout is None:
-            described = files.read_text(self.spark, f"{folders[0]}/{_LAYOUT_FILE}")
-            layout = _Layout(**json.loads(described))
+        layout = layout or self._layout_of(folders[0])
         schema = StructType.fromJson(layout.schema)
         paths = [layout.adopted or folders[0], *folders[1:]]
         rows = self.spark.read.load(paths, layout.file_format, schema, **layout.options)
         return rows.select(*schema.fieldNames()) if layout.partition_by else rows
 
+    def _layout_of(self, folder: str) -> _Layout:
+        return _Layout(**json.loads(files.read_text(self.spark, f"{folder}/{_LAYOUT_FILE}")))
+
     def _table_folder(self, name: str) -> str:
         return f"{self.root}/{_checked(name)}"
 
@@ -205,7 +201,9 @@ def _writes(folders: Sequence[str]) -> list[_Write]:
     ]
 
 
-def _fitted(rows: DataFrame, table: DataFrame, name: str) -> DataFrame:
-    if dict(rows.dtypes) != dict(table.dtypes):
-        raise SchemaMismatch(f"{name} has the columns {table.dtypes}, the rows have {rows.dtypes}")
-    return rows.to(table.schema)
+def _check_fit(rows: DataFrame, layout: _Layout, name: str) -> None:
+    if layout.partition_by or layout.file_format != "parquet":
+        raise ValueError(f"{name} is not a plain Parquet table, so it can only be replaced")
+    columns = {c.name: c.dataType.simpleString() for c in StructType.fromJson(layout.schema)}
+    if dict(rows.dtypes) != columns:
+        raise SchemaMismatch(f"{name} has the columns {columns}, the rows have {rows.dtypes}")
