@@ -16,9 +16,9 @@ Each cleaned row gets the first outcome that applies:
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
+from concurrent.futures import Future
 from functools import partial
-from graphlib import TopologicalSorter
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -27,7 +27,7 @@ from tillworks.operators.cleaning import DEFAULT_RULES, CleaningRules, clean
 from tillworks.operators.grouping import count_copies, union_all
 from tillworks.operators.skew import balanced_join
 from tillworks.schema import TABLES, Table
-from tillworks.session import cached, side_by_side
+from tillworks.session import side_by_side
 from tillworks.sources.scratch import materialize
 from tillworks.sources.warehouse import Warehouse
 
@@ -42,22 +42,23 @@ def load_checked(
     warehouse: Warehouse,
     rules: CleaningRules = DEFAULT_RULES,
 ) -> DataFrame:
-    """Replace the five tables with their accepted rows, parents first, and count the outcomes."""
-    spark = warehouse.spark
-
-    def distinct_rows(table: Table) -> DataFrame:
-        cleaned = clean(extract_of(table.name), table, rules).select(*table.columns)
-        return materialize(count_copies(cleaned, "copies"))
-
-    cleaning = (partial(distinct_rows, table) for table in TABLES.values())
-    rows = dict(zip(TABLES, side_by_side(spark, cleaning)))
-
-    waiting = TopologicalSorter({name: table.parents.values() for name, table in TABLES.items()})
-    waiting.prepare()
-    while ready := waiting.get_ready():
-        storing = (partial(_store, rows[name], TABLES[name], warehouse) for name in ready)
-        side_by_side(spark, storing)
-        waiting.done(*ready)
+    """Replace the five tables with their accepted rows, parents first, and count the outcomes.
+
+    All extracts are cleaned at once. Each table then waits for its parents, and fails if one does.
+    """
+    stored = {name: Future() for name in TABLES}
+
+    def load(table: Table) -> None:
+        try:
+            cleaned = clean(extract_of(table.name), table, rules).select(*table.columns)
+            distinct_rows = materialize(count_copies(cleaned, "copies"))
+            parents = {column: stored[name].result() for column, name in table.parents.items()}
+            stored[table.name].set_result(_store(distinct_rows, table, parents, warehouse))
+        except Exception as error:
+            stored[table.name].set_exception(error)
+            raise
+
+    side_by_side(warehouse.spark, (partial(load, table) for table in TABLES.values()))
     return outcome_counts(warehouse)
 
 
@@ -74,31 +75,40 @@ def outcome_counts(warehouse: Warehouse) -> DataFrame:
     return counted.agg(F.expr("sum(row_count) AS row_count"))
 
 
-def _store(distinct_rows: DataFrame, table: Table, warehouse: Warehouse) -> None:
-    with cached(_judged(distinct_rows, table, warehouse)) as judged:
-        warehouse.replace_all(
-            {
-                table.name: judged.where("outcome = 'accepted'").select(*table.columns),
-                refused_table(table.name): judged.where("outcome <> 'accepted'"),
-            }
-        )
-
-
-def _judged(distinct_rows: DataFrame, table: Table, warehouse: Warehouse) -> DataFrame:
-    contested = count_copies(distinct_rows.select(table.key), "variants").where("variants > 1")
-    rows = balanced_join(distinct_rows, contested, table.key, "left")
-    orphaned = ["false"]
-    for column, parent in table.parents.items():
-        accepted = warehouse.read(parent).selectExpr(column, f"true AS in_{parent}")
-        rows = balanced_join(rows, accepted, column, "left", left_keys=distinct_rows)
-        orphaned.append(f"{column} IS NOT NULL AND in_{parent} IS NULL")
-    return rows.selectExpr(
+def _store(
+    distinct_rows: DataFrame, table: Table, parents: Mapping[str, DataFrame], warehouse: Warehouse
+) -> DataFrame:
+    """Stores the accepted rows and the refused ones, and returns the former."""
+    verdicts = _refused_keys(distinct_rows, table.key, parents)
+    judged = balanced_join(distinct_rows, verdicts, table.key, "left").selectExpr(
+        *table.columns, "copies", f"if({table.key} IS NULL, 'null_key', verdict) AS verdict"
+    )
+    surplus = "if(verdict IN ('null_key', 'conflicting_key'), 0, copies - 1)"
+    refused = judged.selectExpr(
         *table.columns,
-        f"""inline(CASE
-            WHEN {table.key} IS NULL THEN array(('null_key' AS outcome, copies AS row_count))
-            WHEN variants > 1 THEN array(('conflicting_key' AS outcome, copies AS row_count))
-            ELSE array(
-                (if({" OR ".join(orphaned)}, 'no_parent', 'accepted') AS outcome, 1L AS row_count),
-                ('copy' AS outcome, copies - 1 AS row_count))
-        END)""",
-    ).where("row_count > 0")
+        f"stack(2, verdict, copies - {surplus}, 'copy', {surplus}) AS (outcome, row_count)",
+    )
+    accepted, _ = warehouse.replace_all(
+        {
+            table.name: judged.where("verdict IS NULL").select(*table.columns),
+            refused_table(table.name): refused.where("outcome IS NOT NULL AND row_count > 0"),
+        }
+    )
+    return accepted
+
+
+def _refused_keys(
+    distinct_rows: DataFrame, key: str, parents: Mapping[str, DataFrame]
+) -> DataFrame:
+    """Each key that can't be accepted, with the ``verdict`` on it. Only ids are shuffled."""
+    ids = distinct_rows.selectExpr(key, *parents, "false AS orphaned")
+    for column, parent in parents.items():
+        known = parent.selectExpr(column, "true AS found")
+        ids = (
+            balanced_join(ids, known, column, "left", left_keys=distinct_rows)
+            .withColumn("orphaned", F.expr(f"orphaned OR {column} IS NOT NULL AND found IS NULL"))
+            .drop(column, "found")
+        )
+    verdict = """CASE WHEN count(*) > 1 THEN 'conflicting_key'
+                      WHEN any(orphaned) THEN 'no_parent' END AS verdict"""
+    return materialize(ids.groupBy(key).agg(F.expr(verdict)).dropna())

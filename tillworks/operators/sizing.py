@@ -30,7 +30,8 @@ def spread(frame: DataFrame) -> DataFrame:
     inputs come in splits of their own and are left as they are.
     """
     size = estimated_bytes(frame)
-    tasks = min(size // _BYTES_PER_TASK, frame.sparkSession.sparkContext.defaultParallelism)
+    cores = frame.sparkSession.sparkContext.defaultParallelism
+    tasks = min(size // _BYTES_PER_TASK, cores)
     if size < _BYTES_PER_SPLIT and tasks > 1 and tasks > len(frame.inputFiles()):
         return frame.repartition(tasks)
     return frame

@@ -39,7 +39,7 @@ def retention_grid(customers: DataFrame, orders: DataFrame) -> DataFrame:
 
 
 def first_month_retention(customers: DataFrame, orders: DataFrame) -> DataFrame:
-    """The first column of ``retention_grid``, computed without the others."""
+    """The first column of ``retention_grid``, in order of cohort and without the others."""
     active = orders.select("customer_id", order_month("cohort_month")).distinct()
     active_customers = F.count("ordered")
     return (
@@ -51,6 +51,7 @@ def first_month_retention(customers: DataFrame, orders: DataFrame) -> DataFrame:
             percentage(active_customers, F.count("*")).alias("retention_rate"),
         )
         .where("active_customers > 0")
+        .orderBy("cohort_month")
     )
 
 

@@ -124,7 +124,7 @@ def time_to_second_order(spark: SparkSession, folder: str) -> DataFrame:
 def cohort_first_month(spark: SparkSession, folder: str) -> DataFrame:
     """The share of each signup cohort that ordered in its signup month."""
     shop = DataFolder(spark, folder)
-    return cohorts.first_month_retention(shop.customers, shop.orders).orderBy("cohort_month")
+    return cohorts.first_month_retention(shop.customers, shop.orders)
 
 
 def cohort_retention_grid(spark: SparkSession, folder: str) -> DataFrame:
