@@ -6,7 +6,7 @@ from unittest import mock
 import pytest
 
 from tests.helpers import assert_same_rows, by_sql, rows_of, run_with_stops
-from tillworks.loading import jobs, order_files, relational
+from tillworks.loading import constraints, jobs, order_files, relational
 from tillworks.loading.extracts import LoadFailed, append_extract, load_extract, load_extracts
 from tillworks.quality import keys
 from tillworks.schema import ORDERS, PRODUCTS, REVIEWS, TABLES
@@ -104,6 +104,14 @@ def test_tables_loaded_under_constraints_keep_all_keys(spark, small_shop, wareho
     assert keys.orphans(warehouse.shop()).isEmpty()
 
 
+def test_no_child_is_stored_after_its_parent_failed(spark, small_shop, warehouse):
+    data = DataFolder(spark, small_shop)
+    extracts = {name: data.extract(name) for name in TABLES if name != "orders"}
+    with pytest.raises(KeyError, match="orders"):
+        constraints.load_checked(extracts.__getitem__, warehouse)
+    assert list(filter(warehouse.exists, TABLES)) == ["customers", "products"]
+
+
 def test_good_lines_become_orders_and_broken_ones_are_kept_with_their_text(spark, warehouse):
     lines = [("f", 1, "note,order_id"), ("f", 2, "x,7"), ("f", 3, 'x,"7'), ("g", 2, "8")]
     frame = small_frame(spark, lines, "file_name string, line_no bigint, line string")

@@ -7,7 +7,7 @@ Each cleaned row gets the first outcome that applies:
 ``conflicting_key``
     A different row has the same key. None of them is trusted.
 ``copy``
-    It repeats a row that has been judged already.
+    It is one of several identical rows, but not the first.
 ``no_parent``
     It refers to a row that wasn't accepted, so refusals pass down to orders, lines and reviews.
 ``accepted``
@@ -79,18 +79,18 @@ def _store(
     distinct_rows: DataFrame, table: Table, parents: Mapping[str, DataFrame], warehouse: Warehouse
 ) -> DataFrame:
     """Stores the accepted rows and the refused ones, and returns the former."""
-    verdicts = _refused_keys(distinct_rows, table.key, parents)
-    judged = balanced_join(distinct_rows, verdicts, table.key, "left").selectExpr(
-        *table.columns, "copies", f"if({table.key} IS NULL, 'null_key', verdict) AS verdict"
+    refusals = _refused_keys(distinct_rows, table.key, parents)
+    marked = balanced_join(distinct_rows, refusals, table.key, "left").selectExpr(
+        *table.columns, "copies", f"if({table.key} IS NULL, 'null_key', refusal) AS refusal"
     )
-    surplus = "if(verdict IN ('null_key', 'conflicting_key'), 0, copies - 1)"
-    refused = judged.selectExpr(
+    surplus = "if(refusal IN ('null_key', 'conflicting_key'), 0, copies - 1)"
+    refused = marked.selectExpr(
         *table.columns,
-        f"stack(2, verdict, copies - {surplus}, 'copy', {surplus}) AS (outcome, row_count)",
+        f"stack(2, refusal, copies - {surplus}, 'copy', {surplus}) AS (outcome, row_count)",
     )
     accepted, _ = warehouse.replace_all(
         {
-            table.name: judged.where("verdict IS NULL").select(*table.columns),
+            table.name: marked.where("refusal IS NULL").select(*table.columns),
             refused_table(table.name): refused.where("outcome IS NOT NULL AND row_count > 0"),
         }
     )
@@ -100,7 +100,7 @@ def _store(
 def _refused_keys(
     distinct_rows: DataFrame, key: str, parents: Mapping[str, DataFrame]
 ) -> DataFrame:
-    """Each key that can't be accepted, with the ``verdict`` on it. Only ids are shuffled."""
+    """Each key that can't be accepted, with the reason as ``refusal``. Only ids are shuffled."""
     ids = distinct_rows.selectExpr(key, *parents, "false AS orphaned")
     for column, parent in parents.items():
         known = parent.selectExpr(column, "true AS found")
@@ -109,6 +109,6 @@ def _refused_keys(
             .withColumn("orphaned", F.expr(f"orphaned OR {column} IS NOT NULL AND found IS NULL"))
             .drop(column, "found")
         )
-    verdict = """CASE WHEN count(*) > 1 THEN 'conflicting_key'
-                      WHEN any(orphaned) THEN 'no_parent' END AS verdict"""
-    return materialize(ids.groupBy(key).agg(F.expr(verdict)).dropna())
+    refusal = """CASE WHEN count(*) > 1 THEN 'conflicting_key'
+                      WHEN any(orphaned) THEN 'no_parent' END AS refusal"""
+    return materialize(ids.groupBy(key).agg(F.expr(refusal)).dropna())

@@ -14,7 +14,7 @@ good_orders AS (
     WHERE table_name = 'orders' AND flaw IS NULL
       AND (ids[2] IS NULL OR ids[2] IN (FROM good_customers))
 ),
-judged AS (
+checked AS (
     SELECT table_name, flaw, CASE table_name
         WHEN 'orders' THEN ids[1] IN (FROM good_orders)
         WHEN 'order_items' THEN (ids[2] IS NULL OR ids[2] IN (FROM good_orders))
@@ -27,5 +27,5 @@ judged AS (
 )
 SELECT table_name, coalesce(flaw, if(has_parents, 'accepted', 'no_parent')) AS outcome,
        count(*) AS row_count
-FROM judged
+FROM checked
 GROUP BY ALL

@@ -12,7 +12,7 @@ split AS (
     FROM bare
     WHERE line <> ''
 ),
-judged AS (
+checked AS (
     SELECT file_name, line_no, header, CASE
         WHEN header IS NULL THEN 'bad_header'
         WHEN fields IS NULL THEN 'bad_quotes'
@@ -30,4 +30,4 @@ SELECT file_name, line_no,
        cells[list_position(header, 'payment_method')] AS payment_method,
        cells[list_position(header, 'order_status')] AS order_status,
        problem
-FROM judged
+FROM checked

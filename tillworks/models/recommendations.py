@@ -63,9 +63,10 @@ def offers(order_items: DataFrame, orders: DataFrame, cutoff: date, places: int
     sized = balanced_join(history, customers, "customer_id")
 
     lifted = balanced_join(sized, _rules(sized, popularity), "rank", left_keys=history)
+    popular = _popular_ranks(customers, places)
     evidence = [
         lifted.selectExpr("customer_id", "owned", "partner AS rank", "lift", "false AS bought"),
-        _popular_ranks(customers, places).selectExpr("*", "0 AS lift", "false AS bought"),
+        popular.selectExpr("*", "0 AS lift", "false AS bought"),
         sized.selectExpr("customer_id", "owned", "rank", "0 AS lift", "true AS bought"),
     ]
     candidates = (
@@ -76,8 +77,9 @@ def offers(order_items: DataFrame, orders: DataFrame, cutoff: date, places: int
         .selectExpr("customer_id", "rank", f"lift / {_LIFT_UNITS} / pow(owned, {_DAMPING}) AS lift")
     )
     best_first = Window.partitionBy("customer_id").orderBy(F.desc(F.expr("share + lift")), "rank")
+    often_candidates = history.select("rank").union(popular.select("rank"))
     return (
-        balanced_join(candidates, popularity, "rank", left_keys=history)
+        balanced_join(candidates, popularity, "rank", left_keys=often_candidates)
         .withColumn("place", F.row_number().over(best_first))
         .where(F.col("place") <= places)
         .selectExpr("customer_id", "bigint(place) AS place", "product_id")
@@ -92,7 +94,10 @@ def _popularity(bought: DataFrame) -> DataFrame:
 
 
 def _rules(history: DataFrame, popularity: DataFrame) -> DataFrame:
-    """``rank``, ``partner``, and the ``lift``: how much likelier the one makes the other."""
+    """``rank``, ``partner``, and the ``lift``: how much likelier the one makes the other.
+
+    A product's lifts add up to less than 1, so it has fewer than ``1 / _MIN_LIFT`` rules.
+    """
     piece = F.expr(f"rank % ceil(owned / {_PIECE})")
     in_sequence = Window.partitionBy("customer_id", piece).orderBy(
         "first_bought", F.xxhash64("customer_id", "rank")

@@ -31,7 +31,7 @@ def frequent_sets(rows: DataFrame, min_count: int) -> DataFrame:
         .select("rest")
     )
     distinct_baskets = materialize(count_copies(baskets, "baskets"))
-    growing = _extended(distinct_baskets.withColumn("items", F.slice("rest", 1, 0)))
+    growing = _moved_on(_extended(distinct_baskets.withColumn("items", F.slice("rest", 1, 0))))
 
     found = []
     while True:
@@ -41,15 +41,20 @@ def frequent_sets(rows: DataFrame, min_count: int) -> DataFrame:
         # A set of n items can only be frequent if all its n subsets of n - 1 items are.
         if found[-1].count() < len(found) + 2:
             return union_all(found)
-        growing = materialize(_among(candidates.where("size(rest) > 0"), found[-1]))
+        growing = materialize(_moved_on(_among(candidates, found[-1])))
 
 
 def _extended(sets: DataFrame) -> DataFrame:
-    """Each set with one more item from the ``rest`` of its basket."""
+    """Each set with one more item from the ``rest`` of its basket, and that item's ``place``."""
     return sets.select("*", F.posexplode("rest").alias("place", "item")).selectExpr(
-        "array_append(items, item) AS items",
-        "slice(rest, place + 2, size(rest)) AS rest",
-        "baskets",
+        "array_append(items, item) AS items", "rest", "place", "baskets"
+    )
+
+
+def _moved_on(extended: DataFrame) -> DataFrame:
+    """The sets that can grow further, each with only what follows its last item as ``rest``."""
+    return extended.where("place + 1 < size(rest)").selectExpr(
+        "items", "slice(rest, place + 2, size(rest)) AS rest", "baskets"
     )
 
 
