@@ -1,6 +1,7 @@
 """The distributed ranks, tiles and percentiles agree with Spark's single-task windows."""
 
 import random
+from decimal import Decimal
 
 import numpy as np
 import pytest
@@ -15,6 +16,7 @@ VALUES = {
     "fewer rows than tiles": [3, None, 3],
     "all tied": [7] * 100,
     "ties across ranges": DRAW.choices([None, -1, 0, 0, 0, 2, 5], k=503),
+    "equal as doubles": [10**13 + Decimal(DRAW.randrange(9)) / 10_000 for _ in range(40)],
     "mostly distinct": [DRAW.randrange(-1000, 1000) for _ in range(301)],
 }
 
@@ -64,7 +66,7 @@ def test_identical_rows_keep_one_order_in_all_measures(at_scale):
 
 
 def test_percentiles(frame, values):
-    known = [value for value in values if value is not None]
+    known = [float(value) for value in values if value is not None]
     percents = [0, 1, 33, 50, 99, 100]
     expected = [(p, float(np.percentile(known, p)), len(known)) for p in percents if known]
     assert_same_rows(exact_percentiles(frame, "amount", percents), expected)

@@ -15,9 +15,10 @@ from typing import Literal
 
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType
 
 from tillworks.functions.money import TOTAL
-from tillworks.session import small_frame
+from tillworks.session import shuffle_partitions, small_frame
 from tillworks.sources.scratch import materialize
 
 _RANGE = "_range"
@@ -40,26 +41,28 @@ def rank_all(
     Null is the greatest value of ``by`` and counts as 0 in the sum. Tied rows share both results.
     A tie can be any size, because the ``spread`` columns let it run through several ranges.
     """
-    order = F.desc_nulls_first(by) if descending else F.asc_nulls_last(by)
-    so_far = Window.partitionBy(_RANGE).orderBy(order)
+    # Wide decimals are slow to compare, so their nearest doubles decide wherever they differ.
+    is_decimal = isinstance(frame.schema[by].dataType, DecimalType)
+    keys = [F.expr(f"double({by})"), by] if is_decimal else [by]
+    order = list(map(F.desc_nulls_first if descending else F.asc_nulls_last, keys))
+    so_far = Window.partitionBy(_RANGE).orderBy(*order)
     in_range = {
         "rank": F.rank().over(so_far),
         "running_total": F.sum(F.zeroifnull(summing)).over(so_far),
+        "_place": F.row_number().over(so_far),
+        "_is_last": F.isnull(F.lead(_RANGE).over(so_far)),
     }
     local = materialize(
-        frame.repartitionByRange(order, *spread)
+        frame.repartitionByRange(*order, *spread)
         .withColumn(_RANGE, F.spark_partition_id())
+        # Hashing, as the window would by itself, can put several ranges in one task.
+        .repartitionById(shuffle_partitions(frame.sparkSession), _RANGE)
         .withColumns(in_range)
     )
-    ranges = local.groupBy(_RANGE).agg(
-        F.expr("count(*) AS size"),
-        F.expr(f"min_by({by}, rank) AS first_value"),
-        F.expr("min_by(running_total, rank) AS first_total"),
-        F.expr(f"max_by({by}, rank) AS last_value"),
-        F.expr("max(rank) AS last_rank"),
-        F.expr("max_by(running_total, rank) AS total"),
+    edges = local.where("_place = 1 OR _is_last").selectExpr(
+        _RANGE, "_place", f"{by} AS value", "rank", "running_total"
     )
-    offsets, row_count, grand_total = _range_offsets(sorted(ranges.collect()))
+    offsets, row_count, grand_total = _range_offsets(sorted(edges.collect()))
 
     kind = local.schema["running_total"].dataType.simpleString()
     one_per_range = small_frame(
@@ -78,25 +81,26 @@ def rank_all(
     return Ranking(rows.select(*frame.columns, *overall), row_count, grand_total)
 
 
-def _range_offsets(ranges: Sequence[Row]) -> tuple[list[tuple], int, Decimal | int]:
-    """What lies before each range, and the overall results of the two values at its edges.
+def _range_offsets(edges: Sequence[Row]) -> tuple[list[tuple], int, Decimal | int]:
+    """What lies before each range, and the overall results of its first and last row.
 
     Only those two values can have ties in other ranges. Such a tie has the rank it got where it
     began and the running total it reached where it ended.
     """
-    ranks, totals, before = {}, {}, []
+    ranks, totals, ranges = {}, {}, []
     rows = total = 0
     with localcontext(prec=38):
-        for part in ranges:
-            before.append((rows, total))
-            ranks.setdefault(part.first_value, rows + 1)
-            ranks.setdefault(part.last_value, rows + part.last_rank)
-            totals[part.first_value] = total + part.first_total
-            rows, total = rows + part.size, total + part.total
-            totals[part.last_value] = total
+        for number, own_edges in groupby(edges, key=lambda edge: edge[_RANGE]):
+            own_edges = list(own_edges)
+            for edge in own_edges:
+                ranks.setdefault(edge.value, rows + edge.rank)
+                totals[edge.value] = total + edge.running_total
+            first, last = own_edges[0], own_edges[-1]
+            ranges.append((number, rows, total, first, last))
+            rows, total = rows + last["_place"], totals[last.value]
     offsets = [
-        (part[_RANGE], *ahead, ranks[part.first_value], part.last_rank, totals[part.last_value])
-        for part, ahead in zip(ranges, before)
+        (*ahead, ranks[first.value], last.rank, totals[last.value])
+        for *ahead, first, last in ranges
     ]
     return offsets, rows, total
 
@@ -147,7 +151,9 @@ class Measure:
         null_side = {"first": -1, "last": 1, "skipped": "NULL"}[self.nulls]
         return [
             f"if(({self.value}) IS NULL, {null_side}, 0) AS _side",
-            f"cast({self.value} AS {TOTAL}) AS _value",
+            f"double({self.value}) AS _value",
+            # Below this size, numbers that differ in the fourth decimal also differ as doubles.
+            f"if(abs(double({self.value})) < 1e11, NULL, cast({self.value} AS {TOTAL})) AS _exact",
         ]
 
 
