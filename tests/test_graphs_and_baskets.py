@@ -13,7 +13,8 @@ from tillworks.operators.itemsets import frequent_sets
 from tillworks.session import small_frame
 
 
-def test_long_chains_and_stars_that_span_many_tasks(at_scale):
+@pytest.mark.parametrize("edges_per_task", [0, 100, 10_000])
+def test_long_chains_and_stars_that_span_many_tasks(at_scale, edges_per_task):
     draw = random.Random(0)
     nodes = draw.sample([str(number) for number in range(900)], 900)
     chain, star, couples = nodes[:500], nodes[500:800], nodes[800:]
@@ -22,10 +23,12 @@ def test_long_chains_and_stars_that_span_many_tasks(at_scale):
     frame = small_frame(at_scale, draw.sample(edges, len(edges)), "a string, b string")
 
     members = defaultdict(list)
-    for node, component in connected_components(frame.repartition(8)).collect():
+    components = connected_components(frame.repartition(8), edges_per_task=edges_per_task)
+    for node, component in components.collect():
         members[component].append(node)
     expected = [chain, star, *zip(couples[::2], couples[1::2])]
     assert sorted(map(sorted, members.values())) == sorted(map(sorted, expected))
+    assert all(name == min(nodes) for name, nodes in members.items())
 
 
 @pytest.fixture(scope="module")

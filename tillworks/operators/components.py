@@ -9,39 +9,43 @@ ICDE 2020.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.operators.skew import balanced_join
-from tillworks.sources.scratch import materialize
+from tillworks.sources.scratch import Store, materialize, temporary_steps
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, *, edges_per_task: int = 500_000) -> DataFrame:
     """``node`` and ``component`` for both ends of every edge ``(a, b)`` between different nodes.
 
-    A component is named after one of its nodes; which one is left open.
+    A component is named after its smallest node. The graph is contracted until no more than
+    ``edges_per_task`` edges are left, and one task finishes those.
     """
-    edges = edges.where("a <> b")
-    passes: list[DataFrame] = []
-    while True:
-        edges = materialize(_flatten_batches(edges, len(passes)))
-        if edges.isEmpty():
-            break
-        passes.append(materialize(_leaders(edges, len(passes))))
-        edges = _between_leaders(edges, passes[-1])
-
-    components = passes.pop() if passes else edges.toDF("node", "leader")
+    with temporary_steps(edges.sparkSession) as store:
+        edges = store(edges.select("a", "b").where("a <> b"))
+        passes: list[DataFrame] = []
+        while edges.count() > edges_per_task:
+            flat = store(_flatten_batches(edges, len(passes)))
+            passes.append(store(_leaders(flat, len(passes))))
+            edges = store(_between_leaders(flat, passes[-1]))
+        components = _finish(edges)
+        return materialize(_expand(components, passes, store) if passes else components)
+
+
+def _expand(components: DataFrame, passes: Sequence[DataFrame], store: Store) -> DataFrame:
+    """Hand the components of the contracted graph back down to the original nodes."""
+    components = store(components)
     for leaders in reversed(passes):
-        onward = components.toDF("leader", "last_leader")
-        followed = balanced_join(leaders, onward, "leader", "left")
-        components = materialize(
-            followed.select("node", F.coalesce("last_leader", "leader").alias("leader"))
-        )
-    return components.toDF("node", "component")
+        followed = balanced_join(leaders, components.toDF("leader", "component"), "leader", "left")
+        components = store(followed.selectExpr("node", "nvl(component, leader) AS component"))
+    names = components.groupBy("component").agg(F.min("node").alias("name"))
+    return balanced_join(components, names, "component").selectExpr("node", "name AS component")
 
 
 def _priority(node: str, seed: int) -> Column:
@@ -77,28 +81,37 @@ def _flatten_batches(edges: DataFrame, seed: int) -> DataFrame:
     This keeps the components and never adds edges. It saves passes, because whatever is connected
     inside one batch contracts at once. A task holds just one batch at a time.
     """
+    ranked = edges.withColumns({f"{end}_priority": _priority(end, seed) for end in "ab"})
+    return _tie_to_best(ranked, whole_partition=False).where("a <> b")
+
+
+def _finish(edges: DataFrame) -> DataFrame:
+    ranked = edges.coalesce(1).withColumns({f"{end}_priority": F.col(end) for end in "ab"})
+    return _tie_to_best(ranked, whole_partition=True).toDF("node", "component")
+
+
+def _tie_to_best(ranked: DataFrame, *, whole_partition: bool) -> DataFrame:
+    """An edge from each node to the node of lowest priority that it reaches, itself included."""
 
     # Nested, so that it is shipped by value and the executors don't need this package.
-    def flatten(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def tie(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if whole_partition:
+            held = list(batches)
+            batches = [pa.concat_batches(held)] if held else []
         for batch in batches:
             ends = pa.concat_arrays([batch["a"], batch["b"]])
             priorities = pa.concat_arrays([batch["a_priority"], batch["b_priority"]])
-            best_first = np.argsort(priorities.to_numpy())
+            best_first = pc.sort_indices(priorities).to_numpy()
             encoded = ends.take(best_first).dictionary_encode()
             codes = np.empty(len(ends), dtype=np.int64)
             codes[best_first] = encoded.indices.to_numpy()
             a, b = np.split(codes, 2)
 
-            nodes = np.arange(len(encoded.dictionary))
-            root = nodes.copy()
+            root = np.arange(len(encoded.dictionary))
             while (root[a] != root[b]).any():
                 np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
                 while (root != root[root]).any():
                     root = root[root]
+            yield pa.record_batch({"a": encoded.dictionary, "b": encoded.dictionary.take(root)})
 
-            tied = nodes[root != nodes]
-            names = encoded.dictionary
-            yield pa.record_batch({"a": names.take(tied), "b": names.take(root[tied])})
-
-    priorities = {f"{end}_priority": _priority(end, seed) for end in "ab"}
-    return edges.withColumns(priorities).mapInArrow(flatten, edges.schema.toNullable())
+    return ranked.mapInArrow(tie, ranked.select("a", "b").schema.toNullable())

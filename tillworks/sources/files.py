@@ -7,37 +7,38 @@ import re
 from pyspark.sql import SparkSession
 
 
-def _resolve(spark: SparkSession, location: str):
+def resolve(spark: SparkSession, location: str):
+    """Hadoop's file system and path for the location."""
     path = spark._jvm.org.apache.hadoop.fs.Path(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
 
 
 def exists(spark: SparkSession, location: str) -> bool:
-    file_system, path = _resolve(spark, location)
+    file_system, path = resolve(spark, location)
     return file_system.exists(path)
 
 
 def is_file(spark: SparkSession, location: str) -> bool:
-    file_system, path = _resolve(spark, location)
+    file_system, path = resolve(spark, location)
     return file_system.isFile(path)
 
 
 def qualified(spark: SparkSession, location: str) -> str:
     """The location as an absolute path with its file system, valid from any working directory."""
-    file_system, path = _resolve(spark, location)
+    file_system, path = resolve(spark, location)
     return file_system.makeQualified(path).toString()
 
 
 def matching(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The sorted paths under ``folder`` that match a glob pattern."""
     literal_folder = re.sub(r"([\[\]{}*?])", r"\\\1", folder)
-    file_system, path = _resolve(spark, f"{literal_folder}/{pattern}")
+    file_system, path = resolve(spark, f"{literal_folder}/{pattern}")
     return sorted(status.getPath().toString() for status in file_system.globStatus(path) or ())
 
 
 def write_new_text(spark: SparkSession, location: str, text: str) -> None:
     """Create a small text file; fails if it is already there."""
-    file_system, path = _resolve(spark, location)
+    file_system, path = resolve(spark, location)
     stream = file_system.create(path, False)
     try:
         stream.write(text.encode())
@@ -46,7 +47,7 @@ def write_new_text(spark: SparkSession, location: str, text: str) -> None:
 
 
 def read_text(spark: SparkSession, location: str) -> str:
-    file_system, path = _resolve(spark, location)
+    file_system, path = resolve(spark, location)
     stream = file_system.open(path)
     try:
         return bytes(stream.readAllBytes()).decode()

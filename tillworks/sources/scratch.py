@@ -5,13 +5,18 @@ from __future__ import annotations
 import tempfile
 import threading
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillworks.session import is_local
+from tillworks.sources import files
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+Store = Callable[[DataFrame], DataFrame]
+
 _choosing_folder = threading.Lock()
 
 
@@ -43,7 +48,23 @@ def materialize(frame: DataFrame) -> DataFrame:
     Parquet is used in place of ``checkpoint()`` because later steps can then skip columns, and
     joins are planned on the result's real size and not on an estimate.
     """
-    spark = frame.sparkSession
-    folder = scratch_folder(spark, "step")
+    return _stored(frame, scratch_folder(frame.sparkSession, "step"))
+
+
+@contextmanager
+def temporary_steps(spark: SparkSession) -> Iterator[Store]:
+    """Gives a ``materialize`` for steps that nothing reads once the block has ended.
+
+    They go into one new folder, which is removed at the end of the block.
+    """
+    folder = scratch_folder(spark, "steps")
+    try:
+        yield lambda frame: _stored(frame, f"{folder}/{uuid.uuid4().hex}")
+    finally:
+        file_system, path = files.resolve(spark, folder)
+        file_system.delete(path, True)
+
+
+def _stored(frame: DataFrame, folder: str) -> DataFrame:
     frame.write.parquet(folder)
-    return spark.read.schema(frame.schema).parquet(folder)
+    return frame.sparkSession.read.schema(frame.schema).parquet(folder)
