@@ -1,0 +1,40 @@
+"""Bounded, repeatable samples of labelled documents to fit classifiers on."""
+
+from __future__ import annotations
+
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tillworks.llm.frames import text_of
+
+
+def labelled_sample(
+    documents: DataFrame,
+    labels: DataFrame,
+    label_column: str,
+    max_examples: int,
+    id_column: str,
+    text_column: str,
+) -> DataFrame:
+    """``text`` and ``label`` for the ``max_examples`` labels whose ids have the lowest hashes.
+
+    The labels are cut first and then broadcast, so the corpus is scanned once and not shuffled.
+    Null ids and labels other than 0 and 1 are ignored. Copies of a text count once, as 1 if any of
+    them is labelled 1.
+    """
+    chosen = (
+        labels.select(F.col(id_column).alias("id"), F.col(label_column).cast("int").alias("label"))
+        .where("id IS NOT NULL AND label IN (0, 1)")
+        .orderBy(F.xxhash64("id"), "id", "label")
+        .limit(max_examples)
+    )
+    texts = documents.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
+    examples = texts.join(F.broadcast(chosen), "id")
+    return examples.groupBy(text_of("text").alias("text")).agg(F.max("label").alias("label"))
+
+
+def collect_examples(sample: DataFrame, column: str, max_examples: int) -> pa.Table:
+    """``label`` and a column of bounded width, in an order that no partitioning affects."""
+    rows = sample.select(F.xxhash64("text").alias("key"), "label", column)
+    return rows.limit(max_examples).toArrow().sort_by("key")
