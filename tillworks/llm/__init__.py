@@ -1,7 +1,7 @@
 """Prepare a text corpus for training language models: label, score, deduplicate, mix and tokenize.
 
-Every operator takes a DataFrame and returns its rows with result columns added. An input column
-that has the name of a result column is replaced; all others pass through, whatever their names.
+Most operators take a DataFrame and return its rows with result columns added. An input column that
+has the name of a result column is replaced; all others pass through, whatever their names.
 Nothing else in the library depends on this package.
 """
 

@@ -6,7 +6,7 @@ text, so they are cut into blocks first. A row is never cut: memory follows the
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -41,19 +41,18 @@ def bind(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: use(bound))[0]
 
 
-def packed(frame: DataFrame, **working: Column) -> DataFrame:
-    """The working columns, and all of the frame's own in a struct ``row`` where none can clash."""
+def packed(frame: DataFrame, columns: Sequence[str] | None = None, **working: Column) -> DataFrame:
+    """The working columns, and the frame's own in a struct ``row``, where no name can clash."""
+    own = (F.col("`" + name.replace("`", "``") + "`") for name in columns or frame.columns)
     named = (column.alias(name) for name, column in working.items())
-    return frame.select(F.struct("*").alias("row"), *named)
+    return frame.select(F.struct(*own).alias("row"), *named)
 
 
-def unpacked(frame: DataFrame, **results: Column) -> DataFrame:
-    """The columns of ``row``, except those that a result replaces, and then the results."""
-    names = [name for name in frame.schema["row"].dataType.names if name.lower() not in results]
-    return frame.select(
-        *(F.col("row")[name].alias(name) for name in names),
-        *(column.alias(name) for name, column in results.items()),
-    )
+def unpacked(frame: DataFrame, /, **results: Column) -> DataFrame:
+    """The columns of ``row``, each replaced by the result of its name, and the other results."""
+    own = {name: F.col("row")[name] for name in frame.schema["row"].dataType.names}
+    named = {name.lower(): column.alias(name) for name, column in [*own.items(), *results.items()]}
+    return frame.select(*named.values())
 
 
 def with_results(
@@ -68,12 +67,12 @@ def with_results(
     arrow_schema = to_arrow_schema(fields)
 
     @F.arrow_udf(fields)
-    def in_blocks(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for block in _blocks(batches, block_bytes):
+    def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for block in in_blocks(batches, block_bytes):
             yield pa.record_batch(dict(work(block)), arrow_schema).to_struct_array()
 
     results = {name: F.col("results")[name] for name in fields.names}
-    return unpacked(packed(frame, results=in_blocks(argument)), **results)
+    return unpacked(packed(frame, results=run(argument)), **results)
 
 
 def map_blocks(
@@ -83,7 +82,7 @@ def map_blocks(
     block_bytes: int = BLOCK_BYTES,
 ) -> DataFrame:
     """The rows that ``work`` makes of each block, however many they are."""
-    return _map(frame, lambda batches: _blocks(batches, block_bytes), work, schema)
+    return _map(frame, lambda batches: in_blocks(batches, block_bytes), work, schema)
 
 
 def map_groups(
@@ -101,7 +100,7 @@ def map_groups(
 
     def whole_groups(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[pa.RecordBatch] = []
-        for block in _blocks(batches, block_bytes):
+        for block in in_blocks(batches, block_bytes):
             last_group = run_bounds(block[key].to_numpy())[-2]
             if last_group or (held and held[-1][key][-1] != block[key][0]):
                 yield pa.concat_batches([*held, block[:last_group]])
@@ -117,18 +116,18 @@ def _map(frame: DataFrame, cut: Callable, work: Callable, schema: str) -> DataFr
     fields = StructType.fromDDL(schema)
     arrow_schema = to_arrow_schema(fields)
 
-    def in_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in cut(batches):
             yield pa.record_batch(dict(work(block)), arrow_schema)
 
-    return frame.mapInArrow(in_blocks, fields)
+    return frame.mapInArrow(run, fields)
 
 
-def _blocks(batches: Iterable, block_bytes: int) -> Iterator:
+def in_blocks(batches: Iterable, block_bytes: int) -> Iterator:
     """Non-empty slices of Arrow arrays or batches, each within the limit or of a single row."""
     for batch in batches:
         if len(batch) > 1 and batch.nbytes > block_bytes:
             middle = len(batch) // 2
-            yield from _blocks((batch[:middle], batch[middle:]), block_bytes)
+            yield from in_blocks((batch[:middle], batch[middle:]), block_bytes)
         elif len(batch):
             yield batch

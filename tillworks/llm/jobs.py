@@ -15,7 +15,17 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillworks.llm import bpe, language, mixing, quality, toxicity
+from tillworks.llm import (
+    bpe,
+    cross_entropy,
+    embeddings,
+    language,
+    minhash,
+    mixing,
+    passages,
+    quality,
+    toxicity,
+)
 from tillworks.operators.sizing import spread
 
 GOOD_FROM, TOXIC_FROM = 0.3, 0.5
@@ -69,6 +79,27 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     return _predictions(scored, TOXIC_FROM)
 
 
+def cross_entropy_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How much more each document is like the benchmark's texts than like the corpus."""
+    return cross_entropy.score(_documents(spark, folder), read_table(spark, folder, "benchmark"))
+
+
+def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's group of near duplicates, and whether it is the one to keep."""
+    return minhash.near_duplicate_groups(_documents(spark, folder))
+
+
+def near_duplicate_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Each vector's number of near duplicates, its group, and whether it is the one to keep."""
+    groups = embeddings.near_duplicate_groups(read_table(spark, folder, "embeddings"))
+    return groups.select("vec_id", "n_links", "component_id", "kept")
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's text without the long passages that an earlier one has, and what was cut."""
+    return passages.remove_repeated_passages(_documents(spark, folder).select("doc_id", "text"))
+
+
 def source_weights(sources: Sequence[str | None]) -> list[float]:
     """The standard mix: in order, the sources weigh 3, 1, 2, 3, 1, 2 and so on."""
     return list(islice(cycle((3.0, 1.0, 2.0)), len(sources)))
