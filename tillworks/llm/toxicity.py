@@ -12,6 +12,7 @@ row of features per example, both bounded. Scoring is one pass without a shuffle
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -49,10 +50,12 @@ SECOND_PERSON = """
 # Characters that are written in place of letters to slip past filters.
 MASKS = {"0": "o", "1": "i", "3": "e", "4": "a", "5": "s", "7": "t", "@": "a", "$": "s", "*": "*"}
 
-_STEM_LENGTHS = (4, 5, 7)
+_STEM_LENGTHS = range(3, 8)
 _NEAR_WORDS, _PASSAGE_WORDS = 4, 100
-# A learned term occurs in so many toxic examples, and its odds of toxic are so many times the base.
-_MIN_TOXIC_EXAMPLES, _MIN_ODDS_RATIO = 2, 30
+# One example adds at most so many uses to a term's count, and a learned term needs more than that.
+_MAX_USES = 3
+# Its odds of being used in a toxic example must be so many times those of any term.
+_MIN_ODDS_RATIO = 30
 _FILTER_BITS = 20
 
 
@@ -84,7 +87,7 @@ class _Reading:
         hashes, starts = arrays.SpanHashes(self.letters), self.words.starts
         terms, words = [hashes.of(starts, self.words.ends)], [np.arange(len(starts))]
         for length in _STEM_LENGTHS:
-            words.append(np.flatnonzero(self.words.lengths >= length))
+            words.append(np.flatnonzero(self.words.lengths > length))
             terms.append(~hashes.of(starts[words[-1]], starts[words[-1]] + length))
         return np.concatenate(terms).view(np.int64), np.concatenate(words)
 
@@ -108,7 +111,7 @@ class _Reading:
 
 
 class Lexicon:
-    """Terms with the numbers of toxic and clean examples that hold them, and the stock lists."""
+    """Terms with their uses in toxic and in clean examples, and the stock lists."""
 
     def __init__(self, counts: pa.Table, base_odds: float, alphabet: Alphabet):
         counts = counts.sort_by("term")
@@ -139,7 +142,7 @@ class Lexicon:
         terms, words, is_whole = terms[listed], words[listed], listed < bounds[-1]
 
         text = _text_of(words, bounds)
-        evidence = self._evidence(terms, None if labels is None else labels[text])
+        evidence = self._evidence(terms, text, labels)
         is_stock, is_learned = np.isin(terms, self._stock), evidence > 0
         lexicons = {
             "stock": is_stock,
@@ -156,14 +159,19 @@ class Lexicon:
         addresses = words[np.isin(terms, self._second_person)]
         return features | _closeness(np.unique(words[lexicons["any"]]), addresses, bounds)
 
-    def _evidence(self, terms: np.ndarray, own_labels: np.ndarray | None) -> np.ndarray:
+    def _evidence(
+        self, terms: np.ndarray, text: np.ndarray, labels: np.ndarray | None
+    ) -> np.ndarray:
         """By how much each term's log odds exceed those needed to count as a hit, or 0."""
         places = arrays.find(self._terms, terms)
-        toxic, clean = (np.append(counts, 1)[places] for counts in (self._toxic, self._clean))
-        if own_labels is not None:
-            toxic, clean = toxic - own_labels, clean - (1 - own_labels)
-        ratios = toxic / (clean + 0.25) / (self._base_odds * _MIN_ODDS_RATIO)
-        return np.log(np.maximum(ratios, 1)) * (toxic >= _MIN_TOXIC_EXAMPLES)
+        toxic, clean = (np.append(counts, 0)[places] for counts in (self._toxic, self._clean))
+        if labels is not None:
+            in_text = places * len(labels) + text
+            _, which, uses = np.unique(in_text, return_inverse=True, return_counts=True)
+            own = np.minimum(uses[which], _MAX_USES) * (places < len(self._terms))
+            toxic, clean = toxic - own * labels[text], clean - own * (1 - labels[text])
+        ratios = toxic / (clean + 1) / (self._base_odds * _MIN_ODDS_RATIO)
+        return np.log(np.maximum(ratios, 1)) * (toxic > _MAX_USES)
 
 
 def _text_of(words: np.ndarray, bounds: np.ndarray) -> np.ndarray:
@@ -240,29 +248,30 @@ def fit(
     return ToxicityModel(lexicon, fit_calibrated(rows, examples["label"].to_numpy()))
 
 
-def _learn_lexicon(sample: DataFrame, max_terms: int) -> Lexicon:
-    alphabet = unicode_alphabet()
+def _count_uses(alphabet: Alphabet, examples: pa.RecordBatch) -> Columns:
+    reading = _Reading(examples["text"], alphabet)
+    terms, words = reading.terms()
+    encoded = pa.array(terms).dictionary_encode()
+    numbers = encoded.indices.to_numpy().astype(np.int64)
+    in_text = numbers * len(examples) + arrays.owners(reading.words.bounds)[words]
+    in_text, uses = np.unique(in_text, return_counts=True)
+    term, text = np.divmod(in_text, len(examples))
+    counts = np.zeros((2, len(encoded.dictionary)), np.int64)
+    np.add.at(counts, (examples["label"].to_numpy()[text], term), np.minimum(uses, _MAX_USES))
+    return {"term": encoded.dictionary, "toxic": counts[1], "clean": counts[0]}
 
-    def count(block: pa.RecordBatch) -> Columns:
-        reading = _Reading(block["text"], alphabet)
-        terms, words = reading.terms()
-        encoded = pa.array(terms).dictionary_encode()
-        numbers = encoded.indices.to_numpy().astype(np.int64)
-        uses = np.sort(numbers * len(block) + arrays.owners(reading.words.bounds)[words])
-        term, text = np.divmod(uses[arrays.run_bounds(uses)[:-1]], len(block))
-        cells = 2 * term + block["label"].to_numpy()[text]
-        clean, toxic = np.bincount(cells, minlength=2 * len(encoded.dictionary)).reshape(-1, 2).T
-        return {"term": encoded.dictionary, "toxic": toxic, "clean": clean}
 
+def _learn_lexicon(sample: DataFrame, max_terms: int) -> Lexicon:
+    alphabet = unicode_alphabet()
     toxic, clean = sample.selectExpr("count_if(label = 1)", "count_if(label = 0)").first()
     base_odds = (toxic + 1) / (clean + 1)
     counts = (
-        map_blocks(sample, count, "term bigint, toxic bigint, clean bigint")
+        map_blocks(sample, partial(_count_uses, alphabet), "term bigint, toxic long, clean long")
         .groupBy("term")
         .agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
-        .where(F.col("toxic") >= _MIN_TOXIC_EXAMPLES)
+        .where(F.col("toxic") > _MAX_USES)
         # This also keeps terms that count as hits only once a clean example is taken out.
-        .where(F.col("toxic") >= (F.col("clean") - 1) * base_odds * _MIN_ODDS_RATIO)
+        .where(F.col("toxic") >= (F.col("clean") + 1 - _MAX_USES) * base_odds * _MIN_ODDS_RATIO)
     )
     commonest = counts.orderBy(F.desc("toxic"), "term").limit(max_terms)
     return Lexicon(commonest.toArrow(), base_odds, alphabet)
