@@ -15,7 +15,6 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -29,9 +28,7 @@ from tillworks.llm.arrays import (
     run_bounds,
 )
 from tillworks.llm.frames import Columns, text_of, with_results
-
-# How byte-level tokenizers cut a text into words.
-_WORD = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+from tillworks.llm.pretokens import WordSplitter, character_classes
 
 # Larger blocks repeat more of their words.
 _BLOCK_BYTES = 4 << 20
@@ -45,6 +42,7 @@ class Tokenizer:
         vocabulary: Mapping[str, int],
         merges: Sequence[Sequence[str]],
         added_tokens: Mapping[str, int],
+        splitter: WordSplitter,
     ):
         characters = _byte_characters()
         to_latin = {ord(character): byte for byte, character in enumerate(characters)}
@@ -69,39 +67,15 @@ class Tokenizer:
         self._pair_ranks = np.append(by_key, self._no_merge).astype(np.int32)
         self._byte_pair_ranks = self._ranks(self._byte_ids[:, None], self._byte_ids)
 
-        self._added = pa.array(list(added_tokens), pa.string())
+        self._added = pa.array(list(added_tokens), pa.binary())
         self._added_ids = np.array(list(added_tokens.values()), np.int32)
-        longest_first = sorted(added_tokens, key=len, reverse=True)
-        self._added_pattern = regex.compile(
-            f"({'|'.join(map(regex.escape, longest_first)) or '(?!)'})"
-        )
-        self._word_pattern = regex.compile(_WORD)
-
-    @classmethod
-    def from_file(cls, path: str | Path) -> Tokenizer:
-        """Read a ``tokenizers`` JSON file on the driver. Its truncation and padding are ignored."""
-        spec = json.loads(Path(path).read_text(encoding="utf-8"))
-        model, added = spec["model"], spec.get("added_tokens", [])
-        splitter = spec.get("pre_tokenizer") or {}
-        extras = ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges")
-        if (
-            (model.get("type"), splitter.get("type")) != ("BPE", "ByteLevel")
-            or spec.get("normalizer")
-            or splitter.get("add_prefix_space")
-            or not splitter.get("use_regex", True)
-            or any(map(model.get, extras))
-            or any(token.get(x) for token in added for x in ("lstrip", "rstrip", "single_word"))
-        ):
-            raise ValueError(f"{path} is not a plain byte-level BPE tokenizer")
-        merges = [pair.split(" ") if isinstance(pair, str) else pair for pair in model["merges"]]
-        return cls(model["vocab"], merges, {token["content"]: token["id"] for token in added})
+        self._splitter = splitter
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The token ids of each text."""
-        words = [pa.array(self._words(text), pa.string()) for text in texts.to_pylist()]
-        encoded = pa.concat_arrays(words).dictionary_encode()
+        words, first_words = self._splitter.split(texts)
+        encoded = words.dictionary_encode()
         tokens = self._encode_words(encoded.dictionary).take(encoded.indices)
-        first_words = bounds_of(np.array(list(map(len, words))))
         return as_lists(tokens.values, tokens.offsets.to_numpy()[first_words])
 
     def decode(self, ids: pa.ListArray) -> pa.BinaryArray:
@@ -112,12 +86,6 @@ class Tokenizer:
         lengths = ids.value_lengths().fill_null(0).to_numpy()
         return as_binaries(data, token_bounds[bounds_of(lengths)])
 
-    def _words(self, text: str) -> list[str]:
-        words = []
-        for place, piece in enumerate(self._added_pattern.split(text, concurrent=False)):
-            words += [piece] if place % 2 else self._word_pattern.findall(piece, concurrent=False)
-        return words
-
     def _encode_words(self, words: pa.Array) -> pa.ListArray:
         merged = self._merge(*bytes_of(words))
         added = as_lists(self._added_ids, np.arange(len(self._added) + 1))
@@ -166,6 +134,27 @@ class Tokenizer:
         return self._pair_ranks[find(self._pair_keys, self._keys(left, right))]
 
 
+def load_tokenizer(path: str | Path) -> Tokenizer:
+    """Read a ``tokenizers`` JSON file on the driver. Its truncation and padding are ignored."""
+    spec = json.loads(Path(path).read_text(encoding="utf-8"))
+    model, added = spec["model"], spec.get("added_tokens", [])
+    splitter = spec.get("pre_tokenizer") or {}
+    extras = ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges")
+    if (
+        (model.get("type"), splitter.get("type")) != ("BPE", "ByteLevel")
+        or spec.get("normalizer")
+        or splitter.get("add_prefix_space")
+        or not splitter.get("use_regex", True)
+        or any(map(model.get, extras))
+        or any(token.get(x) for token in added for x in ("lstrip", "rstrip", "single_word"))
+    ):
+        raise ValueError(f"{path} is not a plain byte-level BPE tokenizer")
+    merges = [pair.split(" ") if isinstance(pair, str) else pair for pair in model["merges"]]
+    added_ids = {token["content"]: token["id"] for token in added}
+    splitter = WordSplitter(character_classes(), added_ids)
+    return Tokenizer(model["vocab"], merges, added_ids, splitter)
+
+
 def _without_overlaps(pairs: np.ndarray) -> np.ndarray:
     """Of equal pairs that overlap, as in ``aaaa``, every second one from the left is merged."""
     place_in_run = ranges(0, np.diff(run_bounds(pairs - np.arange(len(pairs)))))

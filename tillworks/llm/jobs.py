@@ -117,7 +117,7 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
 def standard_tokenizer(tokenizer_folder: str | None = None) -> bpe.Tokenizer:
     """``TOKENIZER_FILE`` in the given folder, or else in the one that ``TOKENIZER_DIR`` names."""
     folder = tokenizer_folder or os.environ["TOKENIZER_DIR"]
-    return bpe.Tokenizer.from_file(Path(folder, TOKENIZER_FILE))
+    return bpe.load_tokenizer(Path(folder, TOKENIZER_FILE))
 
 
 def token_digests(
