@@ -77,6 +77,7 @@ class _Words:
     """The words of a block, their scripts, and the buckets of their features."""
 
     runs: Runs
+    text_bounds: np.ndarray
     scripts: np.ndarray
     word_buckets: np.ndarray
     letter_buckets: np.ndarray
@@ -111,6 +112,7 @@ class _Reader:
         wholes = arrays.SpanHashes(letters).of(runs.starts, runs.ends)
         return _Words(
             runs,
+            bounds,
             scripts[runs.starts],
             (wholes >> (64 - _BUCKET_BITS)).astype(np.intp),
             ((singles >> (32 - _BUCKET_BITS)) * inside).astype(np.intp),
@@ -138,14 +140,15 @@ class LanguageModel:
         odds = np.exp(totals - totals.max(axis=1, keepdims=True))
         confidence = odds[np.arange(len(chosen)), chosen] / odds.sum(axis=1)
 
+        text = arrays.owners(spans.bounds)
         letters = arrays.reduce_each(np.add, words.runs.lengths, span_words)
         support = np.zeros((len(texts), len(self.languages)))
-        np.add.at(support, (arrays.owners(spans.bounds), chosen), letters * confidence)
+        np.add.at(support, (text, chosen), letters * confidence)
         all_letters = arrays.reduce_each(np.add, letters, spans.bounds)
         names = pa.array([*self.languages, UNDETERMINED])
         described = arrays.as_structs(
-            start=words.runs.starts[spans.starts],
-            end=words.runs.ends[spans.ends - 1],
+            start=words.runs.starts[spans.starts] - words.text_bounds[text],
+            end=words.runs.ends[spans.ends - 1] - words.text_bounds[text],
             language=names.take(chosen),
             confidence=confidence,
         )
