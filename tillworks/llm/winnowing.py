@@ -62,7 +62,7 @@ def _ranked_grams(token_hashes: Column, k: int) -> Column:
         def key(first: Column, position: Column) -> Column:
             later = (hashes[position + step] for step in range(1, k))
             rolled = reduce(lambda old, new: F.shiftleft(old, 1).bitwiseXOR(new), later, first)
-            return rolled.bitwiseOR(_LAST_POSITION).bitwiseXOR(position)
+            return F.shiftrightunsigned(rolled, 1).bitwiseOR(_LAST_POSITION).bitwiseXOR(position)
 
         return F.transform(F.slice(hashes, 1, F.greatest(F.size(hashes) - k + 1, F.lit(0))), key)
 
