@@ -1,9 +1,12 @@
 """Joins give the rows of a plain join, and no task gets a whole hot key."""
 
+from unittest import mock
+
 import pytest
 from pyspark.sql import functions as F
 
 from tests.helpers import assert_same_rows, physical_plan, rows_of
+from tillworks.operators import skew
 from tillworks.operators.grouping import least_row_per_key
 from tillworks.operators.sizing import spread
 from tillworks.operators.skew import SALT, balanced_join, counted_join, hot_keys, with_salt
@@ -35,6 +38,14 @@ def test_hot_keys_are_found_and_split_by_their_size(lopsided):
     assert pieces[0] > pieces[-1] > 1
 
 
+def test_a_table_and_key_are_sampled_once(at_scale, lopsided):
+    folder = materialize(lopsided).inputFiles()[0].rpartition("/")[0]
+    with mock.patch.object(skew, "_hot_in_sample", wraps=skew._hot_in_sample) as sampling:
+        for key in ("key", "line", "key"):
+            hot_keys(at_scale.read.parquet(folder), key)
+    assert sampling.call_count == 2
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_salting_changes_no_row(lopsided, parents, how):
     joined = balanced_join(lopsided, parents, "key", how)
@@ -66,6 +77,13 @@ def test_an_inner_join_can_split_its_right_side(lopsided, parents):
     assert_same_rows(joined, parents.join(lopsided, "key"))
 
 
+def test_a_key_that_is_hot_on_both_sides_is_split_on_both(at_scale):
+    left, right = (at_scale.range(2000).selectExpr("0 AS key", f"id AS {name}") for name in "ab")
+    joined = balanced_join(materialize(left), materialize(right), "key", both_sides=True)
+    assert joined.count() == 2000**2 and largest_share(joined) < 1 / 3
+    assert physical_plan(joined).count("Generate explode") == 2
+
+
 def test_joins_that_salting_would_falsify_are_refused(lopsided, parents):
     with pytest.raises(ValueError):
         balanced_join(lopsided, parents, "key", "full")
@@ -88,13 +106,14 @@ def test_a_key_that_is_hot_on_both_sides_does_not_multiply_rows(at_scale):
     assert rows_of(joined.selectExpr("count(*)", "sum(matches)")) == [(300_000, 300_000**2)]
 
 
-def test_condensed_rows_meet_the_many_variants_of_a_hot_parent_in_several_tasks(lopsided):
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_condensed_rows_meet_the_many_variants_of_a_hot_parent_in_several_tasks(lopsided, how):
     def count_lines(rows):
         return rows.groupBy("key").count()
 
     variants = lopsided.toDF("key", "detail")
-    joined = counted_join(lopsided, variants, "key", condense=count_lines)
-    assert_same_rows(joined, count_lines(lopsided).join(variants, "key").selectExpr("*", "1"))
+    joined = counted_join(lopsided, variants, "key", how, condense=count_lines)
+    assert_same_rows(joined, count_lines(lopsided).join(variants, "key", how).selectExpr("*", "1"))
     assert largest_share(materialize(joined)) < 0.3
 
 

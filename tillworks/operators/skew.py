@@ -4,6 +4,7 @@ A guest checkout, a best seller or a placeholder id can hold a third of a table.
 splits such a key only if both sides come straight from a shuffle and nothing after the join relies
 on its partitioning, which rules out most joins with an aggregate. So hot keys are found in a sample
 and salted here. The sample only decides how rows are spread; it never changes a result.
+So a session samples each table and key once, and remembers what it found.
 """
 
 from __future__ import annotations
@@ -11,16 +12,19 @@ from __future__ import annotations
 from collections import defaultdict
 from collections.abc import Callable, Hashable, Mapping, Sequence
 from functools import partial
-from math import ceil
+from math import ceil, isqrt
+from weakref import WeakKeyDictionary
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillworks.operators.grouping import count_copies
-from tillworks.operators.sizing import fits_broadcast
+from tillworks.operators.sizing import estimated_bytes, fits_broadcast
 from tillworks.session import shuffle_partitions, side_by_side
 
 SALT = "_salt"
+_RIGHT_SALT = "_salt_right"
+_MATCHED = "_matched"
 
 _SAMPLE_FRACTION = 0.01
 _MIN_SAMPLED_ROWS = 10
@@ -29,6 +33,9 @@ _PIECES_PER_TASK = 4
 # Hot key values, each with the number of pieces that its rows are split into.
 HotKeys = Mapping[Hashable, int]
 
+_MAX_REMEMBERED = 1000
+_remembered: WeakKeyDictionary[SparkSession, dict[tuple, HotKeys]] = WeakKeyDictionary()
+
 
 def balanced_join(
     left: DataFrame,
@@ -79,7 +86,7 @@ def counted_join(
             # Without a hot key, grouping can wait for the join's shuffle and needs none of its own.
             parents = parents.repartition(key)
             rows = rows.repartition(key) if condense else rows
-        elif hot_parents and how == "inner":
+        elif hot_parents:
             varied_parents = _hot_in_sample(_sample(parents).distinct(), key)
     if condense:
         # Of a key with many different parents, the condensed rows are the smaller side to copy.
@@ -101,7 +108,14 @@ def hot_keys(frame: DataFrame, key: str) -> HotKeys:
 
     There are fewer than two such values per shuffle partition, however large the frame is.
     """
-    return _hot_in_sample(_sample(frame.select(key)), key)
+    spark, keys = frame.sparkSession, frame.select(key)
+    known = _remembered.setdefault(spark, {})
+    same_keys = keys.semanticHash(), *keys.dtypes, estimated_bytes(keys), shuffle_partitions(spark)
+    if (hot := known.get(same_keys)) is None:
+        if len(known) >= _MAX_REMEMBERED:
+            known.clear()
+        hot = known[same_keys] = _hot_in_sample(_sample(keys), key)
+    return hot
 
 
 def _sample(frame: DataFrame) -> DataFrame:
@@ -141,18 +155,36 @@ def _salted_join(
         raise ValueError(f"a {how} join can't be salted")
     if not hot_left and not hot_right:
         return left.join(right, key, how)
-    only_right = _without(hot_right, hot_left)
-    salted_left = with_salt(left, key, split=hot_left, copy=only_right)
-    salted_right = with_salt(right, key, split=only_right, copy=hot_left)
-    return salted_left.join(salted_right, [key, SALT], how).drop(SALT)
+    # A key that is hot on both sides is split on both, and each piece meets each of the other's.
+    for_left, for_right = _fewer(hot_left, hot_right), _fewer(hot_right, hot_left)
+    salts = []
+    if hot_left:
+        left = with_salt(left, key, split=for_left, copy={})
+        right = with_salt(right, key, split={}, copy=for_left)
+        salts.append(SALT)
+    if hot_right:
+        left = with_salt(left, key, split={}, copy=for_right, name=_RIGHT_SALT)
+        right = with_salt(right, key, split=for_right, copy={}, name=_RIGHT_SALT)
+        salts.append(_RIGHT_SALT)
+    joined = left.join(right.withColumn(_MATCHED, F.lit(True)), [key, *salts], how)
+    if hot_right and how == "left":
+        # A copied row has partners, but perhaps none in some piece. That piece must add no row.
+        joined = joined.where(F.col(_MATCHED) | F.isnull(key) | (_pieces(key, for_right) == 1))
+    return joined.drop(*salts, _MATCHED)
+
+
+def _fewer(hot: HotKeys, others: HotKeys) -> HotKeys:
+    return {value: isqrt(n) + 1 if value in others else n for value, n in hot.items()}
 
 
 def _without(hot: HotKeys, others: HotKeys) -> HotKeys:
     return {value: pieces for value, pieces in hot.items() if value not in others}
 
 
-def with_salt(frame: DataFrame, key: str, *, split: HotKeys, copy: HotKeys) -> DataFrame:
-    """Add ``SALT``: a row of a ``split`` key goes to one piece, a row of a ``copy`` key to all.
+def with_salt(
+    frame: DataFrame, key: str, *, split: HotKeys, copy: HotKeys, name: str = SALT
+) -> DataFrame:
+    """Add a salt: a row of a ``split`` key goes to one piece, a row of a ``copy`` key to all.
 
     Rows are dealt out by their position, so that exact copies part too. A retried task may get its
     rows in another order and yet must send each where it went before. So the rows to be split are
@@ -165,12 +197,12 @@ def with_salt(frame: DataFrame, key: str, *, split: HotKeys, copy: HotKeys) -> D
         content = F.xxhash64(*frame.columns, *map(F.isnull, frame.columns))
         frame = frame.sortWithinPartitions(F.when(pieces > 1, content))
         salt = F.pmod(F.hash(F.monotonically_increasing_id()), pieces)
-    salted = frame.withColumn(SALT, salt)
+    salted = frame.withColumn(name, salt)
     copied = {value: pieces for value, pieces in copy.items() if value is not None}
     if not copied:
         return salted
-    last_piece = F.col(SALT) + _pieces(key, copied) - 1
-    return salted.withColumn(SALT, F.explode(F.sequence(SALT, last_piece)))
+    last_piece = F.col(name) + _pieces(key, copied) - 1
+    return salted.withColumn(name, F.explode(F.sequence(name, last_piece)))
 
 
 def _pieces(key: str, hot: HotKeys) -> Column:
