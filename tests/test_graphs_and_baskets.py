@@ -2,11 +2,14 @@
 
 import random
 from collections import Counter, defaultdict
+from contextlib import contextmanager
 from itertools import combinations, pairwise
+from unittest import mock
 
 import pytest
 
 from tests.helpers import assert_same_rows
+from tillworks.operators import cooccurrence, itemsets
 from tillworks.operators.components import connected_components
 from tillworks.operators.cooccurrence import count_pairs
 from tillworks.operators.itemsets import frequent_sets
@@ -74,3 +77,34 @@ def test_frequent_sets_of_every_size(at_scale, baskets):
     ]
     assert max(len(subset) for subset, _ in expected) > 3
     assert_same_rows(frequent_sets(as_rows(at_scale, baskets), 12), expected)
+
+
+@contextmanager
+def rows_passed_to(module, name):
+    calls, function = [], getattr(module, name)
+
+    def noting(rows):
+        calls.append(rows.collect())
+        return function(rows)
+
+    with mock.patch.object(module, name, noting):
+        yield calls
+
+
+def test_rare_items_are_never_paired_and_equal_baskets_only_once(spark):
+    sold_once = [[f"{basket}-{item}" for item in range(500)] for basket in range(20)]
+    with rows_passed_to(cooccurrence, "_summed") as emitted:
+        counted = count_pairs(as_rows(spark, sold_once + [["a", "b", "c"]] * 100), 3)
+    assert_same_rows(counted.pairs, [("a", "b", 100), ("a", "c", 100), ("b", "c", 100)])
+    assert list(map(len, emitted)) == [3]
+
+
+def test_no_set_is_generated_whose_sibling_is_infrequent(spark):
+    """Any other item meets ``a`` and ``b`` just once, and is frequent by baskets of its own."""
+    others = [[f"x{basket}-{item}" for item in range(30)] for basket in range(3)]
+    baskets = [["a", "b", "c", *own] for own in others]
+    baskets += [[item] for own in others for item in own] * 2
+    with rows_passed_to(itemsets, "_extensions") as levels:
+        found = frequent_sets(as_rows(spark, baskets), 3)
+    assert found.count() == 4
+    assert levels[1:] == [[(["a", "b"], ["c"], 3)]]

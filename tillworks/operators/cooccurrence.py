@@ -1,24 +1,23 @@
 """Count the pairs of items that share baskets, exactly, without pairing up a huge basket.
 
-Ordinary baskets have a bounded size, so their pairs are counted directly and summed before the
-shuffle. Larger baskets go through a prefix filter (Chaudhuri, Ganti and Kaushik, ICDE 2006): each
-item sits out the ``min_count - 1`` largest baskets it is in. A pair that shares ``min_count``
-baskets still meets in the smallest of them, and the baskets sat out are then added by lookups for
-just the pairs that met. A basket holding the whole catalogue thus costs no pairs at all.
+An item that is in fewer than ``min_count`` baskets can't be in a pair that is, so it is dropped
+first. Ordinary baskets then have a bounded size; equal ones are folded, and their pairs are summed
+before the shuffle. Larger baskets go through a prefix filter (Chaudhuri, Ganti and Kaushik, ICDE
+2006): each item sits out the ``min_count - 1`` largest baskets it is in. A pair that shares
+``min_count`` baskets still meets in the smallest of them, and the baskets sat out are then added by
+lookups for just the pairs that met. A basket holding the whole catalogue thus costs no pairs.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import partial
 
-from pyspark.sql import DataFrame, Observation, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillworks.operators.grouping import count_copies
 from tillworks.operators.skew import balanced_join
-from tillworks.session import side_by_side
-from tillworks.sources.scratch import materialize
+from tillworks.sources.scratch import Store, materialize, temporary_steps
 
 # The most items that one row holds at a time. It shapes the work and never the result.
 BLOCK_SIZE = 512
@@ -38,50 +37,40 @@ def count_pairs(rows: DataFrame, min_count: int, block_size: int = BLOCK_SIZE) -
 
     Repeated rows and rows with a null don't count.
     """
-    rows = rows.dropna()
-    seen = Observation()
-    large_sizes = materialize(
-        count_copies(rows.select("basket"), "size")
-        .observe(seen, F.expr("count(*) AS baskets"))
-        .where(f"size > {block_size}")
-    )
-
+    with temporary_steps(rows.sparkSession) as store:
+        contents = store(rows.dropna().distinct())
+        items = materialize(contents.groupBy("item").count())
+        common = balanced_join(contents, items.where(f"count >= {min_count}"), "item", "left_semi")
+        pairs = _all_pair_counts(store(common), min_count, block_size, store)
+        frequent = materialize(pairs.where(f"count >= {min_count}"))
+        return Cooccurrence(frequent, items, contents.select("basket").distinct().count())
+
+
+def _all_pair_counts(rows: DataFrame, min_count: int, block_size: int, store: Store) -> DataFrame:
+    """Exact counts of the pairs that reach ``min_count``, and of some that don't."""
+    large_sizes = store(count_copies(rows.select("basket"), "size").where(f"size > {block_size}"))
     if large_sizes.isEmpty():
-        baskets = _as_sets(rows)
-        items, meetings = _item_counts(_members(baskets)), _pairs_within(baskets)
-        pairs = meetings.groupBy("item_a", "item_b").count()
-    else:
-        baskets = _as_sets(balanced_join(rows, large_sizes, "basket", "left_anti"))
-        large = materialize(balanced_join(rows, large_sizes, "basket").distinct())
-        items = _item_counts(_members(baskets).unionByName(large.select("item")))
-        sat_out = materialize(_largest_baskets(large, min_count - 1))
-        taking_part = balanced_join(large, sat_out, "item", "left").where(
-            "sat_out IS NULL OR NOT array_contains(sat_out, basket)"
-        )
-        meetings = _pairs_within(baskets).unionByName(_pairs_by_block(taking_part, block_size))
-        met = materialize(meetings.groupBy("item_a", "item_b").count())
-        pairs = _add_baskets_sat_out(met, sat_out, large)
-    results = pairs.where(f"count >= {min_count}"), items
-    stored = side_by_side(rows.sparkSession, (partial(materialize, result) for result in results))
-    return Cooccurrence(*stored, seen.get.get("baskets", 0))
-
-
-def _as_sets(rows: DataFrame) -> DataFrame:
-    sets = rows.groupBy("basket").agg(F.sort_array(F.collect_set("item")).alias("items"))
-    return materialize(sets.select("items"))
-
-
-def _members(baskets: DataFrame) -> DataFrame:
-    return baskets.select(F.explode("items").alias("item"))
+        return _summed(_pairs_within(rows))
+    ordinary = balanced_join(rows, large_sizes, "basket", "left_anti")
+    large = store(balanced_join(rows, large_sizes, "basket"))
+    sat_out = store(_largest_baskets(large, min_count - 1))
+    taking_part = balanced_join(large, sat_out, "item", "left").where(
+        "sat_out IS NULL OR NOT array_contains(sat_out, basket)"
+    )
+    meetings = _pairs_within(ordinary).unionByName(_pairs_by_block(taking_part, block_size))
+    return _add_baskets_sat_out(store(_summed(meetings)), sat_out, large)
 
 
-def _item_counts(members: DataFrame) -> DataFrame:
-    return members.groupBy("item").count()
+def _summed(pairs: DataFrame) -> DataFrame:
+    return pairs.groupBy("item_a", "item_b").agg(F.sum("count").alias("count"))
 
 
-def _pairs_within(baskets: DataFrame) -> DataFrame:
-    return baskets.select("items", F.posexplode("items").alias("place", "item_a")).selectExpr(
-        "item_a", "explode(slice(items, place + 2, size(items))) AS item_b"
+def _pairs_within(rows: DataFrame) -> DataFrame:
+    baskets = rows.groupBy("basket").agg(F.sort_array(F.collect_list("item")).alias("items"))
+    return (
+        count_copies(baskets.select("items").where("size(items) > 1"), "count")
+        .select("*", F.posexplode("items").alias("place", "item_a"))
+        .selectExpr("item_a", "explode(slice(items, place + 2, size(items))) AS item_b", "count")
     )
 
 
@@ -99,22 +88,20 @@ def _pairs_by_block(members: DataFrame, block_size: int) -> DataFrame:
     """What is left of large baskets is cut into blocks, and any task can take any two blocks."""
     blocks = (
         members.withColumn("block_count", F.ceil(F.col("size") / block_size))
-        .groupBy("basket", F.pmod(F.xxhash64("item"), "block_count").alias("block"))
+        .withColumn("block", F.pmod(F.xxhash64("item"), "block_count"))
+        .groupBy("basket", "block_count", "block")
         .agg(F.collect_list("item").alias("items"))
     )
-    left = blocks.toDF("basket", "block_a", "items_a")
-    right = blocks.toDF("basket", "block_b", "items_b")
+    later, earlier = "explode(sequence(block, block_count - 1))", "explode(sequence(0L, block))"
+    left = blocks.selectExpr("basket", "block AS low", f"{later} AS high", "items AS items_a")
+    right = blocks.selectExpr("basket", f"{earlier} AS low", "block AS high", "items AS items_b")
     return (
-        left.drop("items_a")
-        .join(right.drop("items_b"), "basket")
-        .where("block_a <= block_b")
-        .join(left, ["basket", "block_a"])
-        .join(right, ["basket", "block_b"])
-        .repartition("basket", "block_a", "block_b")
+        left.join(right, ["basket", "low", "high"])
+        .repartition("basket", "low", "high")
         .withColumn("a", F.explode("items_a"))
         .withColumn("b", F.explode("items_b"))
-        .where("block_a < block_b OR a < b")
-        .selectExpr("least(a, b) AS item_a", "greatest(a, b) AS item_b")
+        .where("low < high OR a < b")
+        .selectExpr("least(a, b) AS item_a", "greatest(a, b) AS item_b", "1L AS count")
     )
 
 
@@ -135,8 +122,4 @@ def _add_baskets_sat_out(met: DataFrame, sat_out: DataFrame, large: DataFrame) -
                 basket -> named_struct('basket', basket, 'item', item_a))))""",
     )
     found = lookups.join(large, ["basket", "item"], "left_semi")
-    return (
-        met.unionByName(found.select("item_a", "item_b", F.lit(1).alias("count")))
-        .groupBy("item_a", "item_b")
-        .agg(F.sum("count").alias("count"))
-    )
+    return _summed(met.unionByName(found.selectExpr("item_a", "item_b", "1L AS count")))

@@ -1,6 +1,7 @@
 """Frequent item sets, grown by one item per pass.
 
-Only a frequent set is ever extended, and only by frequent items that follow it in the same basket.
+A row holds a frequent prefix and the ``rest`` of a basket: the later items that make a frequent set
+with that prefix. So a set is only generated if both siblings that it is made from are frequent.
 MLlib's ``FPGrowth`` is not used because it keeps a tree of baskets on the heap of each task, as
 deep as the longest basket. Here every step is an aggregate or a join that can spill.
 """
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tillworks.operators.grouping import count_copies, union_all
 from tillworks.operators.skew import balanced_join
-from tillworks.sources.scratch import materialize
+from tillworks.sources.scratch import materialize, temporary_steps
 
 
 def frequent_sets(rows: DataFrame, min_count: int) -> DataFrame:
@@ -22,46 +23,56 @@ def frequent_sets(rows: DataFrame, min_count: int) -> DataFrame:
     ``rows / min_count`` items are frequent, which bounds the arrays whatever the largest basket.
     """
     rows = rows.dropna()
-    common = materialize(rows.groupBy("item").count().where(F.col("count") >= min_count))
-    baskets = (
-        balanced_join(rows, common, "item", "left_semi")
-        .groupBy("basket")
-        .agg(F.sort_array(F.collect_set("item")).alias("rest"))
-        .where("size(rest) > 1")
-        .select("rest")
-    )
-    distinct_baskets = materialize(count_copies(baskets, "baskets"))
-    growing = _moved_on(_extended(distinct_baskets.withColumn("items", F.slice("rest", 1, 0))))
-
-    found = []
-    while True:
-        candidates = _extended(growing)
-        counts = candidates.groupBy("items").agg(F.sum("baskets").alias("count"))
-        found.append(materialize(counts.where(F.col("count") >= min_count)))
-        # A set of n items can only be frequent if all its n subsets of n - 1 items are.
-        if found[-1].count() < len(found) + 2:
-            return union_all(found)
-        growing = materialize(_moved_on(_among(candidates, found[-1])))
+    with temporary_steps(rows.sparkSession) as store:
+        common = store(rows.groupBy("item").count().where(F.col("count") >= min_count))
+        baskets = (
+            balanced_join(rows, common, "item", "left_semi")
+            .groupBy("basket")
+            .agg(F.sort_array(F.collect_set("item")).alias("rest"))
+            .where("size(rest) > 1")
+            .selectExpr("slice(rest, 1, 0) AS prefix", "rest")
+        )
+        stored, found = store(count_copies(baskets, "baskets")), []
+        while True:
+            growing = _with_longer_prefixes(stored)
+            frequent = materialize(_extensions(growing).where(F.col("count") >= min_count))
+            found.append(frequent.selectExpr("array_append(prefix, item) AS items", "count"))
+            # A set of n items can only be frequent if all its n subsets of n - 1 items are.
+            if frequent.count() < len(found) + 2:
+                return union_all(found)
+            stored = store(_pruned(growing, frequent))
 
 
-def _extended(sets: DataFrame) -> DataFrame:
-    """Each set with one more item from the ``rest`` of its basket, and that item's ``place``."""
-    return sets.select("*", F.posexplode("rest").alias("place", "item")).selectExpr(
-        "array_append(items, item) AS items", "rest", "place", "baskets"
+def _with_longer_prefixes(rows: DataFrame) -> DataFrame:
+    """Each item of the rest but the last joins the prefix, and those after it remain."""
+    return (
+        rows.select("*", F.posexplode("rest").alias("place", "item"))
+        .where("place + 1 < size(rest)")
+        .selectExpr(
+            "array_append(prefix, item) AS prefix",
+            "slice(rest, place + 2, size(rest)) AS rest",
+            "baskets",
+        )
     )
 
 
-def _moved_on(extended: DataFrame) -> DataFrame:
-    """The sets that can grow further, each with only what follows its last item as ``rest``."""
-    return extended.where("place + 1 < size(rest)").selectExpr(
-        "items", "slice(rest, place + 2, size(rest)) AS rest", "baskets"
-    )
+def _extensions(rows: DataFrame) -> DataFrame:
+    extended = rows.select("prefix", F.explode("rest").alias("item"), "baskets")
+    return extended.groupBy("prefix", "item").agg(F.sum("baskets").alias("count"))
 
 
-def _among(candidates: DataFrame, frequent: DataFrame) -> DataFrame:
-    """Sets are matched by hash. A collision only keeps a candidate that the next count drops."""
-    digest = F.xxhash64("items").alias("digest")
-    kept = balanced_join(
-        candidates.select("*", digest), frequent.select(digest), "digest", "left_semi"
+def _pruned(rows: DataFrame, frequent: DataFrame) -> DataFrame:
+    """Keep of each rest the prefix's frequent extensions, and fold the rows that are then equal."""
+    siblings = frequent.groupBy("prefix").agg(F.collect_list("item").alias("siblings"))
+    matched = balanced_join(
+        rows.selectExpr("xxhash64(prefix) AS digest", "*"),
+        siblings.selectExpr("xxhash64(prefix) AS digest", "prefix AS parent", "siblings"),
+        "digest",
+    )
+    return (
+        matched.where("prefix = parent")
+        .withColumn("rest", F.array_intersect("rest", "siblings"))
+        .where("size(rest) > 1")
+        .groupBy("prefix", "rest")
+        .agg(F.sum("baskets").alias("baskets"))
     )
-    return kept.drop("digest")
