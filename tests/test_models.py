@@ -7,10 +7,12 @@ from itertools import permutations
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from tests.helpers import assert_same_rows, query, rows_of
+from tests.shops import write_shop
 from tillworks.models import buying, clusters, forecast, jobs, recommendations, sentiment
 from tillworks.schema import REVIEWS
 from tillworks.session import small_frame
@@ -141,6 +143,40 @@ def test_expected_lines_carry_on_the_week_and_repeat_last_years_step():
     assert forecast.expected_lines(past, 7) == pytest.approx(1.5 * week, rel=1e-3)
 
 
+def test_a_closed_day_barely_moves_the_step_and_every_year_counts():
+    past = np.full(28 + 2 * 364, 1e6)
+    past[28:56] *= 2
+    assert forecast.expected_lines(past, 7) == pytest.approx([2**0.5 * 1e6] * 7, rel=1e-3)
+    past[364 + 3] = 0
+    assert forecast.expected_lines(past, 7) == pytest.approx([2**0.5 * 1e6] * 7, rel=0.02)
+
+
+def test_with_a_million_lines_the_forecast_errs_a_tenth_less_than_the_recent_mean(spark, samples):
+    """Five times as many orders are drawn from the sample's, each with the day of another one.
+
+    A day is also moved by whole weeks, which keeps the rhythm but not the sample's own noise.
+    """
+    shop, draw = DataFolder(spark, samples / "sf0.1"), np.random.default_rng(0)
+    known = shop.orders.select("order_id", "order_date").dropna().toPandas()
+    known = known.sort_values(["order_id", "order_date"]).drop_duplicates("order_id")
+    count = 5 * len(known)
+    days = draw.choice(known.order_date.to_numpy("datetime64[D]"), count)
+    dealt = {
+        "order_id": draw.choice(known.order_id, count),
+        "new_id": np.arange(count).astype(str),
+        "order_date": days + 7 * draw.integers(-1, 2, count),
+    }
+    orders = spark.createDataFrame(pa.table(dealt))
+    lines = shop.order_items.join(orders, "order_id").withColumn("order_id", F.col("new_id"))
+    assert lines.count() > 1_000_000
+    found = forecast.daily_revenue(
+        lines, orders.withColumn("order_id", F.col("new_id")), shop.products, SEPTEMBER
+    )
+    errors = (f"sum(abs({guess}_revenue - actual_revenue))" for guess in ("forecast", "baseline"))
+    error, baseline_error = found.selectExpr(*errors).first()
+    assert error <= 0.9 * baseline_error
+
+
 def bought_between(folder, start, end):
     sets = f"""SELECT customer_id, list(DISTINCT product_id)
                FROM shop_order_items JOIN shop_orders USING (order_id)
@@ -181,14 +217,15 @@ def test_offers_are_complete_in_an_awkward_shop(at_scale, awkward_shop):
     checked_offers(at_scale, awkward_shop)
 
 
-def best_offers_by_brute_force(histories):
-    """Scores every unbought product for every customer, from histories in order of purchase."""
+def best_offers_by_brute_force(baskets):
+    """Scores every unbought product for every customer, from ``(customer, products)`` orders."""
+    histories, near = defaultdict(set), defaultdict(Counter)
+    for customer, products in baskets:
+        histories[customer].update(products)
+        for a, b in permutations(set(products), 2):
+            near[a][b] += 1
     buyers = Counter(product for owned in histories.values() for product in owned)
     share = {product: count / buyers.total() for product, count in buyers.items()}
-    near = defaultdict(Counter)
-    for owned in histories.values():
-        for (at_a, a), (at_b, b) in permutations(enumerate(owned), 2):
-            near[a][b] += abs(at_a - at_b) <= 3
 
     def lift(a, b):
         beyond_popularity = (near[a][b] - near[a].total() * share[b]) / (near[a].total() + 50)
@@ -201,23 +238,33 @@ def best_offers_by_brute_force(histories):
         yield from ((customer, place, b) for place, (*_, b) in enumerate(best_first[:5], 1))
 
 
-def test_offers_are_the_best_of_all_products(spark):
-    draw, products = random.Random(0), [f"p{number}" for number in range(60)]
-    histories = {
-        str(customer): list(dict.fromkeys(draw.choices(products, range(1, 61), k=purchases)))
-        for customer, purchases in enumerate([1, 2, 5, 10] * 30 + [80, 300, 10_000])
-    }
-    lines, orders = [], []
-    for customer, owned in histories.items():
-        for day, product in enumerate(owned):
-            lines.append((f"{customer}-{day}", product))
-            orders.append((f"{customer}-{day}", customer, date(2024, 1, 1) + timedelta(day), 1))
-    offers = recommendations.offers(
+def offers_from(spark, baskets):
+    lines = [(str(at), product) for at, (_, products) in enumerate(baskets) for product in products]
+    orders = [(str(at), customer, JUNE, 1) for at, (customer, _) in enumerate(baskets)]
+    return recommendations.offers(
         small_frame(spark, lines, "order_id string, product_id string"),
         small_frame(spark, orders, ORDER_COLUMNS),
         JUNE,
     )
-    assert_same_rows(offers, best_offers_by_brute_force(histories))
+
+
+@pytest.mark.parametrize("piece", [3, 10_000])
+def test_offers_are_the_best_of_all_products(spark, monkeypatch, piece):
+    monkeypatch.setattr(recommendations, "_PIECE", piece)
+    draw, products = random.Random(0), [f"p{number}" for number in range(60)]
+    baskets = [
+        (str(draw.randrange(120)), draw.choices(products, range(1, 61), k=lines))
+        for lines in [1, 2, 5, 10] * 60 + [80, 300, 10_000]
+    ]
+    assert_same_rows(offers_from(spark, baskets), best_offers_by_brute_force(baskets))
+
+
+@pytest.mark.parametrize("products", [10_000, 10_001])
+def test_rules_do_not_depend_on_the_length_of_a_history(spark, products):
+    neighbours = [[f"p{number}", f"p{number + 1}"] for number in range(products - 1)]
+    baskets = [(customer, pair) for customer in "abc" for pair in neighbours] + [("d", ["p5000"])]
+    offers = offers_from(spark, baskets).where("customer_id = 'd'").select("place", "product_id")
+    assert_same_rows(offers, enumerate(["p4999", "p5001", "p0", "p1", "p10"], 1))
 
 
 def test_a_customer_who_bought_nearly_everything_is_offered_the_rest(spark):
@@ -256,11 +303,26 @@ def test_later_ratings_change_no_sentiment(spark, small_shop):
 
 def test_backtests_score_every_model(spark, sample):
     scores = {row[:2]: row.value for row in jobs.model_backtests(spark, sample).collect()}
-    assert len(scores) == 9
+    assert len(scores) == 12
     assert scores["churn_prediction", "brier_skill"] > 0.3
     assert scores["review_sentiment", "accuracy"] > 0.85
     assert scores["future_spend_prediction", "total_ratio"] == pytest.approx(1, abs=0.3)
     assert 0.1 < scores["product_recommendations", "hit_rate"] < 1
+    offers, revenue = "product_recommendations", "revenue_forecast"
+    assert scores[offers, "hit_rate"] > scores[offers, "baseline_hit_rate"]
+    assert scores[revenue, "relative_error"] < scores[revenue, "baseline_relative_error"]
+
+
+def test_backtests_use_no_review_from_after_their_day(spark, small_datasets, tmp_path):
+    as_of = date(2023, 12, 31)
+    known = [row for row in small_datasets["shop_reviews"] if row[-1] and row[-1] <= as_of]
+    shops = [
+        write_shop(tmp_path / str(len(rows)), {"shop_reviews": rows})
+        for rows in (known, small_datasets["shop_reviews"])
+    ]
+    then, now = (jobs.model_backtests(spark, shop, as_of=as_of).dropna() for shop in shops)
+    assert not then.isEmpty()
+    assert_same_rows(then, now)
 
 
 def test_an_empty_shop_has_no_predictions(spark, empty_shop):

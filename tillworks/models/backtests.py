@@ -40,6 +40,11 @@ def of_offers(
     return _metrics(lists.agg(F.expr("count(taken) > 0 AS hit")), hit_rate="avg(int(hit))")
 
 
+def baseline(metrics: DataFrame) -> DataFrame:
+    """The same metrics, named as those of a guess to compare a model with."""
+    return metrics.selectExpr("'baseline_' || metric AS metric", "value")
+
+
 def _metrics(rows: DataFrame, **aggregates: str) -> DataFrame:
     values = (f"round({value}, 6) AS {name}" for name, value in aggregates.items())
     return rows.selectExpr(*values).unpivot([], list(aggregates), "metric", "value")

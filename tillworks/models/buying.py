@@ -18,9 +18,6 @@ from tillworks.functions.money import total_or_zero
 from tillworks.session import cached
 from tillworks.sources.scratch import materialize
 
-# Longer ago than this says nothing more, and keeps placeholder dates from skewing the fit.
-_MEMORY_DAYS = 3 * 365
-
 _FEATURES = (
     "log1p(days_idle / 30)",
     "log1p(days_known / 30)",
@@ -44,16 +41,19 @@ def churn_probabilities(orders: DataFrame, cutoff: date, months: int = 3) -> Dat
     )
 
 
-def expected_spend(orders: DataFrame, cutoff: date, months: int = 6) -> DataFrame:
+def expected_spend(
+    orders: DataFrame, cutoff: date, months: int = 6, *, max_growth: float = 100.0
+) -> DataFrame:
     """Per customer known at the cutoff, the orders expected in ``months`` times their value.
 
-    Counting orders and not amounts keeps one mistyped amount from bending the model.
+    Counting orders and not amounts keeps one mistyped amount from bending the model. A log-linear
+    fit on a handful of customers can extrapolate without bound, so nobody is expected to place more
+    than ``max_growth`` times their past orders.
     """
     earlier, current = snapshots(orders, cutoff, months)
     shop_mean = current.selectExpr("double(sum(past_spend)) / sum(past_orders)").scalar()
     order_value = f"(past_spend + {_PRIOR_ORDERS} * shop_mean) / (past_orders + {_PRIOR_ORDERS})"
-    # A log-linear fit on a handful of customers can extrapolate without bound.
-    expected_orders = "least(prediction, 100 * past_orders)"
+    expected_orders = f"least(prediction, {max_growth} * past_orders)"
     return (
         _predicted(earlier, current, "future_orders", "poisson", _own_rate(months))
         .withColumn("shop_mean", shop_mean)
@@ -83,8 +83,8 @@ def snapshots(orders: DataFrame, cutoff: date, months: int) -> tuple[DataFrame,
             F.expr("count_if(age >= 0) AS past_orders"),
             F.expr("count_if(age >= 0 AND age < 90) AS orders_last_quarter"),
             F.expr("count_if(age >= 0 AND age < 365) AS orders_last_year"),
-            F.expr(f"least(min(if(age >= 0, age, NULL)), {_MEMORY_DAYS}) AS days_idle"),
-            F.expr(f"least(max(age), {_MEMORY_DAYS}) AS days_known"),
+            F.expr("min(if(age >= 0, age, NULL)) AS days_idle"),
+            F.expr("max(age) AS days_known"),
             total_or_zero(F.expr("if(age >= 0, order_amount, NULL)")).alias("past_spend"),
             F.expr("count_if(age < 0) AS future_orders"),
             total_or_zero(F.expr("if(age < 0, order_amount, NULL)")).alias("future_spend"),

@@ -17,11 +17,14 @@ from tillworks.sources.scratch import materialize
 _POINT = "array(log1p(recency), ln(frequency), log1p(greatest(monetary, 0)))"
 
 # With few distinct points, a quick start can leave a segment empty; more thorough ones follow.
-_START_STEPS = (2, 8, 16)
+_START_STEPS = (2, 8, 16, 32)
 
 
 def segments(orders: DataFrame, as_of: date, count: int = 5, seed: int = 0) -> DataFrame:
-    """Each customer's three measures and ``cluster``, numbered from 1 by rising mean spend."""
+    """Each customer's three measures and ``cluster``, numbered from 1 by rising mean spend.
+
+    There are fewer than ``count`` clusters only if the customers have fewer distinct points.
+    """
     known = orders.where(F.col("order_date") <= as_of).dropna(subset="customer_id")
     customers = materialize(
         rfm.measures(known, as_of).withColumn("monetary", F.zeroifnull("monetary"))
@@ -36,8 +39,11 @@ def segments(orders: DataFrame, as_of: date, count: int = 5, seed: int = 0) -> D
         k_means = KMeans(k=count, initSteps=steps, seed=seed + steps, tol=5e-3, maxIter=100)
         assigned = k_means.fit(standardised).transform(standardised)
         mean_spend = assigned.groupBy("prediction").agg(F.avg("monetary")).collect()
-        if len(mean_spend) == count:
+        found = len(mean_spend)
+        if found == count or found == points.select("point").distinct().count():
             break
+    else:
+        raise RuntimeError(f"k-means found only {found} of {count} segments; try another seed")
 
     poorest_first = [cluster for cluster, _ in sorted(mean_spend, key=lambda row: row[::-1])]
     cluster = F.array_position(F.lit(poorest_first), F.col("prediction"))

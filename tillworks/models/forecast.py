@@ -1,9 +1,10 @@
 """Forecast each category's daily revenue.
 
 One category's days are noisy, but all share the shop's rhythm. So the shop's order lines per day
-are forecast first: their recent level, the weekday pattern, and the step that the same weeks took a
-year ago. Each category then gets its median revenue per line of the shop. A median is used because
-it minimises the absolute error and ignores the odd bulk order; summed over days, it runs low.
+are forecast first: their recent level, the weekday pattern, and the step that the same weeks took
+in all earlier years. Each category then gets its median revenue per line of the shop, over all days
+and with recent ones weighing most. A median is used because it minimises the absolute error and
+ignores the odd bulk order; summed over days, it runs low.
 """
 
 from __future__ import annotations
@@ -11,25 +12,29 @@ from __future__ import annotations
 from datetime import date, timedelta
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillworks.functions.money import total_or_zero
 from tillworks.plans.sales import category_sales
+from tillworks.session import small_frame
 from tillworks.sources.scratch import materialize
 
 _LEVEL_DAYS = 4 * 7
-_YIELD_DAYS = 26 * 7
+_HALF_LIFE_DAYS = 13 * 7
 _YEAR_DAYS = 52 * 7
 
-# Last year's step is trusted by half once the weeks before it had this many lines.
+# The yearly step is trusted by half once the weeks before it have had this many lines.
 _PRIOR_LINES = 5000
 
 
 def daily_revenue(
     order_items: DataFrame, orders: DataFrame, products: DataFrame, cutoff: date, days: int = 28
 ) -> DataFrame:
-    """Forecast and actual revenue of the ``days`` after the cutoff, per category sold by then."""
+    """Forecast and actual revenue of the ``days`` after the cutoff, per category sold by then.
+
+    ``baseline_revenue``, the mean of the last four weeks, is the guess that a forecast has to beat.
+    """
     if not 0 < days <= _YEAR_DAYS:
         raise ValueError(f"can forecast 1 to {_YEAR_DAYS} days, not {days}")
     known = orders.where(F.col("order_date") <= cutoff + timedelta(days))
@@ -39,39 +44,71 @@ def daily_revenue(
         .agg(total_or_zero("revenue").alias("revenue"), F.expr("sum(line_count) AS lines"))
     )
 
-    past_days = range(1 - _YEAR_DAYS - _LEVEL_DAYS, 1)
-    per_day = daily.where(F.col("day").between(past_days[0], 0)).groupBy("day").sum("lines")
-    lines_on = dict(per_day.collect())
-    past = np.array([lines_on.get(day, 0) for day in past_days], dtype=float)
-    shop_lines = np.concatenate([past[-_YIELD_DAYS:], expected_lines(past, days)])
-
-    calendar = (
-        daily.where("day <= 0")
-        .select("category")
-        .distinct()
-        .select("category", F.posexplode(F.lit(shop_lines)).alias("place", "shop_lines"))
-        .selectExpr("category", f"place + 1 - {_YIELD_DAYS} AS day", "shop_lines")
-    )
-    revenue_per_line = "if(day <= 0, try_divide(zeroifnull(revenue), shop_lines), NULL)"
+    past = daily.where("day <= 0")
+    # One row per trading day, so the calendar bounds what is collected and broadcast.
+    lines_on = dict(past.groupBy("day").sum("lines").collect())
+    history = np.zeros(1 - min(lines_on, default=0))
+    history[[day - 1 for day in lines_on]] = list(lines_on.values())
+    ahead = F.posexplode(F.lit(expected_lines(history, days))).alias("place", "shop_lines")
     return (
-        calendar.join(daily, ["category", "day"], "left")
-        .selectExpr("*", f"median({revenue_per_line}) OVER (PARTITION BY category) AS per_line")
-        .where("day > 0")
+        _category_levels(past, lines_on)
+        .select("*", ahead)
+        .withColumn("day", F.col("place") + 1)
+        .join(daily, ["category", "day"], "left")
         .selectExpr(
             "category",
             f"DATE'{cutoff}' + day AS forecast_date",
             "zeroifnull(revenue) AS actual_revenue",
-            "zeroifnull(per_line) * shop_lines AS forecast_revenue",
+            "per_line * shop_lines AS forecast_revenue",
+            "baseline_revenue",
+        )
+    )
+
+
+def _category_levels(past: DataFrame, lines_on: dict[int, int]) -> DataFrame:
+    """Each category's weighted median revenue ``per_line`` of the shop, and its baseline.
+
+    A day on which the category sold nothing has no row. So the median is found as the value
+    farthest from 0 that has over half of all days' weight at or beyond it, or else is 0.
+    """
+    days = [(day, n, n * 2 ** (day / _HALF_LIFE_DAYS)) for day, n in sorted(lines_on.items())]
+    calendar = small_frame(past.sparkSession, days, "day int, shop_lines bigint, weight double")
+    all_weight = sum(weight for *_, weight in days)
+
+    category = Window.partitionBy("category")
+    up_to = F.sum("weight").over(category.orderBy("per_line"))
+    from_here = F.sum("weight").over(category.orderBy(F.desc("per_line")))
+    per_line = F.col("per_line")
+    is_beyond_half = F.when(per_line < 0, up_to).otherwise(from_here) > all_weight / 2
+    return (
+        past.join(F.broadcast(calendar), "day")
+        .withColumn("per_line", F.expr("double(revenue) / shop_lines"))
+        .withColumn("reached", F.when(is_beyond_half, per_line).otherwise(0.0))
+        .groupBy("category")
+        .agg(
+            F.expr("max_by(reached, abs(reached)) AS per_line"),
+            F.expr(
+                f"double(sum(if(day > -{_LEVEL_DAYS}, revenue, 0))) / {_LEVEL_DAYS}"
+                " AS baseline_revenue"
+            ),
         )
     )
 
 
 def expected_lines(past: np.ndarray, days: int) -> np.ndarray:
-    """The shop's lines on each of the next ``days``, from those of the last 56 weeks."""
-    before_last_year, last_year = past[:_LEVEL_DAYS], past[_LEVEL_DAYS:]
-    by_weekday = last_year.reshape(-1, 7).sum(axis=0) + 1
+    """The shop's lines on each of the next ``days``, from those of every day up to now.
+
+    The yearly step compares open days with open days, so a closed day doesn't pass for a season.
+    """
+    years = max(-((_LEVEL_DAYS - len(past)) // _YEAR_DAYS), 1)
+    past = np.pad(past, (years * _YEAR_DAYS + _LEVEL_DAYS - len(past), 0))
+    before = past[:-_LEVEL_DAYS].reshape(years, -1)[:, :_LEVEL_DAYS]
+    after = past[_LEVEL_DAYS:].reshape(years, -1)[:, : max(days, _LEVEL_DAYS)]
+    traded = before.any(axis=1) & after.any(axis=1)
     step = 1.0
-    if before_last_year.all():
-        trust = before_last_year.sum() / (before_last_year.sum() + _PRIOR_LINES)
-        step = (last_year[: max(days, _LEVEL_DAYS)].mean() / before_last_year.mean()) ** trust
+    if traded.any():
+        low, high = (part[traded].mean(axis=1, where=part[traded] > 0) for part in (before, after))
+        trust = before[traded].sum() / (before[traded].sum() + _PRIOR_LINES)
+        step = np.exp(trust * np.average(np.log(high / low), weights=before[traded].sum(axis=1)))
+    by_weekday = past.reshape(-1, 7).sum(axis=0) + 1
     return past[-_LEVEL_DAYS:].mean() * step * np.resize(by_weekday / by_weekday.mean(), days)

@@ -9,6 +9,7 @@ from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillworks.functions.dates import months_from
 from tillworks.models import backtests, buying, clusters, forecast, recommendations, sentiment
@@ -52,7 +53,8 @@ def revenue_forecast(
 ) -> DataFrame:
     """Each category's expected daily revenue for the next four weeks, beside the actual one."""
     shop = DataFolder(spark, folder)
-    return forecast.daily_revenue(shop.order_items, shop.orders, shop.products, cutoff, days)
+    ahead = forecast.daily_revenue(shop.order_items, shop.orders, shop.products, cutoff, days)
+    return ahead.drop("baseline_revenue")
 
 
 def product_recommendations(
@@ -64,26 +66,39 @@ def product_recommendations(
 
 
 def model_backtests(spark: SparkSession, folder: str, *, as_of: date = YEAR_END) -> DataFrame:
-    """How well each model would have predicted the last months, as a check before relying on it."""
+    """How well each model would have predicted the last months, as a check before relying on it.
+
+    Nothing dated after the as-of day is used. A metric named baseline is that of a plain guess:
+    each category's recent mean, or the most popular products.
+    """
     shop = DataFolder(spark, folder)
     quarter_ago, half_year_ago = months_from(as_of, -3), months_from(as_of, -6)
-    cutoffs = {
-        churn_prediction: quarter_ago,
-        future_spend_prediction: half_year_ago,
-        review_sentiment: half_year_ago,
-        revenue_forecast: quarter_ago,
-        product_recommendations: half_year_ago,
-    }
-    runs = (partial(job, spark, folder, cutoff=cutoff) for job, cutoff in cutoffs.items())
-    churn, spend, reviews, revenue, offers = side_by_side(spark, runs)
-    scores = (
-        backtests.of_probabilities(churn, "churn_probability", "churned"),
-        backtests.of_amounts(spend, "predicted_spend", "actual_spend"),
-        backtests.of_probabilities(reviews.where("held_out"), "sentiment", "label"),
-        backtests.of_amounts(revenue, "forecast_revenue", "actual_revenue"),
-        backtests.of_offers(offers, shop.order_items, shop.orders, half_year_ago, as_of),
+    sales = shop.order_items, shop.orders
+    runs = (
+        partial(buying.churn_probabilities, shop.orders, quarter_ago),
+        partial(buying.expected_spend, shop.orders, half_year_ago),
+        partial(sentiment.scores, shop.reviews.where(F.col("review_date") <= as_of), half_year_ago),
+        partial(forecast.daily_revenue, *sales, shop.products, quarter_ago),
+        partial(recommendations.offers, *sales, half_year_ago),
+        partial(recommendations.offers, *sales, half_year_ago, use_rules=False),
     )
+    churn, spend, reviews, revenue, offers, best_sellers = side_by_side(spark, runs)
+    scores = {
+        churn_prediction: [backtests.of_probabilities(churn, "churn_probability", "churned")],
+        future_spend_prediction: [backtests.of_amounts(spend, "predicted_spend", "actual_spend")],
+        review_sentiment: [
+            backtests.of_probabilities(reviews.where("held_out"), "sentiment", "label")
+        ],
+        revenue_forecast: [
+            backtests.of_amounts(revenue, "forecast_revenue", "actual_revenue"),
+            backtests.baseline(backtests.of_amounts(revenue, "baseline_revenue", "actual_revenue")),
+        ],
+        product_recommendations: [
+            backtests.of_offers(offers, *sales, half_year_ago, as_of),
+            backtests.baseline(backtests.of_offers(best_sellers, *sales, half_year_ago, as_of)),
+        ],
+    }
     return union_all(
-        metrics.selectExpr(f"'{job.__name__}' AS model", "*")
-        for job, metrics in zip(cutoffs, scores)
+        union_all(metrics).selectExpr(f"'{job.__name__}' AS model", "*")
+        for job, metrics in scores.items()
     )

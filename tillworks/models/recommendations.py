@@ -1,9 +1,8 @@
 """Recommend products that a customer hasn't bought yet.
 
 A product's score for a customer is its share of all purchases, plus what rules of the form "buyers
-of a also bought b" add for the customer's own products. Rules are learned from products that follow
-each other closely in someone's history. That takes work in proportion to the history, even for a
-guest account that has bought the whole catalogue.
+of a also bought b" add for the customer's own products. Rules are learned from exact counts of the
+orders that hold both products, however large those orders are.
 
 The lists are exact for this score. A product that no rule lifts can only make a list on popularity,
 so it is enough to go down the popularity ranks until they hold a full list of unbought products.
@@ -16,14 +15,12 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillworks.operators.grouping import union_all
+from tillworks.operators.cooccurrence import count_pairs
+from tillworks.operators.grouping import count_copies, union_all
 from tillworks.operators.ordering import rank_all
 from tillworks.operators.skew import balanced_join
 from tillworks.plans.sales import purchases
-from tillworks.sources.scratch import materialize
-
-# Two products are neighbours if a customer first bought them at most this many products apart.
-_REACH = 3
+from tillworks.sources.scratch import Store, materialize, temporary_steps
 
 # A rule needs this much support, and this much confidence beyond what popularity explains.
 _MIN_SUPPORT = 3
@@ -32,8 +29,8 @@ _MIN_LIFT = 0.005
 # Lifts are whole millionths, so that their sums don't depend on the order of rows.
 _LIFT_UNITS = 1_000_000
 
-# Confidences are shrunk as if each product had this many more neighbours, drawn by popularity.
-_PRIOR_NEIGHBOURS = 50
+# Confidences are shrunk as if each product had this many more companions, drawn by popularity.
+_PRIOR_COMPANIONS = 50
 
 # The lifts of a customer's n products are divided by n to this power, which is nearly a mean.
 _DAMPING = 0.75
@@ -41,34 +38,49 @@ _DAMPING = 0.75
 # Most customers have a full list of unbought products among this many popular ones.
 _SHORTLIST = 32
 
-# A long history is handled in pieces of about this many products.
+# A long run of popularity ranks is generated in pieces of this length. It affects no result.
 _PIECE = 10_000
 
 
-def offers(order_items: DataFrame, orders: DataFrame, cutoff: date, places: int = 5) -> DataFrame:
-    """For each customer who had bought by the cutoff, the best ``places`` products to offer."""
-    bought = materialize(
-        purchases(order_items, orders.where(F.col("order_date") <= cutoff))
-        .groupBy("customer_id", "product_id")
-        .agg(F.expr("min(order_date) AS first_bought"))
-    )
-    popularity = materialize(_popularity(bought))
+def offers(
+    order_items: DataFrame,
+    orders: DataFrame,
+    cutoff: date,
+    places: int = 5,
+    *,
+    use_rules: bool = True,
+) -> DataFrame:
+    """For each customer who had bought by the cutoff, the best ``places`` products to offer.
+
+    Without ``use_rules`` those are the most popular ones, which is the baseline to beat.
+    """
+    known = purchases(order_items, orders.where(F.col("order_date") <= cutoff))
+    with temporary_steps(orders.sparkSession) as store:
+        return materialize(_best(store(known.drop("order_date")), places, use_rules, store))
+
+
+def _best(sold: DataFrame, places: int, use_rules: bool, store: Store) -> DataFrame:
+    bought = store(sold.select("customer_id", "product_id").distinct())
+    popularity = store(_popularity(bought))
     numbered = balanced_join(bought, popularity, "product_id")
-    history = materialize(numbered.select("customer_id", "rank", "first_bought"))
-    customers = materialize(
+    history = store(numbered.select("customer_id", "rank"))
+    customers = store(
         history.groupBy("customer_id").agg(
             F.expr("count(*) AS owned"), F.expr(f"count_if(rank <= {_SHORTLIST}) AS owned_popular")
         )
     )
     sized = balanced_join(history, customers, "customer_id")
 
-    lifted = balanced_join(sized, _rules(sized, popularity), "rank", left_keys=history)
     popular = _popular_ranks(customers, places)
     evidence = [
-        lifted.selectExpr("customer_id", "owned", "partner AS rank", "lift", "false AS bought"),
         popular.selectExpr("*", "0 AS lift", "false AS bought"),
         sized.selectExpr("customer_id", "owned", "rank", "0 AS lift", "true AS bought"),
     ]
+    if use_rules:
+        lifted = balanced_join(sized, _rules(sold, popularity, store), "rank", left_keys=history)
+        evidence.append(
+            lifted.selectExpr("customer_id", "owned", "partner AS rank", "lift", "false AS bought")
+        )
     candidates = (
         union_all(evidence)
         .groupBy("customer_id", "owned", "rank")
@@ -93,30 +105,25 @@ def _popularity(bought: DataFrame) -> DataFrame:
     return ranking.rows.selectExpr("product_id", "rank", f"count / {ranking.grand_total} AS share")
 
 
-def _rules(history: DataFrame, popularity: DataFrame) -> DataFrame:
+def _rules(sold: DataFrame, popularity: DataFrame, store: Store) -> DataFrame:
     """``rank``, ``partner``, and the ``lift``: how much likelier the one makes the other.
 
     A product's lifts add up to less than 1, so it has fewer than ``1 / _MIN_LIFT`` rules.
     """
-    piece = F.expr(f"rank % ceil(owned / {_PIECE})")
-    in_sequence = Window.partitionBy("customer_id", piece).orderBy(
-        "first_bought", F.xxhash64("customer_id", "rank")
+    numbered = balanced_join(sold.select("order_id", "product_id"), popularity, "product_id")
+    baskets = store(numbered.selectExpr("order_id AS basket", "rank AS item").distinct())
+    supported = count_pairs(baskets, _MIN_SUPPORT).pairs.selectExpr(
+        "stack(2, item_a, item_b, item_b, item_a) AS (rank, partner)", "count AS together"
+    )
+    totals = (
+        balanced_join(baskets, count_copies(baskets.select("basket"), "size"), "basket")
+        .groupBy(F.col("item").alias("rank"))
+        .agg(F.expr("sum(size - 1) AS companions"))
     )
-    following = F.array(*(F.lead("rank", step).over(in_sequence) for step in range(1, _REACH + 1)))
-    neighbours = materialize(
-        history.withColumn("following", following)
-        .selectExpr("rank", "explode(following) AS next")
-        .where("next IS NOT NULL")
-        .groupBy(F.expr("least(rank, next) AS a"), F.expr("greatest(rank, next) AS b"))
-        .agg(F.expr("count(*) AS together"))
-    ).selectExpr("stack(2, a, b, b, a) AS (rank, partner)", "together")
-
-    totals = neighbours.groupBy("rank").agg(F.expr("sum(together) AS neighbours"))
-    supported = neighbours.where(f"together >= {_MIN_SUPPORT}")
     with_totals = balanced_join(supported, totals, "rank")
     shares = popularity.selectExpr("rank AS partner", "share")
-    lift = f"(together - neighbours * share) / (neighbours + {_PRIOR_NEIGHBOURS})"
-    return materialize(
+    lift = f"(together - companions * share) / (companions + {_PRIOR_COMPANIONS})"
+    return store(
         balanced_join(with_totals, shares, "partner", left_keys=supported)
         .where(f"{lift} >= {_MIN_LIFT}")
         .selectExpr("rank", "partner", f"int({lift} * {_LIFT_UNITS}) AS lift")

@@ -68,8 +68,8 @@ def category_sales(
 
 
 def purchases(order_items: DataFrame, orders: DataFrame) -> DataFrame:
-    """Who bought which product on which day. Rows may repeat, but none holds a null."""
+    """Who bought which product in which order and when. Rows may repeat, but none holds a null."""
     lines = order_items.select("order_id", "product_id").dropna()
     buyers = orders.select("order_id", "customer_id", "order_date").dropna()
     matched = counted_join(lines, buyers, "order_id", condense=lambda lines: lines.distinct())
-    return matched.select("customer_id", "product_id", "order_date")
+    return matched.select("order_id", "customer_id", "product_id", "order_date")
