@@ -1,6 +1,7 @@
 """Loading extracts. The people and the corrupted cells are made up for these tests."""
 
 import random
+from functools import partial
 from unittest import mock
 
 import pytest
@@ -11,6 +12,7 @@ from tillworks.loading.extracts import LoadFailed, append_extract, load_extract,
 from tillworks.quality import keys
 from tillworks.schema import ORDERS, PRODUCTS, REVIEWS, TABLES
 from tillworks.session import small_frame
+from tillworks.sources import catalog
 from tillworks.sources.csv_extracts import export_extract
 from tillworks.sources.data_folder import DataFolder
 from tillworks.sources.database import Derby, IncompleteLoad, connect
@@ -62,6 +64,50 @@ def test_a_failing_table_keeps_its_rows_and_stops_no_other(warehouse, tmp_path):
     assert rows_of(warehouse.read("orders").select("order_id")) == [("1",)]
 
 
+ORDER_HEADER = ",".join(ORDERS.columns)
+SOUND_ORDER = "2,5/3/2025,7,10.00,UPI,Delivered"
+
+
+@pytest.mark.parametrize(
+    "broken, following",
+    [
+        ('1,5/3/2025,"7,10.00,UPI,Delivered', SOUND_ORDER),
+        ('1,5/3/2025,7,10.00,UPI,"Delivered', SOUND_ORDER),
+        ('1,5/3/2025,7,10.00,UPI,"', SOUND_ORDER),
+        ('1,5/3/2025,7,10.00,12" card,"Delivered', '2,5/3/2025,7,10.00,"",Delivered'),
+        ('1,5/3/2025,7,10.00,UPI,"Delivered', '2,5/3/2025,7,10.00,"UPI",Delivered'),
+        ("1,5/3/2025,7,1,250.00,UPI,Delivered", SOUND_ORDER),
+        ("1,5/3/2025,7,1,250.00,UPI,", SOUND_ORDER),
+    ],
+)
+def test_a_record_that_would_lose_data_fails_its_table(warehouse, tmp_path, broken, following):
+    load_extract(csv_file(tmp_path / "old.csv", "order_id\n0\n"), warehouse, ORDERS)
+    text = "\n".join([ORDER_HEADER, SOUND_ORDER, broken, *[following] * 98])
+    (report,) = load_extracts({"orders": csv_file(tmp_path / "new.csv", text)}, warehouse)
+    assert report.status == "failed" and "new.csv" in report.error
+    assert rows_of(warehouse.read("orders").select("order_id")) == [("0",)]
+
+
+@pytest.mark.parametrize("splittable", [(), ["orders"]])
+def test_short_records_and_bad_cells_load_but_extra_fields_never_do(spark, tmp_path, splittable):
+    lines = [ORDER_HEADER, "1,5/3/2025", '2,soon,7,"1,250.00",12" card,', '3,,,,"a,",24"']
+    csv_file(tmp_path / "raw_orders.csv", "\n".join(lines))
+    orders = jobs.load_orders(spark, str(tmp_path), splittable=splittable)
+    assert_same_rows(orders.select("payment_method"), [("Unknown",), ('12" card',), ("a,",)])
+
+    csv_file(tmp_path / "raw_orders.csv", "\n".join([*lines, f"{SOUND_ORDER},more"]))
+    with pytest.raises(Exception, match="extra fields"):
+        DataFolder(spark, tmp_path, splittable).extract("orders").count()
+
+
+def test_another_session_reads_each_load_by_name(spark, small_shop, empty_shop, warehouse):
+    for folder in (small_shop, empty_shop, small_shop):
+        jobs.load_orders(spark, folder, target=warehouse.root, database="by_name")
+        reader, expected = spark.newSession(), by_sql(folder, "load_orders")
+        assert_same_rows(reader.sql("SELECT * FROM by_name.orders"), expected)
+        assert_same_rows(catalog.rows_at_location(reader, "by_name", "orders"), expected)
+
+
 def test_loading_again_gives_the_same_tables_and_report(spark, small_shop, warehouse):
     for _ in range(2):
         report = jobs.load_all_extracts(spark, small_shop, target=warehouse.root)
@@ -97,6 +143,15 @@ def test_a_delivery_is_appended_once_and_rewrites_nothing(spark, small_shop, war
         append_extract(noted, warehouse, ORDERS)
 
 
+def test_a_delivery_is_appended_again_after_a_drop_or_a_replace(spark, small_shop, warehouse):
+    append = partial(jobs.append_orders, spark, small_shop, target=warehouse.root)
+    append()
+    warehouse.drop("orders")
+    assert_same_rows(append(), by_sql(small_shop, "append_orders"))
+    warehouse.replace("orders", DataFolder(spark, small_shop).orders.limit(0))
+    assert_same_rows(append(), by_sql(small_shop, "load_orders"))
+
+
 def test_tables_loaded_under_constraints_keep_all_keys(spark, small_shop, warehouse):
     jobs.load_with_constraints(spark, small_shop, target=warehouse.root)
     assert not any(warehouse.read(name).isEmpty() for name in TABLES)
@@ -124,6 +179,26 @@ def test_good_lines_become_orders_and_broken_ones_are_kept_with_their_text(spark
     )
 
 
+def test_a_broken_order_file_fails_whole_and_is_kept_for_mending(spark, warehouse, caplog):
+    sound = [("a", 1, "order_amount,order_id"), ("a", 2, "1.5,7"), ("a", 3, "free"), ("a", 4, "")]
+    broken = [("b", 1, "order_id"), ("b", 2, "8"), ("b", 3, "9,10\r"), ("c", 1, '"order_id')]
+    lines = small_frame(spark, sound + broken, "file_name string, line_no bigint, line string")
+    load = partial(order_files.load_sound_files, lines, warehouse)
+    run_with_stops(load)
+    assert_same_rows(
+        load(),
+        [
+            ("a", "loaded", 2, 0, 2, None, 1.5, None),
+            ("b", "failed", 2, 1, 0, 3, 0, "extra fields in line 3"),
+            ("c", "failed", 0, 0, 0, 1, 0, "bad header in line 1"),
+        ],
+    )
+    assert "loading b failed" in caplog.text
+    assert_same_rows(warehouse.read(order_files.FAILED_FILE_LINES), broken)
+    orders = warehouse.read(order_files.PARSED_ORDERS)
+    assert_same_rows(orders.select("order_id", "order_amount"), [("7", 1.5), (None, None)])
+
+
 def test_the_database_gets_whole_rows_and_a_failing_table_stops_no_other(
     spark, small_shop, warehouse
 ):

@@ -3,14 +3,15 @@
 import random
 from datetime import UTC, date, datetime
 from functools import partial
+from unittest import mock
 
 import pytest
 
 from tests.helpers import assert_same_rows, by_sql, query, rows_of, run_with_stops
 from tests.shops import write_shop
-from tillworks.maintenance import jobs, merges, monthly_totals, purge, repairs
+from tillworks.maintenance import history, jobs, merges, monthly_totals, purge, repairs
 from tillworks.quality import keys
-from tillworks.schema import DATE, MONEY, ORDER_CHANGES, TABLES
+from tillworks.schema import DATE, MONEY, ORDER_CHANGES, ORDERS, TABLES
 from tillworks.session import small_frame
 from tillworks.sources.data_folder import DataFolder
 from tillworks.sources.warehouse import SchemaMismatch
@@ -101,6 +102,44 @@ def test_a_refresh_writes_only_the_months_that_differ(spark, tmp_path, warehouse
     assert warehouse.folders(summary.name)[-1] == revision
 
 
+def test_a_change_rewrites_and_recounts_only_its_own_months(spark, warehouse):
+    days, details = [date(2024, month, 1) for month in (1, 2, 3, 4)], ("c", 5, "COD", "Shipped")
+    orders = [(str(number), day, *details) for number, day in enumerate([None, *days])]
+    warehouse.replace("orders", small_frame(spark, orders, ORDERS.schema.toDDL()))
+    summary = monthly_totals.summary(warehouse)
+    before = set(warehouse.read("orders").inputFiles())
+
+    def months_of(files):
+        return {file.split("order_month=")[1].split("/")[0] for file in files}
+
+    moment = datetime(2025, 1, 1, tzinfo=UTC)
+    move = [(1, "2", "update", moment, moment, days[2], *details)]
+    merged = merges.apply_changes(warehouse, small_frame(spark, move, ORDER_CHANGES.toDDL()))
+    assert months_of(before & set(merged.inputFiles())) == {"undated", "2024-01-01", "2024-04-01"}
+    assert len(warehouse.superseded("orders")) == 1
+
+    with mock.patch.object(monthly_totals, "totals", wraps=monthly_totals.totals) as counting:
+        monthly_totals.refresh(warehouse)
+    assert months_of(counting.call_args.args[0].inputFiles()) == {"2024-03-01"}
+    assert_same_rows(summary.read(), monthly_totals.totals(merged))
+
+    warehouse.append("orders", small_frame(spark, orders[:2], ORDERS.schema.toDDL()))
+    monthly_totals.refresh(warehouse)
+    assert_same_rows(summary.read(), monthly_totals.totals(warehouse.read("orders")))
+
+
+def test_the_history_is_the_same_for_any_batches(spark, small_shop, small_datasets, warehouse):
+    changes = sorted(small_datasets["order_changes"], key=lambda change: change[3], reverse=True)
+    history.start(warehouse, DataFolder(spark, small_shop).orders)
+    for batch in changes[:70], random.Random(0).sample(changes, 50), changes[70:]:
+        frame = small_frame(spark, batch, ORDER_CHANGES.toDDL())
+        versions = run_with_stops(partial(history.record, warehouse, frame))
+    assert_same_rows(versions, by_sql(small_shop, "order_version_history"))
+    first, last = (history.as_of(versions, datetime(y, 1, 1, tzinfo=UTC)) for y in (2024, 2026))
+    assert_same_rows(first, small_datasets["shop_orders"])
+    assert_same_rows(last, by_sql(small_shop, "merge_order_changes"))
+
+
 def test_a_purge_makes_no_orphans_wherever_it_stops(spark, small_shop, warehouse):
     DataFolder(spark, small_shop).working_copy(warehouse.root, *TABLES)
 
@@ -113,9 +152,10 @@ def test_a_purge_makes_no_orphans_wherever_it_stops(spark, small_shop, warehouse
         assert orphans() <= from_the_start
         return jobs.cascade_delete_customers(spark, small_shop, target=warehouse.root)
 
-    run_with_stops(check_and_run)
+    report = run_with_stops(check_and_run)
     assert orphans() <= from_the_start
     expected = by_sql(small_shop, "cascade_delete_customers")
     assert all(expected.rows_deleted)
+    assert_same_rows(report, expected)
     remaining = [(f"shop_{name}", warehouse.read(name).count()) for name in purge.AFFECTED_TABLES]
     assert_same_rows(remaining, expected[["table_name", "rows_after"]])

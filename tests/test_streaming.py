@@ -2,14 +2,16 @@
 
 from datetime import date, timedelta
 from functools import partial
+from unittest import mock
 
 import pytest
 
-from tests.helpers import assert_same_rows, by_sql, query, rows_of, run_with_stops
+from tests.helpers import assert_same_rows, by_sql, physical_plan, query, rows_of, run_with_stops
 from tests.shops import deliver
-from tillworks.schema import ORDERS, text_schema
-from tillworks.sources.arrivals import read_arrivals
-from tillworks.streaming import jobs, orders
+from tillworks.schema import ORDERS
+from tillworks.sources.arrivals import arriving_paths
+from tillworks.sources.data_folder import DataFolder
+from tillworks.streaming import jobs, orders, revenue, reviews
 
 STREAMED = {
     jobs.stream_load_orders: ["raw_orders"],
@@ -51,11 +53,9 @@ def test_a_running_stream_reports_each_batch_of_csv_extracts(spark, tmp_path, wa
     for rows in (1, 2):
         lines = [",".join(ORDERS.columns), *["7.0,5/3/2025,1,,COD,"] * rows]
         (folder / f"{rows}.csv").write_text("\n".join(lines))
-    arriving = read_arrivals(
-        spark, str(folder), text_schema(ORDERS.columns), file_format="csv", files_per_batch=1
-    )
+    arriving = arriving_paths(spark, str(folder), files_per_batch=1)
     reports = []
-    running = orders.load_feed(arriving, warehouse, on_batch=reports.append).writer().start()
+    running = orders.csv_load_feed(arriving, warehouse, on_batch=reports.append).writer().start()
     running.processAllAvailable()
     running.stop()
     assert sorted((report.rows_read, report.rows_written) for report in reports) == [(1, 1), (2, 2)]
@@ -64,6 +64,48 @@ def test_a_running_stream_reports_each_batch_of_csv_extracts(spark, tmp_path, wa
     assert rows_of(warehouse.read("orders")) == [cleaned] * 3
 
 
+def test_each_arriving_file_is_read_by_its_own_header(spark, tmp_path, warehouse):
+    folder = tmp_path / "raw_orders.csv"
+    folder.mkdir()
+    run = partial(jobs.stream_load_orders, spark, str(tmp_path), target=warehouse.root)
+    assert run().isEmpty()
+    (folder / "a.csv").write_text("order_id,customer_id\n1,10\n")
+    (folder / "b c.csv").write_text("note,customer_id,order_id\nhello,20,2\n")
+    (folder / "empty.csv").touch()
+    loaded = run_with_stops(run).select("order_id", "customer_id")
+    assert_same_rows(loaded, [("1", "10"), ("2", "20")])
+
+
+def test_a_batch_of_lines_does_not_shuffle_the_orders(at_scale, small_shop):
+    shop = DataFolder(at_scale, small_shop)
+    plan = physical_plan(revenue.batch_revenue(shop.order_items, revenue.order_months(shop.orders)))
+    assert "Bucketed: true" in plan and plan.count("Exchange hashpartitioning(order_id") == 1
+
+
+def test_a_hot_id_is_not_compared_across_distant_dates(at_scale):
+    """Comparing every order with every review would take forty billion steps."""
+    arrivals = at_scale.range(400_000).selectExpr(
+        "'1' AS order_id",
+        *(f"string(id) AS {name}" for name in ("customer_id", "order_status", "review_id")),
+        "5d AS rating",
+        "if(id % 2 = 0, DATE'2024-01-01', NULL) AS order_date",
+        "if(id % 2 = 1, DATE'2024-06-01', NULL) AS review_date",
+    )
+    assert reviews.pairs_among(arrivals, arrivals, 30).count() == 0
+
+
+def test_a_batch_opens_only_the_arrivals_near_its_dates(spark, tmp_path, warehouse):
+    days = [date(year, 1, 1) for year in range(2020, 2025)]
+    deliver(tmp_path, "shop_orders", [("1", day, "c", 1, "COD", "Shipped") for day in days])
+    deliver(tmp_path, "shop_reviews", [])
+    run = partial(jobs.stream_order_reviews, spark, str(tmp_path), target=warehouse.root)
+    run()
+    deliver(tmp_path, "shop_reviews", [("r", "1", "c", 5.0, "", days[2])])
+    with mock.patch.object(reviews, "pairs_among", wraps=reviews.pairs_among) as pairing:
+        assert run().count() == 1
+    assert len(pairing.call_args.args[0].inputFiles()) == 1
+
+
 def test_late_inserts_are_kept_aside_once(spark, small_shop, warehouse):
     jobs.stream_hourly_order_intake(spark, small_shop, target=warehouse.root)
     late = """SELECT DISTINCT change_id FROM order_changes

@@ -90,6 +90,14 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
         assert Path(urlsplit(file).path).is_relative_to(shared)
 
 
+def test_temporary_steps_are_freed_and_nothing_else(spark):
+    with scratch.temporary_steps(spark) as store:
+        step = store(spark.range(3))
+        result, files = scratch.materialize(step), step.inputFiles()
+    assert files and not any(Path(urlsplit(file).path).exists() for file in files)
+    assert result.count() == 3
+
+
 def test_a_cluster_must_name_its_shared_folder():
     cluster = mock.Mock()
     cluster.conf.get.return_value = cluster.sparkContext.getCheckpointDir.return_value = None

@@ -2,22 +2,29 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.functions.csv_fields import BYTE_ORDER_MARK, split_fields, unquote
-from tillworks.operators.cleaning import clean
+from tillworks.functions.money import total_or_zero
+from tillworks.operators.cleaning import DEFAULT_RULES, CleaningRules, clean
 from tillworks.operators.sizing import spread
-from tillworks.operators.skew import balanced_join
+from tillworks.operators.skew import balanced_join, without_keys
 from tillworks.schema import ORDERS
 from tillworks.session import cached
-from tillworks.sources.scratch import materialize
+from tillworks.sources.scratch import materialize, temporary_steps
 from tillworks.sources.warehouse import Warehouse
 
+log = logging.getLogger(__name__)
+
 PARSED_ORDERS = "delivered_orders"
 BROKEN_LINES = "broken_order_lines"
+FAILED_FILE_LINES = "failed_order_file_lines"
 
 _ORIGIN = ("file_name", "line_no")
+_LOGGED_FAILURES = 1000
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
@@ -26,7 +33,15 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     The problem is ``bad_header`` if the file has no usable header, else ``bad_quotes`` or
     ``extra_fields``. A cell is null if it is empty, or if the line or the header lacks it.
     """
-    lines = lines.withColumn("line", F.regexp_replace("line", r"\r\z", ""))
+    lines = _without_returns(lines)
+    return _parse(lines, _headers(lines))
+
+
+def _without_returns(lines: DataFrame) -> DataFrame:
+    return lines.withColumn("line", F.regexp_replace("line", r"\r\z", ""))
+
+
+def _parse(lines: DataFrame, headers: DataFrame) -> DataFrame:
     records = spread(lines.where("line_no <> 1 AND line <> ''"))
     problem = """CASE WHEN width IS NULL THEN 'bad_header'
                       WHEN fields IS NULL THEN 'bad_quotes'
@@ -34,7 +49,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     fields = (f"if(isnull(problem), get(fields, {c}_at - 1), NULL) AS {c}" for c in ORDERS.columns)
     cells = (f"nullif({unquote(column)}, '') AS {column}" for column in ORDERS.columns)
     return (
-        balanced_join(records, _headers(lines), "file_name", "left", left_keys=lines)
+        balanced_join(records, headers, "file_name", "left", left_keys=lines)
         .selectExpr("*", f"{split_fields('line')} AS fields")
         .selectExpr("*", problem)
         .selectExpr("*", *fields)
@@ -42,7 +57,9 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def store_parsed(lines: DataFrame, warehouse: Warehouse) -> DataFrame:
+def store_parsed(
+    lines: DataFrame, warehouse: Warehouse, rules: CleaningRules = DEFAULT_RULES
+) -> DataFrame:
     """Store the good rows as cleaned orders and, apart from them, the broken lines.
 
     Returns both as stored, with their file and line and with the cells as they were delivered.
@@ -53,11 +70,69 @@ def store_parsed(lines: DataFrame, warehouse: Warehouse) -> DataFrame:
         good = parsed.where("problem IS NULL").select(*ORDERS.columns, *_ORIGIN, as_delivered)
         broken = parsed.where("problem IS NOT NULL").select(*_ORIGIN, "problem", "line")
         set_aside = warehouse.replace(BROKEN_LINES, broken)
-        orders = warehouse.replace(PARSED_ORDERS, clean(good, ORDERS), notes=notes)
+        orders = warehouse.replace(PARSED_ORDERS, clean(good, ORDERS, rules), notes=notes)
     delivered = orders.select(*_ORIGIN, "as_delivered.*")
     return delivered.unionByName(set_aside.drop("line"), allowMissingColumns=True)
 
 
+def load_sound_files(
+    lines: DataFrame, warehouse: Warehouse, rules: CleaningRules = DEFAULT_RULES
+) -> DataFrame:
+    """Replace the delivered orders with those of the sound files, and report on every file.
+
+    A file fails whole if its header or any record has a problem. All of its lines are then kept
+    aside, so that it can be mended and sent again. Short records and bad cells never fail a file.
+    """
+    bare = _without_returns(lines)
+    headers = _headers(bare)
+    with temporary_steps(warehouse.spark) as store:
+        records = store(_parse(bare, headers).drop("line"))
+        verdicts = materialize(_verdicts(lines, headers, records))
+        failed = store(verdicts.where("error IS NOT NULL").select("file_name", "error"))
+        warehouse.replace(FAILED_FILE_LINES, balanced_join(lines, failed, "file_name", "left_semi"))
+        sound = without_keys(records.select(*ORDERS.columns, "file_name"), failed, "file_name")
+        stored = warehouse.replace(PARSED_ORDERS, clean(sound, ORDERS, rules), notes=["file_name"])
+        for name, error in failed.take(_LOGGED_FAILURES):
+            log.error("loading %s failed: %s", name, error)
+
+    written = stored.groupBy("file_name").agg(
+        F.expr("count(*) AS rows_written"), total_or_zero("order_amount").alias("total_amount")
+    )
+    return verdicts.join(written, "file_name", "left").selectExpr(
+        "file_name",
+        "if(error IS NULL, 'loaded', 'failed') AS status",
+        "rows_read",
+        "broken_rows",
+        "zeroifnull(rows_written) AS rows_written",
+        "first_broken_line",
+        "zeroifnull(total_amount) AS total_amount",
+        "error",
+    )
+
+
+def _verdicts(lines: DataFrame, headers: DataFrame, records: DataFrame) -> DataFrame:
+    counts = records.groupBy("file_name").agg(
+        F.expr("count(*) AS rows_read"),
+        F.expr("count(problem) AS broken_rows"),
+        F.expr("min(struct(line_no, problem)) FILTER (WHERE problem IS NOT NULL) AS fault"),
+    )
+    no_header = "named_struct('line_no', 1L, 'problem', 'bad_header')"
+    return (
+        lines.select("file_name")
+        .distinct()
+        .join(counts, "file_name", "left")
+        .join(headers, "file_name", "left")
+        .withColumn("fault", F.expr(f"if(width IS NULL, {no_header}, fault)"))
+        .selectExpr(
+            "file_name",
+            "zeroifnull(rows_read) AS rows_read",
+            "zeroifnull(broken_rows) AS broken_rows",
+            "fault.line_no AS first_broken_line",
+            "replace(fault.problem, '_', ' ') || ' in line ' || fault.line_no AS error",
+        )
+    )
+
+
 def _headers(lines: DataFrame) -> DataFrame:
     """Per file: its number of fields and the position of each order column, 0 if it has none.
 

@@ -6,13 +6,14 @@ warehouse in the cluster's shared folder, as a trial run.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillworks.maintenance import merges, monthly_totals, purge, repairs
-from tillworks.operators.cleaning import clean
+from tillworks.maintenance import history, merges, monthly_totals, purge, repairs
+from tillworks.operators.cleaning import DEFAULT_RULES, CleaningRules, clean
 from tillworks.periods import RETENTION_START
 from tillworks.schema import CUSTOMERS, DATE, ORDER_ITEMS, ORDERS
 from tillworks.sources.data_folder import LOADED_PREFIX, DataFolder
@@ -26,11 +27,13 @@ def repair_customer_names(
     return repairs.fill_names(DataFolder(spark, folder).working_copy(target, CUSTOMERS.name))
 
 
-def retype_order_date(spark: SparkSession, folder: str, *, target: str | None = None) -> DataFrame:
+def retype_order_date(
+    spark: SparkSession, folder: str, *, target: str | None = None, splittable: Sequence[str] = ()
+) -> DataFrame:
     """Turn the date column of an orders table that was stored as text into real dates."""
     warehouse = Warehouse(spark, target)
     if not warehouse.exists(ORDERS.name):
-        warehouse.replace(ORDERS.name, DataFolder(spark, folder).extract(ORDERS.name))
+        warehouse.replace(ORDERS.name, DataFolder(spark, folder, splittable).extract(ORDERS.name))
     repairs.retype(warehouse, ORDERS.name, "order_date", DATE)
     return warehouse.read(ORDERS.name)
 
@@ -43,10 +46,17 @@ def deduplicate_order_items(
     return repairs.deduplicate(warehouse, ORDER_ITEMS)
 
 
-def upsert_customers(spark: SparkSession, folder: str, *, target: str | None = None) -> DataFrame:
+def upsert_customers(
+    spark: SparkSession,
+    folder: str,
+    *,
+    target: str | None = None,
+    rules: CleaningRules = DEFAULT_RULES,
+    splittable: Sequence[str] = (),
+) -> DataFrame:
     """Update and add customers from the cleaned extract, keeping those it doesn't mention."""
-    data = DataFolder(spark, folder)
-    delivered = clean(data.extract(CUSTOMERS.name), CUSTOMERS)
+    data = DataFolder(spark, folder, splittable)
+    delivered = clean(data.extract(CUSTOMERS.name), CUSTOMERS, rules)
     return merges.upsert(data.working_copy(target, CUSTOMERS.name), CUSTOMERS, delivered)
 
 
@@ -58,6 +68,15 @@ def merge_order_changes(
     return merges.apply_changes(data.working_copy(target, ORDERS.name), data.order_changes())
 
 
+def order_version_history(
+    spark: SparkSession, folder: str, *, target: str | None = None
+) -> DataFrame:
+    """Add the change log to a table of all versions of each order, with when each was valid."""
+    data, warehouse = DataFolder(spark, folder), Warehouse(spark, target)
+    history.start(warehouse, data.orders)
+    return history.record(warehouse, data.order_changes())
+
+
 def refresh_monthly_totals(
     spark: SparkSession, folder: str, *, target: str | None = None
 ) -> DataFrame:

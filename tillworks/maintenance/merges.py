@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from tillworks.loading.extracts import content_label
+from tillworks.maintenance import months
 from tillworks.operators.grouping import greatest_row_per_key
 from tillworks.operators.skew import without_keys
 from tillworks.schema import ORDERS, Table
 from tillworks.session import cached
-from tillworks.sources.scratch import materialize
+from tillworks.sources.scratch import materialize, temporary_steps
 from tillworks.sources.warehouse import Warehouse
 
 APPLIED_CHANGES = "applied_order_changes"
@@ -16,7 +19,7 @@ IS_DELETE = "change_type = 'delete'"
 
 
 def keyless_table(name: str) -> str:
-    """Holds the rows of the last ``upsert`` that had no key."""
+    """Holds the rows of the last merge that had no key."""
     return f"{name}_without_id"
 
 
@@ -39,6 +42,32 @@ def upsert(warehouse: Warehouse, table: Table, rows: DataFrame) -> DataFrame:
     return warehouse.replace(table.name, kept.unionByName(delivered), notes=["action"])
 
 
+def merge_delivery(warehouse: Warehouse, table: Table, rows: DataFrame) -> DataFrame:
+    """Let each key's distinct delivered rows replace all stored rows with that key, or add them.
+
+    Returns one row: ``row_count``, ``rows_removed``, ``rows_added`` and ``rows_set_aside``. What
+    these are counted from is stored in the same write as the table, under a label of the delivery's
+    content. So a stopped or repeated run reports what an unbroken first one would.
+    """
+    stored, key = warehouse.read(table.name), table.key
+    with temporary_steps(warehouse.spark) as store:
+        rows = store(rows.select(*table.columns))
+        keyless = warehouse.replace(keyless_table(table.name), rows.where(f"{key} IS NULL"))
+        added = rows.dropna(subset=key).distinct().selectExpr("*", "true AS added")
+        kept = without_keys(stored, rows.select(key).distinct(), key).selectExpr("*", "false")
+        merged = warehouse.replace(
+            table.name,
+            added.union(kept).withColumn("rows_before", F.lit(stored.count()).cast("bigint")),
+            label=f"merged-{content_label(rows)[0]}",
+            notes=["added", "rows_before"],
+        )
+    return merged.selectExpr(
+        "count(*) AS row_count",
+        "zeroifnull(max(rows_before)) - count_if(NOT added) AS rows_removed",
+        "count_if(added) AS rows_added",
+    ).withColumn("rows_set_aside", keyless.selectExpr("count(*)").scalar())
+
+
 def newest_changes(changes: DataFrame) -> DataFrame:
     """The change that decides each order: the last to happen, then the last to be numbered."""
     precedence = ["changed_at", "change_id", "change_type", *ORDERS.attributes]
@@ -49,7 +78,8 @@ def apply_changes(warehouse: Warehouse, batch: DataFrame) -> DataFrame:
     """Apply one batch of the change log to the stored orders, and return them.
 
     Batches can come in any order and more than once. The deciding change of each order is kept,
-    deletes included, so a late older change neither undoes a newer one nor revives an order.
+    deletes included, so a late older change neither undoes a newer one nor revives an order. Only
+    the months that hold the old or new row of a changed order are written.
     """
     deciding = newest_changes(batch)
     if warehouse.exists(APPLIED_CHANGES):
@@ -57,6 +87,5 @@ def apply_changes(warehouse: Warehouse, batch: DataFrame) -> DataFrame:
         deciding = newest_changes(deciding.unionByName(earlier))
     deciding = warehouse.append(APPLIED_CHANGES, deciding)
 
-    untouched = without_keys(warehouse.read(ORDERS.name), deciding, ORDERS.key)
     changed = deciding.where(f"NOT {IS_DELETE}").select(*ORDERS.columns)
-    return warehouse.replace(ORDERS.name, untouched.unionByName(changed))
+    return months.replace_orders(warehouse, ORDERS.name, deciding, changed)

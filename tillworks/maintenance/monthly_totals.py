@@ -1,4 +1,4 @@
-"""A stored summary of the orders by month, of which a refresh rewrites only what differs."""
+"""A stored summary of the orders by month, of which a refresh counts only what has changed."""
 
 from __future__ import annotations
 
@@ -6,17 +6,24 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.functions.money import total_or_zero
+from tillworks.maintenance import months
 from tillworks.plans.sales import order_month
 from tillworks.schema import ORDERS
+from tillworks.session import small_frame
 from tillworks.sources.revisions import REMOVED, RevisedTable
 from tillworks.sources.scratch import materialize
 from tillworks.sources.warehouse import Warehouse
 
+SUMMARY = "monthly_order_totals"
+COUNTED_PARTS = "monthly_order_totals_sources"
+
 
 def summary(warehouse: Warehouse) -> RevisedTable:
     """The summary table, which is built from the stored orders if it isn't there yet."""
-    table = RevisedTable(warehouse, "monthly_order_totals", "month")
+    table = RevisedTable(warehouse, SUMMARY, "month")
     if not table.exists():
+        months.arrange(warehouse, ORDERS.name)
+        _note_counted(warehouse, [], warehouse.parts(ORDERS.name))
         table.revise(totals(warehouse.read(ORDERS.name)))
     return table
 
@@ -31,14 +38,15 @@ def totals(orders: DataFrame) -> DataFrame:
 def refresh(warehouse: Warehouse) -> DataFrame:
     """Bring the summary in line with the stored orders, and return each month before and after.
 
-    Months are counted again rather than adjusted by differences. That reads two columns and
-    shuffles a row per month, and it comes out right whichever job changed the orders and wherever
-    an earlier refresh stopped.
+    The summary remembers which partitions of the orders it was counted from. Files never change, so
+    only months whose partitions differ are counted again, whichever job changed the orders.
     """
-    table = summary(warehouse)
+    table, parts = summary(warehouse), warehouse.parts(ORDERS.name)
     before = table.read().toDF("month", "previous_count", "previous_amount")
+    counted = _counted_parts(warehouse)
+    after = _current_totals(warehouse, table.read(), set(counted), parts)
     compared = materialize(
-        before.unionByName(totals(warehouse.read(ORDERS.name)), allowMissingColumns=True)
+        before.unionByName(after, allowMissingColumns=True)
         .groupBy("month")
         .agg(
             F.expr("zeroifnull(sum(previous_count)) AS previous_count"),
@@ -53,6 +61,32 @@ def refresh(warehouse: Warehouse) -> DataFrame:
     revised = compared.where("changed").selectExpr(
         "month", "order_count", "total_amount", f"order_count = 0 AS {REMOVED}"
     )
-    if not revised.isEmpty():
+    if revised.isEmpty():
+        _note_counted(warehouse, parts, parts)
+    else:
+        _note_counted(warehouse, counted, parts)
         table.revise(revised)
     return compared
+
+
+def _current_totals(
+    warehouse: Warehouse, known: DataFrame, counted: set[str], parts: list[str]
+) -> DataFrame:
+    if not all(map(months.month_of_part, counted.union(parts))):
+        return totals(warehouse.read(ORDERS.name))
+    stale = set(map(months.month_of_part, counted.symmetric_difference(parts)))
+    to_count = [part for part in parts if months.month_of_part(part) in stale]
+    unchanged = known.where(~months.month_label("month").isin(stale))
+    return unchanged.unionByName(totals(months.read_parts(warehouse, ORDERS.name, to_count)))
+
+
+def _note_counted(warehouse: Warehouse, now: list[str], once_revised: list[str]) -> None:
+    """Noted ahead of a revision, so that the note is true whether or not the revision follows."""
+    note = [(warehouse.version(SUMMARY), now, once_revised)]
+    schema = "version bigint, now array<string>, once_revised array<string>"
+    warehouse.replace(COUNTED_PARTS, small_frame(warehouse.spark, note, schema))
+
+
+def _counted_parts(warehouse: Warehouse) -> list[str]:
+    note = warehouse.read(COUNTED_PARTS).first()
+    return note.now if warehouse.version(SUMMARY) == note.version else note.once_revised

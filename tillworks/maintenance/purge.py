@@ -14,6 +14,7 @@ from tillworks.sources.scratch import materialize
 from tillworks.sources.warehouse import Warehouse
 
 PURGED_CUSTOMERS = "purged_customers"
+COUNTS_BEFORE = "row_counts_before_purge"
 AFFECTED_TABLES = (CUSTOMERS.name, ORDERS.name, ORDER_ITEMS.name, REVIEWS.name)
 
 
@@ -32,16 +33,14 @@ def purge_inactive(warehouse: Warehouse, cutoff: date) -> DataFrame:
     """Delete the inactive customers, their orders, lines and reviews, and count each table's loss.
 
     Children go before their parents, so no moment in between has new orphans. The list of customers
-    is stored first and holds until the customers table changes, which is the last step. A run that
-    stopped after deleting their orders therefore still knows whom it was deleting.
+    and the tables' counts are stored first, and hold until the customers table changes, which is
+    the last step. A stopped run therefore still knows whom it was deleting, and from how many.
     """
-    before = {name: warehouse.read(name) for name in AFFECTED_TABLES}
-    customers, orders, order_items, reviews = before.values()
-    purged = warehouse.replace(
-        PURGED_CUSTOMERS,
-        inactive_customers(customers, orders, cutoff),
-        label=f"before-{cutoff}-from-version-{warehouse.version(CUSTOMERS.name)}",
-    )
+    customers, orders, order_items, reviews = map(warehouse.read, AFFECTED_TABLES)
+    label = f"before-{cutoff}-from-version-{warehouse.version(CUSTOMERS.name)}"
+    before = warehouse.replace(COUNTS_BEFORE, _row_counts(warehouse, "rows_before"), label=label)
+    inactive = inactive_customers(customers, orders, cutoff)
+    purged = warehouse.replace(PURGED_CUSTOMERS, inactive, label=label)
     their_orders = balanced_join(
         orders.select("order_id", "customer_id"), purged, "customer_id", "left_semi"
     )
@@ -57,13 +56,13 @@ def purge_inactive(warehouse: Warehouse, cutoff: date) -> DataFrame:
     warehouse.replace(ORDERS.name, without_keys(orders, purged, "customer_id"))
     warehouse.replace(CUSTOMERS.name, without_keys(customers, purged, "customer_id"))
 
-    counts = union_all(
-        rows.selectExpr(f"'{name}' AS table_name", f"{is_after} AS is_after", "count(*) AS n")
-        for name in AFFECTED_TABLES
-        for is_after, rows in ((False, before[name]), (True, warehouse.read(name)))
+    return before.join(_row_counts(warehouse, "rows_after"), "table_name").selectExpr(
+        "table_name", "rows_before", "rows_before - rows_after AS rows_deleted", "rows_after"
     )
-    return counts.groupBy("table_name").agg(
-        F.expr("sum(if(is_after, 0, n)) AS rows_before"),
-        F.expr("sum(if(is_after, -n, n)) AS rows_deleted"),
-        F.expr("sum(if(is_after, n, 0)) AS rows_after"),
+
+
+def _row_counts(warehouse: Warehouse, column: str) -> DataFrame:
+    return union_all(
+        warehouse.read(name).selectExpr(f"'{name}' AS table_name", f"count(*) AS {column}")
+        for name in AFFECTED_TABLES
     )

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
-from tillworks.operators.cleaning import clean
+from tillworks.operators.cleaning import DEFAULT_RULES, CleaningRules, clean
 from tillworks.operators.grouping import union_all
 from tillworks.quality import columns, comparisons, consistency, extracts, keys
 from tillworks.schema import ORDERS, PRODUCTS, TABLES
@@ -12,19 +14,25 @@ from tillworks.sources.data_folder import EXTRACT_PREFIX, LOADED_PREFIX, DataFol
 from tillworks.sources.warehouse import Warehouse
 
 
-def missing_value_profile(spark: SparkSession, folder: str) -> DataFrame:
+def missing_value_profile(
+    spark: SparkSession, folder: str, *, splittable: Sequence[str] = ()
+) -> DataFrame:
     """For each extract column, how its values are missing or padded."""
-    return extracts.missing_values(DataFolder(spark, folder).extracts())
+    return extracts.missing_values(DataFolder(spark, folder, splittable).extracts())
 
 
-def infer_column_types(spark: SparkSession, folder: str) -> DataFrame:
+def infer_column_types(
+    spark: SparkSession, folder: str, *, splittable: Sequence[str] = ()
+) -> DataFrame:
     """For each extract column, the type that its cells suggest and how many don't fit."""
-    return extracts.column_types(DataFolder(spark, folder).extracts())
+    return extracts.column_types(DataFolder(spark, folder, splittable).extracts())
 
 
-def rejected_cells(spark: SparkSession, folder: str, *, target: str | None = None) -> DataFrame:
+def rejected_cells(
+    spark: SparkSession, folder: str, *, target: str | None = None, splittable: Sequence[str] = ()
+) -> DataFrame:
     """Store a list of the extracts' dates and numbers that a load can't read."""
-    data = DataFolder(spark, folder)
+    data = DataFolder(spark, folder, splittable)
     rejected = union_all(
         extracts.unconvertible_cells(data.extract(name), table).selectExpr(
             f"'{EXTRACT_PREFIX}{name}' AS table_name", "*"
@@ -34,15 +42,24 @@ def rejected_cells(spark: SparkSession, folder: str, *, target: str | None = Non
     return Warehouse(spark, target).replace("rejected_cells", rejected)
 
 
-def order_rule_audit(spark: SparkSession, folder: str) -> DataFrame:
+def order_rule_audit(
+    spark: SparkSession, folder: str, *, splittable: Sequence[str] = ()
+) -> DataFrame:
     """The orders and the money whose status or payment method a load would rewrite."""
-    return extracts.order_rule_effects(DataFolder(spark, folder).extract(ORDERS.name))
+    return extracts.order_rule_effects(DataFolder(spark, folder, splittable).extract(ORDERS.name))
 
 
-def catalog_changes(spark: SparkSession, folder: str) -> DataFrame:
+def catalog_changes(
+    spark: SparkSession,
+    folder: str,
+    *,
+    rules: CleaningRules = DEFAULT_RULES,
+    splittable: Sequence[str] = (),
+) -> DataFrame:
     """The products that loading the new extract would add, remove or change."""
-    data = DataFolder(spark, folder)
-    return comparisons.product_changes(data.products, clean(data.extract(PRODUCTS.name), PRODUCTS))
+    data = DataFolder(spark, folder, splittable)
+    delivered = clean(data.extract(PRODUCTS.name), PRODUCTS, rules)
+    return comparisons.product_changes(data.products, delivered)
 
 
 def column_catalog(spark: SparkSession, folder: str) -> DataFrame:

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tillworks.sources import files
-from tillworks.sources.csv_extracts import CSV_OPTIONS
 
 # A long backlog is worked off in steps of this size, so that a stop loses little work.
 FILES_PER_BATCH = 1000
@@ -15,7 +14,7 @@ FILES_PER_BATCH = 1000
 def read_arrivals(
     spark: SparkSession,
     location: str,
-    schema: StructType,
+    schema: StructType | str,
     *,
     file_format: str = "parquet",
     files_per_batch: int = FILES_PER_BATCH,
@@ -24,7 +23,15 @@ def read_arrivals(
     if files.is_file(spark, location):
         # Spark streams only folders and patterns, so the file is named by a pattern.
         location = f"{location[:-1]}[{location[-1]}]"
-    options = CSV_OPTIONS if file_format == "csv" else {}
-    return spark.readStream.load(
-        location, file_format, schema, maxFilesPerTrigger=files_per_batch, **options
+    return spark.readStream.load(location, file_format, schema, maxFilesPerTrigger=files_per_batch)
+
+
+def arriving_paths(
+    spark: SparkSession, location: str, *, files_per_batch: int = FILES_PER_BATCH
+) -> DataFrame:
+    """Just the ``path`` of each file as it arrives, for files that are read by their own header."""
+    schema = "path string, modificationTime timestamp, length bigint, content binary"
+    arriving = read_arrivals(
+        spark, location, schema, file_format="binaryFile", files_per_batch=files_per_batch
     )
+    return arriving.select("path")

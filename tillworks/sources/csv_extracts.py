@@ -2,11 +2,17 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tillworks.functions.csv_fields import BYTE_ORDER_MARK
+from tillworks.functions.csv_fields import BYTE_ORDER_MARK, split_fields
+from tillworks.functions.sql_text import quoted
 from tillworks.operators.sizing import spread
 from tillworks.schema import text_schema
+from tillworks.sources import files
 from tillworks.sources.warehouse import Warehouse
 
 # Standard CSV: a header, inner quotes doubled, line breaks allowed inside quotes. Spark's defaults
@@ -23,24 +29,85 @@ CSV_OPTIONS = {
     "ignoreTrailingWhiteSpace": "false",
 }
 
+# Spark hands over the text of a record whose number of fields differs from the header's.
+_ODD_RECORD = "_odd_record"
+_STRICT_OPTIONS = {
+    "columnNameOfCorruptRecord": _ODD_RECORD,
+    "columnPruning": "false",
+    "unescapedQuoteHandling": "RAISE_ERROR",
+}
+
+
+class BrokenExtract(ValueError):
+    """An extract can't be split into records."""
 
-def read_extract(spark: SparkSession, location: str, *, splittable: bool = False) -> DataFrame:
-    """A CSV file or a folder of them, with every column declared as text.
 
-    The header decides which columns there are and in which order. A file whose header differs
-    from the others fails the read, so that no cell lands in the wrong column.
+def read_extract(
+    spark: SparkSession, location: str | list[str], *, splittable: bool = False
+) -> DataFrame:
+    """CSV files or a folder of them, with every column declared as text.
+
+    The header decides which columns there are and in which order, and a short record gets nulls.
+    Whatever would lose a record or put a cell in the wrong column fails the read: a header that
+    differs from the other files', a record with extra fields, and a quote that isn't closed.
 
     A file whose cells may hold line breaks can only be read from its start, by one task. So deliver
     a large extract as many files, or declare it ``splittable`` if it is known to have none.
     """
-    options = CSV_OPTIONS | {"multiLine": not splittable}
+    options = CSV_OPTIONS | _STRICT_OPTIONS | {"multiLine": not splittable}
     header = spark.read.options(**options).csv(location).columns
     if not header:
-        raise ValueError(f"the extract at {location} has no header")
-    cells = spread(spark.read.options(**options).schema(text_schema(header)).csv(location))
+        raise BrokenExtract(f"the extract at {location} has no header")
+    if not splittable and (unclosed := _ending_inside_quotes(spark, location).first()):
+        raise BrokenExtract(f"{unclosed.file} has a quote that is never closed")
+
+    schema = text_schema([*header, _ODD_RECORD])
+    cells = spread(_sound(spark.read.options(**options).schema(schema).csv(location), header))
     return cells.toDF(*(name.removeprefix(BYTE_ORDER_MARK).strip() for name in header))
 
 
+def _sound(records: DataFrame, header: list[str]) -> DataFrame:
+    """The records' cells. Reading them fails at a record that is odd and not merely short."""
+    fields = f"array_size({split_fields(_ODD_RECORD)})"
+    is_short = f"{quoted(header[-1])} IS NULL AND {fields} < {len(header)}"
+    complaint = f"_metadata.file_name || ' has extra fields or bad quotes in: ' || {_ODD_RECORD}"
+    check = f"if({_ODD_RECORD} IS NULL OR ({is_short}), true, raise_error(left({complaint}, 200)))"
+    return records.where(check).drop(_ODD_RECORD)
+
+
+def _ending_inside_quotes(spark: SparkSession, location: str | list[str]) -> DataFrame:
+    """The files whose last undoubled quote opens a cell, which would swallow all that follows.
+
+    Between two separators a quote could also close a cell; it opens one if the file's count is odd.
+    An unclosed quote that has further quotes after it is caught by the parser.
+    """
+    lines = spark.read.text(location).where(F.col("value").contains('"'))
+    singles = lines.select(
+        F.col("_metadata.file_path").alias("file"),
+        F.struct("_metadata.file_block_start", F.monotonically_increasing_id()).alias("place"),
+        F.replace("value", F.lit('""')).alias("line"),
+    ).withColumn("parts", F.split("line", '"'))
+    before, after = F.element_at("parts", -2), F.element_at("parts", -1)
+    ends = F.struct(
+        F.right(before, F.lit(1)).isin("", ",").alias("may_open"),
+        F.left(after, F.lit(1)).isin("", ",").alias("may_close"),
+    )
+    return (
+        singles.where("size(parts) > 1")
+        .groupBy("file")
+        .agg(F.max_by(ends, "place").alias("last"), F.expr("sum(size(parts) - 1) AS quotes"))
+        .where("last.may_open AND (NOT last.may_close OR quotes % 2 = 1)")
+    )
+
+
+def by_header(spark: SparkSession, paths: Iterable[str]) -> list[list[str]]:
+    """The files in groups that have one header and so can be read together, in a fixed order."""
+    groups = defaultdict(list)
+    for path in sorted(paths):
+        groups[files.first_line(spark, path)].append(path)
+    return [group for header, group in groups.items() if header is not None]
+
+
 def write_extract(rows: DataFrame, folder: str) -> None:
     """Write CSV files, each with a header, to a folder that doesn't exist yet."""
     rows.write.options(**CSV_OPTIONS).csv(folder)

@@ -14,6 +14,8 @@ warehouse is a data folder too, whose loaded tables are the warehouse's.
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -30,11 +32,15 @@ EXTRACT_PREFIX = "raw_"
 
 
 class DataFolder(Shop):
-    """The loaded tables of a data folder, and the deliveries beside them. It is only ever read."""
+    """The loaded tables of a data folder, and the deliveries beside them. It is only ever read.
+
+    ``splittable`` names the extracts whose cells never hold a line break; see ``read_extract``.
+    """
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, splittable: Collection[str] = ()):
         super().__init__(spark, self._loaded)
         self.path = str(path).rstrip("/")
+        self._splittable = splittable
 
     def loaded_tables(self) -> dict[str, DataFrame]:
         """The five loaded tables under their names in the folder."""
@@ -42,8 +48,8 @@ class DataFolder(Shop):
 
     def extract(self, name: str) -> DataFrame:
         """The uncleaned cells of one table's extract."""
-        if delivered := self._delivered_csv(name):
-            return read_extract(self.spark, delivered)
+        if delivered := self.delivered_csv(name):
+            return read_extract(self.spark, delivered, splittable=name in self._splittable)
         return spread(self._parquet(EXTRACT_PREFIX + name, text_schema(TABLES[name].columns)))
 
     def extracts(self) -> dict[str, DataFrame]:
@@ -52,13 +58,17 @@ class DataFolder(Shop):
 
     def extract_files(self, name: str) -> str:
         """Where one table's extract lies as CSV; an archived one is unpacked to scratch first."""
-        if delivered := self._delivered_csv(name):
+        if delivered := self.delivered_csv(name):
             return delivered
         unpacked = scratch_folder(self.spark, EXTRACT_PREFIX + name)
         archive = self.spark.read.parquet(self._location(EXTRACT_PREFIX + name))
         write_extract(spread(archive), unpacked)
         return unpacked
 
+    def delivered_csv(self, name: str) -> str | None:
+        location = self._location(EXTRACT_PREFIX + name, "csv")
+        return location if files.exists(self.spark, location) else None
+
     def order_changes(self) -> DataFrame:
         return self._parquet("order_changes", ORDER_CHANGES)
 
@@ -69,9 +79,8 @@ class DataFolder(Shop):
         return read_arrivals(self.spark, self._location(LOADED_PREFIX + name), TABLES[name].schema)
 
     def extract_stream(self, name: str) -> DataFrame:
+        """The rows of an archived extract as its files arrive."""
         schema = text_schema(TABLES[name].columns)
-        if delivered := self._delivered_csv(name):
-            return read_arrivals(self.spark, delivered, schema, file_format="csv")
         return read_arrivals(self.spark, self._location(EXTRACT_PREFIX + name), schema)
 
     def change_stream(self) -> DataFrame:
@@ -95,10 +104,6 @@ class DataFolder(Shop):
             return self._parquet(LOADED_PREFIX + name, TABLES[name].schema)
         return Warehouse(self.spark, self.path).read(name)
 
-    def _delivered_csv(self, name: str) -> str | None:
-        location = self._location(EXTRACT_PREFIX + name, "csv")
-        return location if files.exists(self.spark, location) else None
-
     def _location(self, dataset: str, extension: str = "parquet") -> str:
         return f"{self.path}/{dataset}.{extension}"
 

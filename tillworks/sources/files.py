@@ -53,3 +53,14 @@ def read_text(spark: SparkSession, location: str) -> str:
         return bytes(stream.readAllBytes()).decode()
     finally:
         stream.close()
+
+
+def first_line(spark: SparkSession, location: str) -> str | None:
+    """The file's first line, or None if the file is empty."""
+    file_system, path = resolve(spark, location)
+    io = spark._jvm.java.io
+    reader = io.BufferedReader(io.InputStreamReader(file_system.open(path), "UTF-8"))
+    try:
+        return reader.readLine()
+    finally:
+        reader.close()

@@ -10,7 +10,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillworks.session import is_local
+from tillworks.session import is_local, shuffle_partitions
 from tillworks.sources import files
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -51,6 +51,20 @@ def materialize(frame: DataFrame) -> DataFrame:
     return _stored(frame, scratch_folder(frame.sparkSession, "step"))
 
 
+def materialize_bucketed(frame: DataFrame, key: str) -> DataFrame:
+    """Like ``materialize``, but joins on ``key`` then shuffle only their other side.
+
+    Spark writes buckets only for a named table. The frame outlives the name, which is dropped.
+    """
+    spark, name = frame.sparkSession, f"tillworks_buckets_{uuid.uuid4().hex}"
+    buckets = shuffle_partitions(spark)
+    writer = frame.repartition(buckets, key).write.bucketBy(buckets, key).sortBy(key)
+    writer.saveAsTable(name, "parquet", path=scratch_folder(spark, "buckets"))
+    stored = spark.table(name)
+    spark.sql(f"DROP TABLE {name}")
+    return stored
+
+
 @contextmanager
 def temporary_steps(spark: SparkSession) -> Iterator[Store]:
     """Gives a ``materialize`` for steps that nothing reads once the block has ended.

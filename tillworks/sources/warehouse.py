@@ -59,7 +59,12 @@ class _Layout:
     file_format: str = "parquet"
     options: Mapping[str, str] = field(default_factory=dict)
     partition_by: Sequence[str] = ()
-    adopted: str | None = None
+    adopted: Sequence[str] = ()
+
+    @property
+    def is_flat(self) -> bool:
+        """Whether the files hold all columns. A partition by a note only says where rows lie."""
+        return not any(column["name"] in self.partition_by for column in self.schema["fields"])
 
 
 class Warehouse:
@@ -90,9 +95,19 @@ class Warehouse:
 
     def superseded(self, name: str) -> list[str]:
         """The folders of earlier versions and of stopped writes, which no new reader needs."""
-        current, newest = self.folders(name), self.version(name)
+        parts, newest = self.parts(name), self.version(name)
+        current = {*self.folders(name), *parts, *(part.rpartition("/")[0] for part in parts)}
         return [w.folder for w in self._all(name) if w.number < newest and w.folder not in current]
 
+    def parts(self, name: str) -> list[str]:
+        """Where the table's files lie: in adopted places, partitions and unpartitioned folders."""
+        parts = []
+        for folder in self.folders(name):
+            layout = self._layout_of(folder)
+            own = files.matching(self.spark, folder, "*=*") if layout.partition_by else [folder]
+            parts += [*layout.adopted, *own]
+        return parts
+
     def read(self, name: str) -> DataFrame:
         """The table as it is now. Later writes don't change the returned frame."""
         folders = self.folders(name)
@@ -108,17 +123,17 @@ class Warehouse:
         label: str | None = None,
         notes: Sequence[str] = (),
         partition_by: Sequence[str] = (),
+        keeping: Sequence[str] = (),
         file_format: str = "parquet",
         options: Mapping[str, str] | None = None,
     ) -> DataFrame:
-        """Make ``rows`` the whole table and return them as stored.
+        """Make ``rows`` and the ``parts`` in ``keeping`` the table; return the stored rows.
 
-        A labelled write happens once: repeating it returns the rows of the first. ``notes`` are
-        columns that say what this write did to a row. They are stored and returned with the rows,
-        but don't become part of the table.
+        While a labelled write is part of the table, repeating it returns the rows of the first.
+        ``notes`` are columns that are stored and returned with the rows, but aren't the table's.
         """
         schema = StructType([column for column in rows.schema if column.name not in notes])
-        layout = _Layout(schema.jsonValue(), file_format, dict(options or {}), partition_by)
+        layout = _Layout(schema.jsonValue(), file_format, options or {}, partition_by, keeping)
         return self._write(name, "replace", label, rows, layout)
 
     def replace_all(self, tables: Mapping[str, DataFrame]) -> list[DataFrame]:
@@ -126,15 +141,24 @@ class Warehouse:
         writes = (partial(self.replace, name, rows) for name, rows in tables.items())
         return side_by_side(self.spark, writes)
 
-    def append(self, name: str, rows: DataFrame, *, label: str | None = None) -> DataFrame:
-        """Add ``rows`` to a plain Parquet table, once per label, and return them as stored."""
+    def append(
+        self,
+        name: str,
+        rows: DataFrame,
+        *,
+        label: str | None = None,
+        partition_by: Sequence[str] = (),
+    ) -> DataFrame:
+        """Add ``rows`` to a Parquet table, once per label. Partition columns count as notes."""
+        own = rows.drop(*partition_by)
         if folders := self.folders(name):
-            _check_fit(rows, self._layout_of(folders[0]), name)
-        return self._write(name, "append", label, rows, _Layout(rows.schema.jsonValue()))
+            _check_fit(own, self._layout_of(folders[0]), name)
+        layout = _Layout(own.schema.jsonValue(), partition_by=partition_by)
+        return self._write(name, "append", label, rows, layout)
 
     def adopt(self, name: str, location: str, schema: StructType) -> None:
         """Start a table from existing Parquet files, which are neither copied nor ever changed."""
-        folder = self._start(name, "replace", None, _Layout(schema.jsonValue(), adopted=location))
+        folder = self._start(name, "replace", None, _Layout(schema.jsonValue(), adopted=[location]))
         files.write_new_text(self.spark, f"{folder}/{_MARKER}", "")
 
     def drop(self, name: str) -> None:
@@ -146,8 +170,10 @@ class Warehouse:
     def _write(
         self, name: str, kind: str, label: str | None, rows: DataFrame, layout: _Layout
     ) -> DataFrame:
-        if label and (earlier := [w.folder for w in self._finished(name) if w.label == label]):
-            return self._load(earlier)
+        written = replace(layout, schema=rows.schema.jsonValue(), adopted=())
+        for earlier in _writes(self.folders(name)) if label else ():
+            if earlier.label == label:
+                return self._load([earlier.folder], written)
         folder = self._start(name, kind, label, layout)
         if layout.partition_by:
             # Gathers each partition into few files, yet splits one that is too large for a task.
@@ -157,7 +183,7 @@ class Warehouse:
             writer = rows.write
         writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         writer.save(folder, layout.file_format, "append", **layout.options)
-        return self._load([folder], replace(layout, schema=rows.schema.jsonValue()))
+        return self._load([folder], written)
 
     def _start(self, name: str, kind: str, label: str | None, layout: _Layout) -> str:
         number = max((write.number for write in self._all(name)), default=0) + 1
@@ -169,9 +195,9 @@ class Warehouse:
     def _load(self, folders: Sequence[str], layout: _Layout | None = None) -> DataFrame:
         layout = layout or self._layout_of(folders[0])
         schema = StructType.fromJson(layout.schema)
-        paths = [layout.adopted or folders[0], *folders[1:]]
-        rows = self.spark.read.load(paths, layout.file_format, schema, **layout.options)
-        return rows.select(*schema.fieldNames()) if layout.partition_by else rows
+        reader = self.spark.read.options(**layout.options, recursiveFileLookup=layout.is_flat)
+        rows = reader.load([*layout.adopted, *folders], layout.file_format, schema)
+        return rows if layout.is_flat else rows.select(*schema.fieldNames())
 
     def _layout_of(self, folder: str) -> _Layout:
         return _Layout(**json.loads(files.read_text(self.spark, f"{folder}/{_LAYOUT_FILE}")))
@@ -202,7 +228,7 @@ def _writes(folders: Sequence[str]) -> list[_Write]:
 
 
 def _check_fit(rows: DataFrame, layout: _Layout, name: str) -> None:
-    if layout.partition_by or layout.file_format != "parquet":
+    if not layout.is_flat or layout.file_format != "parquet":
         raise ValueError(f"{name} is not a plain Parquet table, so it can only be replaced")
     columns = {c.name: c.dataType.simpleString() for c in StructType.fromJson(layout.schema)}
     if dict(rows.dtypes) != columns:

@@ -6,21 +6,36 @@ starts afresh in the cluster's shared folder, as a trial run.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillworks.operators.cleaning import DEFAULT_RULES, CleaningRules
 from tillworks.periods import YEAR_END
 from tillworks.schema import ORDER_ITEMS, ORDERS, REVIEWS
+from tillworks.sources.arrivals import arriving_paths
 from tillworks.sources.data_folder import DataFolder
 from tillworks.sources.warehouse import Warehouse
 from tillworks.streaming import customers, orders, revenue, reviews
 
 
-def stream_load_orders(spark: SparkSession, folder: str, *, target: str | None = None) -> DataFrame:
+def stream_load_orders(
+    spark: SparkSession,
+    folder: str,
+    *,
+    target: str | None = None,
+    rules: CleaningRules = DEFAULT_RULES,
+    splittable: Sequence[str] = (),
+) -> DataFrame:
     """Clean the order extracts that have arrived and append them to the orders table."""
     data, warehouse = DataFolder(spark, folder), Warehouse(spark, target)
-    orders.load_feed(data.extract_stream(ORDERS.name), warehouse).catch_up()
+    if delivered := data.delivered_csv(ORDERS.name):
+        paths = arriving_paths(spark, delivered)
+        feed = orders.csv_load_feed(paths, warehouse, rules, splittable=ORDERS.name in splittable)
+    else:
+        feed = orders.load_feed(data.extract_stream(ORDERS.name), warehouse, rules)
+    feed.catch_up()
     return warehouse.read(ORDERS.name)
 
 

@@ -15,6 +15,8 @@ from tillworks.operators.cleaning import DEFAULT_RULES, CleaningRules
 from tillworks.operators.sizing import spread
 from tillworks.operators.skew import without_keys
 from tillworks.schema import ORDERS
+from tillworks.session import small_frame
+from tillworks.sources.csv_extracts import by_header, read_extract
 from tillworks.sources.revisions import REMOVED, RevisedTable
 from tillworks.sources.warehouse import Warehouse
 from tillworks.streaming.batches import Feed, add_to_totals
@@ -38,6 +40,31 @@ def load_feed(
     return Feed(ORDERS.name, extracts, append, warehouse)
 
 
+def csv_load_feed(
+    paths: DataFrame,
+    warehouse: Warehouse,
+    rules: CleaningRules = DEFAULT_RULES,
+    on_batch: Callable[[LoadReport], object] = lambda report: None,
+    *,
+    splittable: bool = False,
+) -> Feed:
+    """Like ``load_feed`` for the ``paths`` of CSV files, each read as the batch load would read it.
+
+    A batch is added and reported in one part per header. A broken file stops the stream.
+    """
+    spark = warehouse.spark
+
+    def append(batch: DataFrame, label: str) -> None:
+        groups = by_header(spark, (path for (path,) in batch.collect()))
+        parts = [read_extract(spark, group, splittable=splittable) for group in groups]
+        for number, cells in enumerate(parts or [small_frame(spark, [], f"{ORDERS.key} string")]):
+            declared = cells.drop(*set(cells.columns) - set(ORDERS.columns))
+            delivery = f"part-{number}-of-{label}"
+            on_batch(append_extract(declared, warehouse, ORDERS, rules, delivery=delivery))
+
+    return Feed(ORDERS.name, paths, append, warehouse)
+
+
 def current_orders(warehouse: Warehouse) -> RevisedTable:
     return RevisedTable(warehouse, "current_orders", ORDERS.key)
 

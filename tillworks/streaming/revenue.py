@@ -2,27 +2,50 @@
 
 from __future__ import annotations
 
+from functools import cache
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillworks.functions.money import to_cents, total
-from tillworks.plans.sales import order_month, orders_with_revenue
+from tillworks.functions.money import line_revenue, to_cents, total
+from tillworks.operators.grouping import count_copies
+from tillworks.plans.sales import order_month
+from tillworks.sources.scratch import materialize_bucketed
 from tillworks.sources.warehouse import Warehouse
 from tillworks.streaming.batches import Feed, add_to_totals
 
 RUNNING_REVENUE = "running_monthly_revenue"
 
 
+def order_months(orders: DataFrame) -> DataFrame:
+    """Each order id's rows per month, stored so that joining them by id doesn't shuffle them."""
+    months = orders.dropna(subset="order_id").select("order_id", order_month())
+    return materialize_bucketed(count_copies(months, "copies"), "order_id")
+
+
+def batch_revenue(lines: DataFrame, months: DataFrame) -> DataFrame:
+    per_order = lines.groupBy("order_id").agg(
+        F.expr("count(*) AS lines"), total(line_revenue()).alias("amount")
+    )
+    return (
+        months.join(per_order, "order_id")
+        .groupBy("month")
+        .agg(
+            F.expr("sum(lines * copies) AS line_count"),
+            total(F.expr("amount * copies")).alias("revenue"),
+        )
+    )
+
+
 def revenue_feed(order_items: DataFrame, orders: DataFrame, warehouse: Warehouse) -> Feed:
-    """Add each batch of lines to the months of their ``orders``, which are a table at rest."""
+    """Add each batch of lines to the months of their ``orders``, which are a table at rest.
+
+    The orders are read and shuffled once per run, when its first batch arrives.
+    """
+    months = cache(lambda: order_months(orders))
 
     def add(batch: DataFrame, label: str) -> None:
-        monthly = (
-            orders_with_revenue(orders, batch, order_month())
-            .groupBy("month")
-            .agg(F.expr("sum(line_count) AS line_count"), total("revenue").alias("revenue"))
-        )
-        add_to_totals(warehouse, RUNNING_REVENUE, monthly, label)
+        add_to_totals(warehouse, RUNNING_REVENUE, batch_revenue(batch, months()), label)
 
     lines = order_items.select("order_id", "quantity", "unit_price")
     return Feed(RUNNING_REVENUE, lines, add, warehouse)

@@ -1,8 +1,10 @@
 """Pair arriving reviews with arriving orders, whichever comes first.
 
 Without a watermark, a join of two streams would hold every row in its state store for good, and all
-rows of a hot order id in one task. So arrivals are kept in a table instead, and each batch is
-joined with just the part of it that lies near the batch's dates.
+rows of a hot order id in one task. So arrivals are kept in a table instead, partitioned by periods
+as long as a review may take. A review can only pair with orders of its own period and the one
+before. Each batch therefore opens just the neighbouring partitions, and the period is part of the
+join key, so that rows of a hot id that lie far apart in time are never compared.
 """
 
 from __future__ import annotations
@@ -11,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.operators.skew import balanced_join
+from tillworks.sources import files
 from tillworks.sources.warehouse import Warehouse
 from tillworks.streaming.batches import Feed
 
@@ -28,38 +31,51 @@ def pairing_feed(
     arrivals = (
         orders.select(*_ORDER)
         .unionByName(reviews.select(*_REVIEW), allowMissingColumns=True)
-        .selectExpr("*", "unix_date(coalesce(order_date, review_date)) div 7 AS week")
-        .dropna(subset=["order_id", "week"])
+        .withColumn("period", F.expr(_period("coalesce(order_date, review_date)", within_days)))
+        .dropna(subset=["order_id", "period"])
     )
 
     def pair(batch: DataFrame, label: str) -> None:
-        has_history = warehouse.exists(ARRIVALS)
-        labelled = batch.withColumn("batch", F.lit(label)).sortWithinPartitions("week")
-        new = warehouse.append(ARRIVALS, labelled, label=label)
-        if has_history:
-            others = warehouse.read(ARRIVALS).where(F.col("batch") != label)
-            earlier = others.where(F.col("week").isin(_weeks_near(new, within_days)))
-            of_new_orders = _pairs(new, new.unionByName(earlier), within_days)
-            pairs = of_new_orders.unionByName(_pairs(earlier, new, within_days))
+        new = warehouse.append(ARRIVALS, batch, label=label, partition_by=["period"])
+        near = _earlier_partitions(warehouse, new)
+        new = new.drop("period")
+        if near:
+            earlier = warehouse.spark.read.schema(new.schema).parquet(*near)
+            of_new_orders = pairs_among(new, new.unionByName(earlier), within_days)
+            pairs = of_new_orders.unionByName(pairs_among(earlier, new, within_days))
         else:
-            pairs = _pairs(new, new, within_days)
+            pairs = pairs_among(new, new, within_days)
         warehouse.append(PAIRS, pairs, label=label)
 
     return Feed(PAIRS, arrivals, pair, warehouse)
 
 
-def _weeks_near(arrivals: DataFrame, days: int) -> list[int]:
-    """The calendar weeks within so many days of an arrival; their number doesn't grow with rows."""
-    reach = days // 7 + 1
-    weeks = [week for (week,) in arrivals.select("week").distinct().collect()]
-    return sorted({week + step for week in weeks for step in range(-reach, reach + 1)})
+def _period(day: str, within_days: int) -> str:
+    return f"floor(unix_date({day}) / {within_days + 1})"
 
 
-def _pairs(with_orders: DataFrame, with_reviews: DataFrame, within_days: int) -> DataFrame:
-    orders = with_orders.where("order_date IS NOT NULL").select(*_ORDER)
-    reviews = with_reviews.where("review_date IS NOT NULL").select(*_REVIEW)
+def _earlier_partitions(warehouse: Warehouse, new: DataFrame) -> list[str]:
+    """Those of earlier batches in or next to a period of the newest, which the calendar bounds."""
+    *earlier, _ = warehouse.folders(ARRIVALS)
+    periods = new.select("period").distinct().collect() if earlier else ()
+    near = {f"period={period + step}" for (period,) in periods for step in (-1, 0, 1)}
+    partitions = (files.matching(warehouse.spark, folder, "period=*") for folder in earlier)
+    return [part for parts in partitions for part in parts if part.rpartition("/")[2] in near]
+
+
+def pairs_among(with_orders: DataFrame, with_reviews: DataFrame, within_days: int) -> DataFrame:
+    """The orders of one frame of arrivals, each with its reviews in the other."""
+    ordered, reviewed = (_period(day, within_days) for day in ("order_date", "review_date"))
+    orders = (
+        with_orders.where("order_date IS NOT NULL")
+        .selectExpr(*_ORDER, f"explode(array({ordered}, {ordered} + 1)) AS period")
+        .selectExpr(*_ORDER, "period || ' ' || order_id AS period_and_id")
+    )
+    reviews = with_reviews.where("review_date IS NOT NULL").selectExpr(
+        *_REVIEW[1:], f"{reviewed} || ' ' || order_id AS period_and_id"
+    )
     return (
-        balanced_join(orders, reviews, "order_id", both_sides=True)
+        balanced_join(orders, reviews, "period_and_id", both_sides=True)
         .selectExpr(
             "order_id",
             "review_id",
