@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from decimal import Decimal
+from fractions import Fraction
+from math import floor, isqrt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -58,3 +62,9 @@ def percentage(part: Column | str, whole: Column | str, kind: str = RATE) -> Col
 def share(part: Column | str, whole: Column | str) -> Column:
     """The unrounded fraction as a double; null if ``whole`` is 0."""
     return F.try_divide(_column(part).cast("double"), _column(whole).cast("double"))
+
+
+def root_in_cents(square: Fraction) -> Decimal:
+    """The square root, rounded half up to two decimals with no error on the way."""
+    half_cents = isqrt(floor(square * 200**2))
+    return Decimal(f"{(half_cents + 1) // 2}e-2")

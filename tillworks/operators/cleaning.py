@@ -15,10 +15,13 @@ from tillworks.functions import cells
 from tillworks.functions.sql_text import quoted
 from tillworks.schema import CUSTOMERS, DATE, MONEY, ORDERS, QUANTITY, RATING, REVIEWS, Table
 
-# The payment methods and order statuses that the rules name, as the shop spells them.
+# The payment methods and order statuses that rules and reports name, as the shop spells them.
 COD = "COD"
 SHIPPED = "Shipped"
 PENDING = "Pending"
+DELIVERED = "Delivered"
+CANCELLED = "Cancelled"
+RETURNED = "Returned"
 UNKNOWN = "Unknown"
 
 PARSERS = {

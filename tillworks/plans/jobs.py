@@ -2,25 +2,33 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillworks.functions.dates import shift_months
-from tillworks.periods import YEAR_END
+from tillworks.operators.cleaning import COD
+from tillworks.operators.grouping import union_all
+from tillworks.periods import HALF_YEAR_END, INACTIVE_MONTHS, YEAR_END
 from tillworks.plans import (
     activity,
     baskets,
     cohorts,
     customers,
     estimates,
+    fulfilment,
+    headline,
     identity,
     orders,
     products,
     revenue,
     rfm,
 )
+from tillworks.schema import CUSTOMERS, ORDERS
+from tillworks.session import side_by_side
 from tillworks.sources.data_folder import DataFolder
 
 
@@ -38,9 +46,11 @@ def lifetime_value_distribution(spark: SparkSession, folder: str) -> DataFrame:
     return customers.lifetime_value_percentiles(values)
 
 
-def repeat_purchase_rate(spark: SparkSession, folder: str) -> DataFrame:
-    """The percentage of buyers with more than three orders."""
-    return customers.repeat_rate(DataFolder(spark, folder).orders)
+def repeat_purchase_rate(
+    spark: SparkSession, folder: str, *, more_than: int = customers.OCCASIONAL_ORDERS
+) -> DataFrame:
+    """The percentage of buyers with more than so many orders."""
+    return customers.repeat_rate(DataFolder(spark, folder).orders, more_than)
 
 
 def purchase_gap_days(spark: SparkSession, folder: str) -> DataFrame:
@@ -50,16 +60,18 @@ def purchase_gap_days(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def churned_customer_count(
-    spark: SparkSession, folder: str, *, as_of: date = YEAR_END
+    spark: SparkSession, folder: str, *, as_of: date = YEAR_END, months: int = INACTIVE_MONTHS
 ) -> DataFrame:
-    """How many earlier buyers haven't ordered for three months."""
-    return customers.churned_count(DataFolder(spark, folder).orders, as_of)
+    """How many earlier buyers haven't ordered for so many months."""
+    return customers.churned_count(DataFolder(spark, folder).orders, as_of, months)
 
 
-def churn_risk_customers(spark: SparkSession, folder: str, *, as_of: date = YEAR_END) -> DataFrame:
-    """A win-back list: who hasn't ordered for three months, their worth and their email."""
+def churn_risk_customers(
+    spark: SparkSession, folder: str, *, as_of: date = YEAR_END, months: int = INACTIVE_MONTHS
+) -> DataFrame:
+    """A win-back list: who hasn't ordered for so many months, their worth and their email."""
     shop = DataFolder(spark, folder)
-    return customers.churned_contacts(shop.customers, shop.orders, as_of)
+    return customers.churned_contacts(shop.customers, shop.orders, as_of, months)
 
 
 def customer_spend_rank(spark: SparkSession, folder: str) -> DataFrame:
@@ -83,27 +95,57 @@ def customer_identity_groups(spark: SparkSession, folder: str) -> DataFrame:
     return identity.account_groups(DataFolder(spark, folder).customers)
 
 
-def customer_rfm(spark: SparkSession, folder: str, *, as_of: date = YEAR_END) -> DataFrame:
-    """Scores from 1 to 5 for how recently, how often and how much each customer bought."""
+def customer_rfm(
+    spark: SparkSession, folder: str, *, as_of: date = YEAR_END, tiles: int = rfm.TILES
+) -> DataFrame:
+    """Scores from 1 up for how recently, how often and how much each customer bought."""
     shop = DataFolder(spark, folder)
-    return rfm.scores(shop.customers, shop.orders, as_of)
+    return rfm.scores(shop.customers, shop.orders, as_of, tiles)
 
 
-def rfm_segment_summary(spark: SparkSession, folder: str, *, as_of: date = YEAR_END) -> DataFrame:
+def rfm_segment_summary(
+    spark: SparkSession, folder: str, *, as_of: date = YEAR_END, tiles: int = rfm.TILES
+) -> DataFrame:
     """The size and worth of each combination of the three scores."""
-    return rfm.segments(customer_rfm(spark, folder, as_of=as_of))
+    return rfm.segments(customer_rfm(spark, folder, as_of=as_of, tiles=tiles))
 
 
-def rfm_migration(spark: SparkSession, folder: str, *, as_of: date = YEAR_END) -> DataFrame:
+def rfm_migration(
+    spark: SparkSession, folder: str, *, as_of: date = YEAR_END, tiles: int = rfm.TILES
+) -> DataFrame:
     """How customers' scores moved over the last year."""
     shop = DataFolder(spark, folder)
-    return rfm.migration(shop.customers, shop.orders, shift_months(as_of, -12), as_of)
+    return rfm.migration(shop.customers, shop.orders, shift_months(as_of, -12), as_of, tiles)
 
 
-def approx_customer_rfm(spark: SparkSession, folder: str, *, as_of: date = YEAR_END) -> DataFrame:
+def approx_customer_rfm(
+    spark: SparkSession, folder: str, *, as_of: date = YEAR_END, tiles: int = rfm.TILES
+) -> DataFrame:
     """The three scores from approximate cut points, so that equal values score equally."""
     shop = DataFolder(spark, folder)
-    return rfm.approximate_scores(shop.customers, shop.orders, as_of)
+    return rfm.approximate_scores(shop.customers, shop.orders, as_of, tiles)
+
+
+def kpis_with_settings(
+    spark: SparkSession,
+    folder: str,
+    *,
+    as_of: date = HALF_YEAR_END,
+    settings: headline.Settings = headline.ALTERNATIVE,
+    splittable: Sequence[str] = (),
+) -> DataFrame:
+    """The extracts' headline figures under the default settings and under the caller's own.
+
+    A setting that the caller leaves out keeps its default.
+    """
+    data = DataFolder(spark, folder, splittable)
+    extracts = data.extract(CUSTOMERS.name), data.extract(ORDERS.name)
+
+    def row(name: str, chosen: headline.Settings) -> DataFrame:
+        return headline.figures(*extracts, as_of, chosen).selectExpr(f"'{name}' AS setting", "*")
+
+    rows = partial(row, "default", headline.Settings()), partial(row, "custom", settings)
+    return union_all(side_by_side(spark, rows))
 
 
 def monthly_customer_flow(spark: SparkSession, folder: str) -> DataFrame:
@@ -151,6 +193,12 @@ def revenue_month_over_month(spark: SparkSession, folder: str) -> DataFrame:
     return revenue.trend(revenue.by_month(shop.orders, shop.order_items))
 
 
+def revenue_change_drivers(spark: SparkSession, folder: str) -> DataFrame:
+    """Each month's change in revenue, split into volume, prices, and products that came or went."""
+    shop = DataFolder(spark, folder)
+    return revenue.change_drivers(shop.orders, shop.order_items)
+
+
 def order_value_by_category(spark: SparkSession, folder: str) -> DataFrame:
     """What an order spends on average in each product category, largest first."""
     shop = DataFolder(spark, folder)
@@ -166,10 +214,12 @@ def order_value_by_region(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def order_value_by_customer_type(spark: SparkSession, folder: str) -> DataFrame:
+def order_value_by_customer_type(
+    spark: SparkSession, folder: str, *, more_than: int = customers.OCCASIONAL_ORDERS
+) -> DataFrame:
     """The average order value of repeat, occasional and unknown buyers."""
     shop = DataFolder(spark, folder)
-    return revenue.order_value_per_buyer_type(shop.orders, shop.order_items)
+    return revenue.order_value_per_buyer_type(shop.orders, shop.order_items, more_than)
 
 
 def order_amount_summary(spark: SparkSession, folder: str) -> DataFrame:
@@ -177,9 +227,14 @@ def order_amount_summary(spark: SparkSession, folder: str) -> DataFrame:
     return orders.amount_summary(DataFolder(spark, folder).orders)
 
 
-def cod_probability(spark: SparkSession, folder: str) -> DataFrame:
-    """How likely an order is to be paid cash on delivery."""
-    return orders.payment_probability(DataFolder(spark, folder).orders).toDF("prob_cod")
+def cod_probability(spark: SparkSession, folder: str, *, method: str = COD) -> DataFrame:
+    """How likely an order is to be paid cash on delivery, or by another method."""
+    return orders.payment_probability(DataFolder(spark, folder).orders, method).toDF("prob_cod")
+
+
+def order_fulfilment_times(spark: SparkSession, folder: str) -> DataFrame:
+    """How many new orders are shipped, delivered, cancelled or returned, and after how long."""
+    return fulfilment.stage_times(DataFolder(spark, folder).order_changes())
 
 
 def payment_status_probabilities(spark: SparkSession, folder: str) -> DataFrame:
@@ -205,9 +260,15 @@ def worst_products(spark: SparkSession, folder: str, *, places: int = 10) -> Dat
 
 
 def product_abc_classes(spark: SparkSession, folder: str) -> DataFrame:
-    """The products behind the first 80, next 15 and last 5 percent of revenue."""
+    """Each product's grade: whether it is in the first 80, next 15 or last 5 percent of sales."""
+    shop = DataFolder(spark, folder)
+    return products.abc_classes(shop.products, shop.order_items, shop.orders)
+
+
+def product_returns(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of each product's sales was cancelled or returned, and what revenue remains."""
     shop = DataFolder(spark, folder)
-    return products.abc_classes(shop.order_items, shop.orders)
+    return products.returns(shop.order_items, shop.orders)
 
 
 def dormant_products(spark: SparkSession, folder: str, *, as_of: date = YEAR_END) -> DataFrame:

@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
+from decimal import Decimal
+from fractions import Fraction
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillworks.functions.money import rounded_ratio, share, to_cents, total
+from tillworks.functions.money import CENTS, root_in_cents, rounded_ratio, share, to_cents, total
 from tillworks.operators.cleaning import COD, PENDING, UNKNOWN
 from tillworks.operators.grouping import count_copies
 from tillworks.operators.ordering import sorted_histogram, value_at
 from tillworks.plans.activity import monthly_buyers
 from tillworks.plans.sales import order_month
+from tillworks.schema import MONEY
 
 
 def amount_summary(orders: DataFrame) -> DataFrame:
@@ -19,37 +23,60 @@ def amount_summary(orders: DataFrame) -> DataFrame:
     The mode is the smallest of the most frequent amounts, or null if nulls outnumber each amount.
     """
     histogram = sorted_histogram(orders.dropna(subset="order_amount"), "order_amount")
-    lower = value_at("order_amount", str((histogram.grand_total - 1) // 2))
-    upper = value_at("order_amount", str(histogram.grand_total // 2))
-    typical = histogram.rows.agg(
+    count = histogram.grand_total
+    lower, upper = (value_at("order_amount", str(place // 2)) for place in (count - 1, count))
+    amounts = histogram.rows.agg(
         F.struct(
+            F.expr("max(order_amount) AS largest"),
+            F.expr("min(order_amount) AS smallest"),
+            total(F.expr("order_amount * count")).alias("total"),
             ((lower + upper) / 2).cast("double").alias("median"),
             F.expr("min_by(order_amount, struct(-count, order_amount)) AS mode"),
             F.expr("max(count) AS mode_count"),
         )
     )
-    moments = orders.selectExpr(
-        "max(order_amount) AS largest",
-        "min(order_amount) AS smallest",
-        "sum(order_amount) AS total",
-        "stddev_samp(order_amount) AS deviation",
-        "count(order_amount) AS amounts",
-        "count_if(order_amount IS NULL) AS null_amounts",
+    deviation, variation = _spread(histogram.rows, count)
+    counts = orders.selectExpr(
         "count(order_id) AS total_orders",
+        "count(DISTINCT customer_id) AS unique_customers",
+        f"count(*) - {count} AS null_amounts",
     )
-    buyers = orders.agg(F.count_distinct("customer_id"))
-    return moments.withColumn("typical", typical.scalar()).select(
-        to_cents("largest").alias("max_order"),
-        to_cents("smallest").alias("min_order"),
-        rounded_ratio("total", "amounts").alias("avg_order"),
-        F.expr("typical.median AS median_order"),
-        to_cents("deviation").alias("std_order"),
-        to_cents("total").alias("total_order_value"),
+    return counts.withColumn("amounts", amounts.scalar()).select(
+        to_cents("amounts.largest").alias("max_order"),
+        to_cents("amounts.smallest").alias("min_order"),
+        rounded_ratio("amounts.total", F.lit(count)).alias("avg_order"),
+        F.expr("amounts.median AS median_order"),
+        F.lit(deviation).cast(CENTS).alias("std_order"),
+        to_cents("amounts.total").alias("total_order_value"),
         "total_orders",
-        buyers.scalar().alias("unique_customers"),
-        to_cents(100 * share("deviation", share("total", "amounts"))).alias("cv_percent"),
-        F.expr("if(typical.mode_count >= null_amounts, typical.mode, NULL) AS mode_order"),
+        "unique_customers",
+        F.lit(variation).cast(CENTS).alias("cv_percent"),
+        F.expr("if(amounts.mode_count >= null_amounts, amounts.mode, NULL) AS mode_order"),
+    )
+
+
+def _spread(histogram: DataFrame, count: int) -> tuple[Decimal | None, Decimal | None]:
+    """The sample standard deviation, and that as a percentage of the mean, exactly rounded.
+
+    Amounts are summed as whole ten-thousandths. For the squares each is split into two halves of
+    nine digits, whose products can be summed in a decimal however many orders there are.
+    """
+    if count < 2:
+        return None, None
+    unit, half = 10**MONEY.scale, 10**9
+    terms = "units", "high * high", "high * low", "low * low"
+    sums = (
+        histogram.selectExpr("count", f"bigint(order_amount * {unit}) AS units")
+        .selectExpr("*", f"units div {half} AS high", f"units % {half} AS low")
+        .selectExpr(*(f"sum(cast({term} AS decimal(19,0)) * count)" for term in terms))
     )
+    units, highs, mixed, lows = map(int, sums.first())
+    squares = highs * half**2 + 2 * mixed * half + lows
+    variance = Fraction(count * squares - units**2, count * (count - 1) * unit**2)
+    if not units:
+        return root_in_cents(variance), None
+    relative = variance * Fraction(100 * count * unit, units) ** 2
+    return root_in_cents(variance), root_in_cents(relative).copy_sign(units)
 
 
 def payment_probability(orders: DataFrame, method: str = COD) -> DataFrame:

@@ -18,13 +18,15 @@ from tillworks.functions.money import (
     share,
     to_cents,
     total,
+    total_or_zero,
 )
+from tillworks.operators.cleaning import CANCELLED, RETURNED
 from tillworks.operators.grouping import count_copies
 from tillworks.operators.ordering import rank_all
 from tillworks.operators.skew import balanced_join, counted_join
 from tillworks.operators.timelines import first_gap
 from tillworks.periods import INACTIVE_MONTHS, active_since
-from tillworks.plans.sales import lines_with_orders, order_month, purchases
+from tillworks.plans.sales import LINE_COLUMNS, lines_with_orders, order_month, purchases
 from tillworks.sources.scratch import materialize
 
 _LISTING = ("product_id", "product_name", "category")
@@ -85,28 +87,70 @@ def performance(
 
 
 def abc_classes(
-    order_items: DataFrame, orders: DataFrame, a_percent: int = 80, b_percent: int = 95
+    products: DataFrame,
+    order_items: DataFrame,
+    orders: DataFrame,
+    a_percent: int = 80,
+    b_percent: int = 95,
 ) -> DataFrame:
-    """Grade the products with positive revenue by how much the shop depends on them.
+    """Grade every product by how much the shop depends on it.
 
-    Class A is the leading products that reach ``a_percent`` of revenue, class B those that take it
-    to ``b_percent``, and class C the rest. Products with equal revenue share the better class.
+    Class A is the leading products that reach ``a_percent`` of all positive revenue, class B those
+    that take it to ``b_percent``, and class C the rest, with those that earned nothing. Products
+    with equal revenue share the better class. A sold id that the catalogue lacks isn't ``listed``.
     """
+    sold = lines_with_orders(order_items, orders).select(
+        "product_id", matched_revenue().alias("revenue"), F.expr("false AS listed")
+    )
     revenue = (
-        lines_with_orders(order_items.dropna(subset="product_id"), orders)
+        sold.unionByName(products.selectExpr("product_id", "0 AS revenue", "true AS listed"))
+        .dropna(subset="product_id")
         .groupBy("product_id")
-        .agg(total(matched_revenue()).alias("revenue"))
-        .where("revenue > 0")
+        .agg(total_or_zero("revenue").alias("revenue"), F.expr("any(listed) AS listed"))
+        .withColumn("earned", F.expr("greatest(revenue, 0)"))
     )
-    from_below = rank_all(revenue, "revenue", summing="revenue", spread=["product_id"])
+    from_below = rank_all(revenue, "earned", summing="earned", spread=["product_id"])
     all_revenue = F.lit(from_below.grand_total)
     ahead = 100 * (all_revenue - F.col("running_total"))
     grade = F.when(ahead < a_percent * all_revenue, "A").when(ahead < b_percent * all_revenue, "B")
     return from_below.rows.select(
         "product_id",
         "revenue",
-        share("revenue", all_revenue).alias("revenue_share"),
+        share("earned", all_revenue).alias("revenue_share"),
         grade.otherwise("C").alias("abc_class"),
+        "listed",
+    )
+
+
+def returns(order_items: DataFrame, orders: DataFrame) -> DataFrame:
+    """Per product, the units and revenue sold, cancelled and returned, and what remains.
+
+    Each priced line of a known order counts once. An order id is cancelled if any of its rows says
+    so, and else returned if any says that. In other orders, a negative quantity is a return.
+    """
+    fates = orders.groupBy("order_id").agg(
+        F.expr(f"any(order_status <=> '{CANCELLED}') AS cancelled"),
+        F.expr(f"any(order_status <=> '{RETURNED}') AS returned"),
+    )
+    sold, taken_back = "greatest(bigint(quantity), 0)", "greatest(-bigint(quantity), 0)"
+    units = {
+        "gross": sold,
+        "cancelled": f"if(cancelled, {sold}, 0)",
+        "returned": f"if(cancelled, 0, if(returned, {sold}, {taken_back}))",
+    }
+    revenues = {kind: total(F.expr(f"unit_price * {count}")) for kind, count in units.items()}
+    return (
+        balanced_join(order_items.select(*LINE_COLUMNS).dropna(), fates, "order_id")
+        .groupBy("product_id")
+        .agg(
+            *(F.expr(f"sum({count}) AS {kind}_units") for kind, count in units.items()),
+            *(revenue.alias(f"{kind}_revenue") for kind, revenue in revenues.items()),
+        )
+        .selectExpr(
+            "*",
+            "gross_revenue - cancelled_revenue - returned_revenue AS net_revenue",
+            "try_divide(returned_units, gross_units - cancelled_units) AS return_rate",
+        )
     )
 
 
@@ -192,7 +236,7 @@ def monthly_leaders(
         .agg(total(matched_revenue()).alias("revenue"))
     )
     categories = count_copies(products.select("product_id", "category"), "copies")
-    revenue = monthly.join(categories, "product_id").selectExpr(
+    revenue = balanced_join(categories, monthly, "product_id", left_keys=products).selectExpr(
         "month",
         "category",
         "product_id",

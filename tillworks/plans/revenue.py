@@ -5,11 +5,24 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillworks.functions.money import CENTS, percentage, rounded_ratio, to_cents
+from tillworks.functions.money import (
+    CENTS,
+    TOTAL,
+    matched_revenue,
+    percentage,
+    rounded_ratio,
+    to_cents,
+    total_or_zero,
+)
 from tillworks.operators.skew import balanced_join, counted_join
 from tillworks.operators.timelines import with_previous_month
 from tillworks.plans.customers import OCCASIONAL_ORDERS, repeat_buyers
-from tillworks.plans.sales import category_sales, order_month, orders_with_revenue
+from tillworks.plans.sales import (
+    category_sales,
+    lines_with_orders,
+    order_month,
+    orders_with_revenue,
+)
 
 
 def by_month(orders: DataFrame, order_items: DataFrame) -> DataFrame:
@@ -33,6 +46,50 @@ def trend(monthly: DataFrame) -> DataFrame:
     )
 
 
+def change_drivers(orders: DataFrame, order_items: DataFrame) -> DataFrame:
+    """Split each month's change in revenue from the calendar month before into its causes.
+
+    A product sells in a month if its units are positive. If it sells in both, the volume effect is
+    its change in units at the old mean price, and the price effect is the rest. All of any other
+    product's change counts as started, stopped or other.
+    """
+    priced = order_items.dropna(subset=["quantity", "unit_price"])
+    both_months = (
+        lines_with_orders(priced, orders.dropna(subset="order_date"), order_month("sold"))
+        .groupBy("product_id", "sold")
+        .agg(F.expr("sum(quantity * matches) AS n"), F.sum(matched_revenue()).alias("amount"))
+        .selectExpr("*", "stack(2, sold, true, add_months(sold, 1), false) AS (month, is_own)")
+        .groupBy("product_id", "month")
+        .agg(
+            F.expr("any(is_own) AS has_lines"),
+            F.expr("sum(if(is_own, n, 0)) AS units"),
+            F.expr("sum(if(is_own, 0, n)) AS old_units"),
+            total_or_zero(F.expr("if(is_own, 0, amount)")).alias("old_revenue"),
+            total_or_zero(F.expr("if(is_own, amount, -amount)")).alias("change"),
+        )
+    )
+    # Rounding hundredths of the amount to two decimals rounds the amount itself to four.
+    in_hundredths = rounded_ratio(F.expr("old_revenue * (units - old_units) * 100"), "old_units")
+    effects = {
+        "volume_effect": "if(units > 0 AND old_units > 0, volume, 0)",
+        "price_effect": "if(units > 0 AND old_units > 0, change - volume, 0)",
+        "started_effect": "if(units > 0 AND old_units <= 0, change, 0)",
+        "stopped_effect": "if(units <= 0 AND old_units > 0, change, 0)",
+        "other_effect": "if(units <= 0 AND old_units <= 0, change, 0)",
+    }
+    return (
+        both_months.withColumn("volume", (in_hundredths / 100).cast(TOTAL))
+        .groupBy("month")
+        .agg(
+            F.expr("any(has_lines) AS has_lines"),
+            total_or_zero("change").alias("revenue_change"),
+            *(total_or_zero(F.expr(part)).alias(name) for name, part in effects.items()),
+        )
+        .where("has_lines")
+        .drop("has_lines")
+    )
+
+
 def order_value_per_category(
     orders: DataFrame, order_items: DataFrame, products: DataFrame
 ) -> DataFrame:
