@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tomllib
 from collections import Counter
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
@@ -13,10 +14,12 @@ from unittest import mock
 import duckdb
 import pandas as pd
 from pyspark.sql import DataFrame, DataFrameWriter
+from pyspark.sql.types import StructType
 
 from tillworks import plain_sql
 
 _STOP = "stopped for the test"
+_RESULT_COLUMNS = tomllib.loads(Path(__file__).with_name("result_columns.toml").read_text())
 
 
 def query(folder: str | Path, sql: str) -> pd.DataFrame:
@@ -58,6 +61,11 @@ def assert_same_rows(actual, expected) -> None:
     assert not surplus and not lacking, f"surplus {surplus}, lacking {lacking}"
 
 
+def assert_columns(result: DataFrame, job: str) -> None:
+    """The names and types that ``result_columns.toml`` lists for the job."""
+    assert result.schema.simpleString() == StructType.fromDDL(_RESULT_COLUMNS[job]).simpleString()
+
+
 def physical_plan(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString()
 
@@ -75,9 +83,9 @@ def _stopping_after(writes: int) -> Iterator[None]:
         yield
 
 
-def run_with_stops(job: Callable[[], DataFrame]) -> DataFrame:
-    """Stop the job at its first table write, then its second, and so on until it gets through."""
-    for writes in count():
+def run_with_stops(job: Callable[[], DataFrame], every: int = 1) -> DataFrame:
+    """Stop the job at its first table write, then ``every`` writes later, until it is done."""
+    for writes in count(step=every):
         try:
             with _stopping_after(writes):
                 return job()

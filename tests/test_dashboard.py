@@ -1,14 +1,17 @@
 """Views, prepared tables and live filters."""
 
 from datetime import date
+from functools import partial
 from pathlib import Path
+from urllib.parse import urlsplit
 
 import pytest
 
-from tests.helpers import assert_same_rows, by_sql, physical_plan, query
+from tests.helpers import assert_same_rows, by_sql, physical_plan, query, run_with_stops
 from tests.shops import deliver, write_shop
-from tillworks.dashboard import jobs, views
+from tillworks.dashboard import drops, jobs, views
 from tillworks.loading.extracts import LoadFailed
+from tillworks.sources.data_folder import DataFolder
 
 
 def test_views_are_read_by_name_and_follow_a_new_publication(spark, small_shop, empty_shop):
@@ -40,6 +43,28 @@ def test_nothing_is_published_over_a_failed_load(spark, small_datasets, tmp_path
     assert not session.catalog.tableExists("customer_rfm")
 
 
+def test_a_merge_into_the_history_reports_the_same_after_stops_and_repeats(
+    spark, small_shop, warehouse
+):
+    job = jobs.merge_extracts_into_history
+    expected = by_sql(small_shop, job.__name__)
+    run = partial(job, spark.newSession(), small_shop, target=warehouse.root)
+    assert_same_rows(run_with_stops(run, every=7), expected)
+    assert_same_rows(run(), expected)
+
+
+def test_a_drop_takes_stored_data_and_dependent_views_but_not_the_input(spark, small_shop):
+    shop = DataFolder(spark, small_shop)
+    database = drops.trial_database(shop, date(2024, 12, 31))
+    doomed = [spark.table(f"{database}.{name}") for name in ("products", "top_products")]
+    files = [Path(urlsplit(file).path) for frame in doomed for file in frame.inputFiles()]
+    outcomes = [drops.drop(spark, database, "products", cascade=c) for c in (False, True, True)]
+    assert outcomes == ["refused", "dropped", "absent"]
+    assert len(files) >= 2 and not any(map(Path.exists, files))
+    assert not spark.table(f"{database}.customer_rfm").isEmpty() and not shop.products.isEmpty()
+    assert jobs.drop_tables_and_views(spark, small_shop, database=database).isEmpty()
+
+
 def test_facts_lie_in_a_folder_per_month_and_a_rerun_replaces_them(spark, small_shop, warehouse):
     for _ in range(2):
         jobs.sales_fact_table(spark, small_shop, target=warehouse.root)
@@ -59,7 +84,8 @@ def test_a_filtered_dashboard_is_that_of_the_selected_part_of_the_shop(
              order_items AS (FROM shop_order_items SEMI JOIN products USING (product_id)),
              orders AS (
                  FROM shop_orders SEMI JOIN customers USING (customer_id)
-                 SEMI JOIN order_items USING (order_id) WHERE payment_method IN ('COD', 'UPI'))"""
+                 SEMI JOIN order_items USING (order_id)
+                 WHERE payment_method IN ('COD', 'UPI') AND year(order_date) = 2024)"""
     part = {
         f"shop_{name}": list(query(awkward_shop, f"{selected} FROM {name}").itertuples(index=False))
         for name in ("customers", "products", "order_items", "orders")
@@ -67,11 +93,14 @@ def test_a_filtered_dashboard_is_that_of_the_selected_part_of_the_shop(
     figures = jobs.dashboard_direct_queries(
         at_scale,
         awkward_shop,
+        start=date(2024, 1, 1),
+        end=date(2024, 12, 31),
         countries=["Aria", "Borea"],
         categories=["Toys"],
         payment_methods=["COD", "UPI"],
     )
     expected = by_sql(write_shop(tmp_path, part), "dashboard_direct_queries")
+    expected = expected[(expected.panel != "retention") | expected.item.str.startswith("2024")]
     assert expected.panel.nunique() == 4
     assert_same_rows(figures, expected)
 
@@ -80,7 +109,7 @@ def test_filters_reach_the_scan_and_unused_columns_are_not_read(spark, small_sho
     session = spark.newSession()
     session.conf.set("spark.sql.maxMetadataStringLength", "1000")
     trend = jobs.dashboard_direct_queries(
-        session, small_shop, payment_methods=["COD"], panels=["sales_trend"]
+        session, small_shop, start=date(2024, 1, 1), payment_methods=["COD"], panels=["sales_trend"]
     )
     plan = physical_plan(trend)
     assert "GreaterThanOrEqual(order_date,2024-01-01)" in plan

@@ -10,11 +10,23 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillworks.dashboard import live, rollup, tables, views
+from tillworks.dashboard import drops, live, rollup, tables, views
+from tillworks.operators.cleaning import DEFAULT_RULES, CleaningRules, clean
 from tillworks.periods import HALF_YEAR_END, YEAR_END
+from tillworks.schema import TABLES, Table
+from tillworks.sources.csv_extracts import read_extract
 from tillworks.sources.data_folder import DataFolder
 from tillworks.sources.warehouse import Warehouse
 
+REHEARSED_DROPS = (
+    "reviews:cascade",
+    "reviews:cascade",
+    "order_amount_summary",
+    "orders",
+    "products:cascade",
+    "customers:cascade",
+)
+
 
 def publish_dashboard_views(
     spark: SparkSession,
@@ -36,13 +48,54 @@ def extracts_to_dashboard(
     as_of: date = HALF_YEAR_END,
     target: str | None = None,
     database: str | None = None,
+    rules: CleaningRules = DEFAULT_RULES,
+    splittable: Sequence[str] = (),
 ) -> DataFrame:
     """Load all extracts and publish the views over them; returns the view of customer scores."""
-    locations = DataFolder(spark, folder).extract_files
-    views.load_and_publish(locations, Warehouse(spark, target), as_of, database)
+    locations, warehouse = DataFolder(spark, folder).extract_files, Warehouse(spark, target)
+    views.load_and_publish(locations, warehouse, as_of, database, rules, splittable=splittable)
     return views.read(spark, "customer_rfm", database)
 
 
+def merge_extracts_into_history(
+    spark: SparkSession,
+    folder: str,
+    *,
+    as_of: date = HALF_YEAR_END,
+    target: str | None = None,
+    database: str | None = None,
+    rules: CleaningRules = DEFAULT_RULES,
+    splittable: Sequence[str] = (),
+) -> DataFrame:
+    """The recurring run: merge the extracts into the loaded tables, and publish the views."""
+    data = DataFolder(spark, folder)
+
+    def delivered(table: Table) -> DataFrame:
+        location, split = data.extract_files(table.name), table.name in splittable
+        return clean(read_extract(spark, location, splittable=split), table, rules)
+
+    return views.merge_and_publish(delivered, data.working_copy(target, *TABLES), as_of, database)
+
+
+def drop_tables_and_views(
+    spark: SparkSession,
+    folder: str,
+    *,
+    objects: Sequence[str] = (),
+    database: str | None = None,
+    as_of: date = YEAR_END,
+) -> DataFrame:
+    """Drop objects, each given as NAME or NAME:cascade, and list what is left after each drop.
+
+    Without a database, the drops are rehearsed on a trial copy of the folder's tables and views. If
+    none is named either, the rehearsal goes through every kind of drop.
+    """
+    if database is None:
+        database = drops.trial_database(DataFolder(spark, folder), as_of)
+        objects = objects or REHEARSED_DROPS
+    return drops.drop_in_turn(spark, database, objects)
+
+
 def sales_fact_table(spark: SparkSession, folder: str, *, target: str | None = None) -> DataFrame:
     """Store each order line with its order, product and customer, in a folder per month."""
     facts = tables.sales_facts(DataFolder(spark, folder))
@@ -71,12 +124,12 @@ def dashboard_direct_queries(
     *,
     as_of: date = YEAR_END,
     start: date | None = None,
+    end: date | None = None,
     countries: Sequence[str] = (),
     categories: Sequence[str] = (),
     payment_methods: Sequence[str] = (),
     panels: Sequence[str] = tuple(live.PANELS),
 ) -> DataFrame:
-    """The figures on the dashboard's panels under its filters; by default for the year to date."""
-    start = start or date(as_of.year, 1, 1)
-    selection = live.Selection(start, as_of, countries, categories, payment_methods)
+    """The figures on the dashboard's panels under its filters; by default for the whole shop."""
+    selection = live.Selection(as_of, start, end, countries, categories, payment_methods)
     return live.answer(DataFolder(spark, folder), selection, panels)

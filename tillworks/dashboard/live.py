@@ -6,7 +6,7 @@ filters reach the scans, and an unfiltered panel shows the same figures as the r
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from datetime import date
 from functools import partial
@@ -14,27 +14,40 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillworks.functions.money import TOTAL
 from tillworks.operators.grouping import union_all
 from tillworks.operators.skew import balanced_join
 from tillworks.plans import cohorts, products, revenue, rfm
+from tillworks.plans.sales import LINE_COLUMNS
 from tillworks.schema import Shop
 from tillworks.session import side_by_side
+from tillworks.sources.scratch import Store, materialize, temporary_steps
 
 
 @dataclass(frozen=True)
 class Selection:
-    """The orders dated ``start`` to ``end``. Each list that isn't empty narrows them further."""
+    """What a user has chosen. Each date that is given, and each list that isn't empty, narrows it.
 
-    start: date
-    end: date
+    ``as_of`` is no filter, but the day that recency is counted to.
+    """
+
+    as_of: date
+    start: date | None = None
+    end: date | None = None
     countries: Sequence[str] = ()
     categories: Sequence[str] = ()
     payment_methods: Sequence[str] = ()
 
+    def in_period(self, rows: DataFrame, day: str) -> DataFrame:
+        """Undated rows are in the period only if it is open at both ends."""
+        if self.start:
+            rows = rows.where(F.col(day) >= self.start)
+        return rows.where(F.col(day) <= self.end) if self.end else rows
+
     def narrow(self, shop: Shop) -> Shop:
         """The selected part of the shop. With categories, an order needs a line in one of them."""
         customers, catalogue, lines = shop.customers, shop.products, shop.order_items
-        orders = shop.orders.where(F.col("order_date").between(self.start, self.end))
+        orders = self.in_period(shop.orders, "order_date")
         if self.payment_methods:
             orders = orders.where(F.col("payment_method").isin(*self.payment_methods))
         in_period = orders
@@ -48,6 +61,15 @@ class Selection:
         return Shop.of(customers=customers, products=catalogue, orders=orders, order_items=lines)
 
 
+def _stored(selected: Shop, all_lines: DataFrame, store: Store) -> Shop:
+    """The selected orders and just their lines, computed once for all panels."""
+    orders = store(selected.orders.drop("payment_method", "order_status"))
+    lines = store(_among(selected.order_items.select(*LINE_COLUMNS), orders, "order_id", all_lines))
+    return Shop.of(
+        customers=selected.customers, products=selected.products, orders=orders, order_items=lines
+    )
+
+
 def _among(rows: DataFrame, wanted: DataFrame, key: str, left_keys: DataFrame) -> DataFrame:
     keys = wanted.select(key).distinct()
     return balanced_join(rows, keys, key, "left_semi", left_keys=left_keys)
@@ -55,7 +77,7 @@ def _among(rows: DataFrame, wanted: DataFrame, key: str, left_keys: DataFrame) -
 
 def _segments(shop: Shop, selection: Selection) -> DataFrame:
     return _figures(
-        rfm.segments(rfm.scores(shop.customers, shop.orders, selection.end)),
+        rfm.segments(rfm.scores(shop.customers, shop.orders, selection.as_of)),
         item="concat('R', r_score, ' F', f_score, ' M', m_score)",
         metrics=["customer_count", "total_monetary"],
     )
@@ -78,7 +100,7 @@ def _top_products(shop: Shop, selection: Selection) -> DataFrame:
 
 
 def _retention(shop: Shop, selection: Selection) -> DataFrame:
-    newcomers = shop.customers.where(F.col("signup_date").between(selection.start, selection.end))
+    newcomers = selection.in_period(shop.customers, "signup_date")
     return _figures(
         cohorts.retention_grid(newcomers, shop.orders).where("month_number >= 1"),
         item="date_format(cohort_month, 'yyyy-MM')",
@@ -90,7 +112,7 @@ def _retention(shop: Shop, selection: Selection) -> DataFrame:
 def _figures(
     report: DataFrame, *, item: str = "NULL", month: str = "NULL", metrics: Sequence[str]
 ) -> DataFrame:
-    values = ", ".join(f"'{metric}', double({metric})" for metric in metrics)
+    values = ", ".join(f"'{metric}', cast({metric} AS {TOTAL})" for metric in metrics)
     return report.selectExpr(
         f"string({item}) AS item",
         f"date({month}) AS month",
@@ -106,14 +128,21 @@ PANELS = {
 }
 
 
-def answer(shop: Shop, selection: Selection, panels: Iterable[str] = PANELS) -> DataFrame:
+def answer(shop: Shop, selection: Selection, panels: Collection[str] = PANELS) -> DataFrame:
     """One row per figure on the panels: ``panel``, ``item``, ``month``, ``metric`` and ``value``.
 
     The item is a segment, a product or a signup cohort; a figure of the whole selection has none.
+    Several panels share one narrowing. A single panel, or one of the whole shop, reads the tables.
     """
     selected = selection.narrow(shop)
+    if len(panels) == 1 or selection == Selection(selection.as_of):
+        return _fill(selected, selection, panels)
+    with temporary_steps(shop.spark) as store:
+        return materialize(_fill(_stored(selected, shop.order_items, store), selection, panels))
+
 
+def _fill(selected: Shop, selection: Selection, panels: Collection[str]) -> DataFrame:
     def fill(panel: str) -> DataFrame:
         return PANELS[panel](selected, selection).selectExpr(f"'{panel}' AS panel", "*")
 
-    return union_all(side_by_side(shop.spark, (partial(fill, panel) for panel in panels)))
+    return union_all(side_by_side(selected.spark, (partial(fill, panel) for panel in panels)))

@@ -1,24 +1,20 @@
--- The panels for the year 2024, with no other filter.
-WITH in_period AS (FROM shop_orders WHERE year(order_date) = 2024)
-FROM (
-    WITH shop_orders AS (FROM in_period)
-    SELECT 'segments' AS panel, format('R{} F{} M{}', r_score, f_score, m_score) AS item,
-           NULL::DATE AS month, unnest(['customer_count', 'total_monetary']) AS metric,
-           unnest([customer_count::DOUBLE, total_monetary]) AS value
-    FROM ($rfm_segment_summary)
-    UNION ALL
-    SELECT 'sales_trend', NULL, month, unnest(['total_revenue', 'change_pct']),
-           unnest([total_revenue::DOUBLE, change_pct])
-    FROM ($revenue_month_over_month)
-    UNION ALL
-    SELECT 'top_products', concat_ws(' | ', product_id, product_name, category), NULL,
-           unnest(['total_revenue', 'total_quantity', 'unique_customers']),
-           unnest([total_revenue::DOUBLE, total_quantity, unique_customers])
-    FROM ($top_products)
-    UNION ALL
-    SELECT 'retention', strftime(cohort_month, '%Y-%m'), order_month,
-           unnest(['active_customers', 'retention_rate']),
-           unnest([active_customers::DOUBLE, retention_rate])
-    FROM ($cohort_retention_grid)
-    WHERE year(cohort_month) = 2024 AND month_number >= 1
-)
+-- The panels without any filter.
+SELECT 'segments' AS panel, format('R{} F{} M{}', r_score, f_score, m_score) AS item,
+       NULL::DATE AS month, unnest(['customer_count', 'total_monetary']) AS metric,
+       unnest([customer_count::DECIMAL(38, 4), total_monetary]) AS value
+FROM ($rfm_segment_summary)
+UNION ALL
+SELECT 'sales_trend', NULL, month, unnest(['total_revenue', 'change_pct']),
+       unnest([total_revenue, change_pct]::DECIMAL(38, 4)[])
+FROM ($revenue_month_over_month)
+UNION ALL
+SELECT 'top_products', concat_ws(' | ', product_id, product_name, category), NULL,
+       unnest(['total_revenue', 'total_quantity', 'unique_customers']),
+       unnest([total_revenue, total_quantity, unique_customers]::DECIMAL(38, 4)[])
+FROM ($top_products)
+UNION ALL
+SELECT 'retention', strftime(cohort_month, '%Y-%m'), order_month,
+       unnest(['active_customers', 'retention_rate']),
+       unnest([active_customers::DECIMAL(38, 4), retention_rate])
+FROM ($cohort_retention_grid)
+WHERE month_number >= 1

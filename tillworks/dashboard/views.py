@@ -6,7 +6,7 @@ again. Publishing once more brings the views up to date with reloaded tables.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 from dataclasses import dataclass
 from datetime import date
 from functools import partial
@@ -16,37 +16,45 @@ from pyspark.sql import DataFrame, SparkSession
 from tillworks.functions.money import TOTAL
 from tillworks.functions.sql_text import quoted
 from tillworks.loading.extracts import LoadFailed, Locations, load_extracts
+from tillworks.maintenance.merges import merge_delivery
+from tillworks.operators.cleaning import DEFAULT_RULES, CleaningRules
 from tillworks.operators.grouping import union_all
 from tillworks.plans import cohorts, customers, orders, products, rfm
-from tillworks.schema import REVIEWS, Shop
+from tillworks.schema import REVIEWS, TABLES, Shop, Table
 from tillworks.session import side_by_side
+from tillworks.sources.catalog import full_name, open_database
 from tillworks.sources.warehouse import Warehouse
 
 
 @dataclass(frozen=True)
 class View:
-    """How to compute a view as of a day, and the column whose total a reader can check it by."""
+    """How to compute a view as of a day, the tables it reads, and a column to check it by."""
 
     compute: Callable[[Shop, date], DataFrame]
+    tables: tuple[str, ...]
     control_column: str
 
 
 VIEWS = {
     "order_amount_summary": View(
-        lambda shop, as_of: orders.amount_summary(shop.orders), "total_order_value"
+        lambda shop, as_of: orders.amount_summary(shop.orders), ("orders",), "total_order_value"
     ),
     "customer_rfm": View(
-        lambda shop, as_of: rfm.scores(shop.customers, shop.orders, as_of), "monetary"
+        lambda shop, as_of: rfm.scores(shop.customers, shop.orders, as_of),
+        ("customers", "orders"),
+        "monetary",
     ),
     "customer_spend_rank": View(
-        lambda shop, as_of: customers.spend_ranks(shop.orders), "total_spend"
+        lambda shop, as_of: customers.spend_ranks(shop.orders), ("orders",), "total_spend"
     ),
     "top_products": View(
         lambda shop, as_of: products.performance(shop.order_items, shop.orders, shop.products),
+        ("order_items", "orders", "products"),
         "total_revenue",
     ),
     "cohort_first_month": View(
         lambda shop, as_of: cohorts.first_month_retention(shop.customers, shop.orders),
+        ("customers", "orders"),
         "active_customers",
     ),
 }
@@ -58,6 +66,8 @@ def publish(shop: Shop, warehouse: Warehouse, as_of: date, database: str | None
     The names belong to this session, or to a ``database`` of the catalog that other sessions share.
     """
     spark = warehouse.spark
+    if database:
+        open_database(spark, database)
 
     def store(name: str) -> DataFrame:
         return warehouse.replace(name, VIEWS[name].compute(shop, as_of))
@@ -69,26 +79,50 @@ def publish(shop: Shop, warehouse: Warehouse, as_of: date, database: str | None
         else:
             (folder,) = warehouse.folders(name)
             definition = f"SELECT * FROM parquet.{quoted(folder)}"
-            spark.sql(f"CREATE OR REPLACE VIEW {_full_name(name, database)} AS {definition}")
+            spark.sql(f"CREATE OR REPLACE VIEW {full_name(database, name)} AS {definition}")
 
 
 def load_and_publish(
-    locations: Locations, warehouse: Warehouse, as_of: date, database: str | None = None
+    locations: Locations,
+    warehouse: Warehouse,
+    as_of: date,
+    database: str | None = None,
+    rules: CleaningRules = DEFAULT_RULES,
+    *,
+    splittable: Collection[str] = (),
 ) -> None:
     """Load the extracts, which also repairs missing names, and publish the views over them.
 
     If a table that the views read fails to load, the old views stay, so that they never mix old
     tables with new ones.
     """
-    reports = load_extracts(locations, warehouse)
+    reports = load_extracts(locations, warehouse, rules, splittable=splittable, database=database)
     failed = {r.table_name: r.error for r in reports if r.error and r.table_name != REVIEWS.name}
     if failed:
         raise LoadFailed(f"the views weren't published: {failed}")
     publish(warehouse.shop(), warehouse, as_of, database)
 
 
+def merge_and_publish(
+    delivered: Callable[[Table], DataFrame],
+    warehouse: Warehouse,
+    as_of: date,
+    database: str | None = None,
+) -> DataFrame:
+    """Merge each table's cleaned delivery, publish the views once all are merged, and report."""
+
+    def merge(table: Table) -> DataFrame:
+        counts = merge_delivery(warehouse, table, delivered(table))
+        return counts.selectExpr(f"'{table.name}' AS object_name", "*")
+
+    tables = side_by_side(warehouse.spark, (partial(merge, table) for table in TABLES.values()))
+    publish(warehouse.shop(), warehouse, as_of, database)
+    totals = control_totals(warehouse.spark, database).withColumnRenamed("view_name", "object_name")
+    return union_all(tables).unionByName(totals, allowMissingColumns=True)
+
+
 def read(spark: SparkSession, name: str, database: str | None = None) -> DataFrame:
-    return spark.table(_full_name(name, database))
+    return spark.table(full_name(database, name))
 
 
 def withdraw(spark: SparkSession, database: str | None = None) -> None:
@@ -97,7 +131,7 @@ def withdraw(spark: SparkSession, database: str | None = None) -> None:
         if database is None:
             spark.catalog.dropTempView(name)
         else:
-            spark.sql(f"DROP VIEW IF EXISTS {_full_name(name, database)}")
+            spark.sql(f"DROP VIEW IF EXISTS {full_name(database, name)}")
 
 
 def control_totals(spark: SparkSession, database: str | None = None) -> DataFrame:
@@ -110,7 +144,3 @@ def control_totals(spark: SparkSession, database: str | None = None) -> DataFram
         )
         for name, view in VIEWS.items()
     )
-
-
-def _full_name(name: str, database: str | None) -> str:
-    return name if database is None else f"{quoted(database)}.{name}"
