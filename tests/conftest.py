@@ -45,6 +45,8 @@ def at_scale(spark) -> SparkSession:
 @pytest.fixture(scope="session")
 def samples() -> Path:
     """The folder that holds the sample shops sf0.001, sf0.01 and sf0.1."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR doesn't name the folder of the sample shops")
     return Path(os.environ["TEST_DATA_DIR"])
 
 
