@@ -9,18 +9,18 @@ import tokenizers
 
 from tests.helpers import assert_same_rows, physical_plan
 from tests.llm import corpora
-from tillworks.llm import bpe, jobs
+from tillworks.llm import bpe, jobs, standard
 from tillworks.session import small_frame
 
 
 @pytest.fixture(scope="module")
 def tokenizer(tokenizer_folder):
-    return jobs.standard_tokenizer(tokenizer_folder)
+    return standard.tokenizer(tokenizer_folder)
 
 
 @pytest.fixture(scope="module")
 def library(tokenizer_folder):
-    return tokenizers.Tokenizer.from_file(str(tokenizer_folder / jobs.TOKENIZER_FILE))
+    return tokenizers.Tokenizer.from_file(str(tokenizer_folder / standard.TOKENIZER_FILE))
 
 
 def assert_like_the_library(tokenizer, library, texts):
@@ -59,7 +59,7 @@ def test_decoding_ids_that_no_text_gives(spark, tokenizer, library):
 def test_digests_of_a_sample(spark, samples, library):
     folder = str(samples / "sf0.001")
     expected = []
-    for row in jobs.read_table(spark, folder, "documents").collect():
+    for row in standard.read_table(spark, folder, "documents").collect():
         ids = library.encode(row.text).ids
         digests = (sha256(x.encode()).hexdigest() for x in (",".join(map(str, ids)), row.text))
         expected.append((row.doc_id, len(ids), *digests))

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.llm import corpora
-from tillworks.llm import jobs, language
+from tillworks.llm import jobs, language, standard
 from tillworks.llm.arrays import bounds_of
 from tillworks.session import small_frame
 
@@ -69,7 +69,7 @@ def test_held_out_documents_of_a_sample(spark, samples):
         ("lang_pred", "string"),
         ("score", "double"),
     ]
-    rows = predicted.join(jobs.read_table(spark, folder, "documents"), "doc_id").toPandas()
+    rows = predicted.join(standard.read_table(spark, folder, "documents"), "doc_id").toPandas()
     assert rows.held_out.mean() == pytest.approx(1 / 3, abs=0.05) and rows.score.between(0, 1).all()
     assert (rows.lang == rows.lang_pred)[rows.held_out].mean() > 0.98
 

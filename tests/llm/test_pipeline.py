@@ -7,7 +7,7 @@ import pytest
 
 import corpus_pipeline
 from tests.llm import corpora
-from tillworks.llm.jobs import read_table
+from tillworks.llm.standard import read_table
 from tillworks.session import small_frame
 from tillworks.sources.scratch import materialize
 

@@ -7,7 +7,7 @@ import pyarrow as pa
 import pytest
 
 from tests.llm import corpora
-from tillworks.llm import jobs, quality
+from tillworks.llm import jobs, quality, standard
 from tillworks.llm.arrays import bytes_of
 from tillworks.session import small_frame
 
@@ -50,7 +50,7 @@ def test_held_out_labels_of_a_sample(spark, samples):
     assert scores.schema.simpleString() == (
         "struct<doc_id:bigint,held_out:boolean,score:double,predicted:int>"
     )
-    labels = jobs.read_table(spark, folder, "labels")
+    labels = standard.read_table(spark, folder, "labels")
     rows = scores.where("held_out").join(labels, "doc_id").toPandas()
     assert (rows.predicted == rows.quality).groupby(rows.quality).mean().min() > 0.95
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tests.helpers import assert_same_rows
 from tests.llm import corpora
-from tillworks.llm import boosting, jobs, toxicity
+from tillworks.llm import boosting, jobs, standard, toxicity
 from tillworks.llm.texts import unicode_alphabet
 from tillworks.session import small_frame
 
@@ -51,7 +51,7 @@ def test_held_out_labels_of_a_sample_in_every_language(spark, samples):
     folder = str(samples / "sf0.1")
     scores = jobs.toxicity_scores(spark, folder).where("held_out")
     for name in "labels", "documents":
-        scores = scores.join(jobs.read_table(spark, folder, name), "doc_id")
+        scores = scores.join(standard.read_table(spark, folder, name), "doc_id")
     rows = scores.select("lang", "toxic", "predicted").toPandas()
     assert rows[rows.toxic == 0].predicted.mean() < 0.01
     assert rows[rows.toxic == 1].predicted.mean() > 0.9
@@ -67,7 +67,7 @@ def test_held_out_labels_and_other_columns_change_no_score(spark, samples, tmp_p
     }
     changes = {"labels": flipped, "documents": {"lang": F.lit("x"), "source": F.lit("x")}}
     for name, columns in changes.items():
-        changed = jobs.read_table(spark, folder, name).withColumns(columns)
+        changed = standard.read_table(spark, folder, name).withColumns(columns)
         changed.repartition(3).write.parquet(str(tmp_path / f"{name}.parquet"))
     assert_same_rows(job(spark, str(tmp_path)), job(spark, folder))
 

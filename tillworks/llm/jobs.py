@@ -1,18 +1,11 @@
-"""The corpus jobs, each a function of a session and a folder of Parquet tables.
+"""The corpus jobs, each a function of a session and a data folder; see ``standard.py``.
 
-The folder holds ``documents`` (doc_id, text, lang, source, n_chars), ``labels`` (doc_id, quality,
-toxic), ``embeddings`` (vec_id, embedding) and ``benchmark`` (text), each as ``NAME.parquet``. Jobs
-that learn from labels hold a fixed share of the documents out, and say which in ``held_out``.
+Jobs that learn from labels hold a fixed share of the documents out, and say which in ``held_out``.
 """
 
 from __future__ import annotations
 
-import os
-from collections.abc import Sequence
-from itertools import cycle, islice
-from pathlib import Path
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillworks.llm import (
@@ -24,39 +17,16 @@ from tillworks.llm import (
     mixing,
     passages,
     quality,
+    standard,
     toxicity,
 )
+from tillworks.llm.standard import read_table
 from tillworks.operators.sizing import spread
 
-GOOD_FROM, TOXIC_FROM = 0.3, 0.5
-MIX_BUDGET, MIX_MAX_COPIES = 1.5, 2
-TOKENIZER_FILE = "byte_bpe_50k.json"
-
-
-def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    return spark.read.parquet(f"{folder}/{name}.parquet")
-
-
-def _documents(spark: SparkSession, folder: str) -> DataFrame:
-    return spread(read_table(spark, folder, "documents"))
-
-
-def _in_fold(fold: int, folds: int) -> Column:
-    return F.crc32(F.col("doc_id").cast("string")) % folds == fold
-
-
-def _training_labels(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, "labels").where(~_in_fold(0, 5))
-
-
-def _predictions(scored: DataFrame, threshold: float) -> DataFrame:
-    predicted = (F.col("score") >= threshold).cast("int").alias("predicted")
-    return scored.select("doc_id", _in_fold(0, 5).alias("held_out"), "score", predicted)
-
 
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's main language and its spans by language, learned from two thirds of them."""
-    held_out = _in_fold(1, 3)
+    held_out = standard.in_fold(1, 3)
     model = language.fit(read_table(spark, folder, "documents").where(~held_out))
     return language.identify(_documents(spark, folder), model).select(
         "doc_id", held_out.alias("held_out"), F.col("language").alias("lang_pred"), "score", "spans"
@@ -65,18 +35,14 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's probability of being good, learned from four fifths of the labels."""
-    network = quality.fit(read_table(spark, folder, "documents"), _training_labels(spark, folder))
-    return _predictions(quality.score(_documents(spark, folder), network), GOOD_FROM)
-
-
-def toxicity_model(spark: SparkSession, folder: str) -> toxicity.ToxicityModel:
-    return toxicity.fit(read_table(spark, folder, "documents"), _training_labels(spark, folder))
+    network = quality.fit(*standard.training_tables(spark, folder))
+    return _predictions(quality.score(_documents(spark, folder), network), standard.GOOD_FROM)
 
 
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's probability of being toxic, learned from four fifths of the labels."""
-    scored = toxicity.score(_documents(spark, folder), toxicity_model(spark, folder))
-    return _predictions(scored, TOXIC_FROM)
+    model = toxicity.fit(*standard.training_tables(spark, folder))
+    return _predictions(toxicity.score(_documents(spark, folder), model), standard.TOXIC_FROM)
 
 
 def cross_entropy_scores(spark: SparkSession, folder: str) -> DataFrame:
@@ -100,34 +66,37 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     return passages.remove_repeated_passages(_documents(spark, folder).select("doc_id", "text"))
 
 
-def source_weights(sources: Sequence[str | None]) -> list[float]:
-    """The standard mix: in order, the sources weigh 3, 1, 2, 3, 1, 2 and so on."""
-    return list(islice(cycle((3.0, 1.0, 2.0)), len(sources)))
-
-
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """How many of each document's words the standard mix takes, repeats counted."""
-    documents = read_table(spark, folder, "documents")
-    plan = mixing.plan_mix(documents, source_weights, budget=MIX_BUDGET, max_copies=MIX_MAX_COPIES)
+    plan = mixing.plan_mix(
+        read_table(spark, folder, "documents"),
+        standard.source_weights,
+        budget=standard.MIX_BUDGET,
+        max_copies=standard.MIX_MAX_COPIES,
+    )
     return plan.selectExpr(
         "doc_id", "size", "source_size", "target", "size * copies AS taken", "rate", "copies"
     )
 
 
-def standard_tokenizer(tokenizer_folder: str | None = None) -> bpe.Tokenizer:
-    """``TOKENIZER_FILE`` in the given folder, or else in the one that ``TOKENIZER_DIR`` names."""
-    folder = tokenizer_folder or os.environ["TOKENIZER_DIR"]
-    return bpe.load_tokenizer(Path(folder, TOKENIZER_FILE))
-
-
 def token_digests(
     spark: SparkSession, folder: str, *, tokenizer_folder: str | None = None
 ) -> DataFrame:
     """Each document's number of tokens, and digests of their ids and of the decoded text."""
-    tokenizer = standard_tokenizer(tokenizer_folder)
+    tokenizer = standard.tokenizer(tokenizer_folder)
     return bpe.encode(_documents(spark, folder), tokenizer, round_trip=True).selectExpr(
         "doc_id",
         "bigint(size(token_ids)) AS n_tokens",
         "sha2(concat_ws(',', cast(token_ids AS array<string>)), 256) AS ids_sha256",
         "sha2(decoded, 256) AS decoded_sha256",
     )
+
+
+def _documents(spark: SparkSession, folder: str) -> DataFrame:
+    return spread(read_table(spark, folder, "documents"))
+
+
+def _predictions(scored: DataFrame, threshold: float) -> DataFrame:
+    held_out = standard.label_is_held_out().alias("held_out")
+    predicted = (F.col("score") >= threshold).cast("int").alias("predicted")
+    return scored.select("doc_id", held_out, "score", predicted)
