@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillworks.llm import bpe, jobs, minhash, mixing, passages, toxicity
+from tillworks.llm import bpe, minhash, mixing, passages, standard, toxicity
 from tillworks.llm.texts import WORD_PATTERN
 from tillworks.operators.sizing import spread
 from tillworks.sources.scratch import materialize, temporary_steps
@@ -20,8 +20,8 @@ DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what a model learned from the folder's labelled documents calls toxic."""
-    model = jobs.toxicity_model(spark, sf_dir)
-    return toxicity.drop_toxic(_documents(docs), model, threshold=jobs.TOXIC_FROM)
+    model = toxicity.fit(*standard.training_tables(spark, sf_dir))
+    return toxicity.drop_toxic(_documents(docs), model, threshold=standard.TOXIC_FROM)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -44,15 +44,15 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop or repeat documents to reach the standard mix. A copy keeps its document's id."""
     return mixing.mix(
         _documents(docs),
-        jobs.source_weights,
-        budget=jobs.MIX_BUDGET,
-        max_copies=jobs.MIX_MAX_COPIES,
+        standard.source_weights,
+        budget=standard.MIX_BUDGET,
+        max_copies=standard.MIX_MAX_COPIES,
     )
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace each text by its ``token_ids``, and check that they decode to it again."""
-    encoded = bpe.encode(_documents(docs), jobs.standard_tokenizer(), round_trip=True)
+    encoded = bpe.encode(_documents(docs), standard.tokenizer(), round_trip=True)
     return encoded.selectExpr(
         "doc_id",
         "lang",
@@ -74,7 +74,7 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages. Each one's result is written to the shared folder and read again."""
-    docs = jobs.read_table(spark, sf_dir, "documents")
+    docs = standard.read_table(spark, sf_dir, "documents")
     *earlier, (_, last) = STAGES
     with temporary_steps(spark) as store:
         for _, stage in earlier:
