@@ -67,5 +67,6 @@ def test_odd_rows_and_empty_tables(spark):
     expected = by_brute_force(texts, texts[7:9], 2)
     assert Counter(row.doc_id for row in scores) == Counter(row[0] for row in corpora.odd_rows())
     assert sorted(row.score for row in scores) == pytest.approx(sorted(row[3] for row in expected))
-    assert {row.score for row in cross_entropy.score(documents, documents.limit(0)).collect()} == {0}
+    without_target = cross_entropy.score(documents, documents.limit(0))
+    assert {row.score for row in without_target.collect()} == {0}
     assert cross_entropy.score(documents.limit(0), documents).isEmpty()

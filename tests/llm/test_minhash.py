@@ -2,6 +2,7 @@
 
 import random
 from itertools import combinations
+from unittest import mock
 
 import numpy as np
 import pyarrow as pa
@@ -39,8 +40,8 @@ def test_copies_chains_and_pairs_at_the_threshold(spark):
     draw = random.Random(0)
     texts = ["One two", "one\tTWO ", "two one", "É a b c d", "é a b c d", "a b", "a b", "", None]
     for length in (6, 20, 60, 200, 1500):
-        base = corpora.words(draw, length)
-        texts += [" ".join(edited(draw, base, draw.randint(0, 1 + length // 25))) for _ in range(12)]
+        base, most_edits = corpora.words(draw, length), 1 + length // 25
+        texts += [" ".join(edited(draw, base, draw.randint(0, most_edits))) for _ in range(12)]
     chain = corpora.words(draw, 400)
     texts += [" ".join(chain[start : start + 100]) for start in range(0, 300, 10)]
     for shared in (75, 74):
@@ -73,6 +74,24 @@ def test_crowded_buckets_lose_no_link(at_scale, monkeypatch):
     assert_same_rows(groups, by_brute_force(texts))
 
 
+def test_pages_of_one_template_are_not_compared_pair_by_pair(spark):
+    """Any two pages have a similarity of two thirds, which the sequential test can't rule out."""
+    template = corpora.prose(random.Random(3), 84)
+    texts = [" ".join([template, *(f"{page}-{at}" for at in range(20))]) for page in range(5000)]
+    texts += [f"{text} more" for text in texts[:10]]
+    sizes, around_strays = [], minhash._around_strays
+
+    def noting_size(members, unsettled):
+        sizes.append(members.select("id").distinct().count())
+        return around_strays(members, unsettled)
+
+    with mock.patch.object(minhash, "_around_strays", noting_size):
+        groups = minhash.near_duplicate_groups(corpora.numbered(spark, texts))
+    assert sizes == [20]
+    dropped = groups.where("NOT kept").select("doc_id", "component_id")
+    assert_same_rows(dropped, [(5000 + page, page) for page in range(10)])
+
+
 @pytest.mark.parametrize(("shared", "least", "most"), [(300, 300, 300), (160, 0, 0)])
 def test_the_sequential_test_keeps_the_threshold_and_prunes_far_below(shared, least, most):
     draw, similarity, texts = random.Random(2), Similarity(), []

@@ -5,9 +5,11 @@
 3. Buckets are compared in tiles of bounded size. First only signatures travel, and the sequential
    test of ``signatures.py`` runs on them. Texts follow for the rows that have a surviving pair, and
    those pairs are verified on their full sets. A tile returns a spanning forest, not all its links.
-4. A crowded bucket is first cut into small pieces that each also get its smallest member, which
-   connects a large group of near copies in linear time. Only members that then remain outside the
-   bucket's largest component are compared with all the others. Nothing is capped.
+4. A crowded bucket is first cut into small pieces that each also get its shortest member, which
+   connects a large group of near copies in linear time. Only strays, the members that then remain
+   outside the bucket's largest component, are compared with all the others. Nothing is capped.
+5. Boilerplate makes buckets of very many strays. There, documents are first ruled out, exactly and
+   in linear time, if too many of their shingles are theirs alone.
 
 The corpus is read twice, and its text is shuffled once.
 """
@@ -21,7 +23,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillworks.llm.frames import Columns, map_groups, packed, text_of, unpacked, with_results
+from tillworks.llm.arrays import owners
+from tillworks.llm.frames import (
+    Columns,
+    map_blocks,
+    map_groups,
+    packed,
+    text_of,
+    unpacked,
+    with_results,
+)
 from tillworks.llm.signatures import Similarity
 from tillworks.llm.tiles import deal_into_tiles
 from tillworks.operators.components import connected_components
@@ -32,6 +43,7 @@ from tillworks.sources.scratch import Store, materialize, temporary_steps
 _PIECE_SHINGLES = 150_000
 _FIRST_PIECE_DOCUMENTS, _LATER_PIECE_DOCUMENTS = 32, 1_000
 
+_PIVOT_RANK = "shiftleft(n_shingles, 32) + hash(id)"
 _SKETCH = "n_shingles bigint, digest binary, signature binary"
 
 
@@ -54,9 +66,9 @@ def near_duplicate_groups(
     an empty table gives an empty result.
     """
     texts = documents.select(
-        F.col(id_column).cast("bigint").alias("id"), F.col(text_column).alias("text")
+        F.col(id_column).cast("bigint").alias("id"), text_of(text_column).alias("text")
     )
-    sketched = with_results(texts, text_of("text"), similarity.sketch, _SKETCH)
+    sketched = with_results(texts, F.col("text"), similarity.sketch, _SKETCH)
     linkable = F.expr("if(id IS NOT NULL AND n_shingles > 0, digest, NULL)")
     with temporary_steps(documents.sparkSession) as store:
         sketches = store(sketched.drop("text").withColumn("digest", linkable))
@@ -65,7 +77,7 @@ def near_duplicate_groups(
             .groupBy("digest")
             .agg(*(F.min(name).alias(name) for name in ("id", "n_shingles", "signature")))
         )
-        candidates = store(_candidates(distinct, similarity).join(texts.dropna(), "id"))
+        candidates = store(_candidates(distinct, similarity).join(texts, "id"))
         components = _components(candidates, similarity, store)
         named = distinct.join(components, "id", "left").selectExpr(
             "digest", "nvl(component, id) AS component"
@@ -116,7 +128,7 @@ def _candidates(distinct: DataFrame, similarity: Similarity) -> DataFrame:
         members.groupBy("bucket")
         .agg(
             F.count("*").alias("size"),
-            F.min("id").alias("pivot"),
+            F.expr(f"min({_PIVOT_RANK}) AS pivot"),
             F.expr(f"sum({_load(_FIRST_PIECE_DOCUMENTS)}) AS load"),
         )
         .where("size > 1")
@@ -149,8 +161,12 @@ def _components(candidates: DataFrame, similarity: Similarity, store: Store) ->
             "id", "n_shingles", "signature", "nvl(component, id) AS component", "buckets"
         )
     )
-    members = labelled.select("*", F.inline("buckets")).where("pieces > 1").drop("buckets")
+    members = _in_crowded_buckets(labelled)
     unsettled = store(_unsettled_buckets(members))
+    if not unsettled.where("inner_pieces > 1").isEmpty():
+        counted = store(labelled.join(_private_shingles(crowded, similarity), "id"))
+        members = _able_to_link(_in_crowded_buckets(counted), similarity)
+        unsettled = store(_unsettled_buckets(members))
     if unsettled.isEmpty():
         return first.toDF("id", "component")
     links = _verified_links(_around_strays(members, unsettled), crowded, similarity)
@@ -160,12 +176,52 @@ def _components(candidates: DataFrame, similarity: Similarity, store: Store) ->
 def _around_pivots(members: DataFrame) -> DataFrame:
     """One tile per piece of a bucket. A bucket of one piece is thereby compared in full."""
     own_piece = "array(pmod(xxhash64(id, band), pieces))"
-    piece = F.expr(f"explode(if(id = pivot, sequence(0, pieces - 1), {own_piece}))")
+    piece = F.expr(f"explode(if({_PIVOT_RANK} = pivot, sequence(0, pieces - 1), {own_piece}))")
     return members.withColumn("piece", piece).withColumns(
         {"tile": F.xxhash64("bucket", "piece"), "side": F.col("id"), "component": F.col("id")}
     )
 
 
+def _in_crowded_buckets(documents: DataFrame) -> DataFrame:
+    return documents.select("*", F.inline("buckets")).where("pieces > 1").drop("buckets")
+
+
+def _private_shingles(documents: DataFrame, similarity: Similarity) -> DataFrame:
+    """By ``id``, the shingles that no other of these texts has; the fewest, if it has several."""
+
+    def holders(block: pa.RecordBatch) -> Columns:
+        shingles, bounds = similarity.distinct_shingles(block["text"])
+        distinct, first, counts = np.unique(shingles, return_index=True, return_counts=True)
+        holder = block["holder"].take(owners(bounds)[first])
+        return {"shingle": distinct.view(np.int64), "holder": holder, "holders": counts}
+
+    texts = documents.selectExpr("id", "xxhash64(text) AS holder", "text")
+    private = (
+        map_blocks(texts, holders, "shingle bigint, holder bigint, holders bigint")
+        .groupBy("shingle")
+        .agg(F.min("holder").alias("holder"), F.sum("holders").alias("holders"))
+        .where("holders = 1")
+        .groupBy("holder")
+        .count()
+    )
+    by_text = texts.drop("text").join(private, "holder", "left")
+    return by_text.groupBy("id").agg(F.min(F.zeroifnull("count")).alias("private"))
+
+
+def _able_to_link(members: DataFrame, similarity: Similarity) -> DataFrame:
+    """The members that would reach the threshold with the best partner they could have.
+
+    That partner holds all of their shingles but the private ones, and as few others as the bucket's
+    shortest member allows.
+    """
+    shared = F.col("n_shingles") - F.col("private")
+    least = similarity.threshold * (1 - 1e-12)
+    members = members.where(shared >= least * F.col("n_shingles"))
+    shortest = members.groupBy("bucket").agg(F.min("n_shingles").alias("shortest"))
+    union = F.col("private") + F.greatest(shared, "shortest")
+    return balanced_join(members, shortest, "bucket").where(shared >= least * union)
+
+
 def _unsettled_buckets(members: DataFrame) -> DataFrame:
     """The buckets with several components, their ``largest``, and their numbers of pieces."""
     return (
@@ -195,7 +251,7 @@ def _verified_links(tiles: DataFrame, texts: DataFrame, similarity: Similarity)
     tiles = tiles.select("tile", "band", "side", "component", "id", "signature")
     schema = tiles.schema.simpleString()
     suspects = map_groups(tiles, "tile", partial(_rows_with_survivors, similarity), schema)
-    with_texts = suspects.join(texts.select("id", text_of("text").alias("text")), "id")
+    with_texts = suspects.join(texts.select("id", "text"), "id")
     return map_groups(with_texts, "tile", partial(_verify, similarity), "a bigint, b bigint")
 
 

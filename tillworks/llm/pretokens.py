@@ -20,7 +20,7 @@ from tokenizers import Regex, normalizers
 from tillworks.llm.arrays import as_binaries, bytes_of
 from tillworks.llm.texts import code_points
 
-_OTHER, _LETTER, _NUMBER, _SPACE = range(4)
+_LETTER, _NUMBER, _SPACE = 1, 2, 3
 _CONTRACTIONS = ("'s", "'t", "'re", "'ve", "'m", "'ll", "'d")
 
 

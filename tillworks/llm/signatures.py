@@ -51,7 +51,7 @@ class Similarity:
 
     def sketch(self, texts: pa.Array) -> Columns:
         """Each shingle set's size, 128-bit digest, and signature of one byte per minimum."""
-        shingles, bounds = self._distinct_shingles(texts)
+        shingles, bounds = self.distinct_shingles(texts)
         halves = np.column_stack([shingles, arrays.scramble(shingles)])
         short = shingles.astype(np.uint32)
         factors = arrays.scramble(np.arange(1, self.hashes + 1, dtype=np.uint64)).astype(np.uint32)
@@ -63,7 +63,8 @@ class Similarity:
             "signature": arrays.rows_as_binaries(signatures),
         }
 
-    def _distinct_shingles(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    def distinct_shingles(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The hashes of each text's shingles, and their bounds."""
         hashes, words = hashed_words(pc.ascii_lower(texts))
         counts = np.maximum(words.counts - self.shingle_words + 1, words.counts > 0)
         bounds = arrays.bounds_of(counts)
