@@ -6,6 +6,7 @@ from math import log2
 
 import pytest
 
+from tests.helpers import assert_same_rows
 from tests.llm import corpora
 from tillworks.llm import cross_entropy
 
@@ -61,6 +62,12 @@ def test_documents_like_the_target_score_lowest(spark):
     assert {row.doc_id for row in scores.orderBy("score").take(20)} == set(range(20))
 
 
+def test_a_full_vocabulary_raises_the_least_count(spark):
+    texts = corpora.numbered(spark, ["a a a a b b b", "c c d d a", "e"])
+    limited = cross_entropy.score(texts, texts, max_vocabulary=3)
+    assert_same_rows(limited, cross_entropy.score(texts, texts, min_word_count=3))
+
+
 def test_odd_rows_and_empty_tables(spark):
     documents, texts = corpora.odd_documents(spark), [row[1] for row in corpora.odd_rows()]
     scores = cross_entropy.score(documents, documents.where("doc_id = 10")).collect()

@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from tillworks.llm import arrays
 from tillworks.llm.frames import BLOCK_BYTES, Columns, in_blocks, map_blocks, text_of
 from tillworks.llm.texts import hashed_words
+from tillworks.session import cached
 from tillworks.sources.scratch import materialize
 
 # Larger blocks repeat more of their n-grams.
@@ -96,13 +97,21 @@ def _word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _vocabulary(texts: DataFrame, min_count: int, max_size: int) -> np.ndarray:
+    """The sorted hashes of the words. The least count is raised until few enough reach it."""
+
     def count(block: pa.RecordBatch) -> Columns:
         words, counts = np.unique(_word_hashes(block["text"])[0], return_counts=True)
         return {"word": words, "n": counts}
 
-    counts = map_blocks(texts, count, "word bigint, n bigint")
-    totals = counts.groupBy("word").agg(F.sum("n").alias("n")).where(F.col("n") >= min_count)
-    return np.sort(totals.orderBy(F.desc("n"), "word").limit(max_size).toArrow()["word"].to_numpy())
+    totals = map_blocks(texts, count, "word bigint, n bigint").groupBy("word").agg(F.sum("n"))
+    with cached(totals.toDF("word", "n").where(F.col("n") >= min_count)) as words:
+        size = 0
+        for n, words_with_n in sorted(words.groupBy("n").count().collect(), reverse=True):
+            size += words_with_n
+            if size > max_size:
+                min_count = n + 1
+                break
+        return np.sort(words.where(F.col("n") >= min_count).toArrow()["word"].to_numpy())
 
 
 @dataclass(frozen=True)
