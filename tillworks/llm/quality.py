@@ -18,8 +18,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.llm.arrays import bounds_of, bytes_of, owners, ranges, rows_as_binaries, sigmoid
-from tillworks.llm.examples import collect_examples, labelled_sample
 from tillworks.llm.frames import Columns, text_of, with_results
+from tillworks.llm.samples import collect_examples, labelled_sample
 
 _CHUNK, _OVERLAP = 256, 16
 _EMBEDDING, _WIDTH, _FILTERS, _HIDDEN = 6, 5, 32, 16

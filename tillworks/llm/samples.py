@@ -1,7 +1,9 @@
-"""Bounded, repeatable samples of labelled documents to fit classifiers on."""
+"""Bounded, repeatable samples, above all of labelled documents to fit classifiers on."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,6 +11,17 @@ from pyspark.sql import functions as F
 from tillworks.llm.frames import text_of
 
 
+def hash_sample(frame: DataFrame, key: Sequence[str], size: int) -> DataFrame:
+    """At most ``size`` rows: those whose first key column has the lowest hash, then by the key.
+
+    All but about twice as many are filtered out first. A plain top-k would gather ``size`` rows
+    from every partition, and so more the larger the frame is.
+    """
+    share = 2 * (size + 100) / max(frame.count(), 1)
+    draw = F.xxhash64(key[0])
+    return frame.where(draw / 2.0**64 + 0.5 < share).orderBy(draw, *key).limit(size)
+
+
 def labelled_sample(
     documents: DataFrame,
     labels: DataFrame,
@@ -23,12 +36,9 @@ def labelled_sample(
     Null ids and labels other than 0 and 1 are ignored. Copies of a text count once, as 1 if any of
     them is labelled 1.
     """
-    chosen = (
-        labels.select(F.col(id_column).alias("id"), F.col(label_column).cast("int").alias("label"))
-        .where("id IS NOT NULL AND label IN (0, 1)")
-        .orderBy(F.xxhash64("id"), "id", "label")
-        .limit(max_examples)
-    )
+    named = labels.select(id_column, F.col(label_column).cast("int")).toDF("id", "label")
+    usable = named.where("id IS NOT NULL AND label IN (0, 1)")
+    chosen = hash_sample(usable, ["id", "label"], max_examples)
     texts = documents.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
     examples = texts.join(F.broadcast(chosen), "id")
     return examples.groupBy(text_of("text").alias("text")).agg(F.max("label").alias("label"))

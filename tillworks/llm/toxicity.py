@@ -21,8 +21,8 @@ from pyspark.sql import functions as F
 
 from tillworks.llm import arrays
 from tillworks.llm.boosting import CalibratedTrees, fit_calibrated
-from tillworks.llm.examples import collect_examples, labelled_sample
 from tillworks.llm.frames import Columns, map_blocks, packed, text_of, unpacked, with_results
+from tillworks.llm.samples import collect_examples, labelled_sample
 from tillworks.llm.texts import (
     CAPITAL,
     MARK,
