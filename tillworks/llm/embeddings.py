@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from tillworks.llm import arrays
 from tillworks.llm.frames import BLOCK_BYTES, Columns, packed, unpacked, with_results
+from tillworks.llm.samples import hash_sample
 from tillworks.llm.subspaces import Subspaces, grid_cuts, rescaled
 from tillworks.llm.tiles import deal_into_tiles
 from tillworks.operators.components import connected_components
@@ -146,10 +147,11 @@ class _Join:
         block = (cell[0] >> _CELL_BITS) % (1 << _BLOCK_BITS)
         sides = np.flatnonzero(piece == low), np.flatnonzero(piece == high)
         links, roots = np.zeros(len(tile), np.int64), np.arange(len(tile))
-        for a, b in subspaces.links(matrix, block, *sides):
-            np.add.at(links, a, copies[b])
-            np.add.at(links, b, copies[a])
-            roots = _united(roots, a, b)
+        for a, b, linked in subspaces.links(matrix, block, *sides):
+            links[a] += linked @ copies[b]
+            links[b] += copies[a] @ linked
+            one, other = np.nonzero(linked & (roots[a, None] != roots[b]))
+            roots = _united(roots, a[one], b[other])
         found = {"digest": tile["digest"], "a": ids, "b": ids[roots], "links": links}
         return pa.table(found).filter(links > 0)
 
@@ -164,7 +166,7 @@ def _united(roots: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
 
 def _tiles(distinct: DataFrame, join: _Join, cell_rows: int, store: Store) -> DataFrame:
     cells = distinct.count() / cell_rows
-    sample = distinct.orderBy("digest").limit(_GRID_SAMPLE).select("vector").toArrow()
+    sample = hash_sample(distinct, ["digest"], _GRID_SAMPLE).select("vector").toArrow()
     grids = join.grids(sample["vector"].combine_chunks(), cells)
     routed = with_results(
         distinct,

@@ -5,23 +5,26 @@ that distance and spreads it over all coordinates. If the coordinates are then c
 blocks, at least one block holds no more than an m-th of it. So a range join in each block under
 that budget finds every such pair.
 
-Rotated coordinates are whole numbers, small enough for exact arithmetic in doubles. Every task thus
-agrees on which blocks a pair is close in, and the pair is counted in the first of them only.
+Rotated coordinates are rounded to whole numbers, small enough for exact arithmetic in floats, and
+the budget allows for that rounding. Every task thus agrees on which blocks a pair is close in, and
+the pair is counted in the first of them only.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
+from math import ceil
 
 import numpy as np
 
 from tillworks.llm import arrays
 
-_UNIT = 1 << 16
-_LEAF_ROWS = 128
-_PAIRS_AT_ONCE = 4096
+# The length that vectors are given before the rotation, and after it.
+_FINE_UNIT, _UNIT = 1 << 30, 1800
+_LEAF_ROWS, _ROWS_AT_ONCE = 256, 2048
 
-Pairs = tuple[np.ndarray, np.ndarray]
+# Two lists of row numbers, and a matrix that says which pairs of them are meant.
+Pairs = tuple[np.ndarray, np.ndarray, np.ndarray]
 
 
 class Subspaces:
@@ -31,19 +34,22 @@ class Subspaces:
         self._threshold, self._padded = threshold, 1 << (dimensions - 1).bit_length()
         self.blocks = max(self._padded // block_size, 1)
         # Rounding can move each of two vectors by half a unit in every coordinate.
-        reach = _UNIT * np.sqrt(2 - 2 * threshold) + np.sqrt(dimensions) + 1
-        self._budget = np.ceil(reach**2 * self._padded / self.blocks)
+        reach = _UNIT * np.sqrt(2 - 2 * threshold) + np.sqrt(self._padded) + 1
+        self._budget = ceil(reach**2 / self.blocks)
 
     def rotate(self, vectors: np.ndarray) -> np.ndarray:
         """By vector, block and axis: random signs and a Hadamard transform of the unit vectors."""
         count, dimensions = vectors.shape
         signs = 1.0 - 2 * (arrays.scramble(np.arange(dimensions, dtype=np.uint64)) & 1)
-        points = np.zeros((count, self._padded))
-        points[:, :dimensions] = signs * np.rint(_UNIT * vectors / _norms(vectors)[:, None])
-        for _ in range(self._padded.bit_length() - 1):
-            even, odd = points[:, ::2], points[:, 1::2]
-            points = np.concatenate([even + odd, even - odd], axis=1)
-        return points.reshape(count, self.blocks, -1)
+        points = np.zeros((self._padded, count))
+        points[:dimensions] = np.rint(signs * vectors * (_FINE_UNIT / _norms(vectors))[:, None]).T
+        for level in range(self._padded.bit_length() - 1):
+            upper, lower = points.reshape(1 << level, 2, -1).swapaxes(0, 1)
+            upper += lower
+            lower *= -2
+            lower += upper
+        points *= _UNIT / _FINE_UNIT / np.sqrt(self._padded)
+        return np.rint(points).T.astype(np.float32, order="C").reshape(count, self.blocks, -1)
 
     def cells_in_reach(
         self, points: np.ndarray, cuts: Sequence[np.ndarray]
@@ -71,35 +77,50 @@ class Subspaces:
     ) -> Iterator[Pairs]:
         """Linked rows ``a < b`` from ``left`` and ``right`` whose first close block is this one."""
         rotated, norms = self.rotate(vectors), _norms(vectors)
-        for a, b in self._range_join(np.ascontiguousarray(rotated[:, block]), left, right):
-            cosines = np.einsum("ij,ij->i", vectors[a], vectors[b]) / (norms[a] * norms[b])
-            a, b = a[cosines >= self._threshold], b[cosines >= self._threshold]
-            is_close = ((rotated[a] - rotated[b]) ** 2).sum(axis=2) <= self._budget
-            is_first = is_close.argmax(axis=1) == block
-            yield a[is_first], b[is_first]
-
-    def _range_join(
+        points = np.ascontiguousarray(rotated[:, block].T)
+        for a, b in self._leaves(points, left, right):
+            a, b, pairs = _trimmed(a, b, self._close(points.take(a, 1), points.take(b, 1)))
+            cosines = vectors[a] @ vectors[b].T
+            np.divide(cosines, np.outer(norms[a], norms[b]), out=cosines, where=pairs)
+            a, b, pairs = _trimmed(a, b, pairs & (cosines >= self._threshold))
+            for earlier in range(block if pairs.size else 0):
+                found_there = self._close(rotated[a, earlier].T, rotated[b, earlier].T)
+                a, b, pairs = _trimmed(a, b, pairs & ~found_there)
+            if pairs.size:
+                yield a, b, pairs & (a[:, None] < b)
+
+    def _leaves(
         self, points: np.ndarray, left: np.ndarray, right: np.ndarray
-    ) -> Iterator[Pairs]:
+    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Halve ``left`` like a k-d tree, keeping of ``right`` what is in reach of each box."""
         if not len(left) or not len(right):
             return
-        inside, others = points[left], points[right]
-        low, high = inside.min(axis=0), inside.max(axis=0)
-        gaps = others - np.clip(others, low, high)
-        in_reach = np.einsum("ij,ij->i", gaps, gaps) <= self._budget
-        right, others = right[in_reach], others[in_reach]
+        inside, gaps = points.take(left, 1), points.take(right, 1)
+        low, high = inside.min(axis=1, keepdims=True), inside.max(axis=1, keepdims=True)
+        gaps -= np.clip(gaps, low, high)
+        right = right.compress(_squares(gaps) <= self._budget)
         if len(left) > _LEAF_ROWS:
-            for half in np.array_split(left[np.argsort(inside[:, np.argmax(high - low)])], 2):
-                yield from self._range_join(points, half, right)
-            return
-        distances = (-2 * inside) @ others.T
-        distances += (others**2).sum(axis=1)
-        close = np.flatnonzero(distances <= self._budget - (inside**2).sum(axis=1)[:, None])
-        for at in range(0, len(close), _PAIRS_AT_ONCE):
-            one, other = np.divmod(close[at : at + _PAIRS_AT_ONCE], len(right))
-            a, b = left[one], right[other]
-            yield a[a < b], b[a < b]
+            for half in np.array_split(left[np.argsort(inside[np.argmax(high - low)])], 2):
+                yield from self._leaves(points, half, right)
+        else:
+            for at in range(0, len(right), _ROWS_AT_ONCE):
+                yield left, right[at : at + _ROWS_AT_ONCE]
+
+    def _close(self, some: np.ndarray, others: np.ndarray) -> np.ndarray:
+        """Which points, given by axis, are within the budget. It takes one matrix product."""
+        rows = np.vstack([-2 * some, _squares(some), np.ones_like(some[0])])
+        columns = np.vstack([others, np.ones_like(others[0]), _squares(others)])
+        return (columns.T @ rows <= self._budget).T
+
+
+def _squares(points: np.ndarray) -> np.ndarray:
+    return np.einsum("ij,ij->j", points, points)
+
+
+def _trimmed(a: np.ndarray, b: np.ndarray, pairs: np.ndarray) -> Pairs:
+    """Without the rows that are in no pair."""
+    in_a, in_b = pairs.any(axis=1), pairs.any(axis=0)
+    return a[in_a], b[in_b], pairs.T[in_b].T[in_a]
 
 
 def grid_cuts(sample: np.ndarray, cells: int) -> list[np.ndarray]:
