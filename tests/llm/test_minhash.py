@@ -42,6 +42,8 @@ def test_copies_chains_and_pairs_at_the_threshold(spark):
     for length in (6, 20, 60, 200, 1500):
         base, most_edits = corpora.words(draw, length), 1 + length // 25
         texts += [" ".join(edited(draw, base, draw.randint(0, most_edits))) for _ in range(12)]
+    thue_morse = "".join("ab"[place.bit_count() % 2] for place in range(2048))
+    texts += [thue_morse, thue_morse.translate(str.maketrans("ab", "ba"))]
     chain = corpora.words(draw, 400)
     texts += [" ".join(chain[start : start + 100]) for start in range(0, 300, 10)]
     for shared in (75, 74):

@@ -17,7 +17,7 @@ from numpy.lib.stride_tricks import sliding_window_view
 
 from tillworks.llm import arrays
 from tillworks.llm.frames import Columns
-from tillworks.llm.texts import Runs, hashed_words, in_word, runs_of
+from tillworks.llm.texts import Runs, hashed_words, in_word, runs_of, word_hashes
 
 _PLACE_MASK = np.uint64((1 << 32) - 1)
 
@@ -127,7 +127,7 @@ class Windows:
 
     def _digests(self, words: pa.DictionaryArray, starts: np.ndarray) -> pa.Array:
         data, bounds = arrays.bytes_of(words.dictionary)
-        hashes = arrays.SpanHashes(data).of(bounds[:-1], bounds[1:])[words.indices.to_numpy()]
+        hashes = word_hashes(data, bounds[:-1], bounds[1:])[words.indices.to_numpy()]
         halves = [
             arrays.SpanHashes(variant).of(starts, starts + self.min_words)
             for variant in (hashes, arrays.scramble(hashes))

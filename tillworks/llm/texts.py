@@ -5,6 +5,7 @@ from __future__ import annotations
 import unicodedata
 from dataclasses import dataclass
 from functools import cache
+from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +21,8 @@ OTHER, PUNCTUATION, MARK, LETTER, CAPITAL = range(5)
 
 # Unicode has no letters from here on.
 _LETTERS_END = 0x34000
+# Polynomial hashes modulo a power of two collide on certain strings that are longer than this.
+_LONG_WORD = 256
 
 
 @dataclass(frozen=True)
@@ -56,11 +59,19 @@ def in_word(data: np.ndarray) -> np.ndarray:
     return (data != 0x20) & ((data < 0x09) | (data > 0x0D))
 
 
+def word_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    hashes = SpanHashes(data).of(starts, ends)
+    for word in np.flatnonzero(ends - starts > _LONG_WORD):
+        digest = blake2b(data[starts[word] : ends[word]], digest_size=8).digest()
+        hashes[word] = int.from_bytes(digest)
+    return hashes
+
+
 def hashed_words(texts: pa.Array) -> tuple[np.ndarray, Runs]:
     """A hash of every word, and the words' places among the texts' bytes."""
     data, bounds = bytes_of(texts)
     words = runs_of(in_word(data), bounds)
-    return SpanHashes(data).of(words.starts, words.ends), words
+    return word_hashes(data, words.starts, words.ends), words
 
 
 def code_points(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
