@@ -107,6 +107,10 @@ def test_another_session_reads_each_load_by_name(spark, small_shop, empty_shop,
         assert_same_rows(reader.sql("SELECT * FROM by_name.orders"), expected)
         assert_same_rows(catalog.rows_at_location(reader, "by_name", "orders"), expected)
 
+    spark.range(1).write.saveAsTable("by_name.reviews")
+    with pytest.raises(ValueError, match="left as it is"):
+        jobs.load_reviews(spark, small_shop, database="by_name")
+
 
 def test_loading_again_gives_the_same_tables_and_report(spark, small_shop, warehouse):
     for _ in range(2):

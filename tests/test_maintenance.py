@@ -128,6 +128,15 @@ def test_a_change_rewrites_and_recounts_only_its_own_months(spark, warehouse):
     assert_same_rows(summary.read(), monthly_totals.totals(warehouse.read("orders")))
 
 
+def test_orders_that_come_partitioned_by_a_column_keep_it(spark, small_shop, tmp_path):
+    shop = DataFolder(spark, small_shop)
+    shop.orders.write.parquet(str(tmp_path / "shop_orders.parquet"), partitionBy="order_status")
+    merged = merges.apply_changes(
+        DataFolder(spark, tmp_path).working_copy(None, "orders"), shop.order_changes()
+    )
+    assert_same_rows(merged, by_sql(small_shop, "merge_order_changes"))
+
+
 def test_the_history_is_the_same_for_any_batches(spark, small_shop, small_datasets, warehouse):
     changes = sorted(small_datasets["order_changes"], key=lambda change: change[3], reverse=True)
     history.start(warehouse, DataFolder(spark, small_shop).orders)

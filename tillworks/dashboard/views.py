@@ -22,7 +22,7 @@ from tillworks.operators.grouping import union_all
 from tillworks.plans import cohorts, customers, orders, products, rfm
 from tillworks.schema import REVIEWS, TABLES, Shop, Table
 from tillworks.session import side_by_side
-from tillworks.sources.catalog import full_name, open_database
+from tillworks.sources.catalog import expose, full_name, open_database
 from tillworks.sources.warehouse import Warehouse
 
 
@@ -113,6 +113,8 @@ def merge_and_publish(
 
     def merge(table: Table) -> DataFrame:
         counts = merge_delivery(warehouse, table, delivered(table))
+        if database:
+            expose(warehouse, table.name, open_database(warehouse.spark, database))
         return counts.selectExpr(f"'{table.name}' AS object_name", "*")
 
     tables = side_by_side(warehouse.spark, (partial(merge, table) for table in TABLES.values()))

@@ -28,8 +28,7 @@ def month_of_part(part: str) -> str | None:
 
 def read_parts(warehouse: Warehouse, name: str, parts: list[str]) -> DataFrame:
     table = warehouse.read(name)
-    reader = warehouse.spark.read.schema(table.schema)
-    return reader.parquet(*parts, recursiveFileLookup=True) if parts else table.limit(0)
+    return warehouse.spark.read.schema(table.schema).parquet(*parts) if parts else table.limit(0)
 
 
 def store(warehouse: Warehouse, name: str, rows: DataFrame, keeping: Sequence[str] = ()) -> None:

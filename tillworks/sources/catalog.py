@@ -28,12 +28,15 @@ def full_name(database: str | None, name: str) -> str:
 def expose(warehouse: Warehouse, name: str, database: str) -> None:
     """Point an external table at a warehouse table that has just been replaced.
 
-    Its location holds that version's files and no others, and changes in one step.
+    Its location holds that version's files and no others, and changes in one step. It shows that
+    version until it is pointed at another.
     """
     spark, table = warehouse.spark, full_name(database, name)
     (folder,) = warehouse.parts(name)
     columns, location = warehouse.read(name).schema.toDDL(), f"LOCATION {literal(folder)}"
     spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({columns}) USING parquet {location}")
+    if spark.catalog.getTable(table).tableType != "EXTERNAL":
+        raise ValueError(f"{table} is a view or holds files of its own, so it is left as it is")
     spark.sql(f"ALTER TABLE {table} SET {location}")
 
 

@@ -12,6 +12,7 @@ from tillworks.functions.csv_fields import BYTE_ORDER_MARK, split_fields
 from tillworks.functions.sql_text import quoted
 from tillworks.operators.sizing import spread
 from tillworks.schema import text_schema
+from tillworks.session import side_by_side
 from tillworks.sources import files
 from tillworks.sources.warehouse import Warehouse
 
@@ -55,10 +56,16 @@ def read_extract(
     a large extract as many files, or declare it ``splittable`` if it is known to have none.
     """
     options = CSV_OPTIONS | _STRICT_OPTIONS | {"multiLine": not splittable}
-    header = spark.read.options(**options).csv(location).columns
+    header, unclosed = side_by_side(
+        spark,
+        [
+            lambda: spark.read.options(**options).csv(location).columns,
+            lambda: not splittable and _ending_inside_quotes(spark, location).first(),
+        ],
+    )
     if not header:
         raise BrokenExtract(f"the extract at {location} has no header")
-    if not splittable and (unclosed := _ending_inside_quotes(spark, location).first()):
+    if unclosed:
         raise BrokenExtract(f"{unclosed.file} has a quote that is never closed")
 
     schema = text_schema([*header, _ODD_RECORD])

@@ -8,9 +8,9 @@ numbered folder and counts only once Spark has put its ``_SUCCESS`` marker there
     orders/00000003-replace/         no marker: a stopped write, which readers ignore
 
 A table is its last finished ``replace`` plus the finished ``append`` folders after it. So readers
-never see half a table, and a job can read a table while it writes the next version. Nothing is
-ever deleted here; ``superseded`` lists what a retention policy may remove. Each table must have
-one writer at a time.
+never see half a table, and a job can read a table while it writes the next version. A ``replace``
+may keep partitions of the version before it. Nothing is ever deleted here; ``superseded`` lists
+what a retention policy may remove. Each table must have one writer at a time.
 """
 
 from __future__ import annotations
@@ -195,7 +195,8 @@ class Warehouse:
     def _load(self, folders: Sequence[str], layout: _Layout | None = None) -> DataFrame:
         layout = layout or self._layout_of(folders[0])
         schema = StructType.fromJson(layout.schema)
-        reader = self.spark.read.options(**layout.options, recursiveFileLookup=layout.is_flat)
+        by_notes = bool(layout.partition_by) and layout.is_flat
+        reader = self.spark.read.options(**layout.options, recursiveFileLookup=by_notes)
         rows = reader.load([*layout.adopted, *folders], layout.file_format, schema)
         return rows if layout.is_flat else rows.select(*schema.fieldNames())
 
