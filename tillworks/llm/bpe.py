@@ -30,9 +30,6 @@ from tillworks.llm.arrays import (
 from tillworks.llm.frames import Columns, text_of, with_results
 from tillworks.llm.pretokens import WordSplitter, character_classes
 
-# Larger blocks repeat more of their words.
-_BLOCK_BYTES = 4 << 20
-
 
 class Tokenizer:
     """The vocabulary and merge rules of a byte-level BPE model, as arrays."""
@@ -186,7 +183,7 @@ def encode(
         return {"token_ids": ids} | ({"decoded": tokenizer.decode(ids)} if round_trip else {})
 
     schema = "token_ids array<int>" + (", decoded binary" if round_trip else "")
-    encoded = with_results(documents, text_of(text_column), work, schema, _BLOCK_BYTES)
+    encoded = with_results(documents, text_of(text_column), work, schema)
     return encoded.withColumn("decoded", text_of("decoded")) if round_trip else encoded
 
 

@@ -2,6 +2,9 @@
 
 Spark's Arrow batches are too large for code that needs tens of bytes of work space per byte of
 text, so they are cut into blocks first. A row is never cut: memory follows the longest text.
+
+Both the JVM and the Python worker hold whole batches outside the heap. So if the session has no
+limit of its own on a batch's bytes, it is given a small one here. That changes no result.
 """
 
 from __future__ import annotations
@@ -10,7 +13,7 @@ from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -19,6 +22,8 @@ from tillworks.llm.arrays import run_bounds
 
 BLOCK_BYTES = 1 << 20
 
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 * BLOCK_BYTES
+
 Columns = Mapping[str, np.ndarray | pa.Array | list]
 
 
@@ -63,6 +68,7 @@ def with_results(
     block_bytes: int = BLOCK_BYTES,
 ) -> DataFrame:
     """Add the columns that ``work`` computes row for row. Only ``argument`` is sent to Python."""
+    _limit_batches(frame.sparkSession)
     fields = StructType.fromDDL(schema)
     arrow_schema = to_arrow_schema(fields)
 
@@ -113,6 +119,7 @@ def map_groups(
 
 
 def _map(frame: DataFrame, cut: Callable, work: Callable, schema: str) -> DataFrame:
+    _limit_batches(frame.sparkSession)
     fields = StructType.fromDDL(schema)
     arrow_schema = to_arrow_schema(fields)
 
@@ -123,6 +130,11 @@ def _map(frame: DataFrame, cut: Callable, work: Callable, schema: str) -> DataFr
     return frame.mapInArrow(run, fields)
 
 
+def _limit_batches(spark: SparkSession) -> None:
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
+
+
 def in_blocks(batches: Iterable, block_bytes: int) -> Iterator:
     """Non-empty slices of Arrow arrays or batches, each within the limit or of a single row."""
     for batch in batches:

@@ -23,7 +23,7 @@ from tillworks.llm.frames import Columns
 from tillworks.llm.texts import hashed_words
 
 _BATCH = 40
-_PAIRS_AT_ONCE = 1 << 16
+_PAIRS_AT_ONCE = 1 << 14
 
 
 @dataclass(frozen=True)
