@@ -1,8 +1,8 @@
 """Turn a folder's ``documents`` into training tokens, in five stages.
 
 Every stage takes the session, the documents that the stage before it kept, and the data folder. All
-but the last return the columns of ``documents``. The operators' docstrings say what becomes of
-nulls, repeated rows and other odd input.
+but the last return the columns of ``documents``. Every stage drops further columns, whatever their
+names, reads texts of any length whole, and turns an empty table into an empty one.
 """
 
 from __future__ import annotations
@@ -19,18 +19,27 @@ DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what a model learned from the folder's labelled documents calls toxic."""
+    """Drop what a model learned from the folder's labelled documents calls toxic.
+
+    Only the text counts, a null one as empty. Repeated rows thus stay or go together.
+    """
     model = toxicity.fit(*standard.training_tables(spark, sf_dir))
     return toxicity.drop_toxic(_documents(docs), model, threshold=standard.TOXIC_FROM)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of near duplicates, keep the document with the lowest id."""
+    """Of each group of near duplicates, keep the document with the lowest id.
+
+    A repeated row stays once. Other rows with a null id, a null text or no words all stay.
+    """
     return minhash.drop_near_duplicates(_documents(docs))
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut long passages that an earlier document has, and drop documents that lose every word."""
+    """Cut long passages that an earlier document has, and drop documents that lose every word.
+
+    Rows with a null id or a null or empty text are unchanged; repeated rows don't cut each other.
+    """
     cut = passages.remove_repeated_passages(_documents(docs))
     is_untouched = F.col("removed_words") == 0
     return (
@@ -41,7 +50,10 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop or repeat documents to reach the standard mix. A copy keeps its document's id."""
+    """Drop or repeat documents to reach the standard mix. A copy keeps its document's id.
+
+    Null is a source of its own, a row without words stays once, and repeated rows each count.
+    """
     return mixing.mix(
         _documents(docs),
         standard.source_weights,
@@ -51,7 +63,10 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each text by its ``token_ids``, and check that they decode to it again."""
+    """Replace each text by its ``token_ids``, and check that they decode to it again.
+
+    Every row gives one row, repeated ones too. A null or empty text has no tokens.
+    """
     encoded = bpe.encode(_documents(docs), standard.tokenizer(), round_trip=True)
     return encoded.selectExpr(
         "doc_id",
