@@ -87,8 +87,8 @@ def load_sound_files(
     headers = _headers(bare)
     with temporary_steps(warehouse.spark) as store:
         records = store(_parse(bare, headers).drop("line"))
-        verdicts = materialize(_verdicts(lines, headers, records))
-        failed = store(verdicts.where("error IS NOT NULL").select("file_name", "error"))
+        outcomes = materialize(_outcomes(lines, headers, records))
+        failed = store(outcomes.where("error IS NOT NULL").select("file_name", "error"))
         warehouse.replace(FAILED_FILE_LINES, balanced_join(lines, failed, "file_name", "left_semi"))
         sound = without_keys(records.select(*ORDERS.columns, "file_name"), failed, "file_name")
         stored = warehouse.replace(PARSED_ORDERS, clean(sound, ORDERS, rules), notes=["file_name"])
@@ -98,7 +98,7 @@ def load_sound_files(
     written = stored.groupBy("file_name").agg(
         F.expr("count(*) AS rows_written"), total_or_zero("order_amount").alias("total_amount")
     )
-    return verdicts.join(written, "file_name", "left").selectExpr(
+    return outcomes.join(written, "file_name", "left").selectExpr(
         "file_name",
         "if(error IS NULL, 'loaded', 'failed') AS status",
         "rows_read",
@@ -110,7 +110,7 @@ def load_sound_files(
     )
 
 
-def _verdicts(lines: DataFrame, headers: DataFrame, records: DataFrame) -> DataFrame:
+def _outcomes(lines: DataFrame, headers: DataFrame, records: DataFrame) -> DataFrame:
     counts = records.groupBy("file_name").agg(
         F.expr("count(*) AS rows_read"),
         F.expr("count(problem) AS broken_rows"),

@@ -11,12 +11,14 @@ lookups for just the pairs that met. A basket holding the whole catalogue thus c
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillworks.operators.grouping import count_copies
 from tillworks.operators.skew import balanced_join
+from tillworks.session import side_by_side
 from tillworks.sources.scratch import Store, materialize, temporary_steps
 
 # The most items that one row holds at a time. It shapes the work and never the result.
@@ -39,18 +41,30 @@ def count_pairs(rows: DataFrame, min_count: int, block_size: int = BLOCK_SIZE) -
     """
     with temporary_steps(rows.sparkSession) as store:
         contents = store(rows.dropna().distinct())
-        items = materialize(contents.groupBy("item").count())
+        items, (basket_count, largest) = side_by_side(
+            rows.sparkSession,
+            [
+                partial(materialize, contents.groupBy("item").count()),
+                _sizes(contents).selectExpr("count(*)", "zeroifnull(max(size))").first,
+            ],
+        )
         common = balanced_join(contents, items.where(f"count >= {min_count}"), "item", "left_semi")
-        pairs = _all_pair_counts(store(common), min_count, block_size, store)
-        frequent = materialize(pairs.where(f"count >= {min_count}"))
-        return Cooccurrence(frequent, items, contents.select("basket").distinct().count())
+        if largest <= block_size:
+            pairs = _summed(_pairs_within(common))
+        else:
+            pairs = _with_large_baskets(store(common), min_count, block_size, store)
+        return Cooccurrence(materialize(pairs.where(f"count >= {min_count}")), items, basket_count)
 
 
-def _all_pair_counts(rows: DataFrame, min_count: int, block_size: int, store: Store) -> DataFrame:
+def _sizes(rows: DataFrame) -> DataFrame:
+    return count_copies(rows.select("basket"), "size")
+
+
+def _with_large_baskets(
+    rows: DataFrame, min_count: int, block_size: int, store: Store
+) -> DataFrame:
     """Exact counts of the pairs that reach ``min_count``, and of some that don't."""
-    large_sizes = store(count_copies(rows.select("basket"), "size").where(f"size > {block_size}"))
-    if large_sizes.isEmpty():
-        return _summed(_pairs_within(rows))
+    large_sizes = store(_sizes(rows).where(f"size > {block_size}"))
     ordinary = balanced_join(rows, large_sizes, "basket", "left_anti")
     large = store(balanced_join(rows, large_sizes, "basket"))
     sat_out = store(_largest_baskets(large, min_count - 1))
