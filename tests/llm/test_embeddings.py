@@ -6,6 +6,7 @@ import pytest
 from tests.helpers import assert_same_rows
 from tests.llm import corpora
 from tillworks.llm.embeddings import near_duplicate_groups
+from tillworks.llm.subspaces import Subspaces
 from tillworks.session import small_frame
 
 
@@ -33,6 +34,22 @@ def test_clusters_near_the_threshold_and_hot_copies(at_scale, dimensions, thresh
     assert_same_rows(groups.drop("embedding"), by_brute_force(vectors, threshold))
 
 
+@pytest.mark.parametrize("dimensions", [3, 64, 2500])
+def test_pairs_a_hair_from_the_threshold_also_where_codes_are_clipped(spark, dimensions):
+    random = np.random.default_rng(dimensions)
+    # The rotation turns these vectors onto single axes, far beyond what a byte holds.
+    spikes = Subspaces(dimensions, 8, 0.9).encode(np.eye(dimensions)).T[:20]
+    ones = np.vstack([spikes, random.normal(size=(40, dimensions))])
+    ones /= np.linalg.norm(ones, axis=1, keepdims=True)
+    across = random.normal(size=ones.shape)
+    across -= ones * (across * ones).sum(axis=1, keepdims=True)
+    across /= np.linalg.norm(across, axis=1, keepdims=True)
+    cosines = 0.9 + random.choice([-1e-9, 1e-9], (len(ones), 1))
+    vectors = np.vstack([ones, cosines * ones + np.sqrt(1 - cosines**2) * across])
+    frame = small_frame(spark, enumerate(vectors), "vec_id bigint, embedding array<double>")
+    assert_same_rows(near_duplicate_groups(frame).drop("embedding"), by_brute_force(vectors, 0.9))
+
+
 def test_odd_rows_and_an_empty_table(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, np.nan], [1.0, np.inf]] * 2
     rows = [

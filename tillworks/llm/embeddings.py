@@ -4,8 +4,10 @@
 2. The rotated vectors are cut into blocks of a few dimensions; ``subspaces.py`` says why every
    linked pair is close in one of them. Each block has a grid that grows with the table, and a
    vector is sent to its own cell and to the cells within reach.
-3. Crowded cells are cut into tiles. Each tile runs the block's range join, verifies the candidates
-   on the full vectors, and returns link counts and a spanning forest, never the pairs.
+3. Crowded cells are cut into tiles, and each tile runs the block's range join. Only the vectors'
+   codes travel there, at one byte per dimension.
+4. Full vectors follow for the rows that have a candidate. The tile verifies those pairs, and
+   returns link counts and a spanning forest, never the pairs.
 
 No link is missed. How much the grid prunes depends on the threshold: the closer to 1, the more.
 """
@@ -24,7 +26,7 @@ from pyspark.sql import functions as F
 from tillworks.llm import arrays
 from tillworks.llm.frames import BLOCK_BYTES, Columns, packed, unpacked, with_results
 from tillworks.llm.samples import hash_sample
-from tillworks.llm.subspaces import Subspaces, grid_cuts, rescaled
+from tillworks.llm.subspaces import Pairs, Subspaces, grid_cuts, rescaled, verified
 from tillworks.llm.tiles import deal_into_tiles
 from tillworks.operators.components import connected_components
 from tillworks.operators.skew import balanced_join
@@ -35,7 +37,9 @@ _GRID_SAMPLE = 2_048
 # A cell's key holds the vectors' length, the block and the cell's number in the block's grid.
 _BLOCK_BITS, _CELL_BITS = 18, 26
 
-_FOUND = "digest string, a bigint, b bigint, links bigint"
+_TILE = "cell", "low", "high"
+_SUSPECT = "cell bigint, low bigint, high bigint, piece bigint, digest binary"
+_FOUND = "digest binary, a bigint, b bigint, links bigint"
 
 
 def near_duplicate_groups(
@@ -62,17 +66,23 @@ def near_duplicate_groups(
         raise ValueError("the threshold is a cosine, and the block size a power of two")
     own_id, vector = F.col(id_column).cast("bigint"), F.col(vector_column)
     digest = F.when(own_id.isNotNull() & _is_usable(vector), _digest(vector))
+    usable = vectors.select(own_id, vector, digest).toDF("id", "vector", "digest")
+    usable = usable.dropna(subset="digest")
+    join = _Join(threshold, block_size)
     with temporary_steps(vectors.sparkSession) as store:
         distinct = store(
-            vectors.select(own_id.alias("id"), vector.alias("vector"), digest.alias("digest"))
-            .dropna(subset="digest")
-            .groupBy("digest")
-            .agg(*map(F.expr, ("min(id) AS id", "count(*) AS copies", "first(vector) AS vector")))
+            with_results(usable, F.col("vector"), join.encode, "length int, code binary")
+            .groupBy("digest", "length", "code")
+            .agg(F.min("id").alias("id"), F.count("*").alias("copies"))
         )
-        join = _Join(threshold, block_size)
-        found = store(
+        suspects = store(
             _tiles(distinct, join, cell_rows, store)
-            .groupBy("cell", "low", "high")
+            .groupBy(*_TILE)
+            .applyInArrow(lambda tile: join.suspects(tile), _SUSPECT)
+        )
+        found = store(
+            _with_vectors(suspects, usable)
+            .groupBy(*_TILE)
             .applyInArrow(lambda tile: join.compare(tile), _FOUND)
         )
         links = found.groupBy("digest").agg(F.sum("links").alias("links"))
@@ -99,7 +109,21 @@ def _is_usable(vector: Column) -> Column:
 
 
 def _digest(vector: Column) -> Column:
-    return F.concat_ws(":", *(F.hex(F.xxhash64(F.lit(seed), vector)) for seed in range(2)))
+    halves = (F.lpad(F.hex(F.xxhash64(F.lit(seed), vector)), 16, "0") for seed in range(2))
+    return F.unhex(F.concat(*halves))
+
+
+def _with_vectors(suspects: DataFrame, usable: DataFrame) -> DataFrame:
+    """Add each suspect's ``vector``, with the lowest ``id`` and the number of its ``copies``."""
+    wanted = balanced_join(usable, suspects.select("digest"), "digest", "left_semi")
+    folded = wanted.groupBy("digest").agg(
+        *map(F.expr, ("min(id) AS id", "count(*) AS copies", "first(vector) AS vector"))
+    )
+    return suspects.join(folded, "digest")
+
+
+def _matrix(lists: pa.Array) -> np.ndarray:
+    return rescaled(lists.flatten().to_numpy().reshape(len(lists), -1))
 
 
 @dataclass(frozen=True)
@@ -107,47 +131,67 @@ class _Join:
     threshold: float
     block_size: int
 
-    def _by_length(self, lists: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, Subspaces]]:
-        """The row numbers, matrix and blocks of the vectors of each length."""
-        lengths = lists.value_lengths().to_numpy()
+    def _subspaces(self, length: int) -> Subspaces:
+        return Subspaces(length, self.block_size, self.threshold)
+
+    def encode(self, lists: pa.Array) -> Columns:
+        lengths, codes = lists.value_lengths().to_numpy(), []
+        for length in np.unique(lengths).tolist():
+            matrix = _matrix(lists.filter(lengths == length))
+            codes.append(arrays.rows_as_binaries(self._subspaces(length).encode(matrix)))
+        places = np.argsort(np.argsort(lengths, kind="stable"))
+        return {"length": lengths, "code": pa.concat_arrays(codes).take(places)}
+
+    def _blocks(self, coded: pa.StructArray) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
+        """For each vector length and block: the two, the row numbers, and the rows' points."""
+        lengths = coded.field("length").to_numpy()
         for length in np.unique(lengths).tolist():
             rows = np.flatnonzero(lengths == length)
-            matrix = rescaled(lists.take(rows).flatten().to_numpy().reshape(-1, length))
-            yield rows, matrix, Subspaces(length, self.block_size, self.threshold)
+            codes, _ = arrays.bytes_of(coded.field("code").take(rows))
+            for block, points in enumerate(self._subspaces(length).in_blocks(codes).swapaxes(0, 1)):
+                yield length, block, rows, points
 
-    def grids(self, sample: pa.Array, cells: float) -> dict[tuple[int, int], list[np.ndarray]]:
+    def grids(self, sample: pa.StructArray, cells: float) -> dict[tuple[int, int], list]:
         """Cuts by vector length and block. A length that the sample lacks has a single cell."""
         return {
-            (matrix.shape[1], block): grid_cuts(points, ceil(cells * len(rows) / len(sample)))
-            for rows, matrix, subspaces in self._by_length(sample)
-            for block, points in enumerate(subspaces.rotate(matrix).swapaxes(0, 1))
+            (length, block): grid_cuts(points, ceil(cells * len(rows) / len(sample)))
+            for length, block, rows, points in self._blocks(sample)
         }
 
-    def route(self, lists: pa.Array, grids: dict) -> Columns:
+    def route(self, coded: pa.StructArray, grids: dict) -> Columns:
         visits = []
-        for rows, matrix, subspaces in self._by_length(lists):
-            length = matrix.shape[1]
-            for block, points in enumerate(subspaces.rotate(matrix).swapaxes(0, 1)):
-                cuts = grids.get((length, block), ())
-                row, cell, is_home = subspaces.cells_in_reach(points, cuts)
-                key = (length << _BLOCK_BITS | block) << _CELL_BITS | cell
-                visits.append((rows[row], key, is_home))
+        for length, block, rows, points in self._blocks(coded):
+            cuts = grids.get((length, block), ())
+            row, cell, is_home = self._subspaces(length).cells_in_reach(points, cuts)
+            key = (length << _BLOCK_BITS | block) << _CELL_BITS | cell
+            visits.append((rows[row], key, is_home))
         row, key, is_home = map(np.concatenate, zip(*visits))
         order = np.argsort(row)
         cells = arrays.as_structs(cell=key[order], is_inner=is_home[order])
         return {"cells": arrays.as_lists(cells, arrays.bounds_of(np.bincount(row)))}
 
+    def _candidates(self, tile: pa.Table, codes: pa.Array) -> Iterator[Pairs]:
+        cell, low, high = (tile[name][0].as_py() for name in _TILE)
+        length, block = divmod(cell >> _CELL_BITS, 1 << _BLOCK_BITS)
+        subspaces, piece = self._subspaces(length), tile["piece"].to_numpy()
+        rotated = subspaces.in_blocks(arrays.bytes_of(codes)[0])
+        sides = np.flatnonzero(piece == low), np.flatnonzero(piece == high)
+        return subspaces.candidates(rotated, block, *sides)
+
+    def suspects(self, tile: pa.Table) -> pa.Table:
+        """The rows that have a candidate in this tile, without their codes."""
+        has_candidate = np.zeros(len(tile), bool)
+        for a, b, _ in self._candidates(tile, tile["code"].combine_chunks()):
+            has_candidate[a] = has_candidate[b] = True
+        return tile.select([*_TILE, "piece", "digest"]).filter(has_candidate)
+
     def compare(self, tile: pa.Table) -> pa.Table:
         """Each linked vector's ``links`` in this tile, and an edge ``(a, b)`` to its root."""
-        tile = tile.sort_by("piece")
-        cell, low, high, piece, ids, copies = (
-            tile[name].to_numpy() for name in ("cell", "low", "high", "piece", "id", "copies")
-        )
-        ((_, matrix, subspaces),) = self._by_length(tile["vector"].combine_chunks())
-        block = (cell[0] >> _CELL_BITS) % (1 << _BLOCK_BITS)
-        sides = np.flatnonzero(piece == low), np.flatnonzero(piece == high)
+        ids, copies = tile["id"].to_numpy(), tile["copies"].to_numpy()
+        lists = tile["vector"].combine_chunks()
+        candidates = self._candidates(tile, self.encode(lists)["code"])
         links, roots = np.zeros(len(tile), np.int64), np.arange(len(tile))
-        for a, b, linked in subspaces.links(matrix, block, *sides):
+        for a, b, linked in verified(candidates, _matrix(lists), self.threshold):
             links[a] += linked @ copies[b]
             links[b] += copies[a] @ linked
             one, other = np.nonzero(linked & (roots[a, None] != roots[b]))
@@ -166,17 +210,18 @@ def _united(roots: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
 
 def _tiles(distinct: DataFrame, join: _Join, cell_rows: int, store: Store) -> DataFrame:
     cells = distinct.count() / cell_rows
-    sample = hash_sample(distinct, ["digest"], _GRID_SAMPLE).select("vector").toArrow()
-    grids = join.grids(sample["vector"].combine_chunks(), cells)
+    coded = F.struct("length", "code").alias("coded")
+    sample = hash_sample(distinct, ["digest"], _GRID_SAMPLE).select(coded).toArrow()
+    grids = join.grids(sample["coded"].combine_chunks(), cells)
     routed = with_results(
-        distinct,
-        F.col("vector"),
-        lambda lists: join.route(lists, grids),
+        distinct.select("digest", "length", "code"),
+        coded,
+        lambda rows: join.route(rows, grids),
         "cells array<struct<cell: bigint, is_inner: boolean>>",
         # In a finer grid each vector visits more cells, so fewer are routed at once.
         block_bytes=int(64 * BLOCK_BYTES / max(cells, 64)),
     )
-    visits = store(routed).select("digest", "id", "copies", "vector", F.inline("cells"))
+    visits = store(routed).select("digest", "code", F.inline("cells"))
     pieces = visits.groupBy("cell").agg(
         F.ceil(F.count_if("is_inner") / (2 * cell_rows)).alias("inner_pieces"),
         F.ceil(F.count_if(~F.col("is_inner")) / (2 * cell_rows)).alias("outer_pieces"),

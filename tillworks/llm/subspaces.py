@@ -5,22 +5,23 @@ that distance and spreads it over all coordinates. If the coordinates are then c
 blocks, at least one block holds no more than an m-th of it. So a range join in each block under
 that budget finds every such pair.
 
-Rotated coordinates are rounded to whole numbers, small enough for exact arithmetic in floats, and
-the budget allows for that rounding. Every task thus agrees on which blocks a pair is close in, and
-the pair is counted in the first of them only.
+A vector's code is its rotated coordinates, rounded and clipped to one byte each. The budget allows
+for the rounding, and clipping only brings points closer, so no pair is lost. Arithmetic on codes is
+exact. Every task thus agrees on which blocks a pair is close in, and the pair is a candidate in the
+first of them only.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from math import ceil
 
 import numpy as np
 
 from tillworks.llm import arrays
 
-# The length that vectors are given before the rotation, and after it.
-_FINE_UNIT, _UNIT = 1 << 30, 1800
+# The length that vectors are given before the rotation, and the typical coordinate after it.
+_FINE_UNIT, _SPREAD = 1 << 30, 48
 _LEAF_ROWS, _ROWS_AT_ONCE = 256, 2048
 
 # Two lists of row numbers, and a matrix that says which pairs of them are meant.
@@ -31,25 +32,32 @@ class Subspaces:
     """The blocks for vectors of one length, and each block's budget of squared distance."""
 
     def __init__(self, dimensions: int, block_size: int, threshold: float):
-        self._threshold, self._padded = threshold, 1 << (dimensions - 1).bit_length()
-        self.blocks = max(self._padded // block_size, 1)
+        self.width = 1 << (dimensions - 1).bit_length()
+        self.blocks = max(self.width // block_size, 1)
         # Rounding can move each of two vectors by half a unit in every coordinate.
-        reach = _UNIT * np.sqrt(2 - 2 * threshold) + np.sqrt(self._padded) + 1
+        reach = np.sqrt(self.width) * (_SPREAD * np.sqrt(2 - 2 * threshold) + 1) + 1
         self._budget = ceil(reach**2 / self.blocks)
+        # Sums over a whole code are exact in floats only while they stay below 2 ** 24.
+        self._float = np.float32 if 4 * (_SPREAD + 1) ** 2 * self.width < 1 << 24 else np.float64
 
-    def rotate(self, vectors: np.ndarray) -> np.ndarray:
-        """By vector, block and axis: random signs and a Hadamard transform of the unit vectors."""
+    def encode(self, vectors: np.ndarray) -> np.ndarray:
+        """Each vector's code: random signs and a Hadamard transform of the unit vector."""
         count, dimensions = vectors.shape
         signs = 1.0 - 2 * (arrays.scramble(np.arange(dimensions, dtype=np.uint64)) & 1)
-        points = np.zeros((self._padded, count))
+        points = np.zeros((self.width, count))
         points[:dimensions] = np.rint(signs * vectors * (_FINE_UNIT / _norms(vectors))[:, None]).T
-        for level in range(self._padded.bit_length() - 1):
+        for level in range(self.width.bit_length() - 1):
             upper, lower = points.reshape(1 << level, 2, -1).swapaxes(0, 1)
             upper += lower
             lower *= -2
             lower += upper
-        points *= _UNIT / _FINE_UNIT / np.sqrt(self._padded)
-        return np.rint(points).T.astype(np.float32, order="C").reshape(count, self.blocks, -1)
+        codes = np.clip(np.rint(points * (_SPREAD / _FINE_UNIT)), -127, 127)
+        return codes.T.astype(np.int8, order="C")
+
+    def in_blocks(self, codes: np.ndarray) -> np.ndarray:
+        """The bytes of some codes as coordinates, by vector, block and axis."""
+        shape = -1, self.blocks, self.width // self.blocks
+        return codes.view(np.int8).astype(self._float).reshape(shape)
 
     def cells_in_reach(
         self, points: np.ndarray, cuts: Sequence[np.ndarray]
@@ -72,22 +80,33 @@ class Subspaces:
         onward = cells >= homes[rows]
         return rows[onward], cells[onward], cells[onward] == homes[rows[onward]]
 
-    def links(
-        self, vectors: np.ndarray, block: int, left: np.ndarray, right: np.ndarray
+    def candidates(
+        self, rotated: np.ndarray, block: int, left: np.ndarray, right: np.ndarray
     ) -> Iterator[Pairs]:
-        """Linked rows ``a < b`` from ``left`` and ``right`` whose first close block is this one."""
-        rotated, norms = self.rotate(vectors), _norms(vectors)
-        points = np.ascontiguousarray(rotated[:, block].T)
-        for a, b in self._leaves(points, left, right):
-            a, b, pairs = _trimmed(a, b, self._close(points.take(a, 1), points.take(b, 1)))
-            cosines = vectors[a] @ vectors[b].T
-            np.divide(cosines, np.outer(norms[a], norms[b]), out=cosines, where=pairs)
-            a, b, pairs = _trimmed(a, b, pairs & (cosines >= self._threshold))
-            for earlier in range(block if pairs.size else 0):
-                found_there = self._close(rotated[a, earlier].T, rotated[b, earlier].T)
-                a, b, pairs = _trimmed(a, b, pairs & ~found_there)
-            if pairs.size:
-                yield a, b, pairs & (a[:, None] < b)
+        """Pairs whose first close block is this one, and whose whole codes allow a link.
+
+        ``left`` and ``right`` are the same rows or have none in common. Each pair comes once.
+        """
+        points, whole = np.ascontiguousarray(rotated[:, block].T), rotated.reshape(-1, self.width)
+        as_left, as_right = (np.ascontiguousarray(side.T) for side in _lifted(whole.T, whole.T))
+        leaves = list(self._leaves(points, left, right))
+        turn = np.full(len(rotated), len(rotated))
+        served = np.concatenate([left[:0], *(leaf for leaf, _ in leaves)])
+        turn[served] = np.arange(len(served))
+        for leaf, in_reach in leaves:
+            later = in_reach[turn[in_reach] > turn[leaf[0]]]
+            for at in range(0, len(later), _ROWS_AT_ONCE):
+                a, b = leaf, later[at : at + _ROWS_AT_ONCE]
+                pairs = self._close(points.take(a, 1), points.take(b, 1))
+                a, b, pairs = _trimmed(a, b, pairs)
+                pairs &= (as_right[b] @ as_left[a].T <= self._budget * self.blocks).T
+                a, b, pairs = _trimmed(a, b, pairs)
+                a, b, pairs = _trimmed(a, b, pairs & (turn[a, None] < turn[b]))
+                for earlier in range(block if pairs.size else 0):
+                    found_there = self._close(rotated[a, earlier].T, rotated[b, earlier].T)
+                    a, b, pairs = _trimmed(a, b, pairs & ~found_there)
+                if pairs.size:
+                    yield a, b, pairs
 
     def _leaves(
         self, points: np.ndarray, left: np.ndarray, right: np.ndarray
@@ -103,16 +122,28 @@ class Subspaces:
             for half in np.array_split(left[np.argsort(inside[np.argmax(high - low)])], 2):
                 yield from self._leaves(points, half, right)
         else:
-            for at in range(0, len(right), _ROWS_AT_ONCE):
-                yield left, right[at : at + _ROWS_AT_ONCE]
+            yield left, right
 
     def _close(self, some: np.ndarray, others: np.ndarray) -> np.ndarray:
-        """Which points, given by axis, are within the budget. It takes one matrix product."""
-        rows = np.vstack([-2 * some, _squares(some), np.ones_like(some[0])])
-        columns = np.vstack([others, np.ones_like(others[0]), _squares(others)])
+        """Which points, given by axis, are within the budget."""
+        rows, columns = _lifted(some, others)
         return (columns.T @ rows <= self._budget).T
 
 
+def verified(candidates: Iterable[Pairs], vectors: np.ndarray, threshold: float) -> Iterator[Pairs]:
+    """The candidates whose cosine, in doubles, reaches the threshold."""
+    norms = _norms(vectors)
+    for a, b, pairs in candidates:
+        cosines = vectors[a] @ vectors[b].T / np.outer(norms[a], norms[b])
+        yield a, b, pairs & (cosines >= threshold)
+
+
+def _lifted(some: np.ndarray, others: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Both with two more axes, so that the product of two points is their squared distance."""
+    rows = np.vstack([-2 * some, _squares(some), np.ones_like(some[0])])
+    return rows, np.vstack([others, np.ones_like(others[0]), _squares(others)])
+
+
 def _squares(points: np.ndarray) -> np.ndarray:
     return np.einsum("ij,ij->j", points, points)
 
