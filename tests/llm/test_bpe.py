@@ -2,6 +2,7 @@
 
 import random
 from hashlib import sha256
+from unittest import mock
 
 import pyarrow as pa
 import pytest
@@ -41,6 +42,14 @@ def test_random_mixtures_of_awkward_pieces(tokenizer, library):
     assert_like_the_library(tokenizer, library, [""])
 
 
+@pytest.mark.parametrize("letters", [range(ord("a"), ord("z") + 1), range(0x4E00, 0x6000)])
+def test_a_huge_word_takes_few_rounds(tokenizer, library, letters):
+    word = "".join(map(chr, random.Random(0).choices(letters, k=100_000)))
+    with mock.patch.object(bpe, "_without_overlaps", wraps=bpe._without_overlaps) as merge_round:
+        assert_like_the_library(tokenizer, library, [word])
+    assert merge_round.call_count < 200
+
+
 def test_every_character_is_in_the_library_s_class(tokenizer, library):
     """What follows a letter, a number, white space or anything else is cut differently."""
     characters = (chr(point) for point in range(0x34000) if not 0xD800 <= point < 0xE000)

@@ -3,6 +3,7 @@
 Texts are cut into words, and the distinct words of a block are laid end to end in one array of
 symbols. Each round finds the ranks of new neighbour pairs by binary search over the sorted pair
 keys, merges the lowest-ranked pair of every word at once, and retires the words that are done.
+Words are first cut between bytes that no merge ever joins, so long ones take few rounds too.
 Nothing is shuffled.
 """
 
@@ -63,6 +64,9 @@ class Tokenizer:
         self._pair_keys = keys[by_key]
         self._pair_ranks = np.append(by_key, self._no_merge).astype(np.int32)
         self._byte_pair_ranks = self._ranks(self._byte_ids[:, None], self._byte_ids)
+        spelled, bounds = bytes_of(self._spellings)
+        self._ever_joined = np.zeros((256, 256), bool)
+        self._ever_joined[spelled[bounds[left + 1] - 1], spelled[bounds[right]]] = True
 
         self._added = pa.array(list(added_tokens), pa.binary())
         self._added_ids = np.array(list(added_tokens.values()), np.int32)
@@ -97,14 +101,15 @@ class Tokenizer:
         words, and ``ranks`` holds the rank of each with its right neighbour in the word.
         """
         symbols, is_symbol = self._byte_ids[data], np.ones(len(data), bool)
-        places, lengths = np.arange(len(data), dtype=np.int32), np.diff(bounds)
-        ranks = self._byte_pair_ranks[data, np.roll(data, -1)]
-        ranks[bounds[1:] - 1] = self._no_merge
-        opens_word = np.zeros(len(data), bool)
+        opens_word = ~self._ever_joined[np.roll(data, 1), data]
         opens_word[bounds[:-1]] = True
+        places = np.arange(len(data), dtype=np.int32)
+        ranks = self._byte_pair_ranks[data, np.roll(data, -1)]
+        ranks[np.roll(opens_word, -1)] = self._no_merge
 
         while len(places):
-            starts = bounds_of(lengths)[:-1]
+            starts = np.flatnonzero(opens_word.take(places))
+            lengths = np.diff(starts, append=len(places))
             lowest = np.repeat(np.minimum.reduceat(ranks, starts), lengths)
             stays = lowest != self._no_merge
             pairs = _without_overlaps(np.flatnonzero(stays & (ranks == lowest)))
@@ -121,7 +126,6 @@ class Tokenizer:
                 self._no_merge,
                 self._ranks(symbols[here], symbols[following]),
             )
-            lengths = np.diff(np.flatnonzero(opens_word.take(places)), append=len(places))
         return as_lists(symbols[is_symbol], bounds_of(is_symbol)[bounds])
 
     def _keys(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
