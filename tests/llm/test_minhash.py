@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from tests.helpers import assert_same_rows
+from tests.helpers import assert_same_rows, physical_plan
 from tests.llm import corpora
 from tillworks.llm import minhash
 from tillworks.llm.signatures import Similarity
@@ -144,3 +144,19 @@ def test_odd_rows_and_an_empty_table(spark):
     assert len(kept) == len(corpora.odd_rows()) - 1
     corpora.assert_passed_through(kept)
     assert minhash.drop_near_duplicates(documents.limit(0)).isEmpty()
+
+
+def test_dropping_spreads_hot_null_ids_and_folds_a_hot_repeated_row(at_scale):
+    documents = at_scale.range(0, 6000, numPartitions=4).selectExpr(
+        "CASE id % 3 WHEN 0 THEN id + 2 WHEN 1 THEN 1 END AS doc_id",
+        "if(id % 3 = 0, 'text ' || id div 6, 'the same words') AS text",
+    )
+    staying = minhash.drop_near_duplicates(documents)
+    rows = staying.selectExpr("*", "spark_partition_id() AS task").collect()
+    assert_same_rows(
+        [row[:2] for row in rows],
+        [(1, "the same words"), *[(None, "the same words")] * 2000]
+        + [(6 * at + 2, f"text {at}") for at in range(1000)],
+    )
+    assert len({row.task for row in rows if row.doc_id is None}) > 2
+    assert "row_number(), 1, Partial" in physical_plan(staying)

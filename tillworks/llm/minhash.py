@@ -36,7 +36,7 @@ from tillworks.llm.frames import (
 from tillworks.llm.signatures import Similarity
 from tillworks.llm.tiles import deal_into_tiles
 from tillworks.operators.components import connected_components
-from tillworks.operators.skew import balanced_join
+from tillworks.operators.skew import balanced_join, without_keys
 from tillworks.sources.scratch import Store, materialize, temporary_steps
 
 # A piece of a bucket holds about so many shingles, or so many documents if that is fewer.
@@ -107,11 +107,19 @@ def drop_near_duplicates(
     groups = near_duplicate_groups(
         documents, similarity, id_column=id_column, text_column=text_column
     )
-    by_id = groups.groupBy(F.col(id_column).alias("id")).agg(F.bool_or("kept").alias("kept"))
-    rows = packed(documents, id=F.col(id_column), version=F.xxhash64(text_column))
-    place = F.row_number().over(Window.partitionBy("id", "version").orderBy("id"))
-    staying = rows.join(by_id.where("NOT kept"), "id", "left_anti").withColumn("place", place)
-    return unpacked(staying.where("place = 1 OR id IS NULL"))
+    by_id = groups.groupBy(F.col(id_column).alias("id")).agg(
+        F.bool_or("kept").alias("kept"), F.count("*").alias("rows")
+    )
+    listed = materialize(by_id.where("id IS NOT NULL AND (rows > 1 OR NOT kept)").drop("rows"))
+    rows = packed(documents, id=F.col(id_column).cast("bigint"), version=F.xxhash64(text_column))
+    staying = without_keys(rows, listed, "id")
+    repeated = listed.where("kept")
+    if not repeated.isEmpty():
+        # Spark applies this filter before the shuffle too, so copies never gather in one task.
+        place = F.row_number().over(Window.partitionBy("id", "version").orderBy("id"))
+        copies = balanced_join(rows, repeated, "id", "left_semi").withColumn("place", place)
+        staying = staying.unionByName(copies.where("place = 1").drop("place"))
+    return unpacked(staying)
 
 
 def _candidates(distinct: DataFrame, similarity: Similarity) -> DataFrame:
