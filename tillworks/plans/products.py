@@ -12,6 +12,8 @@ from tillworks.functions.dates import days_since
 from tillworks.functions.money import (
     CENTS,
     RATE,
+    TOTAL,
+    line_revenue,
     matched_revenue,
     percentage,
     rounded_ratio,
@@ -22,11 +24,13 @@ from tillworks.functions.money import (
 )
 from tillworks.operators.cleaning import CANCELLED, RETURNED
 from tillworks.operators.grouping import count_copies
+from tillworks.operators.inequalities import count_ascending_pairs
 from tillworks.operators.ordering import rank_all
-from tillworks.operators.skew import balanced_join, counted_join
+from tillworks.operators.skew import balanced_join
 from tillworks.operators.timelines import first_gap
 from tillworks.periods import INACTIVE_MONTHS, active_since
 from tillworks.plans.sales import LINE_COLUMNS, lines_with_orders, order_month, purchases
+from tillworks.schema import MONEY
 from tillworks.sources.scratch import materialize
 
 _LISTING = ("product_id", "product_name", "category")
@@ -192,31 +196,43 @@ def dormant(
 
 
 def margins(order_items: DataFrame, products: DataFrame) -> DataFrame:
-    """Gross margin per product, over the lines whose quantity, price and cost are all known."""
+    """Gross margin per product, over the lines whose quantity, price and cost are all known.
+
+    A line counts once for each catalogue row of its product. Both sides are summed on their own, so
+    a product with many prices and many costs never has them paired up.
+    """
     price_points = (
-        order_items.dropna(subset=["quantity", "unit_price"])
+        order_items.dropna(subset=["product_id", "quantity", "unit_price"])
         .groupBy("product_id", "unit_price")
-        .agg(F.expr("sum(quantity) AS quantity"), F.expr("count(*) AS lines"))
+        .agg(F.expr("sum(quantity) AS quantity"), F.expr("count(*) AS weight"))
+    )
+    price_points, costs = materialize(price_points), products.select("product_id", "cost").dropna()
+    sold = price_points.groupBy("product_id").agg(
+        F.expr("sum(quantity) AS quantity"), total(line_revenue()).alias("takings")
+    )
+    listed = costs.groupBy("product_id").agg(
+        F.expr("count(*) AS matches"), total("cost").alias("cost")
+    )
+    unit = 10**MONEY.scale
+    below_cost = count_ascending_pairs(
+        price_points.withColumn("value", F.expr(f"bigint(unit_price * {unit})")),
+        costs.selectExpr("product_id", f"bigint(cost * {unit}) AS value", "1L AS weight"),
+        "product_id",
     )
-    costs = products.select("product_id", "cost").dropna()
     margin = F.expr("revenue - total_cost")
     return (
-        counted_join(price_points, costs, "product_id", left_keys=order_items)
-        .groupBy("product_id")
-        .agg(
-            F.expr("sum(quantity * matches) AS units"),
-            total(matched_revenue()).alias("revenue"),
-            total(F.expr("cost * (quantity * matches)")).alias("total_cost"),
-            F.expr("sum(if(unit_price < cost, lines * matches, 0)) AS below_cost_lines"),
-        )
+        sold.join(listed, "product_id")
+        .join(below_cost, "product_id")
+        .withColumn("revenue", F.expr("takings * matches").cast(TOTAL))
+        .withColumn("total_cost", F.expr("cost * quantity").cast(TOTAL))
         .select(
             "product_id",
-            "units",
+            F.expr("quantity * matches AS units"),
             "revenue",
             "total_cost",
             margin.alias("margin"),
             percentage(margin, "revenue", CENTS).alias("margin_pct"),
-            "below_cost_lines",
+            F.col("pairs").alias("below_cost_lines"),
         )
     )
 
