@@ -21,7 +21,11 @@ def by_brute_force(vectors, threshold):
 
 @pytest.mark.parametrize(
     ("dimensions", "threshold", "options"),
-    [(64, 0.9, {}), (64, 0.9, {"cell_rows": 60}), (6, 0.97, {"cell_rows": 16, "block_size": 2})],
+    [
+        (64, 0.9, {}),
+        (64, 0.9, {"cell_bytes": 60 * 64}),
+        (6, 0.97, {"cell_bytes": 16 * 8, "block_size": 2}),
+    ],
 )
 def test_clusters_near_the_threshold_and_hot_copies(at_scale, dimensions, threshold, options):
     random = np.random.default_rng(0)

@@ -47,7 +47,7 @@ def near_duplicate_groups(
     *,
     threshold: float = 0.9,
     block_size: int = 8,
-    cell_rows: int = 8_192,
+    cell_bytes: int = 2 << 20,
     id_column: str = "vec_id",
     vector_column: str = "embedding",
 ) -> DataFrame:
@@ -55,7 +55,8 @@ def near_duplicate_groups(
 
     Adds ``n_links``, the number of other rows linked directly; ``component_id``, the smallest
     integer id that a chain of links reaches; and ``kept``, which marks that row. ``block_size`` (a
-    power of two) and ``cell_rows`` affect no result; a task holds about 4 * ``cell_rows`` vectors.
+    power of two) and ``cell_bytes`` affect no result. A task holds the rows of about
+    4 * ``cell_bytes`` of codes, so its memory doesn't grow with the vectors' length.
 
     A vector that is null, empty or zero, or has a null or non-finite component, is linked with
     nothing. Nor is a row with a null id; it is kept and has a null component. Vectors of different
@@ -76,7 +77,7 @@ def near_duplicate_groups(
             .agg(F.min("id").alias("id"), F.count("*").alias("copies"))
         )
         suspects = store(
-            _tiles(distinct, join, cell_rows, store)
+            _tiles(distinct, join, cell_bytes, store)
             .groupBy(*_TILE)
             .applyInArrow(lambda tile: join.suspects(tile), _SUSPECT)
         )
@@ -153,8 +154,9 @@ class _Join:
 
     def grids(self, sample: pa.StructArray, cells: float) -> dict[tuple[int, int], list]:
         """Cuts by vector length and block. A length that the sample lacks has a single cell."""
+        sizes = np.diff(arrays.bytes_of(sample.field("code"))[1])
         return {
-            (length, block): grid_cuts(points, ceil(cells * len(rows) / len(sample)))
+            (length, block): grid_cuts(points, ceil(cells * sizes[rows].sum() / sizes.sum()))
             for length, block, rows, points in self._blocks(sample)
         }
 
@@ -208,8 +210,8 @@ def _united(roots: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return roots
 
 
-def _tiles(distinct: DataFrame, join: _Join, cell_rows: int, store: Store) -> DataFrame:
-    cells = distinct.count() / cell_rows
+def _tiles(distinct: DataFrame, join: _Join, cell_bytes: int, store: Store) -> DataFrame:
+    cells = distinct.selectExpr("zeroifnull(sum(length(code)))").first()[0] / cell_bytes
     coded = F.struct("length", "code").alias("coded")
     sample = hash_sample(distinct, ["digest"], _GRID_SAMPLE).select(coded).toArrow()
     grids = join.grids(sample["coded"].combine_chunks(), cells)
@@ -219,12 +221,12 @@ def _tiles(distinct: DataFrame, join: _Join, cell_rows: int, store: Store) -> Da
         lambda rows: join.route(rows, grids),
         "cells array<struct<cell: bigint, is_inner: boolean>>",
         # In a finer grid each vector visits more cells, so fewer are routed at once.
-        block_bytes=int(64 * BLOCK_BYTES / max(cells, 64)),
+        block_bytes=int(16 * BLOCK_BYTES / max(cells, 16)),
     )
     visits = store(routed).select("digest", "code", F.inline("cells"))
     pieces = visits.groupBy("cell").agg(
-        F.ceil(F.count_if("is_inner") / (2 * cell_rows)).alias("inner_pieces"),
-        F.ceil(F.count_if(~F.col("is_inner")) / (2 * cell_rows)).alias("outer_pieces"),
+        F.expr(f"ceil(sum(if(is_inner, length(code), 0)) / {2 * cell_bytes}) AS inner_pieces"),
+        F.expr(f"ceil(sum(if(is_inner, 0, length(code))) / {2 * cell_bytes}) AS outer_pieces"),
     )
     sized = balanced_join(visits, store(pieces.where("inner_pieces > 0")), "cell")
     return deal_into_tiles(sized, F.col("digest"))
