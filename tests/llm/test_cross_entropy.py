@@ -6,17 +6,16 @@ from math import log2
 
 import pytest
 
-from tests.helpers import assert_same_rows
 from tests.llm import corpora
-from tillworks.llm import cross_entropy
+from tillworks.llm import cross_entropy, tallies
 
 
-def by_brute_force(texts, target, order, smoothing=100.0):
+def by_brute_force(texts, target, order, smoothing=100.0, min_word_count=2):
     def lowered(text):
         return corpora.split_words((text or "").lower())
 
-    frequency = Counter(word for text in target for word in lowered(text))
-    known = {word for word, count in frequency.items() if count >= 2}
+    frequency = Counter(word for text in [*target, *texts] for word in lowered(text))
+    known = {word for word, count in frequency.items() if count >= min_word_count}
 
     def contexts(text):
         tokens = [None, *(word if word in known else "" for word in lowered(text)), None]
@@ -39,9 +38,10 @@ def by_brute_force(texts, target, order, smoothing=100.0):
         yield len(grams), own, other, own - other
 
 
-@pytest.mark.parametrize("order", [1, 2, 4])
+@pytest.mark.parametrize("order", [1, 2, 4, 20])
 def test_many_blocks_agree_with_one_model_of_everything(at_scale, monkeypatch, order):
     monkeypatch.setattr(cross_entropy, "_TEXT_PER_BLOCK", 1_000)
+    monkeypatch.setattr(tallies, "_KEYS_PER_SHARD", 50 * order**2)
     draw = random.Random(order)
     vocabulary = "a B c d É f gh ij".split()
     texts = [" ".join(draw.choices(vocabulary, k=draw.randint(0, 80))) for _ in range(150)]
@@ -62,10 +62,28 @@ def test_documents_like_the_target_score_lowest(spark):
     assert {row.doc_id for row in scores.orderBy("score").take(20)} == set(range(20))
 
 
-def test_a_full_vocabulary_raises_the_least_count(spark):
-    texts = corpora.numbered(spark, ["a a a a b b b", "c c d d a", "e"])
-    limited = cross_entropy.score(texts, texts, max_vocabulary=3)
-    assert_same_rows(limited, cross_entropy.score(texts, texts, min_word_count=3))
+def test_words_that_the_target_lacks_are_told_apart(spark):
+    texts = ["common common", "rare rare", *["common"] * 20]
+    scores = cross_entropy.score(corpora.numbered(spark, texts), corpora.numbered(spark, ["a a"]))
+    common, rare, *_ = sorted(scores.collect())
+    assert common.background_loss < rare.background_loss
+
+
+@pytest.mark.parametrize("least", [1, 2, 3])
+def test_the_least_count_is_of_the_target_and_the_documents_together(spark, least):
+    texts, target = ["a a a a b b b", "c c d d a", "e f"], ["a c e g h h"]
+    scores = cross_entropy.score(
+        corpora.numbered(spark, texts), corpora.numbered(spark, target), min_word_count=least
+    )
+    expected = by_brute_force(texts, target, 2, min_word_count=least)
+    for row, losses in zip(sorted(scores.collect()), expected, strict=True):
+        assert row[1:] == pytest.approx(losses)
+
+
+def test_texts_without_any_word(spark):
+    blank = corpora.numbered(spark, [None, " "])
+    assert [row.score for row in cross_entropy.score(blank, blank).collect()] == [0, 0]
+    assert cross_entropy.score(blank.limit(0), blank.limit(0)).isEmpty()
 
 
 def test_odd_rows_and_empty_tables(spark):

@@ -5,17 +5,15 @@ They are matched: one vocabulary, one order, one smoothing, and background count
 target's size so that both are smoothed equally hard. See Moore and Lewis, "Intelligent selection of
 language model training data", ACL 2010.
 
-Only the vocabulary is broadcast. The n-gram counts are exact, grow with the corpus and stay in a
-table. The corpus is stored once as blocks of token ids; each block sends its distinct n-grams to be
-counted, gets their totals back by a join, and scores its own documents. However frequent an n-gram
-is, it thus takes one row per block.
+The vocabulary and the n-gram counts grow with the corpus, so neither is collected or broadcast. The
+texts are stored once, as blocks that number their own words. Each block sends its distinct words to
+be counted and gets their ids in the vocabulary back. It then sends its distinct n-grams, gets their
+totals back, and scores its own documents.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -23,16 +21,21 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillworks.llm import arrays
+from tillworks.llm import arrays, tallies
 from tillworks.llm.frames import BLOCK_BYTES, Columns, in_blocks, map_blocks, text_of
 from tillworks.llm.texts import hashed_words
-from tillworks.session import cached
 from tillworks.sources.scratch import materialize
 
 # Larger blocks repeat more of their n-grams.
 _TEXT_PER_BLOCK = 6 * BLOCK_BYTES
+_BLOCK = "words binary, tokens binary, n_words bigint, n_tokens bigint"
+_REQUEST = f"{tallies.REQUEST}, in_target boolean"
 _LOSSES = "n_tokens bigint, target_loss double, background_loss double"
 
+_END, _UNKNOWN, _FIRST_WORD = 1, 2, 3
+# Odd, so multiplying by it spreads keys evenly and keeps them distinct.
+_SPREAD = 0x9E3779B97F4A7C15
+
 
 def score(
     documents: DataFrame,
@@ -40,7 +43,6 @@ def score(
     *,
     order: int = 2,
     min_word_count: int = 2,
-    max_vocabulary: int = 1_000_000,
     smoothing: float = 100.0,
     id_column: str = "doc_id",
     text_column: str = "text",
@@ -49,146 +51,186 @@ def score(
 
     Losses are in bits per token, and the score is the first less the second: the lower, the more a
     document is like the target and unlike the corpus at large. Tokens are the lower-cased words
-    between ASCII white space, and an end mark. The vocabulary is the target's words that occur
-    ``min_word_count`` times, at most ``max_vocabulary`` of the most frequent; both models read any
-    other word as one unknown word. Each order is smoothed with ``smoothing`` counts of the next
-    lower one.
+    between ASCII white space, and an end mark. The vocabulary is every word that occurs
+    ``min_word_count`` times in the target and the documents together, however many there are; both
+    models read any other word as one unknown word. Each order is smoothed with ``smoothing`` counts
+    of the next lower one.
 
     A null or empty text is scored on its end mark alone. Long texts are read whole. Repeated rows
     are counted and scored as often as they occur, null ids stay null, and other columns are
     ignored. An empty target gives every row the score 0, and an empty corpus an empty result.
     """
-    text = text_of(text_column).alias("text")
-    words = _vocabulary(target.select(text), min_word_count, max_vocabulary)
-    model = _Model(words, order, smoothing)
+    if order < 1 or smoothing <= 0:
+        raise ValueError("order and smoothing must be positive")
     id_type = documents.select(id_column).schema[0].dataType.simpleString()
 
-    def encoded(texts: DataFrame) -> DataFrame:
-        schema = f"ids array<{id_type}>, tokens binary"
-        blocks = map_blocks(texts, model.encode, schema, _TEXT_PER_BLOCK)
-        return blocks.withColumn("block", F.monotonically_increasing_id())
-
-    def counted(blocks: DataFrame) -> DataFrame:
-        return map_blocks(blocks.drop("ids"), model.count, "block bigint, gram bigint, n bigint", 0)
+    def encoded(texts: DataFrame, in_target: bool) -> DataFrame:
+        ids = F.lit(None).cast(id_type) if in_target else F.col(id_column)
+        rows = texts.select(ids.alias("id"), text_of(text_column).alias("text"))
+        blocks = map_blocks(rows, _encode, f"ids array<{id_type}>, {_BLOCK}", _TEXT_PER_BLOCK)
+        return blocks.withColumn("in_target", F.lit(in_target))
 
     # Stored, so that a block keeps its number if a later task is run again.
-    blocks = materialize(encoded(documents.select(F.col(id_column).alias("id"), text)))
-    target_blocks = materialize(encoded(target.select(F.lit(None).cast(id_type).alias("id"), text)))
-    grams = materialize(counted(blocks))
-    totals = materialize(
-        grams.selectExpr("gram", "0L AS target", "n AS background")
-        .union(counted(target_blocks).selectExpr("gram", "n", "0L"))
-        .groupBy("gram")
-        .agg(F.sum("target").alias("target"), F.sum("background").alias("background"))
+    blocks = encoded(documents, False).union(encoded(target, True))
+    blocks = materialize(blocks.withColumn("block", F.monotonically_increasing_id()))
+    block_words, all_tokens, target_tokens = _figures(
+        blocks, "sum(n_words)", "sum(n_tokens)", "sum(n_tokens) FILTER (WHERE in_target)"
     )
-    answers = grams.drop("n").join(totals, "gram").withColumnRenamed("block", "asking_block")
-    losses = (
+    word_ids = materialize(_word_ids(blocks, tallies.shards_for(block_words), min_word_count))
+    words, last_id = _figures(word_ids, "sum(new_words)", "max(last_id)")
+    id_bits = max(last_id, _UNKNOWN).bit_length()
+    model = _Model(words, id_bits, target_tokens, all_tokens - target_tokens, order, smoothing)
+
+    blocks = blocks.select("block", "in_target", "ids", "tokens")
+    word_ids = word_ids.drop("new_words", "last_id")
+    shards = tallies.shards_for(block_words + (order - 1) * all_tokens)
+    totals = (
         blocks.groupBy("block")
+        .cogroup(word_ids.groupBy("asking_block"))
+        .applyInArrow(lambda own, replies: model.count(own, replies, shards), _REQUEST)
+        .groupBy("shard")
+        .applyInArrow(
+            lambda requests: _totals(requests),
+            f"{tallies.ADDRESS}, target binary, background binary",
+        )
+    )
+    answers = word_ids.where("NOT in_target").unionByName(totals, allowMissingColumns=True)
+    losses = (
+        blocks.where("NOT in_target")
+        .groupBy("block")
         .cogroup(answers.groupBy("asking_block"))
-        .applyInArrow(lambda own, counts: model.losses(own, counts), f"id {id_type}, {_LOSSES}")
+        .applyInArrow(lambda own, replies: model.losses(own, replies), f"id {id_type}, {_LOSSES}")
     )
     difference = F.col("target_loss") - F.col("background_loss")
     return losses.withColumn("score", difference).withColumnRenamed("id", id_column)
 
 
-def _word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    hashes, words = hashed_words(pc.utf8_lower(texts))
-    return hashes.view(np.int64), words.bounds
+def _figures(frame: DataFrame, *aggregates: str) -> list[int]:
+    return [figure or 0 for figure in frame.selectExpr(*aggregates).first()]
+
+
+def _encode(documents: pa.RecordBatch) -> Columns:
+    """One row with the documents' ids, their words' sorted hashes, and their tokens end to end.
+
+    A token is its word's place among those hashes, from 1, or 0 for the end mark.
+    """
+    hashes, lengths = [], []
+    for texts in in_blocks([documents["text"]], BLOCK_BYTES):
+        some, runs = hashed_words(pc.utf8_lower(texts))
+        hashes.append(some)
+        lengths.append(runs.counts)
+    words, places = np.unique(np.concatenate(hashes), return_inverse=True)
+    tokens = np.insert(places + 1, np.cumsum(np.concatenate(lengths)), 0)
+    return {
+        "ids": arrays.as_lists(documents["id"], np.array([0, len(documents)])),
+        "words": [tallies.pack_sorted(words)],
+        "tokens": [tallies.pack(tokens)],
+        "n_words": [len(words)],
+        "n_tokens": [len(tokens)],
+    }
+
+
+def _requests(
+    block: pa.RecordBatch | pa.Table, keys: np.ndarray, counts: np.ndarray, shards: int
+) -> Columns:
+    requests = tallies.requests(block["block"][0].as_py(), keys, counts, shards)
+    return {**requests, "in_target": pa.repeat(block["in_target"][0], len(requests["shard"]))}
+
+
+def _word_ids(blocks: DataFrame, shards: int, min_count: int) -> DataFrame:
+    """Replies that give each block the vocabulary's ids of its words.
+
+    The sum of ``new_words`` is the vocabulary's size, and the greatest ``last_id`` its last id.
+    """
 
+    def ask(block: pa.RecordBatch) -> Columns:
+        words = tallies.unpack_sorted(block["words"][0])
+        counts = np.bincount(tallies.unpack(block["tokens"][0]).view(np.int64))[1:]
+        return _requests(block, words, counts, shards)
+
+    def reply(requests: pa.Table) -> pa.Table:
+        shard, rows = tallies.Shard(requests), np.arange(len(requests))
+        known = shard.totals(rows) >= min_count
+        # The shards take ids in turns, so that none needs to know the size of another.
+        own = _FIRST_WORD + requests["shard"][0].as_py() + shards * (np.cumsum(known) - 1)
+        ids = np.where(known, own, _UNKNOWN)
+        return (
+            shard.replies(rows, word_ids=ids)
+            .append_column("in_target", requests["in_target"])
+            .append_column("new_words", pa.array(np.where(rows, 0, known.sum())))
+            .append_column("last_id", pa.array(np.full(len(rows), ids.max())))
+        )
 
-def _vocabulary(texts: DataFrame, min_count: int, max_size: int) -> np.ndarray:
-    """The sorted hashes of the words. The least count is raised until few enough reach it."""
+    by_shard = map_blocks(blocks.drop("ids"), ask, _REQUEST, 0).groupBy("shard")
+    columns = "word_ids binary, in_target boolean, new_words bigint, last_id bigint"
+    return by_shard.applyInArrow(lambda own: reply(own), f"{tallies.ADDRESS}, {columns}")
 
-    def count(block: pa.RecordBatch) -> Columns:
-        words, counts = np.unique(_word_hashes(block["text"])[0], return_counts=True)
-        return {"word": words, "n": counts}
 
-    totals = map_blocks(texts, count, "word bigint, n bigint").groupBy("word").agg(F.sum("n"))
-    with cached(totals.toDF("word", "n").where(F.col("n") >= min_count)) as words:
-        size = 0
-        for n, words_with_n in sorted(words.groupBy("n").count().collect(), reverse=True):
-            size += words_with_n
-            if size > max_size:
-                min_count = n + 1
-                break
-        return np.sort(words.where(F.col("n") >= min_count).toArrow()["word"].to_numpy())
+def _totals(requests: pa.Table) -> pa.Table:
+    """Replies to the documents' blocks, with both models' counts of their n-grams."""
+    shard, in_target = tallies.Shard(requests), requests["in_target"].to_numpy()
+    target, corpus = np.flatnonzero(in_target), np.flatnonzero(~in_target)
+    return shard.replies(corpus, target=shard.totals(target), background=shard.totals(corpus))
 
 
 @dataclass(frozen=True)
 class _Model:
-    """Token ids run from 1: the sorted ``words``, the unknown word, and the end mark.
-
-    An n-gram's key has its ids as digits, so keys of different orders differ. The empty n-gram has
-    the key 0, and its count is the number of tokens.
-    """
+    """What every block must know of the two models, besides the counts of its own n-grams."""
 
-    words: np.ndarray
+    words: int
+    id_bits: int
+    target_tokens: int
+    background_tokens: int
     order: int
     smoothing: float
 
-    def __post_init__(self):
-        if self.order < 1 or self.smoothing <= 0 or (self._end + 1) ** self.order >= 1 << 63:
-            raise ValueError("order and smoothing must be positive, and an n-gram fit 63 bits")
+    @staticmethod
+    def _tokens(block: pa.Table, replies: pa.Table) -> np.ndarray:
+        ids = np.insert(tallies.answer(replies, "word_ids"), 0, _END)
+        return ids[tallies.unpack(block["tokens"][0])]
 
-    @property
-    def _end(self) -> int:
-        return len(self.words) + 2
+    def _grams(self, tokens: np.ndarray) -> np.ndarray:
+        """By order from 1, the key of the n-gram that ends at each token; 0 if the text has none.
 
-    def encode(self, documents: pa.RecordBatch) -> Columns:
-        """One row with the documents' ids, and their tokens end to end."""
-        parts = []
-        for texts in in_blocks([documents["text"]], BLOCK_BYTES):
-            hashes, bounds = _word_hashes(texts)
-            tokens = np.insert(arrays.find(self.words, hashes) + 1, bounds[1:], self._end)
-            parts.append(tokens.astype(np.min_scalar_type(self._end)).tobytes())
-        ids = arrays.as_lists(documents["id"], np.array([0, len(documents)]))
-        return {"ids": ids, "tokens": [b"".join(parts)]}
-
-    def _tokens(self, block: pa.RecordBatch | pa.Table) -> np.ndarray:
-        return np.frombuffer(block["tokens"][0].as_buffer(), np.min_scalar_type(self._end))
-
-    def _grams(self, tokens: np.ndarray) -> Iterator[np.ndarray]:
-        """By order from 1, the key of the n-gram that ends at each token; -1 if the text has none.
-
-        The end mark of one text also serves as the start mark of the next.
+        A key is made of the n-gram's ids as digits, or is their hash if they exceed 64 bits. The
+        end mark of one text also serves as the start mark of the next.
         """
-        opens_text = np.roll(tokens == self._end, 1)
-        histories = np.zeros(len(tokens), np.int64)
-        for length in range(1, self.order + 1):
-            keys = np.where(histories < 0, -1, histories * (self._end + 1) + tokens)
-            yield keys
-            histories = np.roll(keys, 1)
-            if length > 1:
-                histories[opens_text] = -1
-
-    def count(self, block: pa.RecordBatch) -> Columns:
-        tokens = self._tokens(block)
-        by_order = [np.unique(keys[keys > 0], return_counts=True) for keys in self._grams(tokens)]
-        grams, counts = map(np.concatenate, zip(([0], [len(tokens)]), *by_order))
-        return {"block": np.full(len(grams), block["block"][0].as_py()), "gram": grams, "n": counts}
-
-    def losses(self, block: pa.Table, totals: pa.Table) -> pa.Table:
-        tokens, totals = self._tokens(block), totals.sort_by("gram")
-        grams, target, background = (
-            totals[name].to_numpy() for name in ("gram", "target", "background")
-        )
-        # Each token is predicted by its longest n-gram, which has the greatest key.
-        longest = reduce(np.maximum, self._grams(tokens))
-        places = pc.index_in(longest, pa.array(grams)).to_numpy()
-        bounds = np.append(0, np.flatnonzero(tokens == self._end) + 1)
+        spare_bits = 64 - self.order * self.id_bits
+        opens_text = np.roll(tokens == _END, 1)
+        keys = [tokens]
+        for length in range(2, self.order + 1):
+            histories = np.roll(keys[-1], 1)
+            if length > 2:
+                histories[opens_text] = 0
+            moved = histories << self.id_bits if spare_bits >= 0 else arrays.scramble(histories)
+            keys.append(np.where(histories > 0, moved + tokens, 0))
+        # Spare bits are left 0, and so take no room once packed.
+        shift = max(spare_bits, 0)
+        return np.stack(keys) * np.uint64((_SPREAD >> shift | 1) << shift)
+
+    def count(self, block: pa.Table, replies: pa.Table, shards: int) -> pa.Table:
+        keys = self._grams(self._tokens(block, replies))
+        grams, counts = np.unique(keys[keys > 0], return_counts=True)
+        return pa.table(_requests(block, grams, counts, shards))
+
+    def losses(self, block: pa.Table, replies: pa.Table) -> pa.Table:
+        tokens = self._tokens(block, replies)
+        keys = self._grams(tokens)
+        places = np.full(keys.shape, -1)
+        places[keys > 0] = np.unique(keys[keys > 0], return_inverse=True)[1]
+        bounds = np.append(0, np.flatnonzero(tokens == _END) + 1)
         result = {"id": block["ids"][0].values, "n_tokens": np.diff(bounds)}
-        scaled = background * (target[0] / background[0])
-        for name, counts in ("target_loss", target), ("background_loss", scaled):
-            bits = -np.log2(self._probabilities(grams, counts))
-            result[name] = np.add.reduceat(bits[places], bounds[:-1]) / result["n_tokens"]
+        scales = {"target": 1.0, "background": self.target_tokens / self.background_tokens}
+        for name, scale in scales.items():
+            bits = -np.log2(self._probabilities(places, scale * tallies.answer(replies, name)))
+            result[f"{name}_loss"] = np.add.reduceat(bits, bounds[:-1]) / result["n_tokens"]
         return pa.table(result)
 
-    def _probabilities(self, grams: np.ndarray, counts: np.ndarray) -> np.ndarray:
-        """Of each n-gram's last token after the others, from the lowest order up."""
-        base, chances = self._end + 1, np.full(len(grams), 1 / self._end)
-        for length in range(1, self.order + 1):
-            own = slice(*np.searchsorted(grams, [base ** (length - 1), base**length]))
-            history = counts[np.searchsorted(grams, grams[own] // base)]
-            shorter = chances[np.searchsorted(grams, grams[own] % base ** (length - 1))]
-            chances[own] = (counts[own] + self.smoothing * shorter) / (history + self.smoothing)
+    def _probabilities(self, places: np.ndarray, counts: np.ndarray) -> np.ndarray:
+        """Of each token after those before it, from the lowest order up to its longest n-gram."""
+        chances, history = 1 / (self.words + 2), self.target_tokens
+        for own in places:
+            seen = counts[own]
+            longer = (seen + self.smoothing * chances) / (history + self.smoothing)
+            chances, history = np.where(own < 0, chances, longer), np.roll(seen, 1)
         return chances
