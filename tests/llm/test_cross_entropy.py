@@ -80,6 +80,15 @@ def test_the_least_count_is_of_the_target_and_the_documents_together(spark, leas
         assert row[1:] == pytest.approx(losses)
 
 
+def test_a_vocabulary_of_over_a_million_words_is_kept_whole(spark):
+    size = 1_000_001
+    target = corpora.numbered(spark, [" ".join(map(str, range(size)))] * 2)
+    (row,) = cross_entropy.score(corpora.numbered(spark, ["7"]), target, order=1).collect()
+    # The word and the end mark each occur twice in the target.
+    chance = (2 + 100 / (size + 2)) / (2 * (size + 1) + 100)
+    assert row.target_loss == pytest.approx(-log2(chance), rel=1e-12)
+
+
 def test_texts_without_any_word(spark):
     blank = corpora.numbered(spark, [None, " "])
     assert [row.score for row in cross_entropy.score(blank, blank).collect()] == [0, 0]
