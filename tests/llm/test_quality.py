@@ -44,6 +44,21 @@ def test_every_part_of_a_long_text_counts_and_no_neighbour_does(network):
     )
 
 
+def test_junk_is_learned_wherever_it_lies_in_a_long_text(spark):
+    # The junk is made up for the test. Eight evenly spaced chunks would miss all of it.
+    draw, junk = random.Random(0), "#?!$" * 186
+    good = [corpora.prose(draw, 1_500, "south")[:7_256] for _ in range(20)]
+    bad = [junk.join(text[at : at + 256] for at in range(0, 7_001, 1_000)) for text in good]
+    labels = small_frame(spark, enumerate([1] * 20 + [0] * 20), "doc_id bigint, quality int")
+    documents = corpora.numbered(spark, good + bad)
+    scores, reordered = (
+        quality.fit(rows, labels, steps=50).probabilities(pa.array(good + bad))
+        for rows in (documents, documents.repartition(3))
+    )
+    assert scores[:20].min() > 0.8 and scores[20:].max() < 0.2
+    assert list(scores) == list(reordered)
+
+
 def test_held_out_labels_of_a_sample(spark, samples):
     folder = str(samples / "sf0.1")
     scores = jobs.quality_scores(spark, folder)

@@ -18,8 +18,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.llm.arrays import bounds_of, bytes_of, owners, ranges, rows_as_binaries, sigmoid
-from tillworks.llm.frames import Columns, text_of, with_results
+from tillworks.llm.frames import Columns, map_blocks, text_of, with_results
 from tillworks.llm.samples import collect_examples, labelled_sample
+from tillworks.sources.scratch import temporary_steps
 
 _CHUNK, _OVERLAP = 256, 16
 _EMBEDDING, _WIDTH, _FILTERS, _HIDDEN = 6, 5, 32, 16
@@ -95,11 +96,17 @@ class QualityNetwork:
 def _chunks(data: np.ndarray, bounds: np.ndarray, counts: np.ndarray) -> np.ndarray:
     """So many chunks of each text, evenly spaced from its start to its end, padded if short."""
     text = owners(bounds_of(counts))
-    lengths = np.diff(bounds)[text]
-    room = np.maximum(lengths - _CHUNK, 0)
-    starts = bounds[text] + ranges(0, counts) * room // np.maximum(counts[text] - 1, 1)
-    chunks = sliding_window_view(np.pad(data, (0, _CHUNK)), _CHUNK)[starts]
-    chunks[np.arange(_CHUNK) >= lengths[:, None]] = _PADDING
+    room = np.maximum(np.diff(bounds)[text] - _CHUNK, 0)
+    offsets = ranges(0, counts) * room // np.maximum(counts[text] - 1, 1)
+    return _chunks_at(data, bounds, text, offsets)
+
+
+def _chunks_at(
+    data: np.ndarray, bounds: np.ndarray, text: np.ndarray, offsets: np.ndarray
+) -> np.ndarray:
+    """The chunk that starts at each offset into the text of that number, padded if short."""
+    chunks = sliding_window_view(np.pad(data, (0, _CHUNK)), _CHUNK)[bounds[text] + offsets]
+    chunks[np.arange(_CHUNK) >= np.diff(bounds)[text, None]] = _PADDING
     return chunks
 
 
@@ -120,25 +127,45 @@ def fit(
     id_column: str = "doc_id",
     text_column: str = "text",
     max_examples: int = 8_000,
-    chunks_per_example: int = 8,
     steps: int = 400,
 ) -> QualityNetwork:
     """Learn from at most ``max_examples`` documents that are labelled 1 (good) or 0.
 
-    Each is represented by ``chunks_per_example`` chunks spread over its whole text, whose mean
-    logit estimates that of all its chunks. The driver thus holds 16 MB by default, however long
-    the texts are. Without any example, the network scores every text 0.5.
+    Every step draws new chunks from anywhere in its texts, so any byte can be learned from, and
+    their mean logit estimates that of all the text's chunks. Only the drawn chunks are collected:
+    24 KB a step, however long the texts are. Without any example, every text is scored 0.5.
     """
-
-    def spaced_chunks(texts: pa.Array) -> Columns:
-        chunks = _chunks(*bytes_of(texts), np.full(len(texts), chunks_per_example))
-        return {"chunks": rows_as_binaries(chunks.reshape(len(texts), -1))}
-
+    random = np.random.default_rng(0)
+    network = _untrained(random)
     sample = labelled_sample(documents, labels, label_column, max_examples, id_column, text_column)
-    chunked = with_results(sample, F.col("text"), spaced_chunks, "chunks binary")
-    examples = collect_examples(chunked, "chunks", max_examples)
-    data, _ = bytes_of(examples["chunks"].combine_chunks())
-    return _train(data.reshape(-1, chunks_per_example, _CHUNK), examples["label"].to_numpy(), steps)
+    with temporary_steps(documents.sparkSession) as store:
+        sample = store(sample.withColumn("length", F.octet_length("text")))
+        examples = collect_examples(sample, "length", max_examples)
+        if not len(examples):
+            return network
+        texts = random.integers(len(examples), size=(steps, _BATCH_TEXTS))
+        chunks = _drawn_chunks(sample, examples.take(texts.repeat(_BATCH_CHUNKS)), random)
+    batches = chunks.reshape(steps, _BATCH_TEXTS * _BATCH_CHUNKS, _CHUNK)
+    return _train(network, batches, examples["label"].to_numpy()[texts])
+
+
+def _drawn_chunks(sample: DataFrame, draws: pa.Table, random: np.random.Generator) -> np.ndarray:
+    """For each drawn example, the chunk around a random byte of its text."""
+    lengths = draws["length"].to_numpy()
+    middles = random.integers(np.maximum(lengths, 1))
+    offsets = np.clip(middles - _CHUNK // 2, 0, np.maximum(lengths - _CHUNK, 0))
+    by_key = np.argsort(draws["key"].to_numpy())
+    keys = draws["key"].to_numpy()[by_key]
+
+    def cut(block: pa.RecordBatch) -> Columns:
+        first, end = (keys.searchsorted(block["key"], side) for side in ("left", "right"))
+        own, text = by_key[ranges(first, end - first)], owners(bounds_of(end - first))
+        chunks = _chunks_at(*bytes_of(block["text"]), text, offsets[own])
+        return {"draw": own, "chunk": rows_as_binaries(chunks)}
+
+    keyed = sample.select(F.xxhash64("text").alias("key"), "text")
+    drawn = map_blocks(keyed, cut, "draw bigint, chunk binary").toArrow().sort_by("draw")
+    return bytes_of(drawn["chunk"].combine_chunks())[0].reshape(-1, _CHUNK)
 
 
 def _untrained(random: np.random.Generator) -> QualityNetwork:
@@ -158,19 +185,14 @@ def _untrained(random: np.random.Generator) -> QualityNetwork:
     )
 
 
-def _train(chunks: np.ndarray, labels: np.ndarray, steps: int) -> QualityNetwork:
-    """AdamW on random batches, with a learning rate that falls to 0."""
-    random = np.random.default_rng(0)
-    network = _untrained(random)
+def _train(network: QualityNetwork, batches: np.ndarray, labels: np.ndarray) -> QualityNetwork:
+    """A step of AdamW for each batch and its labels, with a learning rate that falls to 0."""
     weights = vars(network)
     means = {name: np.zeros_like(weight) for name, weight in weights.items()}
     squares = {name: np.zeros_like(weight) for name, weight in weights.items()}
-    for step in range(steps if len(labels) else 0):
-        texts = random.integers(len(labels), size=_BATCH_TEXTS)
-        places = random.integers(chunks.shape[1], size=(_BATCH_TEXTS, _BATCH_CHUNKS))
-        batch = chunks[texts[:, None], places].reshape(-1, _CHUNK)
-        rate = _LEARNING_RATE * (1 - step / steps)
-        for name, slope in vars(network.gradient(batch, labels[texts])).items():
+    for step, batch in enumerate(batches):
+        rate = _LEARNING_RATE * (1 - step / len(batches))
+        for name, slope in vars(network.gradient(batch, labels[step])).items():
             means[name] += 0.1 * (slope - means[name])
             squares[name] += 0.01 * (slope**2 - squares[name])
             mean = means[name] / (1 - 0.9 ** (step + 1))
