@@ -1,15 +1,17 @@
 """Joins give the rows of a plain join, and no task gets a whole hot key."""
 
+from collections import Counter
 from unittest import mock
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.helpers import assert_same_rows, physical_plan, rows_of
-from tillworks.operators import skew
+from tillworks.operators import sizing, skew
 from tillworks.operators.grouping import least_row_per_key
 from tillworks.operators.sizing import spread
 from tillworks.operators.skew import SALT, balanced_join, counted_join, hot_keys, with_salt
+from tillworks.plans.sales import purchases
 from tillworks.sources.scratch import materialize
 
 ROWS = 30_000
@@ -99,6 +101,19 @@ def test_counted_matches_are_those_of_a_plain_join(lopsided, parents, how, part)
     assert_same_rows(counted_join(rows, parents, "key", how), expected)
 
 
+@pytest.mark.parametrize("line_count", [ROWS, 4 * ROWS])
+def test_more_lines_meet_their_orders_in_more_tasks(at_scale, monkeypatch, line_count):
+    monkeypatch.setattr(sizing, "_ROWS_PER_TASK", 3000, raising=False)
+    lines = at_scale.range(line_count).selectExpr("id div 3 AS order_id", "id % 50 AS product_id")
+    orders = at_scale.range(line_count // 3).selectExpr(
+        "id AS order_id", "id % 700 AS customer_id", "DATE'2024-01-01' + int(id % 90) AS order_date"
+    )
+    bought = purchases(lines, orders)
+    sizes = Counter(rows_of(bought.select(F.spark_partition_id())))
+    assert max(sizes.values()) <= 3000
+    assert_same_rows(bought, lines.join(orders, "order_id").select(*bought.columns))
+
+
 def test_a_key_that_is_hot_on_both_sides_does_not_multiply_rows(at_scale):
     rows = at_scale.range(300_000).selectExpr("0 AS key", "id AS line")
     copies = at_scale.range(300_000).selectExpr("0 AS key", "'same' AS detail")

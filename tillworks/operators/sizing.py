@@ -3,13 +3,17 @@
 from __future__ import annotations
 
 import re
+from math import ceil
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 # Input of this size is worth a task of its own if every cell has to be parsed.
 _BYTES_PER_TASK = 1 << 20
 _BYTES_PER_SPLIT = 128 << 20
 
+# A task that groups and sorts its rows several times over needs some 400 bytes for each.
+_ROWS_PER_TASK = 500_000
+
 
 def estimated_bytes(frame: DataFrame) -> int:
     """The size that Spark plans the frame's joins with, as ``explain("cost")`` shows it."""
@@ -23,6 +27,16 @@ def fits_broadcast(frame: DataFrame) -> bool:
     return estimated_bytes(frame) <= int(number) * 1024 ** "bkmgtp".index(unit or "b")
 
 
+def tasks_for(spark: SparkSession, rows: int) -> int:
+    """The pieces to shuffle ``rows`` into, so that more rows make more tasks and not larger ones.
+
+    Spark sizes a shuffle by its compressed bytes, and narrow rows take many times that in memory.
+    The number is a multiple of the cores, so that none is idle during the last tasks.
+    """
+    cores = spark.sparkContext.defaultParallelism
+    return cores * max(ceil(rows / _ROWS_PER_TASK / cores), 1)
+
+
 def spread(frame: DataFrame) -> DataFrame:
     """Deal a modest input out to idle cores before costly work on its rows.
 

@@ -13,13 +13,14 @@ from collections import defaultdict
 from collections.abc import Callable, Hashable, Mapping, Sequence
 from functools import partial
 from math import ceil, isqrt
+from typing import NamedTuple
 from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillworks.operators.grouping import count_copies
-from tillworks.operators.sizing import estimated_bytes, fits_broadcast
+from tillworks.operators.sizing import estimated_bytes, fits_broadcast, tasks_for
 from tillworks.session import shuffle_partitions, side_by_side
 
 SALT = "_salt"
@@ -33,8 +34,16 @@ _PIECES_PER_TASK = 4
 # Hot key values, each with the number of pieces that its rows are split into.
 HotKeys = Mapping[Hashable, int]
 
+
+class _Estimate(NamedTuple):
+    """What a sample says of a frame: its hot keys, and about how many rows it has."""
+
+    hot: HotKeys
+    rows: int
+
+
 _MAX_REMEMBERED = 1000
-_remembered: WeakKeyDictionary[SparkSession, dict[tuple, HotKeys]] = WeakKeyDictionary()
+_remembered: WeakKeyDictionary[SparkSession, dict[tuple, _Estimate]] = WeakKeyDictionary()
 
 
 def balanced_join(
@@ -58,7 +67,8 @@ def balanced_join(
     if fits_broadcast(right):
         return _salted_join(left, right, key, how, {}, {})
     sides = left if left_keys is None else left_keys, right if both_sides else None
-    return _salted_join(left, right, key, how, *_hot_in_each(sides, key))
+    of_left, of_right = _estimate_each(sides, key)
+    return _salted_join(left, right, key, how, of_left.hot, of_right.hot)
 
 
 def counted_join(
@@ -81,13 +91,15 @@ def counted_join(
     hot_rows = varied_parents = {}
     if not fits_broadcast(count_copies(parents, "matches")):
         sides = rows if left_keys is None else left_keys, parents
-        hot_rows, hot_parents = _hot_in_each(sides, key)
+        (hot_rows, row_count), (hot_parents, parent_count) = _estimate_each(sides, key)
         if not hot_rows and not hot_parents:
             # Without a hot key, grouping can wait for the join's shuffle and needs none of its own.
-            parents = parents.repartition(key)
-            rows = rows.repartition(key) if condense else rows
+            # One task then holds the groups and the sorts of both sides, so its rows are bounded.
+            tasks = tasks_for(rows.sparkSession, row_count + parent_count)
+            parents = parents.repartition(tasks, key)
+            rows = rows.repartition(tasks, key) if condense else rows
         elif hot_parents:
-            varied_parents = _hot_in_sample(_sample(parents).distinct(), key)
+            varied_parents = _hot_in_sample(_sample(parents).distinct(), key).hot
     if condense:
         # Of a key with many different parents, the condensed rows are the smaller side to copy.
         rows, hot_rows = condense(rows), _without(hot_rows, varied_parents)
@@ -108,21 +120,25 @@ def hot_keys(frame: DataFrame, key: str) -> HotKeys:
 
     There are fewer than two such values per shuffle partition, however large the frame is.
     """
+    return _estimate(frame, key).hot
+
+
+def _estimate(frame: DataFrame, key: str) -> _Estimate:
     spark, keys = frame.sparkSession, frame.select(key)
     known = _remembered.setdefault(spark, {})
     same_keys = keys.semanticHash(), *keys.dtypes, estimated_bytes(keys), shuffle_partitions(spark)
-    if (hot := known.get(same_keys)) is None:
+    if (estimate := known.get(same_keys)) is None:
         if len(known) >= _MAX_REMEMBERED:
             known.clear()
-        hot = known[same_keys] = _hot_in_sample(_sample(keys), key)
-    return hot
+        estimate = known[same_keys] = _hot_in_sample(_sample(keys), key)
+    return estimate
 
 
 def _sample(frame: DataFrame) -> DataFrame:
     return frame.sample(_SAMPLE_FRACTION, seed=0)
 
 
-def _hot_in_sample(sample: DataFrame, key: str) -> HotKeys:
+def _hot_in_sample(sample: DataFrame, key: str) -> _Estimate:
     tasks = shuffle_partitions(sample.sparkSession)
     total_then_largest = (
         sample.rollup(key)
@@ -136,16 +152,17 @@ def _hot_in_sample(sample: DataFrame, key: str) -> HotKeys:
         task_shares = row.size / total_then_largest[0].size * tasks
         if task_shares > 1 / 2:
             hot[row[key]] = min(ceil(task_shares * _PIECES_PER_TASK), row.size)
-    return hot
+    sampled = total_then_largest[0].size if total_then_largest else 0
+    return _Estimate(hot, round(sampled / _SAMPLE_FRACTION))
 
 
-def _hot_in_each(sides: Sequence[DataFrame | None], key: str) -> list[HotKeys]:
+def _estimate_each(sides: Sequence[DataFrame | None], key: str) -> list[_Estimate]:
     """A side that is small enough to broadcast can't overload a task, whatever its keys."""
 
-    def hot_in(side: DataFrame | None) -> HotKeys:
-        return {} if side is None or fits_broadcast(side) else hot_keys(side, key)
+    def estimate(side: DataFrame | None) -> _Estimate:
+        return _Estimate({}, 0) if side is None or fits_broadcast(side) else _estimate(side, key)
 
-    return side_by_side(sides[0].sparkSession, (partial(hot_in, side) for side in sides))
+    return side_by_side(sides[0].sparkSession, (partial(estimate, side) for side in sides))
 
 
 def _salted_join(
