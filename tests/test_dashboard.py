@@ -1,5 +1,6 @@
 """Views, prepared tables and live filters."""
 
+import re
 from datetime import date
 from functools import partial
 from pathlib import Path
@@ -9,8 +10,9 @@ import pytest
 
 from tests.helpers import assert_same_rows, by_sql, physical_plan, query, run_with_stops
 from tests.shops import deliver, write_shop
-from tillworks.dashboard import drops, jobs, views
+from tillworks.dashboard import drops, jobs, rollup, views
 from tillworks.loading.extracts import LoadFailed
+from tillworks.operators import sizing
 from tillworks.sources.data_folder import DataFolder
 
 
@@ -115,3 +117,13 @@ def test_filters_reach_the_scan_and_unused_columns_are_not_read(spark, small_sho
     assert "GreaterThanOrEqual(order_date,2024-01-01)" in plan
     assert "EqualTo(payment_method,COD)" in plan
     assert "order_amount" not in plan and "product_id" not in plan
+
+
+def test_the_cube_sorts_its_ids_in_as_many_tasks_as_its_rows_need(spark, awkward_shop, monkeypatch):
+    monkeypatch.setattr(sizing, "_ROWS_PER_TASK", 100, raising=False)
+    cube = rollup.sales_cube(DataFolder(spark, awkward_shop))
+    expected = by_sql(awkward_shop, "dashboard_sales_rollup")
+    tasks = dict(re.findall(r"hashpartitioning\((\w+_id)#\d+, (\d+)\)", physical_plan(cube)))
+    assert set(tasks) == {"order_id", "customer_id"}
+    assert min(map(int, tasks.values())) >= expected.order_count.max() / 100
+    assert_same_rows(cube, expected)

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillworks.functions.money import total, total_or_zero
+from tillworks.operators.sizing import tasks_for
 from tillworks.operators.skew import counted_join
 from tillworks.plans.sales import category_sales, order_month
 from tillworks.schema import Shop
@@ -27,10 +28,11 @@ _SUBTOTALS = range(2 ** len(DIMENSIONS))
 def sales_cube(shop: Shop) -> DataFrame:
     """Lines need an order to count. An unknown product or customer gives a null dimension."""
     sales = materialize(_sales(shop))
+    tasks = tasks_for(sales.sparkSession, sales.count())
     counted = {"order_count": "order_id", "buyer_count": "customer_id"}
     cells = sales.groupBy(*DIMENSIONS).agg(total("revenue").alias("revenue"))
     for column in counted.values():
-        cells = cells.unionByName(_marks(sales, column), allowMissingColumns=True)
+        cells = cells.unionByName(_marks(sales, column, tasks), allowMissingColumns=True)
 
     def distinct(column: str) -> str:
         marks = ", ".join(f"sum({column}_{subtotal})" for subtotal in _SUBTOTALS)
@@ -54,10 +56,11 @@ def _sales(shop: Shop) -> DataFrame:
     )
 
 
-def _marks(sales: DataFrame, column: str) -> DataFrame:
+def _marks(sales: DataFrame, column: str, tasks: int) -> DataFrame:
     """Per cell and subtotal, the ids for which this is their first cell in that subtotal's group.
 
-    An id has at most one row per cell in the windows, however many lines it had.
+    An id has at most one row per cell in the windows, however many lines it had. Each of the
+    ``tasks`` holds its rows once per sort order.
     """
     cell = F.struct(*DIMENSIONS)
     cells_before, is_first = {}, {}
@@ -72,6 +75,7 @@ def _marks(sales: DataFrame, column: str) -> DataFrame:
         sales.select(column, *DIMENSIONS)
         .dropna(subset=column)
         .distinct()
+        .repartition(tasks, column)
         .withColumns(cells_before)
         .groupBy(*DIMENSIONS)
         .agg(*(F.expr(f"count_if({is_first[at]}) AS {column}_{at}") for at in _SUBTOTALS))
