@@ -4,6 +4,7 @@ import random
 from collections import Counter, defaultdict
 from datetime import date, timedelta
 from itertools import permutations
+from unittest import mock
 
 import numpy as np
 import pandas as pd
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 from tests.helpers import assert_same_rows, query, rows_of
 from tests.shops import write_shop
 from tillworks.models import buying, clusters, forecast, jobs, recommendations, sentiment
+from tillworks.plans import sales
 from tillworks.schema import REVIEWS
 from tillworks.session import small_frame
 from tillworks.sources.data_folder import DataFolder
@@ -313,6 +315,41 @@ def test_backtests_score_every_model(spark, sample):
     assert scores[revenue, "relative_error"] < scores[revenue, "baseline_relative_error"]
 
 
+def test_backtests_prepare_purchases_once_for_offers_and_their_baseline(spark, tmp_path):
+    draw, products = random.Random(1), [f"p{number}" for number in range(60)]
+    baskets = [
+        (str(draw.randrange(120)), draw.choices(products, range(1, 61), k=lines))
+        for lines in [80] + [1, 2, 5, 10] * 90
+    ]
+    past, later = baskets[:240], baskets[240:330]
+    days = [JUNE] * 240 + [date(2024, 7, 1), date(2024, 12, 31)] * 45 + [date(2025, 1, 1)] * 31
+    tables = {"shop_orders": [], "shop_order_items": []}
+    for at, ((customer, items), day) in enumerate(zip(baskets, days, strict=True)):
+        tables["shop_orders"].append((str(at), day, customer, None, "COD", "Delivered"))
+        tables["shop_order_items"] += [(None, str(at), item, 1, None) for item in items]
+
+    with (
+        mock.patch.object(sales, "counted_join", wraps=sales.counted_join) as joins,
+        mock.patch.object(recommendations, "rank_all", wraps=recommendations.rank_all) as rankings,
+    ):
+        scores = jobs.model_backtests(spark, write_shop(tmp_path, tables))
+    rates = {row.metric: row.value for row in scores.collect()}
+
+    owned, taken = ({(who, p) for who, items in part for p in items} for part in (past, later))
+    buyers, customers = Counter(p for _, p in owned), {who for who, _ in owned}
+    ranked = sorted(buyers, key=lambda p: (-buyers[p], p))
+    unbought = {who: [p for p in ranked if (who, p) not in owned] for who in customers}
+    offered = {
+        "hit_rate": {(who, p) for who, _, p in best_offers_by_brute_force(past)},
+        "baseline_hit_rate": {(who, p) for who in customers for p in unbought[who][:5]},
+    }
+    for metric, pairs in offered.items():
+        hits = {who for who, _ in pairs & taken}
+        assert hits and rates[metric] == round(len(hits) / len(customers), 6)
+    assert sum("customer_id" in call.args[1].columns for call in joins.call_args_list) == 1
+    assert rankings.call_count == 1
+
+
 def test_backtests_use_no_review_from_after_their_day(spark, small_datasets, tmp_path):
     as_of = date(2023, 12, 31)
     known = [row for row in small_datasets["shop_reviews"] if row[-1] and row[-1] <= as_of]

@@ -2,13 +2,9 @@
 
 from __future__ import annotations
 
-from datetime import date, timedelta
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillworks.plans.sales import purchases
-
 
 def of_probabilities(rows: DataFrame, predicted: str, happened: str) -> DataFrame:
     """The share guessed right, and how much of a constant guess's squared error is avoided."""
@@ -29,13 +25,10 @@ def of_amounts(rows: DataFrame, predicted: str, actual: str) -> DataFrame:
     )
 
 
-def of_offers(
-    offers: DataFrame, order_items: DataFrame, orders: DataFrame, cutoff: date, until: date
-) -> DataFrame:
-    """The share of customers who bought an offered product after the cutoff, up to ``until``."""
-    later = orders.where(F.col("order_date").between(cutoff + timedelta(days=1), until))
+def of_offers(offers: DataFrame, later: DataFrame) -> DataFrame:
+    """The share of customers who have an offered product among their ``later`` purchases."""
     pair = ["customer_id", "product_id"]
-    bought = purchases(order_items, later).selectExpr(*pair, "1 AS taken").distinct()
+    bought = later.selectExpr(*pair, "1 AS taken").distinct()
     lists = offers.join(bought, pair, "left").groupBy("customer_id")
     return _metrics(lists.agg(F.expr("count(taken) > 0 AS hit")), hit_rate="avg(int(hit))")
 

@@ -15,8 +15,10 @@ from tillworks.functions.dates import months_from
 from tillworks.models import backtests, buying, clusters, forecast, recommendations, sentiment
 from tillworks.operators.grouping import union_all
 from tillworks.periods import YEAR_END
+from tillworks.plans.sales import purchases
 from tillworks.session import side_by_side
 from tillworks.sources.data_folder import DataFolder
+from tillworks.sources.scratch import materialize, temporary_steps
 
 BEFORE_LAST_QUARTER = months_from(YEAR_END, -3)
 BEFORE_LAST_HALF = months_from(YEAR_END, -6)
@@ -79,10 +81,9 @@ def model_backtests(spark: SparkSession, folder: str, *, as_of: date = YEAR_END)
         partial(buying.expected_spend, shop.orders, half_year_ago),
         partial(sentiment.scores, shop.reviews.where(F.col("review_date") <= as_of), half_year_ago),
         partial(forecast.daily_revenue, *sales, shop.products, quarter_ago),
-        partial(recommendations.offers, *sales, half_year_ago),
-        partial(recommendations.offers, *sales, half_year_ago, use_rules=False),
+        partial(_hit_rates, *sales, half_year_ago, as_of),
     )
-    churn, spend, reviews, revenue, offers, best_sellers = side_by_side(spark, runs)
+    churn, spend, reviews, revenue, hit_rates = side_by_side(spark, runs)
     scores = {
         churn_prediction: [backtests.of_probabilities(churn, "churn_probability", "churned")],
         future_spend_prediction: [backtests.of_amounts(spend, "predicted_spend", "actual_spend")],
@@ -93,12 +94,23 @@ def model_backtests(spark: SparkSession, folder: str, *, as_of: date = YEAR_END)
             backtests.of_amounts(revenue, "forecast_revenue", "actual_revenue"),
             backtests.baseline(backtests.of_amounts(revenue, "baseline_revenue", "actual_revenue")),
         ],
-        product_recommendations: [
-            backtests.of_offers(offers, *sales, half_year_ago, as_of),
-            backtests.baseline(backtests.of_offers(best_sellers, *sales, half_year_ago, as_of)),
-        ],
+        product_recommendations: [hit_rates],
     }
     return union_all(
         union_all(metrics).selectExpr(f"'{job.__name__}' AS model", "*")
         for job, metrics in scores.items()
     )
+
+
+def _hit_rates(order_items: DataFrame, orders: DataFrame, cutoff: date, until: date) -> DataFrame:
+    """Score the offers and their baseline. Lines meet their orders once, to learn and to test."""
+    spark, day = orders.sparkSession, F.col("order_date")
+    with temporary_steps(spark) as store:
+        sold = store(purchases(order_items, orders.where(day <= until)))
+        history = recommendations.history_of(sold.where(day <= cutoff), store)
+        offers = partial(recommendations.best_offers, history)
+        learned, popular = (
+            backtests.of_offers(lists, sold.where(day > cutoff))
+            for lists in side_by_side(spark, [offers, partial(offers, use_rules=False)])
+        )
+        return materialize(learned.unionByName(backtests.baseline(popular)))

@@ -10,14 +10,16 @@ so it is enough to go down the popularity ranks until they hold a full list of u
 
 from __future__ import annotations
 
+from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillworks.operators.cooccurrence import count_pairs
 from tillworks.operators.grouping import count_copies, union_all
 from tillworks.operators.ordering import rank_all
+from tillworks.operators.sizing import tasks_for
 from tillworks.operators.skew import balanced_join
 from tillworks.plans.sales import purchases
 from tillworks.sources.scratch import Store, materialize, temporary_steps
@@ -38,10 +40,24 @@ _DAMPING = 0.75
 # Most customers have a full list of unbought products among this many popular ones.
 _SHORTLIST = 32
 
-# A long run of popularity ranks is generated in pieces of this length. It affects no result.
+# A long history or run of popularity ranks is taken in pieces of this length. It affects no result.
 _PIECE = 10_000
 
 
+@dataclass(frozen=True)
+class History:
+    """Past purchases, prepared once for all the lists that are drawn from them.
+
+    ``customers`` counts the products that each has ``owned``, and the ``owned_popular`` of them.
+    ``holdings`` has that row once for the ``rank`` of each of those products.
+    """
+
+    sold: DataFrame
+    popularity: DataFrame
+    customers: DataFrame
+    holdings: DataFrame
+
+
 def offers(
     order_items: DataFrame,
     orders: DataFrame,
@@ -56,63 +72,90 @@ def offers(
     """
     known = purchases(order_items, orders.where(F.col("order_date") <= cutoff))
     with temporary_steps(orders.sparkSession) as store:
-        return materialize(_best(store(known.drop("order_date")), places, use_rules, store))
+        history = history_of(store(known.drop("order_date")), store)
+        return best_offers(history, places, use_rules=use_rules)
 
 
-def _best(sold: DataFrame, places: int, use_rules: bool, store: Store) -> DataFrame:
+def history_of(sold: DataFrame, store: Store) -> History:
+    """From stored ``purchases``. It can be read for as long as ``store`` keeps its steps."""
     bought = store(sold.select("customer_id", "product_id").distinct())
     popularity = store(_popularity(bought))
-    numbered = balanced_join(bought, popularity, "product_id")
-    history = store(numbered.select("customer_id", "rank"))
+    numbered = store(balanced_join(bought, popularity, "product_id").select("customer_id", "rank"))
     customers = store(
-        history.groupBy("customer_id").agg(
+        numbered.groupBy("customer_id").agg(
             F.expr("count(*) AS owned"), F.expr(f"count_if(rank <= {_SHORTLIST}) AS owned_popular")
         )
     )
-    sized = balanced_join(history, customers, "customer_id")
+    holdings = store(balanced_join(numbered, customers, "customer_id"))
+    return History(sold, popularity, customers, holdings)
+
+
+def best_offers(history: History, places: int = 5, *, use_rules: bool = True) -> DataFrame:
+    """The ``offers`` for the customers of a history."""
+    with temporary_steps(history.sold.sparkSession) as store:
+        rules = _rules(history.sold, history.popularity, store) if use_rules else None
+        finalists = store(_finalists(history, rules, places))
+        lists = _leading(balanced_join(finalists, history.popularity, "rank"), places)
+        return materialize(lists.selectExpr("customer_id", "bigint(place) AS place", "product_id"))
+
+
+def _finalists(history: History, rules: DataFrame | None, places: int) -> DataFrame:
+    """The ``rank`` and ``lift`` of the few unbought products that can make each customer's list.
 
-    popular = _popular_ranks(customers, places)
+    Those are the best that rules lift and the most popular of the others. They are picked in the
+    task that sums the lifts, so the many other candidates are shuffled only once. A customer with
+    a long history has their candidates dealt out by rank, and finalists from each piece.
+    """
+    popular, holdings = _popular_ranks(history.customers, places), history.holdings
+    if rules is None:
+        holdings = holdings.where(f"rank <= {_depth(places)}")
+    no_rule = "0 AS lift", "0D AS share"
     evidence = [
-        popular.selectExpr("*", "0 AS lift", "false AS bought"),
-        sized.selectExpr("customer_id", "owned", "rank", "0 AS lift", "true AS bought"),
+        popular.selectExpr("*", *no_rule, "false AS bought"),
+        holdings.selectExpr("customer_id", "owned", "rank", *no_rule, "true AS bought"),
     ]
-    if use_rules:
-        lifted = balanced_join(sized, _rules(sold, popularity, store), "rank", left_keys=history)
-        evidence.append(
-            lifted.selectExpr("customer_id", "owned", "partner AS rank", "lift", "false AS bought")
-        )
+    sizes = [history.customers.selectExpr(f"{_depth(places)} + owned AS size")]
+    if rules is not None:
+        lifted = "customer_id", "owned", "partner AS rank", "lift", "share", "false AS bought"
+        evidence.append(balanced_join(holdings, rules, "rank").selectExpr(*lifted))
+        sizes.append(rules.join(history.popularity, "rank").selectExpr("buyers AS size"))
+    (rows,) = union_all(sizes).selectExpr("zeroifnull(sum(size))").first()
     candidates = (
         union_all(evidence)
-        .groupBy("customer_id", "owned", "rank")
-        .agg(F.expr("sum(lift) AS lift"), F.expr("any(bought) AS bought"))
+        .withColumn("piece", F.expr(f"rank % (owned div {_PIECE} + 1)"))
+        .repartition(tasks_for(popular.sparkSession, rows), "customer_id", "piece")
+        .groupBy("customer_id", "piece", "owned", "rank")
+        .agg(*map(F.expr, ["sum(lift) AS lift", "max(share) AS share", "any(bought) AS bought"]))
         .where("NOT bought")
-        .selectExpr("customer_id", "rank", f"lift / {_LIFT_UNITS} / pow(owned, {_DAMPING}) AS lift")
-    )
-    best_first = Window.partitionBy("customer_id").orderBy(F.desc(F.expr("share + lift")), "rank")
-    often_candidates = history.select("rank").union(popular.select("rank"))
-    return (
-        balanced_join(candidates, popularity, "rank", left_keys=often_candidates)
-        .withColumn("place", F.row_number().over(best_first))
-        .where(F.col("place") <= places)
-        .selectExpr("customer_id", "bigint(place) AS place", "product_id")
+        .withColumn("lift", F.expr(f"lift / {_LIFT_UNITS} / pow(owned, {_DAMPING})"))
     )
+    is_lifted = F.col("share") > 0
+    return _leading(candidates, places, "piece", is_lifted).select("customer_id", "rank", "lift")
+
+
+def _leading(candidates: DataFrame, places: int, *within: Column | str) -> DataFrame:
+    order = F.desc(F.expr("share + lift")), "rank"
+    place = F.row_number().over(Window.partitionBy("customer_id", *within).orderBy(*order))
+    return candidates.withColumn("place", place).where(F.col("place") <= places)
 
 
 def _popularity(bought: DataFrame) -> DataFrame:
-    """Each product's ``share`` of the purchases and its ``rank``, which also serves as its id."""
+    """Each product's ``buyers``, ``share`` of all purchases and ``rank``, which is its id too."""
     products = bought.groupBy("product_id").count().selectExpr("*", "(-count, product_id) AS order")
     ranking = rank_all(products, "order", summing="count")
-    return ranking.rows.selectExpr("product_id", "rank", f"count / {ranking.grand_total} AS share")
+    share = f"count / {ranking.grand_total} AS share"
+    return ranking.rows.selectExpr("product_id", "rank", "count AS buyers", share)
 
 
 def _rules(sold: DataFrame, popularity: DataFrame, store: Store) -> DataFrame:
     """``rank``, ``partner``, and the ``lift``: how much likelier the one makes the other.
 
-    A product's lifts add up to less than 1, so it has fewer than ``1 / _MIN_LIFT`` rules.
+    ``share`` is the partner's. A product's lifts add up to less than 1, so it has fewer than
+    ``1 / _MIN_LIFT`` rules.
     """
     numbered = balanced_join(sold.select("order_id", "product_id"), popularity, "product_id")
     baskets = store(numbered.selectExpr("order_id AS basket", "rank AS item").distinct())
-    supported = count_pairs(baskets, _MIN_SUPPORT).pairs.selectExpr(
+    supported = count_pairs(baskets, _MIN_SUPPORT, prepared=True).pairs.selectExpr(
         "stack(2, item_a, item_b, item_b, item_a) AS (rank, partner)", "count AS together"
     )
     totals = (
@@ -126,16 +169,19 @@ def _rules(sold: DataFrame, popularity: DataFrame, store: Store) -> DataFrame:
     return store(
         balanced_join(with_totals, shares, "partner", left_keys=supported)
         .where(f"{lift} >= {_MIN_LIFT}")
-        .selectExpr("rank", "partner", f"int({lift} * {_LIFT_UNITS}) AS lift")
+        .selectExpr("rank", "partner", f"int({lift} * {_LIFT_UNITS}) AS lift", "share")
     )
 
 
+def _depth(places: int) -> str:
+    return f"{places} + if(owned_popular + {places} <= {_SHORTLIST}, owned_popular, owned)"
+
+
 def _popular_ranks(customers: DataFrame, places: int) -> DataFrame:
     """For each customer, the first ranks up to one by which ``places`` of them must be unbought."""
-    depth = f"{places} + if(owned_popular + {places} <= {_SHORTLIST}, owned_popular, owned)"
     ranks = f"sequence(start, least(start + {_PIECE - 1}, depth))"
     return (
-        customers.selectExpr("customer_id", "owned", f"{depth} AS depth")
+        customers.selectExpr("customer_id", "owned", f"{_depth(places)} AS depth")
         .selectExpr("*", f"explode(sequence(1L, depth, {_PIECE}L)) AS start")
         .repartition("customer_id", "start")
         .selectExpr("customer_id", "owned", f"explode({ranks}) AS rank")

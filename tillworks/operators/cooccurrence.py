@@ -34,13 +34,16 @@ class Cooccurrence:
     basket_count: int
 
 
-def count_pairs(rows: DataFrame, min_count: int, block_size: int = BLOCK_SIZE) -> Cooccurrence:
+def count_pairs(
+    rows: DataFrame, min_count: int, block_size: int = BLOCK_SIZE, *, prepared: bool = False
+) -> Cooccurrence:
     """The pairs in at least ``min_count`` baskets, from ``(basket, item)`` rows.
 
-    Repeated rows and rows with a null don't count.
+    Repeated rows and rows with a null don't count. ``prepared`` says that the rows are already
+    stored without either.
     """
     with temporary_steps(rows.sparkSession) as store:
-        contents = store(rows.dropna().distinct())
+        contents = rows if prepared else store(rows.dropna().distinct())
         items, (basket_count, largest) = side_by_side(
             rows.sparkSession,
             [
