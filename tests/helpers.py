@@ -10,10 +10,11 @@ from datetime import UTC, datetime
 from itertools import count
 from pathlib import Path
 from unittest import mock
+from uuid import uuid4
 
 import duckdb
 import pandas as pd
-from pyspark.sql import DataFrame, DataFrameWriter
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
 from tillworks import plain_sql
@@ -70,6 +71,25 @@ def physical_plan(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
+@contextmanager
+def counting_rows(spark: SparkSession) -> Iterator[Counter]:
+    """Once the block has ended, the rows that its Spark jobs have ``read`` and ``shuffled``."""
+    context, tag, rows = spark.sparkContext, uuid4().hex, Counter()
+    context.addJobTag(tag)
+    try:
+        yield rows
+    finally:
+        context.removeJobTag(tag)
+    core, tracker = context._jsc.sc(), context.statusTracker()
+    core.listenerBus().waitUntilEmpty()
+    jobs = map(tracker.getJobInfo, core.statusTracker().getJobIdsForTag(tag))
+    for number in {number for job in jobs for number in job.stageIds}:
+        # Of its old stages, Spark forgets first those that it skipped.
+        if tracker.getStageInfo(number):
+            stage = core.statusStore().lastStageAttempt(number)
+            rows.update(read=stage.inputRecords(), shuffled=stage.shuffleWriteRecords())
+
+
 @contextmanager
 def _stopping_after(writes: int) -> Iterator[None]:
     started, save = count(), DataFrameWriter.save

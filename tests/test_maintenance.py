@@ -7,14 +7,17 @@ from unittest import mock
 
 import pytest
 
-from tests.helpers import assert_same_rows, by_sql, query, rows_of, run_with_stops
+from tests.helpers import assert_same_rows, by_sql, counting_rows, query, rows_of, run_with_stops
 from tests.shops import write_shop
+from tillworks.loading.extracts import content_label
 from tillworks.maintenance import history, jobs, merges, monthly_totals, purge, repairs
 from tillworks.quality import keys
-from tillworks.schema import DATE, MONEY, ORDER_CHANGES, ORDERS, TABLES
+from tillworks.schema import DATE, MONEY, ORDER_CHANGES, ORDERS, TABLES, Table, text_schema
 from tillworks.session import small_frame
 from tillworks.sources.data_folder import DataFolder
-from tillworks.sources.warehouse import SchemaMismatch
+from tillworks.sources.warehouse import SchemaMismatch, Warehouse
+
+MEMOS = Table("memos", text_schema(["memo_id", "text"]))
 
 
 @pytest.mark.parametrize(
@@ -168,3 +171,40 @@ def test_a_purge_makes_no_orphans_wherever_it_stops(spark, small_shop, warehouse
     assert_same_rows(report, expected)
     remaining = [(f"shop_{name}", warehouse.read(name).count()) for name in purge.AFFECTED_TABLES]
     assert_same_rows(remaining, expected[["table_name", "rows_after"]])
+
+
+def test_a_merge_takes_its_label_and_counts_from_its_writes(at_scale, tmp_path):
+    def memos(start, end):
+        return at_scale.range(start, end).selectExpr("string(id) AS memo_id", "'a' AS text")
+
+    warehouse = Warehouse(at_scale, str(tmp_path))
+    warehouse.replace(MEMOS.name, memos(0, 5000))
+    with counting_rows(at_scale) as rows:
+        counts = rows_of(merges.merge_delivery(warehouse, MEMOS, memos(4600, 5600)))
+    assert counts == [(5600, 400, 1000, 0)]
+    # The table is sampled, counted and merged. The delivery is stored, then gives keys and rows.
+    assert 5000 + 1000 <= rows["read"] <= 3 * 5000 + 3 * 1000
+
+
+@pytest.mark.parametrize(
+    "delivery, counts",
+    [
+        ([], (5, 0, 0, 0)),
+        ([(None, "x"), (None, "x"), (None, None)], (5, 0, 0, 3)),
+        ([("1", None), ("1", None), ("1", ""), ("", "x"), (None, "x")], (6, 2, 3, 1)),
+    ],
+    ids=["empty", "no keys", "nulls and repeats"],
+)
+def test_an_odd_delivery_is_counted_alike_when_merged_and_repeated(warehouse, delivery, counts):
+    memos = partial(small_frame, warehouse.spark, schema=MEMOS.schema.toDDL())
+    stored = [("1", "a"), ("1", "a"), ("2", None), ("2", None), (None, "b")]
+    warehouse.replace(MEMOS.name, memos(stored))
+    keyed = {row for row in delivery if row[0] is not None}
+    kept = [row for row in stored if row[0] not in dict(keyed)]
+    for _ in range(2):
+        assert rows_of(merges.merge_delivery(warehouse, MEMOS, memos(delivery))) == [counts]
+        assert_same_rows(warehouse.read(MEMOS.name), [*keyed, *kept])
+        aside = warehouse.read(merges.keyless_table(MEMOS.name))
+        assert_same_rows(aside, [row for row in delivery if row[0] is None])
+    (folder,) = warehouse.folders(MEMOS.name)
+    assert folder.endswith(f"2-replace-merged-{content_label(memos(delivery))[0]}")

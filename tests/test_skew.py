@@ -11,7 +11,9 @@ from tillworks.operators import sizing, skew
 from tillworks.operators.grouping import least_row_per_key
 from tillworks.operators.sizing import spread
 from tillworks.operators.skew import SALT, balanced_join, counted_join, hot_keys, with_salt
+from tillworks.plans.products import performance
 from tillworks.plans.sales import purchases
+from tillworks.sources.data_folder import DataFolder
 from tillworks.sources.scratch import materialize
 
 ROWS = 30_000
@@ -48,6 +50,14 @@ def test_a_table_and_key_are_sampled_once(at_scale, lopsided):
     assert sampling.call_count == 2
 
 
+def test_the_top_products_sample_each_of_their_tables_once(at_scale, small_shop):
+    shop = DataFolder(at_scale, small_shop)
+    tables = [materialize(table) for table in (shop.order_items, shop.orders, shop.products)]
+    with mock.patch.object(skew, "_hot_in_sample", wraps=skew._hot_in_sample) as sampling:
+        performance(*tables)
+    assert sampling.call_count == len(tables)
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_salting_changes_no_row(lopsided, parents, how):
     joined = balanced_join(lopsided, parents, "key", how)

@@ -2,21 +2,27 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from tillworks.loading.extracts import content_label
+from tillworks.loading.extracts import CONTENT_TOTALS, content_label
 from tillworks.maintenance import months
 from tillworks.operators.grouping import greatest_row_per_key
 from tillworks.operators.skew import without_keys
 from tillworks.schema import ORDERS, Table
-from tillworks.session import cached
+from tillworks.session import cached, small_frame
 from tillworks.sources.scratch import materialize, temporary_steps
 from tillworks.sources.warehouse import Warehouse
 
 APPLIED_CHANGES = "applied_order_changes"
 IS_DELETE = "change_type = 'delete'"
 
+_MERGE_COUNTS = (
+    "count(*) AS row_count",
+    "zeroifnull(max(rows_before)) - count_if(NOT added) AS rows_removed",
+    "count_if(added) AS rows_added",
+)
+
 
 def keyless_table(name: str) -> str:
     """Holds the rows of the last merge that had no key."""
@@ -47,25 +53,32 @@ def merge_delivery(warehouse: Warehouse, table: Table, rows: DataFrame) -> DataF
 
     Returns one row: ``row_count``, ``rows_removed``, ``rows_added`` and ``rows_set_aside``. What
     these are counted from is stored in the same write as the table, under a label of the delivery's
-    content. So a stopped or repeated run reports what an unbroken first one would.
+    content. So a stopped or repeated run reports what an unbroken first one would. Only such a run
+    reads the merged table back; the first one counts the rows as it writes them.
     """
     stored, key = warehouse.read(table.name), table.key
+    version = warehouse.version(table.name)
+    delivery, written = Observation(), Observation()
     with temporary_steps(warehouse.spark) as store:
-        rows = store(rows.select(*table.columns))
-        keyless = warehouse.replace(keyless_table(table.name), rows.where(f"{key} IS NULL"))
+        totals = *CONTENT_TOTALS, f"count_if({key} IS NULL) AS keyless"
+        rows = store(rows.select(*table.columns).observe(delivery, *map(F.expr, totals)))
+        warehouse.replace(keyless_table(table.name), rows.where(f"{key} IS NULL"))
         added = rows.dropna(subset=key).distinct().selectExpr("*", "true AS added")
         kept = without_keys(stored, rows.select(key).distinct(), key).selectExpr("*", "false")
+        merged = added.union(kept).withColumn("rows_before", F.lit(stored.count()).cast("bigint"))
         merged = warehouse.replace(
             table.name,
-            added.union(kept).withColumn("rows_before", F.lit(stored.count()).cast("bigint")),
-            label=f"merged-{content_label(rows)[0]}",
+            merged.observe(written, *map(F.expr, _MERGE_COUNTS)),
+            label=f"merged-{content_label(rows, delivery)[0]}",
             notes=["added", "rows_before"],
         )
-    return merged.selectExpr(
-        "count(*) AS row_count",
-        "zeroifnull(max(rows_before)) - count_if(NOT added) AS rows_removed",
-        "count_if(added) AS rows_added",
-    ).withColumn("rows_set_aside", keyless.selectExpr("count(*)").scalar())
+    is_repeat = warehouse.version(table.name) == version
+    counts = merged.selectExpr(*_MERGE_COUNTS).first() if is_repeat else written.get.values()
+    return small_frame(
+        warehouse.spark,
+        [(*counts, delivery.get["keyless"])],
+        "row_count bigint, rows_removed bigint, rows_added bigint, rows_set_aside bigint",
+    )
 
 
 def newest_changes(changes: DataFrame) -> DataFrame:

@@ -76,8 +76,11 @@ def performance(
     listed = leaders.toArrow()
     their_lines = order_items.where(F.col("product_id").isin(listed["product_id"].to_pylist()))
     their_orders = materialize(their_lines.select("order_id", "product_id").distinct())
+    # The join with the lines has sampled just these ids, so the session knows their hot keys.
+    ids = orders.select("order_id").dropna(subset="order_id")
+    placed = orders.select("order_id", "customer_id")
     buyers = (
-        balanced_join(orders.select("order_id", "customer_id"), their_orders, "order_id")
+        balanced_join(placed, their_orders, "order_id", left_keys=ids)
         .groupBy("product_id")
         .agg(F.expr("count(DISTINCT customer_id) AS unique_customers"))
     )
