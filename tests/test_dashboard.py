@@ -1,19 +1,83 @@
 """Views, prepared tables and live filters."""
 
 import re
+from collections import Counter
 from datetime import date
+from decimal import Decimal
 from functools import partial
 from pathlib import Path
+from unittest import mock
 from urllib.parse import urlsplit
 
 import pytest
 
-from tests.helpers import assert_same_rows, by_sql, physical_plan, query, run_with_stops
+from tests.helpers import (
+    assert_same_rows,
+    by_sql,
+    counting_rows,
+    physical_plan,
+    query,
+    rows_of,
+    run_with_stops,
+)
 from tests.shops import deliver, write_shop
 from tillworks.dashboard import drops, jobs, rollup, views
 from tillworks.loading.extracts import LoadFailed
 from tillworks.operators import sizing
 from tillworks.sources.data_folder import DataFolder
+from tillworks.sources.scratch import materialize
+
+ORDER_COUNT = 6000
+LINE_COUNT = 2 * ORDER_COUNT
+
+
+def customer(key, name, country):
+    """A customer that is made up for the tests."""
+    return key, name, None, None, None, country and f"{country} North", country, None, None
+
+
+def orderly_shop(folder, order_id=str, buyer=str):
+    """Each order has a line in each of two categories. The functions turn its number into ids."""
+    numbers = range(ORDER_COUNT)
+    tables = {
+        "shop_customers": [customer(str(n), None, "Aria") for n in numbers],
+        "shop_products": [(name, name, name, None, None) for name in ("Toys", "Books")],
+        "shop_orders": [
+            (order_id(n), date(2024, 1 + n % 2, 5), buyer(n), Decimal(n), "COD", "Shipped")
+            for n in numbers
+        ],
+        "shop_order_items": [
+            (f"{n}{product}", str(n), product, 2, Decimal(n))
+            for n in numbers
+            for product in ("Toys", "Books")
+        ],
+    }
+    return write_shop(folder, tables)
+
+
+@pytest.fixture
+def contradictory_shop(tmp_path):
+    """Ids that are missing, empty or unknown, or repeated with the same or with other details."""
+    may, june = date(2024, 5, 9), date(2024, 6, 9)
+    accounts = [("a", "Z", "Aria"), ("a", "Z", "Aria"), ("b", None, "Aria"), ("b", "Y", "Borea")]
+    accounts += [("c", "X", None), ("", "W", ""), (None, "V", "Corvia")]
+    listings = [("p", "Toys"), ("p", "Toys"), ("q", "Books"), ("q", None), ("", ""), (None, "Art")]
+    orders = [("1", may, "a"), ("1", may, "a"), ("2", may, "b"), ("3", june, "a"), ("3", may, "c")]
+    orders += [("4", None, None), ("5", None, "a"), ("5", may, None), ("6", may, "c")]
+    orders += [("6", may, "unknown"), ("", june, ""), (None, may, "a"), ("no lines", may, "b")]
+    lines = [(key, product) for key in [*"123569", "", None] for product in ("p", "q", "", None)]
+    lines += [("4", None), ("4", "unknown"), ("1", "p")]
+    tables = {
+        "shop_customers": [customer(*account) for account in accounts],
+        "shop_products": [(key, None, category, None, None) for key, category in listings],
+        "shop_orders": [
+            (*order, Decimal(-n), f"method {n}", "Pending") for n, order in enumerate(orders)
+        ],
+        "shop_order_items": [
+            (None, *line, n % 3 or None, Decimal("1.5")) for n, line in enumerate(lines)
+        ],
+    }
+    return write_shop(tmp_path, tables)
 
 
 def test_views_are_read_by_name_and_follow_a_new_publication(spark, small_shop, empty_shop):
@@ -127,3 +191,37 @@ def test_the_cube_sorts_its_ids_in_as_many_tasks_as_its_rows_need(spark, awkward
     assert set(tasks) == {"order_id", "customer_id"}
     assert min(map(int, tasks.values())) >= expected.order_count.max() / 100
     assert_same_rows(cube, expected)
+
+
+def test_the_cube_shuffles_its_sales_only_to_count_buyers(at_scale, tmp_path):
+    folder = orderly_shop(tmp_path)
+    with counting_rows(at_scale) as rows:
+        cube = jobs.dashboard_sales_rollup(at_scale, folder)
+    assert_same_rows(cube, by_sql(folder, "dashboard_sales_rollup"))
+    # Lines meet products and orders; orders meet customers and lines; customers move once.
+    joins = 2 * LINE_COUNT + 3 * ORDER_COUNT
+    assert joins <= rows["shuffled"] < joins + 1.5 * LINE_COUNT
+
+
+def test_the_cube_folds_the_repeated_cells_of_a_hot_buyer(at_scale, tmp_path):
+    folder = orderly_shop(tmp_path, buyer=lambda n: str(n if n % 3 else 0))
+    with mock.patch.object(rollup, "_marks", wraps=rollup._marks) as marking:
+        cube = jobs.dashboard_sales_rollup(at_scale, folder)
+    assert_same_rows(cube, by_sql(folder, "dashboard_sales_rollup"))
+    cells = {call.args[1]: call.args[0] for call in marking.call_args_list}
+    assert cells["customer_id"].where("customer_id = '0'").count() == 4
+
+
+def test_no_task_of_the_cube_gathers_the_buyers_of_a_hot_order_id(at_scale, tmp_path):
+    folder = orderly_shop(tmp_path, order_id=lambda n: str(n if n % 3 else 0))
+    shop = DataFolder(at_scale, folder)
+    sales = rollup._sales(shop, materialize(rollup._orders_by_country(shop)))
+    placed = rows_of(sales.selectExpr("order_id", "spark_partition_id()"))
+    sizes = Counter(task for key, task in placed if key == "0")
+    assert max(sizes.values()) < sizes.total() / 2
+    assert_same_rows(rollup.sales_cube(shop), by_sql(folder, "dashboard_sales_rollup"))
+
+
+def test_the_cube_counts_missing_and_repeated_ids_as_a_plain_join(at_scale, contradictory_shop):
+    cube = jobs.dashboard_sales_rollup(at_scale, contradictory_shop)
+    assert_same_rows(cube, by_sql(contradictory_shop, "dashboard_sales_rollup"))

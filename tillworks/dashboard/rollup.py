dashboard_sales_rollup: shuffle the joined sales only once

Symptom: The rollup shuffled 245 MB for 0.03 GB of input.
Evidence: The joined sales were shuffled five times: 40 MB to meet the customers, then twice for each distinct count, 62 MB for orders and 42 MB for buyers.
Fix: Give orders their country before they meet their lines and count them in that join's tasks, so the sales move only to count buyers. Hot buyers and order ids with conflicting details are still folded first.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 604 -> 475 s, shuffle 2.23 -> 1.02 GB, spill 0.00 -> 0.00 GB, read 0.49 -> 0.74 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 319 -> 252 MB; at 6 GB of input CPU 2369 -> 2136 s, shuffle 16.79 -> 9.38 GB, spill 0.00 -> 0.00 GB, read 3.22 -> 4.79 GB, longest task 28 -> 12 s, peak JVM execution memory of a task 885 -> 841 MB; with hot keys, at 1 GB of input CPU 596 -> 672 s, shuffle 2.50 -> 2.13 GB, spill 0.00 -> 0.00 GB, read 0.48 -> 0.67 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 403 -> 319 MB.

@@ -3,22 +3,26 @@
 Distinct counts don't add up, so a plain ``cube`` would shuffle every line once per subtotal and
 count. Here each id is marked in just one of its cells for every subtotal. The marks do add up, and
 so the cube is taken only over a table of one row per cell.
+
+An order is marked in the task that joins it to its lines. Only the buyers, and order ids that occur
+with several months or countries or buyers, are shuffled to be marked.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from tillworks.functions.money import total, total_or_zero
 from tillworks.operators.sizing import tasks_for
-from tillworks.operators.skew import counted_join
+from tillworks.operators.skew import counted_join, hot_keys
 from tillworks.plans.sales import category_sales, order_month
 from tillworks.schema import Shop
-from tillworks.sources.scratch import materialize
+from tillworks.sources.scratch import materialize, temporary_steps
 
 DIMENSIONS = ("month", "category", "country")
 _SUBTOTAL_FLAGS = ("all_months", "all_categories", "all_countries")
+_ORDER_DETAILS = ("month", "customer_id", "country")
 
 # Every subset of the three dimensions begins one of these sort orders.
 _ROTATIONS = [DIMENSIONS[start:] + DIMENSIONS[:start] for start in range(len(DIMENSIONS))]
@@ -27,12 +31,20 @@ _SUBTOTALS = range(2 ** len(DIMENSIONS))
 
 def sales_cube(shop: Shop) -> DataFrame:
     """Lines need an order to count. An unknown product or customer gives a null dimension."""
-    sales = materialize(_sales(shop))
-    tasks = tasks_for(sales.sparkSession, sales.count())
+    written = Observation()
+    with temporary_steps(shop.spark) as store:
+        # Stored, as the next join samples its sides and would otherwise run this one twice.
+        orders = store(_orders_by_country(shop))
+        sales = materialize(_sales(shop, orders).observe(written, F.expr("count(*) AS rows")))
+    tasks = tasks_for(shop.spark, written.get["rows"])
     counted = {"order_count": "order_id", "buyer_count": "customer_id"}
-    cells = sales.groupBy(*DIMENSIONS).agg(total("revenue").alias("revenue"))
-    for column in counted.values():
-        cells = cells.unionByName(_marks(sales, column, tasks), allowMissingColumns=True)
+    unmarked = {
+        "order_id": sales.where("is_varied").select("order_id", *DIMENSIONS).distinct(),
+        "customer_id": _buyer_cells(sales, shop.orders),
+    }
+    cells = sales.groupBy(*DIMENSIONS).agg(total("revenue").alias("revenue"), *_order_marks())
+    for column, rows in unmarked.items():
+        cells = cells.unionByName(_marks(rows, column, tasks), allowMissingColumns=True)
 
     def distinct(column: str) -> str:
         marks = ", ".join(f"sum({column}_{subtotal})" for subtotal in _SUBTOTALS)
@@ -45,40 +57,72 @@ def sales_cube(shop: Shop) -> DataFrame:
     )
 
 
-def _sales(shop: Shop) -> DataFrame:
-    details = order_month(), "customer_id"
-    sales = category_sales(
-        shop.order_items, shop.products, shop.orders, *details, keep_unlisted=True
-    )
+def _orders_by_country(shop: Shop) -> DataFrame:
+    """Each order row with each country of its buyer, and how many ``accounts`` have that one."""
+    orders = shop.orders.select("order_id", order_month(), "customer_id")
     countries = shop.customers.select("customer_id", "country")
-    return counted_join(sales, countries, "customer_id", "left", left_keys=shop.orders).selectExpr(
-        "order_id", "customer_id", *DIMENSIONS, "revenue * matches AS revenue"
+    joined = counted_join(orders, countries, "customer_id", "left", left_keys=shop.orders)
+    return joined.withColumnRenamed("matches", "accounts")
+
+
+def _sales(shop: Shop, orders: DataFrame) -> DataFrame:
+    """The revenue of each order id by category and by the details that the id occurs with.
+
+    Unless an id ``is_varied``, it has one row per category, of which one ``is_first``. A hot id
+    counts as varied without a look at its rows, so that no task has to gather them.
+    """
+    columns = *_ORDER_DETAILS, "accounts"
+    sales = category_sales(shop.order_items, shop.products, orders, *columns, keep_unlisted=True)
+    # That join has sampled just these rows, so the session knows their hot keys.
+    is_hot = _is_hot(orders.select("order_id", *columns).dropna(subset="order_id"), "order_id")
+    details = F.struct(*_ORDER_DETAILS)
+    order = Window.partitionBy("order_id", F.when(is_hot, details))
+    return sales.select(
+        "order_id",
+        "customer_id",
+        *DIMENSIONS,
+        F.expr("revenue * accounts AS revenue"),
+        (is_hot | (F.min(details).over(order) != F.max(details).over(order))).alias("is_varied"),
+        F.col("category").eqNullSafe(F.min("category").over(order)).alias("is_first"),
     )
 
 
-def _marks(sales: DataFrame, column: str, tasks: int) -> DataFrame:
+def _order_marks() -> list[Column]:
+    """Aggregates that count a cell's orders for each subtotal, varied ones aside."""
+    all_categories = _grouping_id(("month", "country"))
+    marked = {at: "is_first" if at & all_categories else "true" for at in _SUBTOTALS}
+    return [F.expr(f"count_if({marked[at]} AND NOT is_varied) AS order_id_{at}") for at in marked]
+
+
+def _buyer_cells(sales: DataFrame, orders: DataFrame) -> DataFrame:
+    """The cells of each buyer. Dropping the repeats takes a shuffle, so only hot buyers get one."""
+    cells = sales.select("customer_id", *DIMENSIONS).dropna(subset="customer_id")
+    is_hot = _is_hot(orders, "customer_id")
+    return cells.where(~is_hot).union(cells.where(is_hot).distinct())
+
+
+def _is_hot(frame: DataFrame, key: str) -> Column:
+    return F.col(key).isin([value for value in hot_keys(frame, key) if value is not None])
+
+
+def _marks(cells: DataFrame, column: str, tasks: int) -> DataFrame:
     """Per cell and subtotal, the ids for which this is their first cell in that subtotal's group.
 
-    An id has at most one row per cell in the windows, however many lines it had. Each of the
-    ``tasks`` holds its rows once per sort order.
+    A repeat of an id's cell follows it in every sort order, and so gets no mark. Each of the
+    ``tasks`` holds its rows once per sort order, so only the marks are carried on to the next.
     """
-    cell = F.struct(*DIMENSIONS)
-    cells_before, is_first = {}, {}
+    rows = cells.repartition(tasks, column)
     for order in _ROTATIONS:
-        before = f"before_by_{order[0]}"
-        cells_before[before] = F.lag(cell).over(Window.partitionBy(column).orderBy(*order))
+        in_order = Window.partitionBy(column).orderBy(*order)
+        before = {f"{name}_before": F.lag(name).over(in_order) for name in (column, *order)}
+        is_first = {}
         for length in range(len(order) + 1):
             kept = order[:length]
-            differs = [f"{before} IS NULL", *(f"NOT {before}.{d} <=> {d}" for d in kept)]
-            is_first[_grouping_id(kept)] = " OR ".join(differs)
-    return (
-        sales.select(column, *DIMENSIONS)
-        .dropna(subset=column)
-        .distinct()
-        .repartition(tasks, column)
-        .withColumns(cells_before)
-        .groupBy(*DIMENSIONS)
-        .agg(*(F.expr(f"count_if({is_first[at]}) AS {column}_{at}") for at in _SUBTOTALS))
+            differs = (f"NOT {name}_before <=> {name}" for name in (column, *kept))
+            is_first[f"first_{_grouping_id(kept)}"] = F.expr(" OR ".join(differs))
+        rows = rows.withColumns(before).withColumns(is_first)
+    return rows.groupBy(*DIMENSIONS).agg(
+        *(F.expr(f"count_if(first_{at}) AS {column}_{at}") for at in _SUBTOTALS)
     )
 
 
