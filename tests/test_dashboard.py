@@ -21,7 +21,7 @@ from tests.helpers import (
     run_with_stops,
 )
 from tests.shops import deliver, write_shop
-from tillworks.dashboard import drops, jobs, rollup, views
+from tillworks.dashboard import drops, jobs, rollup, tables, views
 from tillworks.loading.extracts import LoadFailed
 from tillworks.operators import sizing
 from tillworks.sources.data_folder import DataFolder
@@ -39,7 +39,7 @@ def customer(key, name, country):
 def orderly_shop(folder, order_id=str, buyer=str):
     """Each order has a line in each of two categories. The functions turn its number into ids."""
     numbers = range(ORDER_COUNT)
-    tables = {
+    datasets = {
         "shop_customers": [customer(str(n), None, "Aria") for n in numbers],
         "shop_products": [(name, name, name, None, None) for name in ("Toys", "Books")],
         "shop_orders": [
@@ -52,7 +52,7 @@ def orderly_shop(folder, order_id=str, buyer=str):
             for product in ("Toys", "Books")
         ],
     }
-    return write_shop(folder, tables)
+    return write_shop(folder, datasets)
 
 
 @pytest.fixture
@@ -67,7 +67,7 @@ def contradictory_shop(tmp_path):
     orders += [("6", may, "unknown"), ("", june, ""), (None, may, "a"), ("no lines", may, "b")]
     lines = [(key, product) for key in [*"123569", "", None] for product in ("p", "q", "", None)]
     lines += [("4", None), ("4", "unknown"), ("1", "p")]
-    tables = {
+    datasets = {
         "shop_customers": [customer(*account) for account in accounts],
         "shop_products": [(key, None, category, None, None) for key, category in listings],
         "shop_orders": [
@@ -77,7 +77,7 @@ def contradictory_shop(tmp_path):
             (None, *line, n % 3 or None, Decimal("1.5")) for n, line in enumerate(lines)
         ],
     }
-    return write_shop(tmp_path, tables)
+    return write_shop(tmp_path, datasets)
 
 
 def test_views_are_read_by_name_and_follow_a_new_publication(spark, small_shop, empty_shop):
@@ -225,3 +225,34 @@ def test_no_task_of_the_cube_gathers_the_buyers_of_a_hot_order_id(at_scale, tmp_
 def test_the_cube_counts_missing_and_repeated_ids_as_a_plain_join(at_scale, contradictory_shop):
     cube = jobs.dashboard_sales_rollup(at_scale, contradictory_shop)
     assert_same_rows(cube, by_sql(contradictory_shop, "dashboard_sales_rollup"))
+
+
+def test_the_facts_shuffle_each_order_twice_and_fill_one_file_per_month(at_scale, tmp_path):
+    folder = orderly_shop(tmp_path)
+    with counting_rows(at_scale) as rows:
+        facts = jobs.sales_fact_table(at_scale, folder)
+    assert_same_rows(facts, by_sql(folder, "sales_fact_table"))
+    assert len(facts.inputFiles()) == 2
+    # Lines go to products, orders and months; orders to customers and lines; customers move once.
+    moves = 3 * LINE_COUNT + 3 * ORDER_COUNT
+    assert moves <= rows["shuffled"] < moves + ORDER_COUNT / 2
+
+
+def test_the_facts_get_their_revenue_after_the_last_shuffle_and_sort(at_scale, small_shop):
+    plan = physical_plan(tables.sales_facts(DataFolder(at_scale, small_shop)))
+    after, _, before = plan.partition("Sort [order_month")
+    assert "Exchange hashpartitioning(order_month" in before
+    assert "line_revenue" in after and "line_revenue" not in before
+
+
+def test_the_facts_drop_the_repeats_of_a_hot_order_id_before_any_shuffle(at_scale, tmp_path):
+    folder = orderly_shop(tmp_path, order_id=lambda n: str(0 if n % 10 else n))
+    with counting_rows(at_scale) as rows:
+        facts = jobs.sales_fact_table(at_scale, folder)
+    assert_same_rows(facts, by_sql(folder, "sales_fact_table"))
+    assert rows["shuffled"] < 3 * LINE_COUNT + 1.5 * ORDER_COUNT
+
+
+def test_the_facts_keep_every_line_and_take_the_first_of_each_parent(at_scale, contradictory_shop):
+    facts = jobs.sales_fact_table(at_scale, contradictory_shop)
+    assert_same_rows(facts, by_sql(contradictory_shop, "sales_fact_table"))

@@ -98,8 +98,8 @@ def drop_tables_and_views(
 
 def sales_fact_table(spark: SparkSession, folder: str, *, target: str | None = None) -> DataFrame:
     """Store each order line with its order, product and customer, in a folder per month."""
-    facts = tables.sales_facts(DataFolder(spark, folder))
-    return Warehouse(spark, target).replace("sales_facts", facts, partition_by=["order_month"])
+    facts, warehouse = tables.sales_facts(DataFolder(spark, folder)), Warehouse(spark, target)
+    return warehouse.replace("sales_facts", facts, partition_by=["order_month"], gathered=True)
 
 
 def customer_profile_table(

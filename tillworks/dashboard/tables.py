@@ -10,41 +10,58 @@ from pyspark.sql import functions as F
 from tillworks.functions.cells import finite
 from tillworks.functions.money import TOTAL, line_revenue, total
 from tillworks.operators.grouping import least_row_per_key
-from tillworks.operators.skew import balanced_join
+from tillworks.operators.sizing import fits_broadcast
+from tillworks.operators.skew import balanced_join, hot_keys
 from tillworks.periods import active_since
 from tillworks.plans.sales import category_sales, order_month
 from tillworks.schema import CUSTOMERS, ORDER_ITEMS, ORDERS, PRODUCTS, Shop, Table
 
+_ORDER_DETAILS = ("order_date", "customer_id", "payment_method", "order_status")
+_REGION = ("country", "state")
+
 
 def sales_facts(shop: Shop) -> DataFrame:
     """Every order line exactly once, with the details of its order, product and customer.
 
     Details are null where the parent is missing. Of several parent rows with one id, the first in
-    the order of the table's columns counts.
+    the order of the table's columns counts. The rows come gathered by ``order_month``, and a month
+    that is too large for one task is split.
     """
-    order_details = ("order_date", "customer_id", "payment_method", "order_status")
-    orders = balanced_join(
-        _one_per_key(shop, ORDERS, *order_details),
-        _one_per_key(shop, CUSTOMERS, "country", "state"),
-        "customer_id",
-        "left",
-        left_keys=shop.orders,
-    )
+    orders = _orders_with_regions(shop)
     lines = balanced_join(
         shop.order_items, _one_per_key(shop, PRODUCTS, "category"), "product_id", "left"
     )
-    return balanced_join(lines, orders, "order_id", "left", left_keys=shop.order_items).select(
-        *ORDER_ITEMS.columns,
-        line_revenue().cast(TOTAL).alias("line_revenue"),
-        "order_date",
-        order_month("order_month"),
-        "customer_id",
-        "payment_method",
-        "order_status",
-        "category",
-        "country",
-        "state",
+    of_order = "order_date", "order_month", "customer_id", "payment_method", "order_status"
+    details = *of_order, "category", *_REGION
+    gathered = (
+        balanced_join(lines, orders, "order_id", "left", left_keys=shop.order_items)
+        .withColumn("order_month", order_month())
+        .select(*ORDER_ITEMS.columns, *details)
+        .hint("rebalance", "order_month")
+        .sortWithinPartitions("order_month")
     )
+    # The revenue is a wide decimal, so it waits until the rows are shuffled and sorted for writing.
+    revenue = line_revenue().cast(TOTAL).alias("line_revenue")
+    return gathered.select(*ORDER_ITEMS.columns, revenue, *details)
+
+
+def _orders_with_regions(shop: Shop) -> DataFrame:
+    """The first row of each order id, with its customer's country and state.
+
+    If the orders have to be shuffled to their customers, the first rows are picked afterwards. That
+    leaves them where their lines will meet them, and saves a shuffle. A hot order id rules it out:
+    its rows must be dropped before they reach one task, and its lines are joined in several.
+    """
+    regions = _one_per_key(shop, CUSTOMERS, *_REGION)
+
+    def with_regions(orders: DataFrame) -> DataFrame:
+        return balanced_join(orders, regions, "customer_id", "left", left_keys=shop.orders)
+
+    key = ORDERS.key
+    if fits_broadcast(regions) or hot_keys(shop.order_items, key) or hot_keys(shop.orders, key):
+        return with_regions(_one_per_key(shop, ORDERS, *_ORDER_DETAILS))
+    orders = with_regions(shop.orders.dropna(subset=key)).repartition(key)
+    return least_row_per_key(orders, key, [*ORDERS.attributes, *_REGION]).drop("order_amount")
 
 
 def _one_per_key(shop: Shop, table: Table, *columns: str) -> DataFrame:

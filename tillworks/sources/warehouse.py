@@ -123,6 +123,7 @@ class Warehouse:
         label: str | None = None,
         notes: Sequence[str] = (),
         partition_by: Sequence[str] = (),
+        gathered: bool = False,
         keeping: Sequence[str] = (),
         file_format: str = "parquet",
         options: Mapping[str, str] | None = None,
@@ -131,10 +132,11 @@ class Warehouse:
 
         While a labelled write is part of the table, repeating it returns the rows of the first.
         ``notes`` are columns that are stored and returned with the rows, but aren't the table's.
+        Rows that are already ``gathered`` by their partitions aren't shuffled again.
         """
         schema = StructType([column for column in rows.schema if column.name not in notes])
         layout = _Layout(schema.jsonValue(), file_format, options or {}, partition_by, keeping)
-        return self._write(name, "replace", label, rows, layout)
+        return self._write(name, "replace", label, rows, layout, gathered)
 
     def replace_all(self, tables: Mapping[str, DataFrame]) -> list[DataFrame]:
         """Replace several tables side by side, each on its own."""
@@ -168,7 +170,13 @@ class Warehouse:
             files.write_new_text(self.spark, f"{folder}/{_MARKER}", "")
 
     def _write(
-        self, name: str, kind: str, label: str | None, rows: DataFrame, layout: _Layout
+        self,
+        name: str,
+        kind: str,
+        label: str | None,
+        rows: DataFrame,
+        layout: _Layout,
+        gathered: bool = False,
     ) -> DataFrame:
         written = replace(layout, schema=rows.schema.jsonValue(), adopted=())
         for earlier in _writes(self.folders(name)) if label else ():
@@ -177,8 +185,8 @@ class Warehouse:
         folder = self._start(name, kind, label, layout)
         if layout.partition_by:
             # Gathers each partition into few files, yet splits one that is too large for a task.
-            writer = rows.hint("rebalance", *layout.partition_by).write
-            writer = writer.partitionBy(*layout.partition_by)
+            rows = rows if gathered else rows.hint("rebalance", *layout.partition_by)
+            writer = rows.write.partitionBy(*layout.partition_by)
         else:
             writer = rows.write
         writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
